@@ -1,0 +1,13 @@
+SELECT panel_id, title, kind, index_pattern, field_name,
+       CASE WHEN kind NOT IN ('terms', 'histogram') THEN 'unknown_kind'
+            WHEN list_contains(known_fields, field_name) IS NOT TRUE THEN 'unknown_field'
+            WHEN (regexp_full_match('ended_docs', expression)
+                  OR regexp_full_match('live_docs', expression)) IS NOT TRUE THEN 'no_index'
+       END AS problem
+FROM (
+    SELECT *, replace(regexp_escape(index_pattern), '\*', '.*') AS expression,
+           if(kind = 'terms', ['id', 'speed', 'status', 'white', 'black', 'opening_name', 'winner'],
+              ['white_rating', 'black_rating']) AS known_fields
+    FROM panel_defs
+)
+WHERE problem IS NOT NULL
