@@ -1,61 +1,131 @@
-"""Exact JSON typing and validation out of Spark's own, more forgiving, JSON functions."""
+"""Exact JSON typing and validation out of Spark's own, more forgiving, JSON functions.
+
+`from_json` turns any value into text, stops after the first value, and may keep part of a broken
+object. A text is therefore parsed once in the plain way, which settles nearly all rows. Only where
+that leaves a doubt is it parsed again into variants, which remember each value's JSON type.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from boardwatch.schemas import BOOLEAN, INT, TEXT, record
 
-JSON_SPACE = " \t\r\n"
-
-# The field that `from_standard_json` fills when any part of a text could not be read.
-FLAW = "_flaw"
+# The field that the parser fills when any part of a text could not be read.
+_FLAW = "_flaw"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": FLAW,
+    "columnNameOfCorruptRecord": _FLAW,
 }
 
 _VARIANT_NAMES = {TEXT: "STRING", INT: "BIGINT", BOOLEAN: "BOOLEAN"}
 
+# What the parser makes of a value other than a string in a text field.
+_COERCED_TEXT = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)'
 
-def from_standard_json(text: Column, schema: StructType) -> Column:
-    """The first value of `text` under `schema`, without Spark's extensions to the syntax."""
-    return F.from_json(text, record(schema, **{FLAW: TEXT}), _STANDARD_JSON)
 
+def first_object(text: Column, schema: StructType) -> Column:
+    """The first JSON value of `text` as a struct; null unless it is a complete object.
 
-def untyped(kind: DataType) -> DataType:
-    """`kind` with variants for leaves, which accept any JSON value and remember its type."""
-    if isinstance(kind, StructType):
-        return record(**{field.name: untyped(field.dataType) for field in kind})
-    return VariantType()
+    A text field takes any value as its JSON text, while other fields are null where the value has
+    the wrong type. Of repeated names the last counts. The schema must be flat.
+    """
+    checked = (INT, BOOLEAN)
+    careful = _let(
+        _parse(text, _untyped(schema, checked)),
+        lambda raw: F.when(raw[_FLAW].isNull(), _typed(raw, schema, checked)),
+    )
+    return _let(
+        _parse(text, schema),
+        lambda plain: F.when(plain[_FLAW].isNull(), plain.dropFields(_FLAW)).otherwise(careful),
+    )
+
+
+def whole_object(text: Column, schema: StructType) -> Column:
+    """The whole of `text` as a struct of its `shape` and its `fields`.
+
+    The shape is 'object', 'not_object' (exactly one JSON value of another kind) or 'not_json'.
+    A field is null unless the text is an object that holds a value of just the declared type.
+    """
 
+    def settle(plain: Column) -> Column:
+        fields = F.get(plain["values"], 0)
+        doubts = [value.rlike(_COERCED_TEXT) for value in _texts_in(fields, schema)]
+        is_settled = (
+            plain[_FLAW].isNull()
+            & (F.size(plain["values"]) == 1)
+            & fields.isNotNull()
+            & ~F.greatest(*doubts, F.lit(False))
+            & (~text.contains("]") | _is_single_value(text))
+        )
+        return F.when(is_settled, _verdict("object", fields)).otherwise(_examine(text, schema))
+
+    # Inside an array, anything that follows the first value becomes an error or a second element.
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    return _let(_parse(wrapped, record(values=ArrayType(schema))), settle)
+
+
+def _examine(text: Column, schema: StructType) -> Column:
+    has_standard_syntax = _parse(F.concat(F.lit('{"":'), text, F.lit("}")), record())[_FLAW].isNull()
+    fields = _let(
+        _parse(text, _untyped(schema, _VARIANT_NAMES)),
+        lambda raw: _typed(raw, schema, _VARIANT_NAMES),
+    )
+    nothing = F.lit(None).cast(schema)
+    return (
+        F.when(~(_is_single_value(text) & has_standard_syntax), _verdict("not_json", nothing))
+        .when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), _verdict("object", fields))
+        .otherwise(_verdict("not_object", nothing))
+    )
+
+
+def _is_single_value(text: Column) -> Column:
+    """Count `text` as the inside of an array; one that closes it early misses an added element."""
 
-def typed(value: Column, kind: DataType) -> Column:
-    """Turn a value parsed as `untyped(kind)` into `kind`; leaves of another type become null."""
-    if isinstance(kind, StructType):
-        return F.struct(*[typed(value[f.name], f.dataType).alias(f.name) for f in kind])
-    return F.when(F.schema_of_variant(value) == _VARIANT_NAMES[kind], value.try_cast(kind))
+    def length_with(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
+    return length_with("]").eqNullSafe(1) & length_with(",0]").eqNullSafe(2)
 
-def is_single_value(text: Column) -> Column:
-    """Whether `text` is one complete value with nothing but white space around it.
 
-    Spark's parsers stop after the first value, so the text is counted as the inside of an array.
-    A text that closes that array early is exposed by appending an element that it fails to reach.
-    """
+def _verdict(shape: str, fields: Column) -> Column:
+    return F.struct(F.lit(shape).alias("shape"), fields.alias("fields"))
+
+
+def _parse(text: Column, schema: StructType) -> Column:
+    return F.from_json(text, record(schema, **{_FLAW: TEXT}), _STANDARD_JSON)
 
-    def length_with(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
-    stays_inside = ~text.contains("]") | length_with(",0]").eqNullSafe(2)
-    return length_with("]").eqNullSafe(1) & stays_inside
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _untyped(kind: DataType, checked: Collection[DataType]) -> DataType:
+    """`kind` with variants in place of the leaves whose type is to be `checked`."""
+    if isinstance(kind, StructType):
+        return record(**{field.name: _untyped(field.dataType, checked) for field in kind})
+    return VariantType() if kind in checked else kind
 
 
-def has_standard_syntax(text: Column) -> Column:
-    """Whether a single value is free of single quotes, raw control characters and the like."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return from_standard_json(wrapped, record())[FLAW].isNull()
+def _typed(value: Column, kind: DataType, checked: Collection[DataType]) -> Column:
+    """Turn a value that was parsed untyped into `kind`; leaves of another type become null."""
+    if isinstance(kind, StructType):
+        return F.struct(*[_typed(value[f.name], f.dataType, checked).alias(f.name) for f in kind])
+    if kind not in checked:
+        return value
+    return F.when(F.schema_of_variant(value) == _VARIANT_NAMES[kind], value.try_cast(kind))
+
+
+def _texts_in(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _texts_in(value[field.name], field.dataType)
+    elif kind == TEXT:
+        yield value

@@ -6,51 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardwatch.functions.json_text import (
-    FLAW,
-    JSON_SPACE,
-    from_standard_json,
-    has_standard_syntax,
-    is_single_value,
-    typed,
-    untyped,
-)
-from boardwatch.schemas import TEXT, record
+from boardwatch.functions.json_text import first_object, whole_object
 
 
 def parse_leniently(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add the fields of a flat `schema`, read from the first JSON value of `text`.
-
-    All of them are null unless that value is a complete object. A text field takes any value as
-    its JSON text; other fields are null where the value has the wrong type. Of repeated names the
-    last counts.
-    """
-    relaxed = {f.name: TEXT if f.dataType == TEXT else untyped(f.dataType) for f in schema}
-    parsed = _computed_once(rows, "_json", from_standard_json(text, record(**relaxed)))
-    is_object = F.col("_json")[FLAW].isNull()
-
-    def value_of(name: str) -> Column:
-        value, kind = F.col("_json")[name], schema[name].dataType
-        return F.when(is_object, value if kind == TEXT else typed(value, kind)).alias(name)
-
-    return parsed.select(*rows.columns, *map(value_of, schema.names))
+    """Add the fields of `schema` as `first_object` reads them from `text`."""
+    return _with_parsed(rows, first_object(text, schema)).select(*rows.columns, "_parsed.*")
 
 
 def parse_strictly(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add `shape` and the fields of a possibly nested `schema`, read from the whole of `text`.
-
-    `shape` is 'object', 'not_object' (exactly one JSON value of another kind) or 'not_json'.
-    A field is null unless the text is an object that holds a value of just the declared type.
-    """
-    raw = F.col("_json")
-    is_json = is_single_value(text) & (raw[FLAW].isNull() | has_standard_syntax(text))
-    opens_object = F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
-    shape = F.when(~is_json, "not_json").when(opens_object, "object").otherwise("not_object")
-
-    parsed = _computed_once(rows, "_json", from_standard_json(text, untyped(schema)))
-    parsed = _computed_once(parsed, "shape", shape)
-    parsed = _computed_once(parsed, "_typed", F.when(F.col("shape") == "object", typed(raw, schema)))
-    return parsed.select(*rows.columns, "shape", "_typed.*")
+    """Add `shape` and the fields of `schema` as `whole_object` reads them from `text`."""
+    parsed = _with_parsed(rows, whole_object(text, schema))
+    return parsed.select(*rows.columns, "_parsed.shape", "_parsed.fields.*")
 
 
 def first_missing(*paths: str) -> Column:
@@ -58,6 +25,6 @@ def first_missing(*paths: str) -> Column:
     return F.coalesce(*[F.when(F.col(path).isNull(), path) for path in paths])
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so Catalyst cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
+    """Add `_parsed` through a generator, so Catalyst cannot copy the parser into later filters."""
+    return rows.withColumn("_parsed", F.explode(F.array(parsed)))
