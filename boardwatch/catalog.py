@@ -63,12 +63,14 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         tracking.tracked_games,
         tracking.export_request_batches,
         tracking.ended_emissions_replay,
+        tracking.collector_result_lag,
         exports.export_envelopes_json,
     ),
     "Topics": (
         route.topic_dead_letters,
         ingest.topic_replay_since,
         topics.topic_lateness,
+        topics.topic_field_usage,
         topics.topic_index_reconcile,
         once.stream_ended_once,
         once.stream_ended_once_expiring,
@@ -91,7 +93,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         dashboard.top_players_with_other,
         saved_panels.saved_terms_panels,
         saved_panels.saved_histogram_panels,
-        saved_panels.saved_panel_problems,
+        saved_panels.saved_panel_health,
         panels.stream_top_terms,
         panels.stream_rating_histograms,
         panels.daily_panel_counts_merge,
@@ -137,6 +139,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         training.live_index_rescore,
         validation.winner_model_tuning,
         validation.winner_model_backtest,
+        validation.winner_calibration,
         learning.stream_model_refresh,
     ),
     "Model monitoring": (

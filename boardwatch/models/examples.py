@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.chess import OUTCOMES, rating_from_text
 from boardwatch.schemas import RATINGS
-from boardwatch.session import cut_lineage
 
 SEED = 1001
 TRAIN_SHARE = 0.8
@@ -45,9 +44,8 @@ def retally(tallies: DataFrame) -> DataFrame:
 
 
 def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add `split`, 'train' or 'test', drawn once for each row and then fixed."""
-    drawn = rows.withColumn("draw", F.rand(seed))
-    return cut_lineage(drawn.withColumn("split", _split(F.col("draw"))))
+    """Add `split`, 'train' or 'test'. The draw follows the order of the rows, so read them once."""
+    return rows.withColumn("split", _split(F.rand(seed)))
 
 
 def split_by_game(rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -36,6 +36,8 @@ class WinnerForest:
     def fit(cls, tallies: DataFrame) -> WinnerForest:
         """Fit on tallies of examples that keep `speed` apart."""
         tallies = cut_lineage(tallies)
+        if tallies.isEmpty():
+            raise ValueError("There is no training game with a valid label and two ratings.")
         by_speed = tallies.where(F.col("speed").isNotNull()).groupBy("speed")
         commonest = by_speed.agg(F.sum("games").alias("games")).orderBy(F.desc("games"), "speed")
         speeds = [row.speed for row in commonest.take(SPEED_FEATURES)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +10,25 @@ from pyspark.sql import functions as F
 from boardwatch.models.examples import has_valid_label, split_at_random, tally, with_label
 from boardwatch.models.linear import Settings, WinnerModel
 from boardwatch.schemas import RATINGS
+from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import Versions
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class HoldOut:
-    """A saved model, the examples with their `split`, and the accuracy on those for testing."""
-
-    model: WinnerModel
-    examples: DataFrame
-    accuracy: float | None
-
-
-def train_with_holdout(games: DataFrame, models: Versions, settings: Settings = Settings()) -> HoldOut:
-    """Fit on a random share of the validly labelled `games`, and add the model to `models`.
-
-    The model that is returned has been read back from there.
-    """
-    spark = games.sparkSession
+def split_examples(games: DataFrame) -> DataFrame:
+    """The validly labelled `games`, each drawn into a `split`. They need not have an `id`."""
     game_id = F.col("id") if "id" in games.columns else F.lit(None).cast("string").alias("id")
     labelled = with_label(games).where(has_valid_label())
-    examples = split_at_random(labelled.select(game_id, *RATINGS, "label"))
+    return split_at_random(labelled.select(game_id, *RATINGS, "label"))
+
 
-    model = WinnerModel.fit(tally(examples.where(F.col("split") == "train")), settings)
-    held_out = model.encode(tally(examples.where(F.col("split") == "test")))
+def train_with_holdout(examples: DataFrame, models: Versions, settings: Settings) -> float | None:
+    """Add to `models` one that is fitted on the train split; return its accuracy on the other."""
+    tallies = cut_lineage(tally(examples, "split"))
+    model = WinnerModel.fit(tallies.where(F.col("split") == "train"), settings)
+    held_out = model.encode(tallies.where(F.col("split") == "test"))
     accuracy = held_out.agg(model.forecast().accuracy()).first()[0]
     log.info("Hold-out accuracy of the winner model: %s", accuracy)
-
-    path = models.add(lambda path: model.save(spark, path, test_accuracy=accuracy))
-    return HoldOut(WinnerModel.load(spark, path), examples, accuracy)
+    models.add(lambda path: model.save(examples.sparkSession, path, test_accuracy=accuracy))
+    return accuracy

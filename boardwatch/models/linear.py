@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,8 @@ Line = tuple[float, float, float]
 _NEVER: Line = (-math.inf, 0.0, 0.0)
 _FLAT: Line = (0.0, 0.0, 0.0)
 
+_EXAMPLE = ("label", "games", "x", "y")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,7 +54,7 @@ class Settings:
 
 
 # Multinomial maximum likelihood, for when the probabilities themselves matter.
-PROBABILITY_SETTINGS = Settings("numeric", one_vs_rest=False, penalty=0.0, tolerance=1e-12)
+PROBABILITY_SETTINGS = Settings("numeric", one_vs_rest=False, penalty=0.0, tolerance=1e-7)
 
 
 class Forecast:
@@ -146,42 +149,42 @@ def with_models(
 
 
 class TrainingSet:
-    """Tallies of examples, encoded and standardised once for any number of fits."""
+    """Tallies of examples, encoded and measured once for any number of fits."""
 
     def __init__(self, tallies: DataFrame, encoding: Encoding):
-        self.dictionaries = None
+        self._dictionaries = None
         rows = cut_lineage(tallies)
         if encoding == "indexed":
-            self.dictionaries = Dictionaries.fit(rows, ["label", *RATINGS], weight="games")
-            rows = cut_lineage(self.dictionaries.encode(rows, RATINGS))
+            self._dictionaries = Dictionaries.fit(rows, ["label", *RATINGS], weight="games")
+            rows = cut_lineage(self._dictionaries.encode(rows, RATINGS))
         else:
             rows = rows.withColumns({name: F.col(name).cast("int") for name in RATINGS})
+        self._rows = rows.select("label", "games", *_features(encoding)).toDF(*_EXAMPLE)
 
-        features = _features(encoding)
-        moments = [_mean_over_games(feature**power) for feature in features for power in (1, 2)]
-        labels, games, *means = rows.agg(F.collect_set("label"), F.sum("games"), *moments).first()
+        x, y = F.col("x"), F.col("y")
+        moments = [_mean_over_games(term) for term in (x, y, x * x, x * y, y * x, y * y)]
+        labels, games, *means = self._rows.agg(
+            F.collect_set("label"), F.sum("games"), *moments
+        ).first()
         self._labels = sorted(labels)
         if len(self._labels) > 1:
-            self._scales = [_scale(games, *means[:2]), _scale(games, *means[2:])]
-            scaled = [(x - mean) / spread for x, (mean, spread) in zip(features, self._scales)]
-            self._examples = rows.select(
-                (F.array_position(F.lit(self._labels), F.col("label")) - 1.0).alias("label"),
-                array_to_vector(F.array(*scaled)).alias("features"),
-                "games",
-            )
+            self._mean = np.array(means[:2])
+            scatter = np.reshape(means[2:], (2, 2)) - np.outer(self._mean, self._mean)
+            self._covariance = scatter * games / (games - 1)
 
     def fit(self, settings: Settings) -> WinnerModel:
         if len(self._labels) < 2:
             log.warning("Nothing to learn from the labels %s; the model is flat.", self._labels)
             lines = dict.fromkeys(self._labels or OUTCOMES, _FLAT)
-            return WinnerModel(settings, lines, self.dictionaries)
+            return WinnerModel(settings, lines, self._dictionaries)
 
-        # Spark ML would take the tallies for weights of reliability and so get the spread wrong.
+        # Standardised here: Spark ML takes weights for reliabilities, and so gets another spread.
+        basis = self._basis(decorrelate=settings.penalty == 0)
         regression = LogisticRegression(
             weightCol="games",
             standardization=False,
             regParam=settings.penalty,
-            elasticNetParam=settings.l1_share,
+            elasticNetParam=settings.l1_share if settings.penalty else 0.0,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
         )
@@ -189,17 +192,37 @@ class TrainingSet:
             reduction = OneVsRest(
                 classifier=regression, weightCol="games", parallelism=len(self._labels)
             )
-            fitted = [(m.intercept, m.coefficients) for m in reduction.fit(self._examples).models]
+            models = reduction.fit(self._examples(basis)).models
+            fitted = [(model.intercept, model.coefficients.toArray()) for model in models]
         else:
-            model = regression.setFamily("multinomial").fit(self._examples)
-            fitted = zip(model.interceptVector, model.coefficientMatrix.toArray())
-        lines = {label: self._unscaled(*line) for label, line in zip(self._labels, fitted)}
-        return WinnerModel(settings, lines, self.dictionaries)
-
-    def _unscaled(self, intercept: float, coefficients) -> Line:
-        weights = [float(coefficients[i]) / spread for i, (_, spread) in enumerate(self._scales)]
-        offset = sum(weight * mean for weight, (mean, _) in zip(weights, self._scales))
-        return (float(intercept) - offset, *weights)
+            model = regression.setFamily("multinomial").fit(self._examples(basis))
+            fitted = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+
+        lines = {}
+        for label, (intercept, coefficients) in zip(self._labels, fitted, strict=True):
+            weights = basis @ coefficients
+            lines[label] = (float(intercept - self._mean @ weights), *weights.tolist())
+        return WinnerModel(settings, lines, self._dictionaries)
+
+    def _basis(self, decorrelate: bool) -> np.ndarray:
+        """The matrix that gives centred features a variance of 1, or zeroes a constant one.
+
+        Opponents have similar ratings, which slows the optimiser down. Without a penalty the best
+        fit is the same on any axes, so uncorrelated ones can be taken.
+        """
+        variances, axes = np.diag(self._covariance), np.eye(2)
+        if decorrelate:
+            variances, axes = np.linalg.eigh(self._covariance)
+        rounding = 1e-12 * (1 + self._mean @ self._mean)
+        return axes / np.sqrt(np.where(variances > rounding, variances, np.inf))
+
+    def _examples(self, basis: np.ndarray) -> DataFrame:
+        x, y = (F.col(name) - mean for name, mean in zip("xy", self._mean.tolist()))
+        return self._rows.select(
+            (F.array_position(F.lit(self._labels), F.col("label")) - 1.0).alias("label"),
+            array_to_vector(F.array([x * a + y * b for a, b in basis.T.tolist()])).alias("features"),
+            "games",
+        )
 
 
 def _features(encoding: Encoding) -> list[Column]:
@@ -210,9 +233,3 @@ def _features(encoding: Encoding) -> list[Column]:
 
 def _mean_over_games(value: Column) -> Column:
     return F.sum(value * F.col("games")) / F.sum("games")
-
-
-def _scale(games: int, mean: float, mean_square: float) -> tuple[float, float]:
-    """A feature's mean and sample standard deviation; a constant feature is left unscaled."""
-    variance = (mean_square - mean**2) * games / (games - 1)
-    return mean, math.sqrt(variance) if variance > 1e-9 else 1.0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.chess import by_side, outcome, points_of
-from boardwatch.operators.picks import first_per
+from boardwatch.operators.picks import first_per, top_rows
 from boardwatch.schemas import SIDES
 
 # The order in which a player's seats were played.
@@ -15,10 +15,8 @@ SEAT_ORDER = ("created_at", "doc_id", "seat")
 
 def latest_games(ended_docs: DataFrame) -> DataFrame:
     """One row per game id: its most recently written result, with that result's `outcome`."""
-    # One aggregate per field lets Catalyst leave the fields that a job ignores out of the scan.
-    fields = [F.max_by(name, "doc_id").alias(name) for name in ended_docs.columns if name != "id"]
-    games = ended_docs.where(F.col("id").isNotNull()).groupBy("id").agg(*fields)
-    return games.withColumn("outcome", outcome())
+    games = top_rows(ended_docs.where(F.col("id").isNotNull()), ["id"], [F.desc("doc_id")], 1)
+    return games.drop("pos").withColumn("outcome", outcome())
 
 
 def first_snapshots(live_docs: DataFrame, *fields: str) -> DataFrame:

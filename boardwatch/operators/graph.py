@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -113,24 +112,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of its neighbourhood with the least hash, and the edges follow. The graph shrinks by a constant
     factor per step, so long chains too take a logarithmic number of steps.
     """
-    moves = []
+    moves: list[tuple[DataFrame, bool]] = []
+    is_small = False
     edges = cut_lineage(edges.select("src", "dst"))
     for step in count(1):
         draws = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("to")) for end in _ENDS]
         move = cut_lineage(
             both_ways(edges).groupBy("node").agg(F.min(F.least(*draws))["to"].alias("component"))
         )
-        moves.append(move)
-        edges = _settle(_contract(edges, move), step)
+        # A step's nodes are among those of the step before, so one that fits settles the matter.
+        is_small = is_small or fits_broadcast(move)
+        moves.append((move, is_small))
+        edges = _settle(_contract(edges, move, is_small), step)
         if edges.isEmpty():
             break
 
-    def follow(later: DataFrame, move: DataFrame) -> DataFrame:
-        onward = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        final = F.coalesce("final", "component").alias("component")
-        return lookup(move, onward, ["component"]).select("node", final)
-
-    return reduce(follow, reversed(moves))
+    members, is_small = moves.pop()
+    for move, move_is_small in reversed(moves):
+        moved = Lookup(move, ["component"], is_small).join(move, members.toDF("component", "final"))
+        members = moved.select("node", F.coalesce("final", "component").alias("component"))
+        is_small = move_is_small
+    return members
 
 
 def hops_from(start: DataFrame, edges: DataFrame) -> DataFrame:
@@ -166,19 +168,13 @@ def _edges_by_source(edges: DataFrame, values_are_small: bool) -> Iterator:
         )
 
 
-def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, move: DataFrame, is_small: bool) -> DataFrame:
     """The distinct edges that remain between different components."""
-    is_small = fits_broadcast(move)
     moved = edges
     for end in ("src", "dst"):
         moved = Lookup(edges, [end], is_small).join(moved, move.toDF(end, f"new_{end}"), "inner")
-    return (
-        moved.where(F.col("new_src") != F.col("new_dst"))
-        .select(
-            F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
-        )
-        .distinct()
-    )
+    ends = [F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst")]
+    return moved.select(ends).toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
 def _settle(rows: DataFrame, step: int) -> DataFrame:

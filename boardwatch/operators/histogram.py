@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.numbers import auto_width, floor_to
@@ -14,12 +14,15 @@ from boardwatch.operators.joins import lookup
 _BINS_PER_BLOCK = 10_000
 
 
-def histograms(counts: DataFrame, keys: Sequence[str], fixed_width: str | None = None) -> DataFrame:
-    """Bin counted values into `bin_start`, `width` and `cnt`, which is null in an empty bin.
+def histograms(
+    counts: DataFrame, keys: Sequence[str], *, few: bool = False, fixed_width: str | None = None
+) -> DataFrame:
+    """Bin counted values into `pos`, `bin_start`, `width` and `cnt`, which is null in an empty bin.
 
     Args:
         counts: Rows with a non-null `value` and its `cnt`. They are read twice.
         keys: The columns that name a histogram.
+        few: Whether the caller fixes the number of histograms, so that it need not be measured.
         fixed_width: A column with the histogram's bin width. Where it is not above 0, the width
             is chosen from the range of the values.
     """
@@ -31,19 +34,23 @@ def histograms(counts: DataFrame, keys: Sequence[str], fixed_width: str | None =
         floor_to(F.min("value"), width).alias("lowest"),
         floor_to(F.max("value"), width).alias("highest"),
     )
-    occupied = lookup(counts, ranges, keys).select(
-        *keys, floor_to(F.col("value"), F.col("width")).alias("bin_start"), "width", "cnt"
-    )
+    ranged = counts.join(F.broadcast(ranges), list(keys)) if few else lookup(counts, ranges, keys)
+    occupied = ranged.withColumn("bin_start", floor_to(F.col("value"), F.col("width")))
+    every_bin = _many_bins(ranges, keys) if fixed_width else _bins(ranges, "lowest", "highest")
+    position = ((F.col("bin_start") - F.col("lowest")) / F.col("width") + 1).cast("long")
     return (
-        occupied.unionByName(_all_bins(ranges, keys), allowMissingColumns=True)
-        .groupBy(*keys, "bin_start", "width")
+        occupied.unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*keys, position.alias("pos"), "bin_start", "width")
         .agg(F.sum("cnt").alias("cnt"))
     )
 
 
-def _all_bins(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _bins(ranges: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+    return ranges.withColumn("bin_start", F.explode(F.sequence(first, last, "width")))
+
+
+def _many_bins(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     stride = F.col("width") * _BINS_PER_BLOCK
     blocks = ranges.withColumn("block", F.explode(F.sequence("lowest", "highest", stride)))
     last = F.least(F.col("highest"), F.col("block") + stride - 1)
-    starts = F.explode(F.sequence("block", last, "width"))
-    return blocks.repartition(*keys, "block").select(*keys, starts.alias("bin_start"), "width")
+    return _bins(blocks.repartition(*keys, "block"), "block", last)

@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with one row per key, safe for hot keys and large tables.
+"""Joins from many rows to a table with few rows per key, safe for hot keys and large tables.
 
 The table is broadcast if its measured size allows. Otherwise the rows of each hot key are salted
 over several tasks, and only the table's rows for those keys are repeated.
@@ -12,13 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.operators.skew import HotKeys
 from boardwatch.schemas import BYTES, TEXT
-from boardwatch.session import cut_lineage, shuffle_partitions
-
-# Session settings and their defaults.
-BROADCAST_BYTES = "spark.boardwatch.broadcastBytes"
-HOT_KEY_ROWS = "spark.boardwatch.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, HOT_KEY_ROWS: 100_000}
+from boardwatch.session import BROADCAST_BYTES, cut_lineage, setting, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
@@ -28,10 +24,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns against the broadcast limit. This runs a job."""
     texts = [field.name for field in table.schema if field.dataType in (TEXT, BYTES)]
     row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
+        (F.zeroifnull(F.octet_length(name)) for name in texts),
         F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"),
     )
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(table, BROADCAST_BYTES)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= setting(table.sparkSession, BROADCAST_BYTES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -68,46 +65,21 @@ class Lookup:
         return partitioned.sortWithinPartitions(*self._shuffle_keys)
 
     @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        """The hot keys with their numbers of `_shards`, or None if there are none.
-
-        There are at most as many as shuffle partitions: any further key is smaller than an
-        average partition and joins as it is. A stream cannot be counted ahead of time.
-        """
-        if self._rows.isStreaming:
-            return None
-        limit = _setting(self._rows, HOT_KEY_ROWS)
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        shards = F.least(F.ceil(F.col("count") / limit), F.lit(partitions))
-        counts = self._rows.groupBy(*self._keys).count().where(F.col("count") > limit)
-        largest = counts.orderBy(F.desc("count")).limit(partitions)
-        hot = cut_lineage(
-            largest.select(F.struct(*self._keys).alias("_hot"), shards.alias("_shards"))
-        )
-        return None if hot.isEmpty() else hot
+    def _hot(self) -> HotKeys:
+        return HotKeys.of(self._rows, self._keys)
 
     @property
     def _shuffle_keys(self) -> list[str]:
-        return self._keys if self._hot_keys is None else [*self._keys, _SALT]
+        return [*self._keys, _SALT] if self._hot else self._keys
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        if self._hot_keys is None or _SALT in rows.columns:
+        if not self._hot or _SALT in rows.columns:
             return rows
         # A hash of the row, not a random number, so that a retried task salts alike.
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))
-        return self._with_shards(rows).select(*rows.columns, salt.alias(_SALT))
+        salt = F.pmod(F.xxhash64(*rows.columns), self._hot.shard_count())
+        return rows.withColumn(_SALT, salt.cast("int"))
 
     def _repeated(self, table: DataFrame) -> DataFrame:
-        if self._hot_keys is None:
+        if not self._hot:
             return table
-        salts = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        return self._with_shards(table).select(*table.columns, salts.alias(_SALT))
-
-    def _with_shards(self, side: DataFrame) -> DataFrame:
-        is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in self._keys]
-        joined = side.join(F.broadcast(self._hot_keys), is_hot, "left")
-        return joined.withColumn("_shards", F.coalesce("_shards", F.lit(1)))
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._hot.shard_count() - 1)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.operators.histogram import histograms
@@ -46,10 +46,8 @@ def dashboard(documents: DataFrame) -> DataFrame:
         "cnt",
         F.when(F.col("panel") == "openings", F.col("pct")).alias("pct"),
     )
-    # An automatic width leaves about a hundred bins to number.
-    position = F.row_number().over(Window.partitionBy("panel").orderBy("bin_start"))
-    bins = histograms(stack_fields(counts, RATING_PANELS, "panel", "value", "cnt"), ["panel"])
-    bars = bins.select(
-        "panel", position.alias("pos"), F.col("bin_start").cast("string").alias("bucket"), "cnt"
+    ratings = stack_fields(counts, RATING_PANELS, "panel", "value", "cnt")
+    bars = histograms(ratings, ["panel"], few=True).select(
+        "panel", F.col("pos").cast("int"), F.col("bin_start").cast("string").alias("bucket"), "cnt"
     )
     return terms.unionByName(bars, allowMissingColumns=True)

@@ -28,7 +28,10 @@ def last_per(
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
-    """Each key's first `size` rows by `order`, numbered from 1 in `pos`."""
+    """Each key's first `size` rows by `order`, numbered from 1 in `pos`.
+
+    Spark plans this as a partial `WindowGroupLimit`: a task shuffles at most `size` rows of a key.
+    """
     if size > MAX_TOP_ROWS:
         raise ValueError(f"Use a Timeline to number more than {MAX_TOP_ROWS} rows per key.")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -1,13 +1,4 @@
--- Messages with their game fields. The first JSON value is the shortest valid text up to a brace.
-WITH pieces AS (
-    SELECT message_id, topic, sent_at, string_split(try(decode(payload)), '}') AS parts
-    FROM topic_messages
-), parsed AS (
-    SELECT *,
-           list_any_value([try_cast(array_to_string(parts[:n], '}') || '}' AS JSON)
-                           FOR n IN range(1, len(parts))]) AS doc
-    FROM pieces
-)
+-- Messages with their game fields.
 SELECT message_id, topic, sent_at,
        doc ->> '$.id' AS id,
        CASE WHEN json_type(doc, '$.rated') = 'BOOLEAN' THEN (doc ->> '$.rated') = 'true' END AS rated,
@@ -21,4 +12,4 @@ SELECT message_id, topic, sent_at,
             THEN try_cast(doc ->> '$.black_rating' AS INT) END AS black_rating,
        doc ->> '$.opening_name' AS opening_name,
        doc ->> '$.winner' AS winner
-FROM parsed
+FROM {{message_objects}}

@@ -28,17 +28,16 @@ def top_terms(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 def with_other(shown: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a last row, marked `is_other`, to each panel of `counts` that is not all `shown`."""
-    surplus = counts.select(*keys, "cnt", F.lit(0).alias("pos")).unionByName(
-        shown.select(*keys, (-F.col("cnt")).alias("cnt"), "pos")
-    )
-    rest = (
-        surplus.groupBy(*keys)
-        .agg(F.sum("cnt").alias("cnt"), (F.max("pos") + 1).alias("pos"))
-        .where(F.col("cnt") > 0)
-        .withColumns({"term": F.lit(OTHER), "is_other": F.lit(True)})
-    )
-    terms = shown.select(*keys, "pos", "term", "cnt", F.lit(False).alias("is_other"))
-    return terms.unionByName(rest)
+    totals = counts.groupBy(*keys).agg(F.lit(OTHER).alias("term"), F.sum("cnt").alias("total"))
+    rows = shown.select(*keys, "pos", "term", "cnt").unionByName(totals, allowMissingColumns=True)
+    panel = Window.partitionBy(*keys)
+    return rows.select(
+        *keys,
+        F.coalesce("pos", F.max("pos").over(panel) + 1).alias("pos"),
+        "term",
+        F.coalesce("cnt", F.col("total") - F.sum("cnt").over(panel)).alias("cnt"),
+        F.col("pos").isNull().alias("is_other"),
+    ).where(F.col("cnt") > 0)
 
 
 def with_percent(shown: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Window calculations over keys that are too large for one task.
+"""Window calculations that stay parallel when a key is too large for one task.
 
-A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and
-order into slices of even size, so a hot key spreads over many of them. Windows run inside each
-slice, and a one-row summary of every slice is carried over to the other slices of the same key.
+A plain window sends all rows of a key to one task, so only keys of measured, modest size get one.
+The rows of hot keys are range-partitioned by key and order into slices of even size. Windows run
+inside each slice, and a one-row summary of every slice is carried over to the key's other slices.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardwatch.session import cut_lineage
+from boardwatch.operators.skew import HotKeys
+from boardwatch.session import cut_lineage, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -65,8 +66,7 @@ class Previous(Scan):
         return F.lag(summary).over(slices.window())
 
     def result(self, rows, carry):
-        is_first = F.lag(_SLICE).over(rows.window()).isNull()
-        return F.when(is_first, carry).otherwise(F.lag(self.value).over(rows.window()))
+        return F.call_function("lag", self.value, F.lit(1), carry).over(rows.window())
 
 
 class Following(Scan):
@@ -79,8 +79,7 @@ class Following(Scan):
         return F.lead(summary).over(slices.window())
 
     def result(self, rows, carry):
-        is_last = F.lead(_SLICE).over(rows.window()).isNull()
-        return F.when(is_last, carry).otherwise(F.lead(self.value).over(rows.window()))
+        return F.call_function("lead", self.value, F.lit(1), carry).over(rows.window())
 
 
 class RunningSum(Scan):
@@ -132,31 +131,60 @@ class RemainingMin(Scan):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending order within their keys, cut into slices of even size."""
+    """Rows in ascending order within their keys.
+
+    Attributes:
+        whole: The rows of the keys that fit one task.
+        sliced: The rows of hot keys with the number of their slice, if there are any.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Slice `rows`. Nulls sort first, and `order` should leave no ties within a key."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False
+    ) -> Timeline:
+        """Arrange `rows`. Nulls sort first, and `order` should leave no ties within a key.
+
+        The rows are read several times, so they are checkpointed unless they are `stored` already.
+        """
+        rows = rows if stored else cut_lineage(rows)
+        hot = HotKeys.of(rows, keys)
+        if not hot:
+            return cls(keys, order, rows)
+        slices = min(sum(hot.shards.values()), shuffle_partitions(rows.sparkSession))
+        ranged = rows.where(hot.is_hot()).repartitionByRange(slices, *keys, *order)
         # Range boundaries come from a sample, so they are fixed before the slices are read twice.
-        return cls(cut_lineage(ranged), keys, order)
+        sliced = cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, rows.where(~hot.is_hot()), sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add a column for each scan. A further call may build on these columns."""
+        by_key = _Ordering(self.keys, self.order)
+        results = {name: scan.result(by_key, F.lit(None)) for name, scan in scans.items()}
+        sliced = None if self.sliced is None else self._scan_slices(scans)
+        return replace(self, whole=self.whole.withColumns(results), sliced=sliced)
+
+    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
         inside = _Ordering(slice_keys, self.order)
-        same_slice = [F.col(key).eqNullSafe(F.col("_for")[key]) for key in slice_keys]
-        carried = self.sliced.join(F.broadcast(self._carries(scans)), same_slice, "left")
         results = {name: scan.result(inside, F.col("_carry")[name]) for name, scan in scans.items()}
-        return replace(self, sliced=carried.withColumns(results).drop("_for", "_carry"))
+        same_slice = [F.col(key).eqNullSafe(F.col("_for")[key]) for key in slice_keys]
+        return (
+            self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+            .join(F.broadcast(self._carries(scans)), same_slice, "left")
+            .withColumns(results)
+            .drop("_for", "_carry")
+        )
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """At most two rows per slice: only its first and its last key can continue elsewhere."""

@@ -54,14 +54,34 @@ def saved_histogram_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all saved rating histograms, with fixed or automatic bin width and empty bins kept."""
     panels = _usable_panels(spark, data_dir, "histogram")
     counts = _panel_counts(read_indices(spark, data_dir), panels, "histogram")
-    ratings = counts.where(F.col("value").isNotNull()).select("panel_id", "bin_width", "value", "cnt")
-    return histograms(cut_lineage(ratings), ["panel_id"], fixed_width="bin_width")
-
-
-def saved_panel_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the saved panels that cannot be drawn since their kind, field or index is unknown."""
-    unusable = _checked_panels(spark, data_dir).where(F.col("problem").isNotNull())
-    return unusable.select("panel_id", "title", "kind", "index_pattern", "field_name", "problem")
+    ratings = counts.select("panel_id", "bin_width", "value", "cnt").dropna(subset="value")
+    return histograms(cut_lineage(ratings), ["panel_id"], fixed_width="bin_width").drop("pos")
+
+
+def saved_panel_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each saved panel how many documents it covers, or why it stays blank.
+
+    `with_value` counts the documents in which the panel's field is not null. `problem` is
+    'unknown_kind', 'unknown_field', 'no_index' or 'no_values', and null for a sound panel.
+    """
+    fields = [field for of_kind in PANEL_FIELDS.values() for field in of_kind]
+    # One row per index and field, so safe to broadcast.
+    filled = (
+        read_indices(spark, data_dir)
+        .groupBy("index_name")
+        .agg(F.count("*").alias("documents"), *[F.count(field).alias(field) for field in fields])
+        .unpivot(["index_name", "documents"], fields, "field_name", "with_value")
+    )
+    drawn_from = F.when(F.col("problem").isNull(), F.col("indices"))
+    problem = F.coalesce("problem", F.when(F.col("with_value") == 0, "no_values"))
+    return (
+        _checked_panels(spark, data_dir)
+        .withColumn("index_name", F.explode_outer(drawn_from))
+        .join(F.broadcast(filled), ["index_name", "field_name"], "left")
+        .groupBy("panel_id", "title", "problem")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("documents", "with_value")])
+        .select("panel_id", "title", "documents", "with_value", problem.alias("problem"))
+    )
 
 
 def _checked_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.operators.literals import literal_table
 from boardwatch.operators.timeline import RunningMax, Timeline
 from boardwatch.operators.wire import decode, is_result
-from boardwatch.schemas import RESULT_FIELDS
+from boardwatch.schemas import (
+    ENDED_GAME,
+    ENDED_TOPIC,
+    LIVE_GAME,
+    LIVE_TOPIC,
+    RESULT_FIELDS,
+    TEXT,
+    record,
+)
 from boardwatch.sources.tables import read_for_parsing, read_table
 
 ALLOWANCES_SECONDS = (0, 10, 60, 600, 3600, 86400)
@@ -21,7 +30,8 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     A message is as late as its sending time lies behind the newest one that arrived before it.
     """
     messages = read_table(spark, data_dir, "topic_messages").drop("payload")
-    log = Timeline.of(messages, ["topic"], ["message_id"]).scan(newest=RunningMax("sent_at")).rows
+    arrivals = Timeline.of(messages, ["topic"], ["message_id"], stored=True)
+    log = arrivals.scan(newest=RunningMax("sent_at")).rows
     lateness = F.col("newest") - F.col("sent_at")
     tallies = [
         F.struct(
@@ -39,6 +49,30 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fields that senders put on each topic with those that its consumer declares.
+
+    A fixed schema drops undeclared fields without a word, and fills with null those that are no
+    longer sent or are sent under another spelling. `first_sent` and `last_sent` date such changes.
+    """
+    names = F.array_distinct(F.json_object_keys(F.col("payload").cast("string")))
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    sent = messages.select("topic", "sent_at", F.explode(names).alias("field_name"))
+    schemas = {LIVE_TOPIC: LIVE_GAME, ENDED_TOPIC: ENDED_GAME}
+    declared = literal_table(
+        spark,
+        [(topic, name) for topic, schema in schemas.items() for name in schema.names],
+        record(topic=TEXT, field_name=TEXT),
+    )
+    by_field = sent.unionByName(declared, allowMissingColumns=True).groupBy("topic", "field_name")
+    return by_field.agg(
+        F.bool_or(F.col("sent_at").isNull()).alias("is_declared"),
+        F.count("sent_at").alias("messages"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
+    )
+
+
 def topic_index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the topic of results with the ended index, game by game.
 

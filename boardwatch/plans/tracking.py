@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.chess import is_live
+from boardwatch.functions.times import day_of, seconds_between
 from boardwatch.operators.feed import sightings
 from boardwatch.operators.timeline import Previous, RunningCount, RunningMax, Timeline
 from boardwatch.sources.tables import read_for_parsing, read_table
@@ -80,5 +81,25 @@ def ended_emissions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collector_result_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per channel and day how many live games get a result, and how soon.
+
+    A game belongs to the day on which it was last shown in progress. Its lag runs from then to its
+    first ended export; if that came earlier, the feed was stale and the game is `shown_after_end`.
+    """
+    shown = sightings(read_for_parsing(spark, data_dir, "feed_polls"), "status").where(is_live())
+    games = shown.groupBy("channel", "id").agg(F.max("polled_at").alias("last_live"))
+    results = _ended_exports(spark, data_dir).groupBy("id").agg(F.min("exported_at").alias("at"))
+    lag = seconds_between(F.col("last_live"), F.col("at"))
+    by_day = games.join(results, "id", "left").groupBy("channel", day_of("last_live").alias("day"))
+    return by_day.agg(
+        F.count("*").alias("games"),
+        F.count("at").alias("with_result"),
+        F.count_if(lag < 0).alias("shown_after_end"),
+        F.avg(F.when(lag >= 0, lag)).alias("mean_lag_seconds"),
+        F.max(F.when(lag >= 0, lag)).alias("max_lag_seconds"),
+    )
+
+
 def _ended_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_exports").where(F.col("id").isNotNull() & ~is_live())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boardwatch.functions.chess import higher_rated, ratings_plausible
 from boardwatch.models.examples import clean_examples, has_valid_label, tally, with_label
 from boardwatch.models.forest import WinnerForest
-from boardwatch.models.holdout import train_with_holdout
+from boardwatch.models.holdout import split_examples, train_with_holdout
 from boardwatch.models.linear import PROBABILITY_SETTINGS, Settings, WinnerModel
 from boardwatch.operators.games import first_snapshots
 from boardwatch.options import RunOptions
@@ -40,15 +40,18 @@ def winner_model_train(
     folder = options.folder(spark)
     games = read_training(spark, data_dir, training_csv)
     publish(with_label(games).where(~has_valid_label()), f"{folder}/rejected")
-    trained = train_with_holdout(games, Versions(spark, f"{folder}/model"), Settings(penalty=penalty))
-    return trained.model.predict(trained.examples).select(
+    examples = cut_lineage(split_examples(games))
+    models = Versions(spark, f"{folder}/model")
+    accuracy = train_with_holdout(examples, models, Settings(penalty=penalty))
+    scored = WinnerModel.load(spark, models.latest()).predict(examples)
+    return scored.select(
         "id",
         *RATINGS,
         "label",
         "split",
         "prediction",
         "predicted_label",
-        F.lit(trained.accuracy).cast("double").alias("test_accuracy"),
+        F.lit(accuracy).cast("double").alias("test_accuracy"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that fit many models to find out which settings and which retraining schedule to trust."""
+"""Jobs that find out which settings, which retraining schedule and which chances to trust."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.chess import ratings_plausible
+from boardwatch.functions.chess import OUTCOMES, ratings_plausible
+from boardwatch.functions.numbers import floor_to
 from boardwatch.functions.times import week_of
 from boardwatch.models.examples import SEED, clean_examples, retally, tally
 from boardwatch.models.linear import (
@@ -22,6 +23,7 @@ from boardwatch.models.linear import (
     with_models,
 )
 from boardwatch.operators.literals import literal_table
+from boardwatch.operators.reshape import stack_fields
 from boardwatch.options import RunOptions
 from boardwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, record
 from boardwatch.session import cut_lineage, side_by_side
@@ -33,7 +35,12 @@ FOLDS = 3
 ENCODINGS = ("numeric", "indexed")
 PENALTY_PERCENTS = (0, 1, 10, 30)
 
-_TUNING = record(encoding=TEXT, penalty_pct=INT, training_rows=LONG, accuracy=DOUBLE, is_best=BOOLEAN)
+# The width of a band of chances, in percentage points.
+CALIBRATION_BAND = 5
+
+_TUNING = record(
+    encoding=TEXT, penalty_pct=INT, training_rows=LONG, accuracy=DOUBLE, is_best=BOOLEAN
+)
 
 
 def winner_model_tuning(
@@ -93,6 +100,31 @@ def winner_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.join(quality, "week_start")
 
 
+def winner_calibration(
+    spark: SparkSession, data_dir: str, training_csv: str | None = None
+) -> DataFrame:
+    """Check on the ended games whether outcomes given a certain chance occur that often.
+
+    The model is that of `winner_probabilities`. Games are grouped, for each outcome, by the chance
+    it was given; where the model is sound, `observed_share` is close to `mean_probability`.
+    """
+    training = tally(clean_examples(read_training(spark, data_dir, training_csv)))
+    forecast = WinnerModel.fit(training, PROBABILITY_SETTINGS).forecast()
+    games = read_games(spark, data_dir).where(ratings_plausible())
+    scored = games.select(F.col("outcome").alias("happened"), *forecast.probabilities())
+    columns = {outcome: f"p_{outcome}" for outcome in OUTCOMES}
+    band = F.least(floor_to(F.col("chance") * 100, CALIBRATION_BAND), F.lit(100 - CALIBRATION_BAND))
+    return (
+        stack_fields(scored, columns, "outcome", "chance", "happened")
+        .groupBy("outcome", band.cast("int").alias("from_percent"))
+        .agg(
+            F.count("*").alias("games"),
+            F.avg("chance").alias("mean_probability"),
+            F.avg((F.col("happened") == F.col("outcome")).cast("int")).alias("observed_share"),
+        )
+    )
+
+
 def _settings(encoding: Encoding, penalty_percent: int) -> Settings:
     return Settings(encoding, penalty=penalty_percent / 100)
 

@@ -21,8 +21,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own session settings: the most bytes that a join may broadcast, and the number of
+# rows up to which a key is never split over tasks.
+BROADCAST_BYTES = "spark.boardwatch.broadcastBytes"
+HOT_KEY_ROWS = "spark.boardwatch.hotKeyRows"
+_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, HOT_KEY_ROWS: 5_000}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit chooses it."""
     builder = SparkSession.builder.appName("boardwatch")
     if master:
@@ -30,6 +36,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The value of one of the library's own settings."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -54,7 +55,7 @@ class FileSink:
 class SearchIndex:
     """An Elasticsearch index, through the `es` connector, which must be on the class path.
 
-    Documents are keyed by their message, so a replayed batch overwrites itself.
+    Documents are keyed by their `doc_id`, so a replayed batch overwrites itself.
 
     Attributes:
         connection: The connector's options, such as `es.nodes` and `es.port`.
@@ -66,11 +67,14 @@ class SearchIndex:
     @property
     def options(self) -> dict[str, str]:
         # By default the connector would read the empty string back as null.
-        own = {"es.mapping.id": "message_id", "es.field.read.empty.as.null": "false"}
+        own = {"es.mapping.id": "doc_id", "es.field.read.empty.as.null": "false"}
         return {**own, **self.connection, "es.resource": self.name}
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("es").options(**self.options)
+        # The connector has no zone-less timestamps; the index takes ISO text for a UTC time.
+        iso_time = F.translate(F.col("created_at").cast("string"), " ", "T")
+        documents = rows.withColumn("created_at", iso_time)
+        return documents.writeStream.format("es").options(**self.options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.format("es").schema(schema).options(**self.options).load()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from boardwatch.functions.times import instant
+from boardwatch.operators.joins import Lookup, fits_broadcast
 from boardwatch.schemas import ENDED_TOPIC, LIVE_TOPIC, LONG, TEXT, TIME, record
 from boardwatch.sinks.streams import FileSink
 from boardwatch.sinks.tables import Versions
@@ -52,7 +53,8 @@ def starting_from(messages: DataFrame, log: DataFrame, start: str, checkpoint: s
     if lowest is None:
         return messages
     # The plain comparison reaches the scan, which can then pass over whole files.
-    candidates = messages.where(F.col("message_id") > lowest).join(positions, "topic", "left")
+    later = messages.where(F.col("message_id") > lowest)
+    candidates = Lookup(later, ["topic"], fits_broadcast(positions)).join(later, positions)
     is_skipped = (F.col("message_id") <= F.col("skip_through")).eqNullSafe(True)
     return candidates.where(~is_skipped).select(*messages.columns)
 

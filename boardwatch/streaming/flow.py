@@ -1,13 +1,15 @@
 """The stages chained into one flow: collect, route, ingest and score, draw the dashboard.
 
 Each stage is a query of its own that reads what the one before has committed. The flow can thus be
-stopped anywhere and started again with the same options.
+stopped anywhere and started again with the same options. Its target holds the two indices as the
+reports read them, so it can be given to those as their data folder.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from boardwatch.operators.panels import dashboard
 from boardwatch.options import RunOptions
 from boardwatch.schemas import ENDED_TOPIC, LIVE_TOPIC, TIME
-from boardwatch.sinks.streams import SearchIndex
+from boardwatch.sinks.streams import FileSink, SearchIndex, StreamSink
 from boardwatch.sinks.tables import publish
 from boardwatch.sources.brokers import EARLIEST, KafkaBroker
+from boardwatch.sources.tables import table_path
 from boardwatch.sources.training import read_training
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.ingest import EndedIngest
@@ -57,9 +60,10 @@ def feed_to_dashboard(
         flow.consume(EARLIEST)
 
         while True:
-            panels = publish(dashboard(flow.documents()), f"{flow.options.target}/dashboard", "panel")
+            panels = dashboard(flow.documents())
+            published = publish(panels, f"{flow.options.target}/dashboard", "panel")
             if not flow.keeps_running(refresh_seconds):
-                return panels
+                return published
 
 
 def broker_to_search_index(
@@ -100,8 +104,8 @@ class Connections:
     def broker(self) -> KafkaBroker | None:
         return KafkaBroker(self.kafka) if self.kafka else None
 
-    def index(self, name: str) -> SearchIndex | None:
-        return SearchIndex(name, self.search) if self.search else None
+    def index(self, name: str, folder: str) -> StreamSink:
+        return SearchIndex(name, self.search) if self.search else FileSink(table_path(folder, name))
 
 
 class Flow:
@@ -112,8 +116,9 @@ class Flow:
         self.options = options.resolved(spark)
         stage = self.options.for_stage
         self.router = Router(spark, stage("route"), connections.broker())
-        self.ingest = EndedIngest(spark, stage("ingest"), connections.index(EndedIngest.table))
-        self.scorer = LiveScorer(spark, stage("score"), connections.index(LiveScorer.table))
+        index = partial(connections.index, folder=self.options.target)
+        self.ingest = EndedIngest(spark, stage("ingest"), index(EndedIngest.table))
+        self.scorer = LiveScorer(spark, stage("score"), index(LiveScorer.table))
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Flow:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
-from boardwatch.schemas import ENDED_GAME, LONG, TABLES, TEXT, TIME, record
+from boardwatch.schemas import ENDED_GAME, LONG, TABLES, TEXT, TIME, pick, record
+from boardwatch.sinks.streams import FileSink, StreamSink
 from boardwatch.sources.brokers import starting_from
 from boardwatch.sources.tables import table_path
 from boardwatch.streaming.job import AppendJob
@@ -34,13 +37,37 @@ def topic_replay_since(
     return Backfill(spark, options, start).run(data_dir)
 
 
-class EndedIngest(AppendJob):
-    """One document per message, repeats included. An unreadable one has only its `message_id`."""
+class IndexJob(AppendJob):
+    """Appends one document per message to the index `table`, laid out as the reports read it.
 
-    table = "ended_docs"
-    schema = record(record(message_id=LONG), ENDED_GAME)
+    The message's id becomes `doc_id` and its sending time `created_at`. The index lies in the
+    target as `<table>.parquet`, so the target can serve other jobs as their data folder.
+    """
+
+    @abstractmethod
+    def games(self, messages: DataFrame) -> DataFrame:
+        """The messages to index, with their game fields in place of the payload."""
+
+    def default_sink(self, path: str) -> StreamSink:
+        return FileSink(table_path(self.options.target, self.table))
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        names = {"message_id": "doc_id", "sent_at": "created_at"}
+        return self.games(messages).withColumnsRenamed(names)
+
+    def result(self) -> DataFrame:
+        """The game fields of each `message_id`, as the index holds them."""
+        untimed = pick(self.schema, *[name for name in self.schema.names if name != "created_at"])
+        return self.sink.read(self.spark, untimed).withColumnRenamed("doc_id", "message_id")
+
+
+class EndedIngest(IndexJob):
+    """Indexes every result, repeats included. An unreadable one has null in all game fields."""
+
+    table = "ended_docs"
+    schema = TABLES[table]
+
+    def games(self, messages: DataFrame) -> DataFrame:
         return decode(messages.where(is_result()), *ENDED_GAME.names)
 
 

@@ -111,7 +111,7 @@ class EndedOnceExpiring(MergeJob):
         before = instant(self.clock.now())
         with cached(batch) as results:
             newest = results.agg(F.max("sent_at")).first()[0]
-            log = Timeline.of(results, [], ["message_id"])
+            log = Timeline.of(results, ["topic"], ["message_id"])
         timed = log.scan(clock=RunningMax(F.greatest("sent_at", before))).rows
         is_late = F.col("sent_at") < F.col("clock") - self._memory
         self.late.append(batch_id, timed.where(is_late))
@@ -139,4 +139,4 @@ class EndedOnceExpiring(MergeJob):
 
 
 def _results(messages: DataFrame) -> DataFrame:
-    return decode(messages.where(is_result()), "id", *RESULT_FIELDS).select(*_MESSAGE.names)
+    return decode(messages.where(is_result()), "id", *RESULT_FIELDS)

@@ -92,7 +92,7 @@ class RatingPanels(PanelJob):
         return ratings.groupBy("side", F.col("rating").alias("value")).agg(F.count("*").alias("cnt"))
 
     def draw(self, counts: DataFrame) -> DataFrame:
-        return histograms(counts, ["side"])
+        return histograms(counts, ["side"], few=True).drop("pos")
 
 
 class DailyCounts(MergeJob):

@@ -4,21 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardwatch.models.holdout import train_with_holdout
+from boardwatch.models.holdout import split_examples, train_with_holdout
 from boardwatch.models.linear import Settings, WinnerModel
 from boardwatch.operators.wire import decode, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DOUBLE, LIVE_GAME, LONG, RATINGS, SIDES, TEXT, pick, record
+from boardwatch.schemas import LIVE_GAME, TABLES, TEXT, record
 from boardwatch.sinks.tables import Versions
 from boardwatch.sources.training import read_training
-from boardwatch.streaming.job import AppendJob
-
-SCORED_SNAPSHOT = record(
-    record(message_id=LONG),
-    pick(LIVE_GAME, "id", "speed", *SIDES, *RATINGS),
-    prediction=DOUBLE,
-    predicted_label=TEXT,
-)
+from boardwatch.streaming.ingest import IndexJob
 
 
 def live_stream_score(
@@ -34,18 +27,18 @@ def live_stream_score(
     return scorer.run(data_dir)
 
 
-class LiveScorer(AppendJob):
+class LiveScorer(IndexJob):
     """Scores every message of the live topic, unreadable ones too, with the model in `model`."""
 
     table = "live_docs"
-    schema = SCORED_SNAPSHOT
+    schema = record(TABLES[table], predicted_label=TEXT)
 
     def train_once(self, games: DataFrame, settings: Settings = Settings()) -> None:
         """Fit and save the model, unless an earlier run has: a restart goes on with the same one."""
         if self._models.latest() is None:
-            train_with_holdout(games, self._models, settings)
+            train_with_holdout(split_examples(games), self._models, settings)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
+    def games(self, messages: DataFrame) -> DataFrame:
         saved_at = self._models.latest()
         if saved_at is None:
             raise RuntimeError("There is no model to score with; call train_once first.")

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from boardwatch.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TABLES
-from boardwatch.session import build_session
+from boardwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tests.awkward import awkward_tables, write_table
 
 
