@@ -18,6 +18,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Endless streams cut lineage in every batch; let Spark drop the files it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # State per game outgrows the heap, so it is kept on the executors' disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Batches and iterations repeat their plans; these let Spark build and compile them cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

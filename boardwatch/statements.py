@@ -8,6 +8,7 @@ stands for the statement of that name, as a subquery.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -16,14 +17,16 @@ _PACKAGE = Path(__file__).parent
 def statements() -> dict[str, str]:
     """The complete statement of each job that has one, over views named like the tables."""
     jobs = _texts("plans") | _texts("streaming")
-    parts = jobs | _texts("operators")
+    return {name: expand(jobs[name]) for name in sorted(jobs)}
 
-    def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", parts[name])
 
-    return {name: expand(name) for name in sorted(jobs)}
+def expand(statement: str) -> str:
+    """Fill in the statements that `statement` names."""
+    parts = _texts("plans") | _texts("streaming") | _texts("operators")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(parts[match[1]])})", statement)
 
 
+@cache
 def _texts(package: str) -> dict[str, str]:
     files = (_PACKAGE / package / "sql").glob("*.sql")
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

@@ -48,6 +48,16 @@ def message(message_id: int, topic: str, sent_at: datetime, **fields) -> dict:
     return {"message_id": message_id, "topic": topic, "sent_at": sent_at, "payload": payload}
 
 
+def latest_games(ended_docs: Iterable[dict]) -> list[dict]:
+    """Each game's last written result, with its outcome."""
+    latest = {doc["id"]: doc for doc in sorted(ended_docs, key=lambda doc: doc["doc_id"])}
+    return [
+        doc | {"outcome": doc["winner"] if doc["winner"] in ("white", "black") else "draw"}
+        for game, doc in latest.items()
+        if game is not None
+    ]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     return {name: getattr(maker, name)() for name in TABLES}

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from boardwatch.schemas import TABLES
-from boardwatch.statements import statements
+from boardwatch.statements import expand, statements
 
 STATEMENTS = statements()
 
@@ -38,13 +40,29 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tol=1e-9):
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    with connect(data_dir) as connection:
+        rows = connection.sql(expand(f"SELECT * FROM {table}"))
+        return [dict(zip(rows.columns, row)) for row in rows.fetchall()]
+
+
+def decoded_messages(data_dir: str) -> list[dict]:
+    return table_rows(data_dir, "{{decoded_messages}}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable[Sequence], tol=1e-9):
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     got, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
     for row, wanted_row in zip(got, wanted):
         is_same = len(row) == len(wanted_row) and all(_same(*c, tol) for c in zip(row, wanted_row))
         assert is_same, f"got {row}, wanted {wanted_row} ({len(got)} and {len(wanted)} rows)"
-    assert len(got) == len(wanted), f"extra {got[len(wanted):][:3]}, missing {wanted[len(got):][:3]}"
+    assert got[len(wanted) :] == wanted[len(got) :] == []
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str):

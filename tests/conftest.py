@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,33 +12,32 @@ from boardwatch.schemas import TABLES
 from boardwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tests.awkward import awkward_tables, write_table
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "FATAL",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     return build_session("local[*]", settings)
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the ways meant for large ones: many slices, salting, no broadcast."""
-    settings = {
-        BROADCAST_BYTES: "-1",
-        HOT_KEY_ROWS: "5",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def strained(spark):
+    """A session in which small tables take the ways meant for large ones: slices and salting."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, -1)
+    session.conf.set(HOT_KEY_ROWS, 5)
+    session.conf.set("spark.sql.shuffle.partitions", 6)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +69,29 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def options(tmp_path) -> RunOptions:
     return RunOptions(target=str(tmp_path / "target"), checkpoint=str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture(scope="session")
+def background():
+    """A thread pool, and the test cases that have been started in it."""
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
+    started: dict[pytest.Item, Future] = {}
+    yield pool, started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, background) -> Callable:
+    """Run a check with this case's parameters, side by side with the test's other cases.
+
+    A small Spark job mostly waits, so this makes the tests over all jobs several times faster.
+    """
+    pool, started = background
+
+    def run(check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[request.node].result()
+
+    return run
