@@ -1,4 +1,4 @@
-"""Every job by name. A job takes a session and the folder of the tables, and returns its result."""
+"""Every job by name. A job takes a session and the folder of the tables, and gives its result."""
 
 from __future__ import annotations
 
@@ -62,6 +62,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         feed.poll_health_hourly,
         tracking.tracked_games,
         tracking.export_request_batches,
+        tracking.export_tracked,
         tracking.ended_emissions_replay,
         tracking.collector_result_lag,
         exports.export_envelopes_json,

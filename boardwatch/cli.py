@@ -6,19 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from boardwatch.catalog import JOBS, Job
 from boardwatch.options import RunOptions
 from boardwatch.session import build_session
 from boardwatch.sinks.tables import publish
 
-# The flags behind `RunOptions`. All but the first concern only streaming jobs.
-_RUN_FLAGS = {
-    "target": (str, "folder for the job's tables; give it again to resume or refresh"),
-    "checkpoint": (str, "folder for the stream's progress (default: TARGET/_checkpoint)"),
-    "source": (str, "file or folder to stream in place of the job's table in DATA"),
-    "files_per_batch": (int, "most source files in one micro-batch"),
-    "every": (str, "keep running with this trigger interval, such as '30 seconds'"),
+_RUN_FLAGS = {option.name: option.metadata for option in fields(RunOptions)}
+
+# The jobs' own parameters that have no default to show.
+_MEANINGS = {
+    "training_csv": "CSV file or folder to train on in place of the table training_games",
+    "model": "a `model` folder of another job, to score with in place of a newly trained one",
 }
 
 
@@ -57,15 +57,18 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_job_flags(command: argparse.ArgumentParser, job: Job) -> None:
-    def add(name: str, kind: type, text: str | None, default=None) -> None:
-        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=text)
+    def add(name: str, **details) -> None:
+        command.add_argument(f"--{name.replace('_', '-')}", **details)
 
+    is_streaming = job.__module__.startswith("boardwatch.streaming.")
     for parameter in _own_parameters(job):
+        default = parameter.default
         if parameter.name == "options":
-            is_streaming = job.__module__.startswith("boardwatch.streaming.")
             for name in _RUN_FLAGS if is_streaming else ["target"]:
-                add(name, *_RUN_FLAGS[name])
-        elif parameter.default is None:
-            add(parameter.name, str, None)
+                add(name, **_RUN_FLAGS[name])
+        elif default is None:
+            add(parameter.name, help=_MEANINGS[parameter.name])
+        elif isinstance(default, tuple):
+            add(parameter.name, nargs="+", default=default, help=f"default: {' '.join(default)}")
         else:
-            add(parameter.name, type(parameter.default), "default: %(default)s", parameter.default)
+            add(parameter.name, type=type(default), default=default, help=f"default: {default}")

@@ -40,7 +40,8 @@ def outcome_counts() -> list[Column]:
 
 def points_of(side: Column) -> Column:
     """What `side` scores by the `outcome` column: 1 for a win, a half for a draw."""
-    return F.when(F.col("outcome") == side, 1.0).when(F.col("outcome") == "draw", 0.5).otherwise(0.0)
+    result = F.col("outcome")
+    return F.when(result == side, 1.0).when(result == "draw", 0.5).otherwise(0.0)
 
 
 def by_side(side: Column, if_white: str, if_black: str) -> Column:

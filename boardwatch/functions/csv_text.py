@@ -11,7 +11,7 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def csv_lines(content: Column) -> Column:
     """The non-empty lines of a file, without a leading byte-order mark."""
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 

@@ -72,7 +72,8 @@ def whole_object(text: Column, schema: StructType) -> Column:
 
 
 def _examine(text: Column, schema: StructType) -> Column:
-    has_standard_syntax = _parse(F.concat(F.lit('{"":'), text, F.lit("}")), record())[_FLAW].isNull()
+    as_member = F.concat(F.lit('{"":'), text, F.lit("}"))
+    has_standard_syntax = _parse(as_member, record())[_FLAW].isNull()
     fields = _let(
         _parse(text, _untyped(schema, _VARIANT_NAMES)),
         lambda raw: _typed(raw, schema, _VARIANT_NAMES),

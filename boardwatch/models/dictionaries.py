@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.operators.joins import Lookup, fits_broadcast
+from boardwatch.operators.joins import Lookup, is_broadcastable
 from boardwatch.operators.literals import literal_table
 from boardwatch.operators.timeline import RunningCount, Timeline
 from boardwatch.schemas import INT, LONG, TEXT, pick, record
@@ -29,7 +29,9 @@ class Dictionaries:
     entries: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Dictionaries:
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None
+    ) -> Dictionaries:
         """Build the dictionaries in one pass; `weight` names a column that counts each row."""
         counted = F.col(weight) if weight else F.lit(1)
         texts = rows.select(counted.alias("row_count"), *[F.col(c).cast("string") for c in columns])
@@ -60,23 +62,22 @@ class Dictionaries:
         """Add `<column>_index` and `<column>_unseen`. Numbers are looked up by their text."""
         encoded = rows
         for column in columns:
+            spare_slot, is_small = self._extents[column]
             known = self.entries.where(F.col("column_name") == column)
             codes = known.select(F.col("term").alias("_term"), F.col("idx").alias("_idx"))
             text = F.col(column).cast("string")
-            by_term = Lookup(rows.select(text.alias("_term")), ["_term"], self._are_small)
+            by_term = Lookup(rows.select(text.alias("_term")), ["_term"], is_small)
             found = by_term.join(encoded.withColumn("_term", text), codes)
             encoded = found.select(
                 *encoded.columns,
-                F.coalesce("_idx", F.lit(self._spare_slots[column])).alias(f"{column}_index"),
+                F.coalesce("_idx", F.lit(spare_slot)).alias(f"{column}_index"),
                 F.col("_idx").isNull().alias(f"{column}_unseen"),
             )
         return encoded
 
     @cached_property
-    def _spare_slots(self) -> dict[str, int]:
-        spare = self.entries.where(F.col("term").isNull())
-        return dict(spare.select("column_name", "idx").collect())
-
-    @cached_property
-    def _are_small(self) -> bool:
-        return fits_broadcast(self.entries)
+    def _extents(self) -> dict[str, tuple[int, bool]]:
+        """For each column, its last number and whether its entries may be broadcast."""
+        by_column = self.entries.groupBy("column_name")
+        extents = by_column.agg(F.max("idx"), is_broadcastable(self.entries)).collect()
+        return {column: (last, is_small) for column, last, is_small in extents}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.models.examples import has_valid_label, split_at_random, tally, with_label
-from boardwatch.models.linear import Settings, WinnerModel
+from boardwatch.models.linear import Settings, TrainingSet
 from boardwatch.schemas import RATINGS
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import Versions
@@ -26,8 +26,9 @@ def split_examples(games: DataFrame) -> DataFrame:
 def train_with_holdout(examples: DataFrame, models: Versions, settings: Settings) -> float | None:
     """Add to `models` one that is fitted on the train split; return its accuracy on the other."""
     tallies = cut_lineage(tally(examples, "split"))
-    model = WinnerModel.fit(tallies.where(F.col("split") == "train"), settings)
-    held_out = model.encode(tallies.where(F.col("split") == "test"))
+    is_train = F.col("split") == "train"
+    model = TrainingSet(tallies.where(is_train), settings.encoding, stored=True).fit(settings)
+    held_out = model.encode(tallies.where(~is_train))
     accuracy = held_out.agg(model.forecast().accuracy()).first()[0]
     log.info("Hold-out accuracy of the winner model: %s", accuracy)
     models.add(lambda path: model.save(examples.sparkSession, path, test_accuracy=accuracy))

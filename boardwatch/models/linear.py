@@ -43,7 +43,7 @@ _EXAMPLE = ("label", "games", "x", "y")
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is fitted. The defaults are those of the classifier that scores the live topic."""
+    """How a model is fitted. The defaults are those of the classifier for the live topic."""
 
     encoding: Encoding = "indexed"
     one_vs_rest: bool = True
@@ -149,11 +149,14 @@ def with_models(
 
 
 class TrainingSet:
-    """Tallies of examples, encoded and measured once for any number of fits."""
+    """Tallies of examples, encoded and measured once for any number of fits.
 
-    def __init__(self, tallies: DataFrame, encoding: Encoding):
+    The tallies are read several times, so they are checkpointed unless they are `stored` already.
+    """
+
+    def __init__(self, tallies: DataFrame, encoding: Encoding, *, stored: bool = False):
         self._dictionaries = None
-        rows = cut_lineage(tallies)
+        rows = tallies if stored else cut_lineage(tallies)
         if encoding == "indexed":
             self._dictionaries = Dictionaries.fit(rows, ["label", *RATINGS], weight="games")
             rows = cut_lineage(self._dictionaries.encode(rows, RATINGS))
@@ -218,9 +221,10 @@ class TrainingSet:
 
     def _examples(self, basis: np.ndarray) -> DataFrame:
         x, y = (F.col(name) - mean for name, mean in zip("xy", self._mean.tolist()))
+        features = F.array([x * a + y * b for a, b in basis.T.tolist()])
         return self._rows.select(
             (F.array_position(F.lit(self._labels), F.col("label")) - 1.0).alias("label"),
-            array_to_vector(F.array([x * a + y * b for a, b in basis.T.tolist()])).alias("features"),
+            array_to_vector(features).alias("features"),
             "games",
         )
 

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over a table of edges from `src` to `dst`.
 
 Parallel edges are expected to be summed into one. Values of nodes reach the edges through a
-`Lookup`, so a hub's edges spread over several tasks, and every step is checkpointed.
+`Lookup`, so a hub's edges spread over several tasks. Lineage is cut every few steps.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.operators.joins import Lookup, fits_broadcast, lookup
-from boardwatch.session import cached, cut_lineage, scratch_folder
+from boardwatch.operators.joins import Lookup, fits_broadcast, is_broadcastable
+from boardwatch.session import cached, cut_lineage, stored_table
 
 _ENDS = ("node", "other")
 _STEPS_PER_TABLE = 5
 _LEVELS_PER_MERGE = 8
 
+# The number of the extra node through which PageRank spreads the score of dead ends.
+_POOL = -1
+
 
 def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
     """Each edge as seen from both its ends: `node`, `other` and the `kept` columns."""
@@ -31,12 +34,13 @@ def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each `node`'s `in_weight`, `out_weight` and `score` after a fixed number of steps.
 
-    Score flows along edges in proportion to their `weight`; a node without outgoing edges spreads
-    its score over all nodes.
+    Score flows along edges in proportion to their `weight`, and a dead end spreads its score over
+    all nodes. For that, a pool receives a copy of whatever the dead ends receive, and has an edge
+    to every node. A step is then one join and one sum, with no total over the whole graph.
     """
     edges = cut_lineage(edges)
-    is_source = F.col("node") == F.col("src")
-    nodes = cut_lineage(
+    is_source, is_dead_end = F.col("node") == F.col("src"), F.col("out_weight") == 0
+    nodes = _numbered(
         both_ways(edges, "src", "weight")
         .groupBy("node")
         .agg(
@@ -44,30 +48,36 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
             F.sum(F.when(is_source, F.col("weight")).otherwise(0)).alias("out_weight"),
         )
     )
-    even_share = 1 / max(nodes.count(), 1)
-    # A weightless loop keeps every node, and its `out_weight`, in each step's aggregation.
-    loops = nodes.select(
-        F.col("node").alias("src"),
-        F.col("node").alias("dst"),
-        F.lit(0).alias("weight"),
-        F.col("out_weight").alias("dst_out_weight"),
+    measures = [F.count("*"), F.count_if(is_dead_end), is_broadcastable(nodes)]
+    size, dead_ends, is_small = nodes.agg(*measures).first()
+    even_share = 1 / max(size, 1)
+
+    along_edges = _with_nodes(edges, nodes, is_small).select(
+        F.col("src.number").alias("src"),
+        F.col("dst.number").alias("dst"),
+        (F.col("dst.out_weight") == 0).alias("to_dead_end"),
+        (damping * F.col("weight") / F.col("src.out_weight")).alias("share"),
+        F.lit(0.0).alias("base"),
+    )
+    from_pool = nodes.select(
+        F.lit(_POOL),
+        "number",
+        is_dead_end,
+        F.lit(damping * even_share),
+        F.lit((1 - damping) * even_share),
     )
-    links = edges.unionByName(loops, allowMissingColumns=True)
-
-    scores = nodes.select("node", "out_weight", F.lit(even_share).alias("score"))
-    with _edges_by_source(links, fits_broadcast(scores)) as send:
-        for step in range(1, steps + 1):
-            stranded = scores.where(F.col("out_weight") == 0).agg(F.zeroifnull(F.sum("score")))
-            passed = F.col("score") * F.col("weight") / F.greatest("out_weight", F.lit(1))
-            received = (
-                send(scores)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.max("dst_out_weight").alias("out_weight"), F.sum(passed).alias("score"))
-            )
-            total = F.col("score") + stranded.scalar() * even_share
-            score = (1 - damping) * even_share + damping * total
-            scores = _settle(received.withColumn("score", score), step)
-    return nodes.join(scores.select("node", "score"), "node")
+    copied = F.when(F.col("to_dead_end"), F.array("dst", F.lit(_POOL))).otherwise(F.array("dst"))
+    links = stored_table(along_edges.union(from_pool).withColumn("dst", F.explode(copied)))
+
+    pool = edges.sparkSession.range(1).select(F.lit(_POOL), F.lit(dead_ends * even_share))
+    scores = nodes.select("number", F.lit(even_share)).union(pool).toDF("node", "score")
+    received = F.sum(F.col("base") + F.col("share") * F.col("score"))
+    with _edges_by_source(links, is_small) as send:
+        for remaining in reversed(range(steps)):
+            scores = send(scores).groupBy("dst").agg(received).toDF("node", "score")
+            if remaining % _STEPS_PER_TABLE == 0:
+                scores = stored_table(scores)
+    return nodes.join(scores.toDF("number", "score"), "number").drop("number")
 
 
 def bradley_terry(edges: DataFrame, steps: int) -> DataFrame:
@@ -80,29 +90,32 @@ def bradley_terry(edges: DataFrame, steps: int) -> DataFrame:
     edges = cut_lineage(edges)
     dst_points = F.col("games") - F.col("src_points")
     points = F.when(F.col("node") == F.col("src"), F.col("src_points")).otherwise(dst_points)
-
-    def update(ends: DataFrame) -> DataFrame:
-        own = F.when(F.col("node") == F.col("src"), F.col("strength")).otherwise(F.col("rival"))
-        pace = F.sum(F.col("games") / (F.col("strength") + F.col("rival"))) + 2 / (F.max(own) + 1)
-        return (
-            both_ways(ends, "src", "games", "src_points", "strength", "rival")
-            .groupBy("node")
-            .agg(
-                F.sum("games").alias("games"),
-                F.sum(points).alias("points"),
-                ((F.sum(points) + 1) / pace).alias("strength"),
-            )
-        )
-
-    nodes = cut_lineage(update(edges.withColumns({"strength": F.lit(1.0), "rival": F.lit(1.0)})))
+    nodes = _numbered(
+        both_ways(edges, "src", "games", "src_points")
+        .groupBy("node")
+        .agg(F.sum("games").alias("games"), F.sum(points).alias("points"))
+    )
     is_small = fits_broadcast(nodes)
-    by_destination = Lookup(edges, ["dst"], is_small)
-    with _edges_by_source(edges, is_small) as send:
-        for step in range(2, steps + 1):
-            rivals = nodes.select(F.col("node").alias("dst"), F.col("strength").alias("rival"))
-            ends = by_destination.join(send(nodes.select("node", "strength")), rivals, "inner")
-            nodes = _settle(update(ends), step)
-    return nodes
+    numbered = _with_nodes(edges, nodes, is_small).select("src.number", "dst.number", "games")
+    links = stored_table(numbered.toDF("src", "dst", "games"))
+
+    at_src, at_dst = (("src", "a_points", "a"), ("dst", "b_points", "b"))
+    pace = (F.col("games") / (F.col("a") + F.col("b"))).alias("pace")
+    each_end = F.stack(F.lit(2), *at_src, *at_dst).alias("node", "points", "own")
+    strength = (F.max("points") + 1) / (F.sum("pace") + 2 / (F.max("own") + 1))
+    update = [F.max("points").alias("points"), strength.alias("strength")]
+
+    state = nodes.select("number", "points", F.lit(1.0)).toDF("node", "points", "strength")
+    by_destination = Lookup(links, ["dst"], is_small)
+    with _edges_by_source(links, is_small) as send:
+        for remaining in reversed(range(steps)):
+            ends = by_destination.join(send(state.toDF(*at_src)), state.toDF(*at_dst), "inner")
+            state = ends.select(pace, each_end).groupBy("node").agg(*update)
+            # A step reads the state twice, and so doubles the plan.
+            if remaining % 2 == 0:
+                state = stored_table(state)
+    strengths = state.select(F.col("node").alias("number"), "strength")
+    return nodes.join(strengths, "number").drop("number")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -158,6 +171,21 @@ def hops_from(start: DataFrame, edges: DataFrame) -> DataFrame:
     return reached
 
 
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Add a `number`, which many steps join on far more cheaply than on a name, and fix it."""
+    return cut_lineage(nodes.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _with_nodes(edges: DataFrame, nodes: DataFrame, is_small: bool) -> DataFrame:
+    """Replace the names in `src` and `dst` by structs of their nodes' columns."""
+    joined = edges
+    for end in ("src", "dst"):
+        packed = nodes.select("node", F.struct(*nodes.columns[1:])).toDF(end, "_packed")
+        joined = Lookup(edges, [end], is_small).join(joined, packed, "inner")
+        joined = joined.drop(end).withColumnRenamed("_packed", end)
+    return joined
+
+
 @contextmanager
 def _edges_by_source(edges: DataFrame, values_are_small: bool) -> Iterator:
     """Keep `edges` laid out for a function that joins them with values of their source `node`."""
@@ -178,13 +206,5 @@ def _contract(edges: DataFrame, move: DataFrame, is_small: bool) -> DataFrame:
 
 
 def _settle(rows: DataFrame, step: int) -> DataFrame:
-    """End a step. Every few steps a table is written in place of a checkpoint.
-
-    A checkpoint inherits Catalyst's size estimate, which joins multiply from step to step until
-    the arithmetic on it takes longer than the job. A table has its true size.
-    """
-    if step % _STEPS_PER_TABLE:
-        return cut_lineage(rows)
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """End a step: with a checkpoint, which is quicker, and every few steps with a table."""
+    return cut_lineage(rows) if step % _STEPS_PER_TABLE else stored_table(rows)

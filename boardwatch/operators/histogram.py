@@ -22,7 +22,7 @@ def histograms(
     Args:
         counts: Rows with a non-null `value` and its `cnt`. They are read twice.
         keys: The columns that name a histogram.
-        few: Whether the caller fixes the number of histograms, so that it need not be measured.
+        few: Whether the histograms are known to be few enough to broadcast a row for each.
         fixed_width: A column with the histogram's bin width. Where it is not above 0, the width
             is chosen from the range of the values.
     """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.operators.skew import HotKeys
@@ -20,15 +20,27 @@ _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns against the broadcast limit. This runs a job."""
+def is_broadcastable(table: DataFrame) -> Column:
+    """An aggregate over a table of flat columns: whether its bytes are within the limit."""
     texts = [field.name for field in table.schema if field.dataType in (TEXT, BYTES)]
     row_bytes = sum(
         (F.zeroifnull(F.octet_length(name)) for name in texts),
         F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"),
     )
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= setting(table.sparkSession, BROADCAST_BYTES)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= setting(table.sparkSession, BROADCAST_BYTES)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of flat columns against the broadcast limit. This runs a job."""
+    return table.agg(is_broadcastable(table)).first()[0]
+
+
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a large `table` its shuffle: if `rows` have few `keys`, keep only what they match."""
+    wanted = cut_lineage(rows.select(*keys).distinct())
+    if not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

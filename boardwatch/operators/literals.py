@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,4 +19,4 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Catalyst knows to be empty, and so removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)

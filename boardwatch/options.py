@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass, field, replace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from boardwatch.session import scratch_folder
 
 
+def _option(meaning: str, kind: type = str):
+    """An option that may be left out. The command line makes a flag from its metadata."""
+    return field(default=None, metadata={"help": meaning, "type": kind})
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """Options of the jobs that write. The defaults give one complete run in a new folder.
 
-    Attributes:
-        target: Folder for the job's tables. Give the same one again to resume or refresh.
-        checkpoint: Folder for a stream's progress; `<target>/_checkpoint` if left out.
-        source: File or folder to stream in place of the job's own table.
-        files_per_batch: Most source files in one micro-batch; all new ones if left out.
-        every: Trigger interval such as "30 seconds". Without it a stream stops when it has
-            read what was there at its start.
+    All but `target` concern only streaming jobs.
     """
 
-    target: str | None = None
-    checkpoint: str | None = None
-    source: str | None = None
-    files_per_batch: int | None = None
-    every: str | None = None
+    target: str | None = _option("folder for the job's tables; give it again to resume or refresh")
+    checkpoint: str | None = _option("folder for the progress (default: TARGET/_checkpoint)")
+    source: str | None = _option("Parquet file or folder to stream in place of the first table")
+    landing: str | None = _option("folder of raw text files with the feed, exports and intake")
+    topics: str | None = _option("folder in which the router keeps the topics")
+    connections: str | None = _option("JSON file with the options for Kafka and a search cluster")
+    start: str | None = _option("where a new consumer begins: 'earliest', 'latest' or a time")
+    files_per_batch: int | None = _option("most source files in one micro-batch", int)
+    every: str | None = _option("keep running with this trigger interval, such as '30 seconds'")
 
     def folder(self, spark: SparkSession) -> str:
         """The target, or a new folder in the cluster's shared space if none was given."""
@@ -40,3 +45,24 @@ class RunOptions:
     def for_stage(self, name: str) -> RunOptions:
         """Resolved options, narrowed to the sub-folders of one stage of a longer flow."""
         return replace(self, target=f"{self.target}/{name}", checkpoint=f"{self.checkpoint}/{name}")
+
+
+@dataclass(frozen=True)
+class Connections:
+    """The content of the `connections` file. Folders stand in for whatever it leaves out.
+
+    Attributes:
+        kafka: Options of Spark's Kafka connector, such as `kafka.bootstrap.servers`.
+        search: Options of the Elasticsearch connector, such as `es.nodes`.
+        indices: Other names for `ended_docs` and `live_docs` on the search cluster.
+    """
+
+    kafka: dict[str, str] = field(default_factory=dict)
+    search: dict[str, str] = field(default_factory=dict)
+    indices: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, options: RunOptions) -> Connections:
+        if options.connections is None:
+            return cls()
+        return cls(**json.loads(Path(options.connections).read_text(encoding="utf-8")))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import instant
 from boardwatch.operators.panels import dashboard
 from boardwatch.operators.picks import last_per
 from boardwatch.operators.terms import top_terms, with_other, with_percent
@@ -17,14 +20,22 @@ TOP_PLAYERS = 15
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(), pattern: str = "*"
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    pattern: str = "*",
+    last_minutes: int = 0,
 ) -> DataFrame:
     """Compute the four panels over all documents, and replace the stored `dashboard` with them.
 
-    Every document counts: each snapshot of a live game, and each copy of a result.
+    Every document counts: each snapshot of a live game, and each copy of a result. If
+    `last_minutes` is above 0, the panels show just that stretch up to the newest document.
     """
-    panels = dashboard(read_indices(spark, data_dir, pattern))
-    return publish(panels, f"{options.folder(spark)}/dashboard", "panel")
+    documents = read_indices(spark, data_dir, pattern)
+    if last_minutes > 0:
+        newest = instant(documents.agg(F.max("created_at")).first()[0])
+        documents = documents.where(F.col("created_at") >= newest - timedelta(minutes=last_minutes))
+    return publish(dashboard(documents), f"{options.folder(spark)}/dashboard", "panel")
 
 
 def dashboard_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +52,9 @@ def dashboard_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard(last_per(documents, ["id"], ["has_ended", "doc_id"]))
 
 
-def top_players_with_other(spark: SparkSession, data_dir: str, size: int = TOP_PLAYERS) -> DataFrame:
+def top_players_with_other(
+    spark: SparkSession, data_dir: str, size: int = TOP_PLAYERS
+) -> DataFrame:
     """Show per speed the players in the most documents, and one bucket for everyone else."""
     counts = (
         read_indices(spark, data_dir)

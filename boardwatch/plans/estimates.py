@@ -105,7 +105,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("cnt").alias("total"), F.expr(merged).alias("sketch"))
         .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_REPORTED_TERMS})")))
         .where(F.col("count") * FREQUENT_ONE_IN > F.col("total"))
-        .select("field_name", F.col("item").alias("term"), F.col("count").alias("estimate"), "total")
+        .withColumnsRenamed({"item": "term", "count": "estimate"})
+        .select("field_name", "term", "estimate", "total")
     )
 
 

@@ -23,5 +23,6 @@ def export_envelopes_json(
     usable = exports.where(F.col("id").isNotNull() & F.col("status").isNotNull())
     records = to_records(flatten_games(usable)).select("export_id", *WIRE_FIELDS).distinct()
     envelopes = cut_lineage(records).withColumn("payload", record_json())
-    Versions(spark, f"{options.folder(spark)}/envelopes").add(envelopes.select("payload").write.text)
+    stored = Versions(spark, f"{options.folder(spark)}/envelopes")
+    stored.add(envelopes.select("payload").write.text)
     return envelopes

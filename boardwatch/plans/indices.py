@@ -37,7 +37,7 @@ def live_index_dedupe(
 
 
 def ended_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the games whose result was indexed more than once, and show where the copies disagree."""
+    """List the games whose result was indexed more than once, and show where the copies differ."""
     versions = (
         read_table(spark, data_dir, "ended_docs")
         .where(F.col("id").isNotNull())
@@ -90,7 +90,8 @@ def _value_counts(documents: DataFrame, index_name: str) -> DataFrame:
     """The rows per field and value, with a zero for each field so that none is ever missing."""
     fields = [name for name in ENDED_GAME.names if name in documents.columns]
     as_text = documents.select([F.col(name).cast("string") for name in fields])
-    counts = as_text.unpivot([], fields, "field_name", "value").groupBy("field_name", "value").count()
+    values = as_text.unpivot([], fields, "field_name", "value")
+    counts = values.groupBy("field_name", "value").count()
     zeros = literal_table(
         documents.sparkSession, [(name, 0) for name in fields], record(field_name=TEXT, count=LONG)
     )

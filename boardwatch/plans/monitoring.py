@@ -72,7 +72,7 @@ def prediction_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the accuracy of stored predictions per day and speed, against backing the higher rating.
+    """Track stored predictions' accuracy per day and speed, against backing the higher rating.
 
     A prediction is judged once its game has a result.
     """

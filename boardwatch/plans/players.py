@@ -52,7 +52,8 @@ def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "player", *SEAT_ORDER, (F.col("points") == 1).alias("won")
     )
     # The wins of one streak have had the same number of other results before them.
-    numbered = Timeline.of(played, ["player"], SEAT_ORDER).scan(setbacks=RunningCount(~F.col("won")))
+    careers = Timeline.of(played, ["player"], SEAT_ORDER)
+    numbered = careers.scan(setbacks=RunningCount(~F.col("won")))
     won_at = F.when(F.col("won"), F.col("created_at"))
     streaks = numbered.rows.groupBy("player", "setbacks").agg(
         F.count_if("won").alias("wins"), F.min(won_at).alias("start"), F.max(won_at).alias("end")

@@ -17,8 +17,10 @@ LEADERBOARD_SIZE = 100
 _RATED = ("player", "speed")
 
 
-def rating_leaderboard(spark: SparkSession, data_dir: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Rank the top players of each speed by their latest rating, with its change since the first."""
+def rating_leaderboard(
+    spark: SparkSession, data_dir: str, size: int = LEADERBOARD_SIZE
+) -> DataFrame:
+    """Rank each speed's top players by their latest rating, with its change since the first."""
     order = F.struct(*SEAT_ORDER)
     latest, first = F.max_by("rating", order), F.min_by("rating", order)
     players = (

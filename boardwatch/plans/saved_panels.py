@@ -6,20 +6,23 @@ The panels then share those counts.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from boardwatch.operators.histogram import histograms
-from boardwatch.operators.joins import lookup
+from boardwatch.operators.joins import Lookup, is_broadcastable
+from boardwatch.operators.literals import empty_table
 from boardwatch.operators.terms import top_terms, with_other
-from boardwatch.schemas import INDICES, RATINGS
+from boardwatch.options import RunOptions
+from boardwatch.schemas import INDICES, INT, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
+from boardwatch.sinks.tables import publish
 from boardwatch.sources.tables import read_indices, read_table
 
-log = logging.getLogger(__name__)
-
 # The fields that each kind of panel can show.
 PANEL_FIELDS = {
     "terms": ("id", "speed", "status", "white", "black", "opening_name", "winner"),
@@ -27,21 +30,28 @@ PANEL_FIELDS = {
 }
 DEFAULT_TERMS = 7
 
+_SOURCE_COLUMNS = ("panel_id", "field_name", *[f"in_{index}" for index in INDICES])
+
 
-def saved_terms_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all saved top-terms panels, with their index patterns and Other and Missing options."""
+def saved_terms_panels(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Refresh all saved top-terms panels, with their index patterns and Other and Missing options.
+
+    Definitions that name no known index or field are stored as `skipped_terms_panels`.
+    """
     size = F.when(F.col("max_terms") >= 1, F.col("max_terms")).otherwise(DEFAULT_TERMS)
-    panels = _usable_panels(spark, data_dir, "terms").withColumn("size", size)
-    largest = panels.agg(F.max("size")).first()[0] or DEFAULT_TERMS
-    counts = cut_lineage(
-        _panel_counts(read_indices(spark, data_dir), panels, "terms")
-        .where(F.col("value").isNotNull() | F.col("missing_bucket"))
-        .groupBy("panel_id", "size", "other_bucket", F.col("value").alias("term"))
-        .agg(F.sum("cnt").alias("cnt"))
+    panels = _usable_panels(spark, data_dir, "terms", options).select(
+        *_SOURCE_COLUMNS, size.alias("size"), "other_bucket", "missing_bucket"
     )
-    shown = top_terms(counts, ["panel_id"], largest).where(F.col("pos") <= F.col("size"))
+    largest, are_few, fields = panels.agg(F.max("size"), *_needs(panels)).first()
+    counts = _panel_counts(panels, _value_counts(spark, data_dir, fields, TEXT), are_few)
+    counts = counts.withColumnRenamed("value", "term")
+    buckets = counts.where(F.col("term").isNotNull() | F.col("missing_bucket"))
+    top = top_terms(buckets, ["panel_id"], largest or DEFAULT_TERMS)
+    shown = top.where(F.col("pos") <= F.col("size"))
     kind = F.when(F.col("is_other"), "other").when(F.col("term").isNull(), "missing")
-    return with_other(shown, counts.where("other_bucket"), ["panel_id"]).select(
+    return with_other(shown, buckets.where("other_bucket"), ["panel_id"]).select(
         "panel_id",
         "pos",
         kind.otherwise("term").alias("bucket_kind"),
@@ -50,12 +60,19 @@ def saved_terms_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_histogram_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all saved rating histograms, with fixed or automatic bin width and empty bins kept."""
-    panels = _usable_panels(spark, data_dir, "histogram")
-    counts = _panel_counts(read_indices(spark, data_dir), panels, "histogram")
-    ratings = counts.select("panel_id", "bin_width", "value", "cnt").dropna(subset="value")
-    return histograms(cut_lineage(ratings), ["panel_id"], fixed_width="bin_width").drop("pos")
+def saved_histogram_panels(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Refresh all saved rating histograms, with fixed or automatic bin width and empty bins kept.
+
+    Definitions that name no known index or field are stored as `skipped_histogram_panels`.
+    """
+    usable = _usable_panels(spark, data_dir, "histogram", options)
+    panels = usable.select(*_SOURCE_COLUMNS, "bin_width")
+    are_few, fields = panels.agg(*_needs(panels)).first()
+    ratings = _value_counts(spark, data_dir, fields, INT).where(F.col("value").isNotNull())
+    counts = cut_lineage(_panel_counts(panels, ratings, are_few))
+    return histograms(counts, ["panel_id"], few=are_few, fixed_width="bin_width").drop("pos")
 
 
 def saved_panel_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,25 +124,37 @@ def _matching_indices() -> Column:
     return F.filter(F.lit(list(INDICES)), lambda name: F.like(name, F.translate(literal, "*", "%")))
 
 
-def _usable_panels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The panels of one kind that can be drawn. The others are reported in the log."""
+def _usable_panels(spark: SparkSession, data_dir: str, kind: str, options: RunOptions) -> DataFrame:
+    """The panels of one kind that can be drawn, with `in_<index>`. The others are set aside."""
     panels = _checked_panels(spark, data_dir).where(F.col("kind") == kind)
-    unusable = panels.where(F.col("problem").isNotNull()).groupBy("problem")
-    for problem, count, example in unusable.agg(F.count("*"), F.min("panel_id")).collect():
-        log.warning("Skipped %d %s panel(s), from panel_id %d: %s", count, kind, example, problem)
-    return panels.where(F.col("problem").isNull())
-
-
-def _panel_counts(documents: DataFrame, panels: DataFrame, kind: str) -> DataFrame:
-    """Each panel's columns with every `value` of its field and that value's `cnt`, per index."""
-    sources = panels.withColumn("index_name", F.explode("indices")).drop("indices")
-    used_fields, used_indices = sources.agg(
-        F.collect_set("field_name"), F.collect_set("index_name")
-    ).first()
-    counts = (
-        documents.where(F.col("index_name").isin(used_indices))
-        .unpivot("index_name", used_fields or list(PANEL_FIELDS[kind]), "field_name", "value")
-        .groupBy("index_name", "field_name", "value")
-        .agg(F.count("*").alias("cnt"))
-    )
-    return lookup(counts, sources, ["index_name", "field_name"], "inner")
+    skipped = panels.where(F.col("problem").isNotNull()).drop("indices")
+    publish(skipped, f"{options.folder(spark)}/skipped_{kind}_panels")
+    flags = {f"in_{index}": F.array_contains("indices", index) for index in INDICES}
+    return panels.where(F.col("problem").isNull()).withColumns(flags)
+
+
+def _needs(panels: DataFrame) -> list[Column]:
+    """Aggregates: whether the panels may be broadcast, and the fields they use of each index."""
+    used = [F.collect_set(F.when(F.col(f"in_{index}"), F.col("field_name"))) for index in INDICES]
+    return [is_broadcastable(panels), F.map_from_arrays(F.lit(list(INDICES)), F.array(used))]
+
+
+def _value_counts(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, list[str]], kind: DataType
+) -> DataFrame:
+    """Each `field_name` and `value`, with its number of documents in a column for each index."""
+    values = [
+        read_indices(spark, data_dir, index).unpivot("index_name", names, "field_name", "value")
+        for index, names in fields.items()
+        if names
+    ]
+    nothing = empty_table(spark, record(index_name=TEXT, field_name=TEXT, value=kind))
+    by_value = reduce(DataFrame.union, values, nothing).groupBy("field_name", "value")
+    return by_value.agg(*[F.count_if(F.col("index_name") == name).alias(name) for name in INDICES])
+
+
+def _panel_counts(panels: DataFrame, values: DataFrame, are_few: bool) -> DataFrame:
+    """Each panel's columns with every `value` of its field that its indices hold, and its `cnt`."""
+    paired = Lookup(values, ["field_name"], are_few).join(values, panels, "inner")
+    documents = sum(F.col(index) * F.col(f"in_{index}").cast("int") for index in INDICES)
+    return paired.withColumn("cnt", documents).where(F.col("cnt") > 0)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from boardwatch.functions.chess import is_live
 from boardwatch.functions.times import day_of, seconds_between
 from boardwatch.operators.feed import sightings
+from boardwatch.operators.joins import lookup
+from boardwatch.operators.picks import top_rows
 from boardwatch.operators.timeline import Previous, RunningCount, RunningMax, Timeline
+from boardwatch.operators.wire import flatten_games
+from boardwatch.schemas import RESULT_FIELDS
 from boardwatch.sources.tables import read_for_parsing, read_table
 
 # The most ids that the game server accepts in one export request.
@@ -16,7 +20,7 @@ IDS_PER_REQUEST = 300
 
 
 def tracked_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the games that each channel still waits for: sighted, and not exported as ended since."""
+    """List the games that each channel waits for: sighted, and not exported as ended since."""
     seen = (
         sightings(read_for_parsing(spark, data_dir, "feed_polls"))
         .groupBy("channel", "id")
@@ -44,6 +48,20 @@ def export_request_batches(
     )
 
 
+def export_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the latest exported state of every game that is still tracked, as flat fields.
+
+    This shows why a game is still waited for: it is in progress, or it has ended and come back
+    onto the feed. A tracked game without a row here has never been exported.
+    """
+    waiting = tracked_games(spark, data_dir).select("id").distinct()
+    exports = flatten_games(read_table(spark, data_dir, "game_exports"))
+    states = exports.select("id", "export_id", "exported_at", *RESULT_FIELDS)
+    latest_first = [F.desc("exported_at"), F.desc("export_id")]
+    requested = lookup(states, waiting, ["id"], "left_semi")
+    return top_rows(requested, ["id"], latest_first, 1).drop("pos")
+
+
 def ended_emissions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every result that a collector emits if it forgets a game on emitting its result.
 

@@ -16,7 +16,7 @@ from boardwatch.models.linear import PROBABILITY_SETTINGS, Settings, WinnerModel
 from boardwatch.operators.games import first_snapshots
 from boardwatch.options import RunOptions
 from boardwatch.schemas import RATINGS
-from boardwatch.session import cut_lineage
+from boardwatch.session import cut_lineage, together
 from boardwatch.sinks.tables import Versions, publish
 from boardwatch.sources.tables import read_games, read_table
 from boardwatch.sources.training import read_training
@@ -39,8 +39,11 @@ def winner_model_train(
     """
     folder = options.folder(spark)
     games = read_training(spark, data_dir, training_csv)
-    publish(with_label(games).where(~has_valid_label()), f"{folder}/rejected")
-    examples = cut_lineage(split_examples(games))
+    examples, _ = together(
+        spark,
+        lambda: cut_lineage(split_examples(games)),
+        lambda: publish(with_label(games).where(~has_valid_label()), f"{folder}/rejected"),
+    )
     models = Versions(spark, f"{folder}/model")
     accuracy = train_with_holdout(examples, models, Settings(penalty=penalty))
     scored = WinnerModel.load(spark, models.latest()).predict(examples)

@@ -30,6 +30,7 @@ LIVE_TOPIC = "real_time"
 ENDED_TOPIC = "all_games"
 LIVE_TYPE = "real_time"
 ENDED_TYPE = "ended"
+TOPICS = (LIVE_TOPIC, ENDED_TOPIC)
 
 SIDES = ("white", "black")
 RATINGS = ("white_rating", "black_rating")

@@ -79,6 +79,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_table(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as a Parquet table, which has its true size for the planner.
+
+    A checkpoint inherits Catalyst's size estimate. In a loop, joins multiply that from step to step
+    until the arithmetic on it takes longer than the job.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
@@ -94,3 +105,8 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once:
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in started]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)

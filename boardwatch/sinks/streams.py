@@ -6,13 +6,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from boardwatch.operators.wire import JSON_OPTIONS
+from boardwatch.options import Connections, RunOptions
 from boardwatch.schemas import pick
+from boardwatch.sources.tables import table_path
+
+_DOCUMENT_KEY = "doc_key"
 
 
 class StreamSink(Protocol):
@@ -39,13 +43,10 @@ class FileSink:
         return writer.partitionBy(*self.partition_by)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._load(spark.read, schema)
-
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The committed rows, present and future, for the next stage of a flow."""
-        return self._load(spark.readStream, schema)
+        return self.load(spark.read, schema)
 
-    def _load(self, reader, schema: StructType) -> DataFrame:
+    def load(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        """The committed rows; with a stream reader, the future ones too."""
         # Spark delivers partition columns last, wherever the declared schema has them.
         stored = pick(schema, *sorted(schema.names, key=lambda name: name in self.partition_by))
         return reader.load(self.path, self.form, stored, **JSON_OPTIONS).select(*schema.names)
@@ -55,7 +56,7 @@ class FileSink:
 class SearchIndex:
     """An Elasticsearch index, through the `es` connector, which must be on the class path.
 
-    Documents are keyed by their `doc_id`, so a replayed batch overwrites itself.
+    Documents are keyed by `doc_id` and game id, so a replayed batch overwrites itself.
 
     Attributes:
         connection: The connector's options, such as `es.nodes` and `es.port`.
@@ -66,15 +67,31 @@ class SearchIndex:
 
     @property
     def options(self) -> dict[str, str]:
-        # By default the connector would read the empty string back as null.
-        own = {"es.mapping.id": "doc_id", "es.field.read.empty.as.null": "false"}
+        own = {
+            "es.mapping.id": _DOCUMENT_KEY,
+            "es.mapping.exclude": _DOCUMENT_KEY,
+            # By default the connector would read the empty string back as null.
+            "es.field.read.empty.as.null": "false",
+        }
         return {**own, **self.connection, "es.resource": self.name}
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        # The connector has no zone-less timestamps; the index takes ISO text for a UTC time.
-        iso_time = F.translate(F.col("created_at").cast("string"), " ", "T")
-        documents = rows.withColumn("created_at", iso_time)
-        return documents.writeStream.format("es").options(**self.options)
+        return to_search_documents(rows).writeStream.format("es").options(**self.options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.format("es").schema(schema).options(**self.options).load()
+
+
+def to_search_documents(rows: DataFrame) -> DataFrame:
+    """Add the key, and write `created_at` as ISO text, as the connector has no zone-less times."""
+    iso_time = F.translate(F.col("created_at").cast("string"), " ", "T")
+    key = F.concat_ws(":", "doc_id", F.xxhash64("id"))
+    return rows.withColumns({"created_at": iso_time, _DOCUMENT_KEY: key})
+
+
+def index_sink(name: str, options: RunOptions) -> StreamSink:
+    """The index on the options' search cluster or, without one, as a table in their target."""
+    connections = Connections.of(options)
+    if connections.search:
+        return SearchIndex(connections.indices.get(name, name), connections.search)
+    return FileSink(table_path(options.target, name))

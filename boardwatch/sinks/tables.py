@@ -53,6 +53,11 @@ class Versions:
             self._folder.retire(f"version={old}")
         return path
 
+    def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write `rows` as the next version of a Parquet table, and read them back."""
+        written = self.add(rows.write.partitionBy(*partition_by).parquet)
+        return self._spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
+
     def read(self, schema: StructType) -> DataFrame:
         """The current version of a Parquet table; empty if there is none yet."""
         path = self.latest()
@@ -60,10 +65,8 @@ class Versions:
 
 
 def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as the next version of the Parquet table at `path`, and read them back."""
-    spark = rows.sparkSession
-    written = Versions(spark, path).add(rows.write.partitionBy(*partition_by).parquet)
-    return spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
+    """Replace the table at `path` by `rows`, and read them back."""
+    return Versions(rows.sparkSession, path).publish(rows, *partition_by)
 
 
 class AppendTable:
@@ -146,9 +149,13 @@ class MergedTable:
         return self._read([part])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; given `keys`, only those that match one of its rows in its columns."""
+        """The current rows; given `keys`, only those that match one of its rows."""
         return self._read(self._parts(), keys)
 
+    def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but without the given batch, which must be the newest."""
+        return self._read([part for part in self._parts() if batch_id not in part], keys)
+
     def _read(self, parts: Sequence[range], keys: DataFrame | None = None) -> DataFrame:
         paths = [self._folder.child(self._name(part)) for part in parts]
         rows = _read_parquet(self._spark, self._schema, paths)

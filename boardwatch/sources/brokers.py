@@ -5,18 +5,20 @@ Either broker is a sink for routed events and a source of messages like those of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from boardwatch.functions.times import instant
-from boardwatch.operators.joins import Lookup, fits_broadcast
-from boardwatch.schemas import ENDED_TOPIC, LIVE_TOPIC, LONG, TEXT, TIME, record
+from boardwatch.folders import Folder
+from boardwatch.functions.times import EPOCH, instant, utc_time
+from boardwatch.operators.joins import Lookup, is_broadcastable
+from boardwatch.options import Connections, RunOptions
+from boardwatch.schemas import LONG, TEXT, TIME, TOPICS, record
 from boardwatch.sinks.streams import FileSink
 from boardwatch.sinks.tables import Versions
 
@@ -31,6 +33,13 @@ _POSITION = record(topic=TEXT, skip_through=LONG)
 _MAX_PARTITIONS = 2**16
 
 
+def broker_of(options: RunOptions) -> KafkaBroker | FolderBroker | None:
+    """The broker that the options name, if any. Kafka goes before a folder."""
+    if kafka := Connections.of(options).kafka:
+        return KafkaBroker(kafka)
+    return FolderBroker(options.topics) if options.topics else None
+
+
 def start_time(start: str) -> datetime | None:
     """The UTC time that `start` names in ISO form; None for 'earliest' and 'latest'."""
     if start in (EARLIEST, LATEST):
@@ -39,22 +48,29 @@ def start_time(start: str) -> datetime | None:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def starting_from(messages: DataFrame, log: DataFrame, start: str, checkpoint: str) -> DataFrame:
-    """Leave out of a stream what stands before each topic's start position in the `log` so far.
+def starting_from(
+    messages: DataFrame, read_log: Callable[[], DataFrame], options: RunOptions
+) -> DataFrame:
+    """Leave out of a stream what stands before each topic's start position in the log so far.
 
     A time means the topic's first message sent at or after it, so older messages that arrived later
-    are included. The positions are saved with the `checkpoint`, and then override any `start`.
+    are included. The positions are settled by the first start, and kept with the checkpoint.
     """
-    saved = Versions(log.sparkSession, f"{checkpoint}/start_positions")
+    spark = messages.sparkSession
+    checkpoint = Folder(spark, options.checkpoint)
+    saved = Versions(spark, checkpoint.child("start_positions"))
     if saved.latest() is None:
-        saved.add(_start_positions(log, start).write.parquet)
+        if options.start in (None, EARLIEST) or checkpoint.has("offsets"):
+            return messages
+        saved.add(_start_positions(read_log(), options.start).write.parquet)
+
     positions = saved.read(_POSITION)
-    lowest = positions.agg(F.min("skip_through")).first()[0]
+    lowest, are_few = positions.agg(F.min("skip_through"), is_broadcastable(positions)).first()
     if lowest is None:
         return messages
     # The plain comparison reaches the scan, which can then pass over whole files.
     later = messages.where(F.col("message_id") > lowest)
-    candidates = Lookup(later, ["topic"], fits_broadcast(positions)).join(later, positions)
+    candidates = Lookup(later, ["topic"], are_few).join(later, positions)
     is_skipped = (F.col("message_id") <= F.col("skip_through")).eqNullSafe(True)
     return candidates.where(~is_skipped).select(*messages.columns)
 
@@ -63,12 +79,12 @@ def _start_positions(log: DataFrame, start: str) -> DataFrame:
     is_due = F.col("sent_at") >= instant(start_time(start))
     first_due = F.min(F.when(is_due, F.col("message_id")))
     skip_through = F.coalesce(first_due - 1, F.max("message_id")).alias("skip_through")
-    return (log.limit(0) if start == EARLIEST else log).groupBy("topic").agg(skip_through)
+    return log.groupBy("topic").agg(skip_through)
 
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics as the partitions of one Parquet folder. A message's id is that of its intake event."""
+    """Topics as the partitions of one Parquet folder. A message has the id of its intake event."""
 
     path: str
 
@@ -78,17 +94,19 @@ class FolderBroker:
     def read(self, spark: SparkSession, schema: StructType = ROUTED_EVENT) -> DataFrame:
         return self._files.read(spark, schema)
 
-    def subscribe(self, spark: SparkSession, topic: str, start: str, checkpoint: str) -> DataFrame:
+    def subscribe(
+        self, reader: DataStreamReader, topics: Sequence[str], options: RunOptions
+    ) -> DataFrame:
         def as_messages(routed: DataFrame) -> DataFrame:
-            return routed.where(F.col("topic") == topic).select(
+            return routed.where(F.col("topic").isin(*topics)).select(
                 F.col("intake_id").alias("message_id"),
                 "topic",
                 "sent_at",
                 F.col("payload").cast("binary"),
             )
 
-        stream = as_messages(self._files.stream(spark, ROUTED_EVENT))
-        return starting_from(stream, as_messages(self.read(spark)), start, checkpoint)
+        stream = as_messages(self._files.load(reader, ROUTED_EVENT))
+        return starting_from(stream, lambda: as_messages(self.read(stream.sparkSession)), options)
 
     @property
     def _files(self) -> FileSink:
@@ -111,33 +129,36 @@ class KafkaBroker:
         return to_kafka_records(routed).writeStream.format("kafka").options(**self.connection)
 
     def read(self, spark: SparkSession, schema: StructType = ROUTED_EVENT) -> DataFrame:
-        options = self.consumer_options(f"{LIVE_TOPIC},{ENDED_TOPIC}", EARLIEST)
-        messages = from_kafka_records(spark.read.format("kafka").options(**options).load())
+        reader = spark.read.format("kafka").options(**self.consumer_options(TOPICS, EARLIEST))
+        messages = from_kafka_records(reader.load())
         return messages.withColumn("payload", F.col("payload").cast("string")).select(*schema.names)
 
-    def subscribe(self, spark: SparkSession, topic: str, start: str, checkpoint: str) -> DataFrame:
-        """The connector itself keeps the start position in the `checkpoint`."""
-        reader = spark.readStream.format("kafka").options(**self.consumer_options(topic, start))
-        return from_kafka_records(reader.load()).drop("intake_id")
+    def subscribe(
+        self, reader: DataStreamReader, topics: Sequence[str], options: RunOptions
+    ) -> DataFrame:
+        """The connector itself keeps the start position in the checkpoint."""
+        settings = self.consumer_options(topics, options.start or EARLIEST)
+        return from_kafka_records(reader.load(format="kafka", **settings)).drop("intake_id")
 
-    def consumer_options(self, topics: str, start: str) -> dict[str, str]:
-        options = {**self.connection, "subscribe": topics, "includeHeaders": "true"}
+    def consumer_options(self, topics: Sequence[str], start: str) -> dict[str, str]:
+        options = {**self.connection, "subscribe": ",".join(topics), "includeHeaders": "true"}
         moment = start_time(start)
         if moment is None:
             return options | {"startingOffsets": start}
         return options | {
-            "startingTimestamp": str((moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1)),
+            "startingTimestamp": str((moment - EPOCH) // timedelta(milliseconds=1)),
             "startingOffsetsByTimestampStrategy": LATEST,
         }
 
 
 def to_kafka_records(routed: DataFrame) -> DataFrame:
-    """Routed events as Kafka records. They have no key, so a hot game does not fill one partition."""
+    """Routed events as Kafka records. They have no key, so no game can fill one partition."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("intake_id", "sent_at")
     ]
-    return routed.select("topic", F.col("payload").alias("value"), F.array(headers).alias("headers"))
+    value = F.col("payload").alias("value")
+    return routed.select("topic", value, F.array(headers).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -147,12 +168,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         named = F.filter("headers", lambda entry: entry["key"] == name)
         return F.get(named, 0)["value"].cast("string")
 
-    since_epoch = F.unix_micros("timestamp") * F.lit(timedelta(microseconds=1))
-    stored_at = instant(datetime(1970, 1, 1)) + since_epoch
+    sent_at = F.coalesce(header("sent_at").try_cast(TIME), utc_time(F.col("timestamp")))
     return records.select(
         (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("message_id"),
         "topic",
-        F.coalesce(header("sent_at").try_cast(TIME), stored_at).alias("sent_at"),
+        sent_at.alias("sent_at"),
         F.col("value").alias("payload"),
         header("intake_id").try_cast(LONG).alias("intake_id"),
     )

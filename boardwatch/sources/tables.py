@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of JSON or CSV texts, spread over the cores even if it is a single small file."""
-    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +59,8 @@ def read_indices(spark: SparkSession, data_dir: str, pattern: str = "*") -> Data
     )
 
 
-def stream_files(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The file or growing folder at `path` as a stream with the columns of the table `name`."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream cannot read a lone file by its path, but it can by a pattern that matches only it.
-    pattern = re.sub(r"[^/]+$", r"{\g<0>}", path) if Folder(spark, path).is_file() else path
-    return _spread(reader.parquet(pattern), path)
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle `rows` by their first column if their files would leave most cores idle."""
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle `rows` by their first column if the files at `path` would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     row_groups = total_bytes = 0
     for size in Folder(rows.sparkSession, path).file_sizes():

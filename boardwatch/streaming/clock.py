@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,8 @@ class Clock:
         """Take note of a batch's newest time, and return the time that the clock then shows."""
         now = max(filter(None, [self.now(), newest]), default=None)
         if not self.has(batch_id):
-            text = now.isoformat() if now else ""
-            self._readings.add(lambda to: Folder(self._spark, to).write_text("time", text), batch_id)
+            self._readings.add(partial(self._write, now), batch_id)
         return now
+
+    def _write(self, now: datetime | None, path: str) -> None:
+        Folder(self._spark, path).write_text("time", now.isoformat() if now else "")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.chess import is_live
+from boardwatch.functions.chess import LIVE_STATUSES, is_live
 from boardwatch.functions.times import instant
 from boardwatch.operators.feed import REQUIRED_PATHS, checked_lines, sightings
-from boardwatch.operators.joins import Lookup, fits_broadcast
+from boardwatch.operators.joins import Lookup, is_broadcastable
 from boardwatch.operators.parsing import first_missing
-from boardwatch.operators.picks import first_per
+from boardwatch.operators.picks import top_rows
 from boardwatch.operators.wire import JSON_OPTIONS, flatten_games, record_json, to_records
 from boardwatch.options import RunOptions
 from boardwatch.schemas import INT, LIVE_GAME, LONG, RESULT, TEXT, TIME, record
-from boardwatch.session import cached, cut_lineage
+from boardwatch.session import cached, cut_lineage, together
 from boardwatch.sinks.streams import FileSink
 from boardwatch.sinks.tables import AppendTable, MergedTable
 from boardwatch.streaming.job import AppendJob, MergeJob
@@ -35,17 +36,23 @@ _LINE = record(value=TEXT)
 
 
 def live_feed_collect(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    live_statuses: Sequence[str] = LIVE_STATUSES,
 ) -> DataFrame:
     """Turn feed responses into flat live records, one per poll and game in progress."""
-    return LiveCollector(spark, options).run(data_dir)
+    return LiveCollector(spark, options, live_statuses).run(data_dir)
 
 
 def ended_game_collect(
-    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = RunOptions(),
+    live_statuses: Sequence[str] = LIVE_STATUSES,
 ) -> DataFrame:
     """Follow every game seen on the feed, and emit its result once an export shows it is over."""
-    return EndedCollector(spark, options).run(data_dir)
+    return EndedCollector(spark, options, live_statuses).run(data_dir)
 
 
 class LiveCollector(AppendJob):
@@ -58,12 +65,22 @@ class LiveCollector(AppendJob):
     table = "live_records"
     schema = record(LIVE_RECORD, reason=TEXT, field_name=TEXT, line=TEXT, kind=TEXT)
 
-    def default_sink(self, path: str) -> FileSink:
-        return FileSink(path, "json", ("kind",))
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: RunOptions = RunOptions(),
+        live_statuses: Sequence[str] = LIVE_STATUSES,
+    ):
+        super().__init__(spark, options)
+        self._live_statuses = live_statuses
+
+    def default_sink(self) -> FileSink:
+        return FileSink(self.path(self.table), "json", ("kind",))
 
     def transform(self, polls: DataFrame) -> DataFrame:
         is_faulty = F.col("reason").isNotNull()
-        lines = to_records(flatten_games(checked_lines(polls).where(is_faulty | is_live())))
+        kept = checked_lines(polls).where(is_faulty | is_live(self._live_statuses))
+        lines = to_records(flatten_games(kept), self._live_statuses)
         game_fields = [*LIVE_GAME.names, "opening_name", "type"]
         return lines.withColumns(
             {
@@ -82,7 +99,8 @@ class LiveCollector(AppendJob):
 
     def json_lines(self) -> DataFrame:
         """The records as a stream of texts in `value`."""
-        lines = replace(self.sink, form="text").stream(self.spark, record(_LINE, kind=TEXT))
+        as_text = replace(self.sink, form="text")
+        lines = as_text.load(self.spark.readStream, record(_LINE, kind=TEXT))
         return lines.where(F.col("kind") == "record").drop("kind")
 
 
@@ -96,33 +114,43 @@ class EndedCollector(MergeJob):
 
     reads = ("feed_polls", "game_exports")
 
-    def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: RunOptions = RunOptions(),
+        live_statuses: Sequence[str] = LIVE_STATUSES,
+    ):
         # Pacing one of the two sources would let exports overtake the polls that precede them.
         super().__init__(spark, replace(options, files_per_batch=None))
+        self._live_statuses = live_statuses
         self.tracked = MergedTable(spark, self.path("tracked"), _TRACKED, _per_game)
         self.exports = AppendTable(spark, self.path("exports"), _EXPORT)
         self.quarantine = AppendTable(spark, self.path("quarantine"), record(_EXPORT, missing=TEXT))
         self.records = AppendTable(spark, self.path("ended_records"), _LINE, "text")
 
     def prepare(self, polls: DataFrame, exports: DataFrame) -> DataFrame:
-        ended = exports.where(~is_live()).withColumn("missing", first_missing(*REQUIRED_PATHS))
+        ended = exports.where(~is_live(self._live_statuses))
+        checked = ended.withColumn("missing", first_missing(*REQUIRED_PATHS))
         seen = sightings(polls).select("id", "polled_at")
-        flat = flatten_games(ended).select(*_EXPORT.names, "missing")
+        flat = flatten_games(checked).select(*_EXPORT.names, "missing")
         return flat.unionByName(seen, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as events:
             usable = events.where(F.col("missing").isNull())
-            self.quarantine.append(batch_id, events.where(F.col("missing").isNotNull()))
-            self.exports.append(batch_id, usable.where(F.col("export_id").isNotNull()))
             times = usable.select("id", "polled_at", "exported_at").toDF(*_TRACKED.names)
-            news = cut_lineage(_per_game(times))
-        due = to_records(self._first_exports(self._newly_due(news)))
-        self.records.append(batch_id, due.select(record_json(ENDED_RECORD.names).alias("value")))
-        self.tracked.merge(batch_id, news, combined=True)
+            news = self.tracked.merge(batch_id, times)
+            due, _, _ = together(
+                self.spark,
+                lambda: _newly_due(news, self.tracked.read_before(batch_id, news.select("id"))),
+                lambda: self.quarantine.append(batch_id, events.dropna(subset="missing")),
+                lambda: self.exports.append(batch_id, usable.dropna(subset="export_id")),
+            )
+        ended = to_records(self._first_exports(due), self._live_statuses)
+        self.records.append(batch_id, ended.select(record_json(ENDED_RECORD.names).alias("value")))
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.tracked.has(batch_id)
+        return self.records.has(batch_id)
 
     def result(self) -> DataFrame:
         parsed = F.from_json("value", ENDED_RECORD, JSON_OPTIONS)
@@ -132,28 +160,24 @@ class EndedCollector(MergeJob):
         """The records as a stream of texts in `value`."""
         return self.records.stream()
 
-    def _newly_due(self, news: DataFrame) -> DataFrame:
-        """The games that are due with this batch's `news`, and were not due without them."""
-        known = self.tracked.read(news.select("id")).withColumn("emitted", _is_due())
-        both = known.unionByName(news.withColumn("emitted", F.lit(False)))
-        current = _per_game(both, F.bool_or("emitted").alias("emitted"))
-        return cut_lineage(current.where(_is_due() & ~F.col("emitted")).select("id", "tracked_since"))
-
     def _first_exports(self, due: DataFrame) -> DataFrame:
-        oldest = due.agg(F.min("tracked_since")).first()[0]
+        oldest, are_few = due.agg(F.min("tracked_since"), is_broadcastable(due)).first()
         recent = self.exports.read().where(F.col("exported_at") >= instant(oldest))
-        candidates = Lookup(recent, ["id"], fits_broadcast(due)).join(recent, due, "inner")
+        candidates = Lookup(recent, ["id"], are_few).join(recent, due, "inner")
         qualifying = candidates.where(F.col("exported_at") >= F.col("tracked_since"))
-        return first_per(qualifying, ["id"], ["exported_at", "export_id"])
+        return top_rows(qualifying, ["id"], ["exported_at", "export_id"], 1)
 
 
-def _per_game(times: DataFrame, *also: Column) -> DataFrame:
+def _per_game(times: DataFrame) -> DataFrame:
     return times.groupBy("id").agg(
-        F.min("tracked_since").alias("tracked_since"),
-        F.max("last_exported").alias("last_exported"),
-        *also,
+        F.min("tracked_since").alias("tracked_since"), F.max("last_exported").alias("last_exported")
     )
 
 
-def _is_due() -> Column:
-    return (F.col("last_exported") >= F.col("tracked_since")).eqNullSafe(True)
+def _newly_due(news: DataFrame, known: DataFrame) -> DataFrame:
+    """The games that have ended since their sighting, but had not by what was `known` before."""
+    since = F.least("tracked_since", "known_since")
+    is_due = F.greatest("last_exported", "known_exported") >= since
+    was_due = (F.col("known_exported") >= F.col("known_since")).eqNullSafe(True)
+    games = news.join(known.toDF("id", "known_since", "known_exported"), "id", "left")
+    return cut_lineage(games.where(is_due & ~was_due).select("id", since.alias("tracked_since")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.times import instant, seconds_between
 from boardwatch.operators.games import meetings
-from boardwatch.operators.joins import Lookup, fits_broadcast
+from boardwatch.operators.joins import Lookup, fits_broadcast, narrowed
 from boardwatch.operators.picks import first_per
 from boardwatch.operators.timeline import RemainingMin, Timeline
 from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DOUBLE, INT, LONG, RATINGS, SIDES, TEXT, TIME, record
+from boardwatch.schemas import DOUBLE, INT, LIVE_TOPIC, LONG, RATINGS, SIDES, TEXT, TIME, record
 from boardwatch.session import cached, cut_lineage
 from boardwatch.sinks.tables import AppendTable, MergedTable, UpsertTable
 from boardwatch.sources.tables import read_games
@@ -25,7 +27,9 @@ RESULT_WAIT = timedelta(hours=2)
 
 _SNAPSHOT = record(message_id=LONG, id=TEXT, sent_at=TIME, white_rating=INT, black_rating=INT)
 _RESULT = record(id=TEXT, sent_at=TIME, message_id=LONG, status=TEXT, winner=TEXT)
-_MATCH = record(_SNAPSHOT, result_message_id=LONG, status=TEXT, winner=TEXT, seconds_to_result=DOUBLE)
+_MATCH = record(
+    _SNAPSHOT, result_message_id=LONG, status=TEXT, winner=TEXT, seconds_to_result=DOUBLE
+)
 
 _PAIR = ("player_a", "player_b")
 _WITH_HISTORY = record(
@@ -104,7 +108,9 @@ def _match(snapshots: DataFrame, results: DataFrame) -> DataFrame:
 
 
 class HistoryEnricher(MergeJob):
-    """Appends snapshots to `enriched`. The ended `games` are summed up once, when the job starts."""
+    """Appends snapshots to `enriched`. The ended `games` are summed up once, at the start."""
+
+    topics = (LIVE_TOPIC,)
 
     def __init__(self, spark: SparkSession, options: RunOptions, games: DataFrame):
         super().__init__(spark, options)
@@ -132,11 +138,16 @@ class HistoryEnricher(MergeJob):
         return snapshots.select("message_id", "id", *SIDES, *pair)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as snapshots:
-            rows = Lookup(snapshots, _PAIR, self._few_pairs).join(snapshots, self._pairs)
+        def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_small: bool):
+            relevant = table if is_small else narrowed(table, batch, keys)
+            return Lookup(batch, keys, is_small).join(rows, relevant)
+
+        is_read_once = self._few_players and self._few_pairs
+        with nullcontext() if is_read_once else cached(batch):
+            rows = attach(batch, self._pairs, _PAIR, self._few_pairs)
             for side in SIDES:
                 played = self._players.toDF(side, f"{side}_games")
-                rows = Lookup(snapshots, [side], self._few_players).join(rows, played)
+                rows = attach(rows, played, [side], self._few_players)
                 wins = F.when(F.col(side) == F.col("player_a"), F.col("a_wins"))
                 rows = rows.withColumn(f"{side}_player_wins", wins.otherwise(F.col("b_wins")))
             self.enriched.append(batch_id, rows.fillna(0))

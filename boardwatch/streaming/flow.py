@@ -7,22 +7,18 @@ reports read them, so it can be given to those as their data folder.
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-from functools import partial
-from pathlib import Path
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boardwatch.functions.times import rising_id
 from boardwatch.operators.panels import dashboard
 from boardwatch.options import RunOptions
-from boardwatch.schemas import ENDED_TOPIC, LIVE_TOPIC, TIME
-from boardwatch.sinks.streams import FileSink, SearchIndex, StreamSink
-from boardwatch.sinks.tables import publish
-from boardwatch.sources.brokers import EARLIEST, KafkaBroker
-from boardwatch.sources.tables import table_path
+from boardwatch.schemas import TIME
+from boardwatch.sinks.streams import index_sink
+from boardwatch.sinks.tables import Versions
 from boardwatch.sources.training import read_training
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.ingest import EndedIngest
@@ -38,32 +34,31 @@ def feed_to_dashboard(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
-    connections: str | None = None,
     refresh_seconds: int = REFRESH_SECONDS,
 ) -> DataFrame:
     """Run the whole flow, from feed responses and exports to the stored `dashboard`.
 
     With a trigger interval the stages keep running, and the dashboard is redrawn every
-    `refresh_seconds`. `connections` names a JSON file as for `broker_to_search_index`.
+    `refresh_seconds`.
     """
-    with Flow(spark, options, Connections.load(connections)) as flow:
+    with Flow(spark, data_dir, options) as flow:
         live = LiveCollector(spark, flow.options.for_stage("collect_live"))
         ended = EndedCollector(spark, flow.options.for_stage("collect_ended"))
-        flow.start(live, *live.sources(data_dir))
-        flow.start(ended, *ended.sources(data_dir))
+        flow.start(live)
+        flow.start(ended)
         flow.scorer.train_once(read_training(spark, data_dir, training_csv))
         flow.finish_stage()
 
         intake = _as_intake(live.json_lines(), "polled_at")
         flow.start(flow.router, intake.union(_as_intake(ended.json_lines(), "exported_at")))
         flow.finish_stage()
-        flow.consume(EARLIEST)
+        flow.consume()
 
+        dashboards = Versions(spark, f"{flow.options.target}/dashboard")
         while True:
-            panels = dashboard(flow.documents())
-            published = publish(panels, f"{flow.options.target}/dashboard", "panel")
+            panels = dashboards.publish(dashboard(flow.documents()), "panel")
             if not flow.keeps_running(refresh_seconds):
-                return published
+                return panels
 
 
 def broker_to_search_index(
@@ -71,54 +66,33 @@ def broker_to_search_index(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
-    connections: str | None = None,
-    start: str = EARLIEST,
 ) -> DataFrame:
     """Route the intake to a broker, and ingest and score its topics into two indices.
 
-    `connections` names a JSON file with connector options under "kafka" and "search"; folders under
-    the target stand in for whichever is left out. The consumers begin at `start`: 'earliest',
-    'latest' or a time. Returns the documents of both indices.
+    The broker and the search cluster are those of the `connections` option; folders under the
+    target stand in for whichever is left out. Returns the documents of both indices.
     """
-    with Flow(spark, options, Connections.load(connections)) as flow:
-        flow.start(flow.router, *flow.router.sources(data_dir))
+    with Flow(spark, data_dir, options) as flow:
+        flow.start(flow.router)
         flow.scorer.train_once(read_training(spark, data_dir, training_csv))
         flow.finish_stage()
-        flow.consume(start)
+        flow.consume()
         while flow.keeps_running(REFRESH_SECONDS):
             pass
         return flow.documents()
 
 
-@dataclass(frozen=True)
-class Connections:
-    """Connector options for the broker and for the search cluster; empty where folders will do."""
-
-    kafka: dict[str, str] = field(default_factory=dict)
-    search: dict[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def load(cls, path: str | None) -> Connections:
-        return cls(**json.loads(Path(path).read_text())) if path else cls()
-
-    def broker(self) -> KafkaBroker | None:
-        return KafkaBroker(self.kafka) if self.kafka else None
-
-    def index(self, name: str, folder: str) -> StreamSink:
-        return SearchIndex(name, self.search) if self.search else FileSink(table_path(folder, name))
-
-
 class Flow:
     """The router and its two consumers, and the queries that run. Leaving the block stops them."""
 
-    def __init__(self, spark: SparkSession, options: RunOptions, connections: Connections):
-        self.spark = spark
-        self.options = options.resolved(spark)
+    def __init__(self, spark: SparkSession, data_dir: str, options: RunOptions):
+        options = options.resolved(spark)
+        self.options = replace(options, topics=options.topics or f"{options.target}/topics")
         stage = self.options.for_stage
-        self.router = Router(spark, stage("route"), connections.broker())
-        index = partial(connections.index, folder=self.options.target)
-        self.ingest = EndedIngest(spark, stage("ingest"), index(EndedIngest.table))
-        self.scorer = LiveScorer(spark, stage("score"), index(LiveScorer.table))
+        self.router = Router(spark, stage("route"))
+        self.ingest = EndedIngest(spark, stage("ingest"), index_sink(EndedIngest.table, options))
+        self.scorer = LiveScorer(spark, stage("score"), index_sink(LiveScorer.table, options))
+        self._data_dir = data_dir
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Flow:
@@ -129,7 +103,8 @@ class Flow:
             query.stop()
 
     def start(self, job: StreamJob, *streams: DataFrame) -> None:
-        self._queries.append(job.start(*streams))
+        """Start a stage on the given streams or, without any, on its own sources."""
+        self._queries.append(job.start(*streams or job.sources(self._data_dir)))
 
     def finish_stage(self) -> None:
         """In a single run, wait until the started queries have passed everything on."""
@@ -137,11 +112,10 @@ class Flow:
             for query in self._queries:
                 query.awaitTermination()
 
-    def consume(self, start: str) -> None:
+    def consume(self) -> None:
         """Run ingest and scoring side by side, each on its own topic."""
-        for job, topic in ((self.ingest, ENDED_TOPIC), (self.scorer, LIVE_TOPIC)):
-            broker = self.router.sink
-            self.start(job, broker.subscribe(self.spark, topic, start, job.options.checkpoint))
+        self.start(self.ingest)
+        self.start(self.scorer)
         self.finish_stage()
 
     def keeps_running(self, seconds: float) -> bool:
@@ -158,9 +132,9 @@ class Flow:
 
 
 def _as_intake(lines: DataFrame, time_field: str) -> DataFrame:
-    """A collector's JSON lines as intake events. A line names its origin, so its hash is its id."""
-    return lines.select(
-        F.xxhash64("value").alias("intake_id"),
+    """A collector's JSON lines as intake events. Each line names its origin, so none is a copy."""
+    timed = lines.select(
         F.get_json_object("value", f"$.{time_field}").cast(TIME).alias("sent_at"),
         F.col("value").alias("payload"),
     )
+    return timed.withColumn("intake_id", rising_id(F.col("sent_at"), "payload"))

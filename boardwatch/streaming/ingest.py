@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
-from boardwatch.schemas import ENDED_GAME, LONG, TABLES, TEXT, TIME, pick, record
-from boardwatch.sinks.streams import FileSink, StreamSink
-from boardwatch.sources.brokers import starting_from
-from boardwatch.sources.tables import table_path
+from boardwatch.schemas import ENDED_GAME, ENDED_TOPIC, LONG, TABLES, TEXT, TIME, pick, record
+from boardwatch.sinks.streams import StreamSink, index_sink
 from boardwatch.streaming.job import AppendJob
 
 DEFAULT_REPLAY_START = "2024-04-18 00:00:00"
@@ -25,31 +24,29 @@ def ended_stream_ingest(
 
 
 def topic_replay_since(
-    spark: SparkSession,
-    data_dir: str,
-    options: RunOptions = RunOptions(),
-    start: str = DEFAULT_REPLAY_START,
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Backfill after an outage: consume the topics from 'earliest', 'latest' or a point in time.
 
-    Once the job has run, its saved progress overrides `start`.
+    Once the job has run, its saved progress overrides the `start` option.
     """
-    return Backfill(spark, options, start).run(data_dir)
+    start = options.start or DEFAULT_REPLAY_START
+    return Backfill(spark, replace(options, start=start)).run(data_dir)
 
 
 class IndexJob(AppendJob):
     """Appends one document per message to the index `table`, laid out as the reports read it.
 
-    The message's id becomes `doc_id` and its sending time `created_at`. The index lies in the
-    target as `<table>.parquet`, so the target can serve other jobs as their data folder.
+    The message's id becomes `doc_id` and its sending time `created_at`. Without a search cluster
+    the index lies in the target as `<table>.parquet`, so other jobs can take that as their data.
     """
 
     @abstractmethod
     def games(self, messages: DataFrame) -> DataFrame:
         """The messages to index, with their game fields in place of the payload."""
 
-    def default_sink(self, path: str) -> StreamSink:
-        return FileSink(table_path(self.options.target, self.table))
+    def default_sink(self) -> StreamSink:
+        return index_sink(self.table, self.options)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         names = {"message_id": "doc_id", "sent_at": "created_at"}
@@ -64,6 +61,7 @@ class IndexJob(AppendJob):
 class EndedIngest(IndexJob):
     """Indexes every result, repeats included. An unreadable one has null in all game fields."""
 
+    topics = (ENDED_TOPIC,)
     table = "ended_docs"
     schema = TABLES[table]
 
@@ -77,15 +75,5 @@ class Backfill(AppendJob):
     table = "backfill"
     schema = record(message_id=LONG, topic=TEXT, sent_at=TIME, id=TEXT, speed=TEXT, status=TEXT)
 
-    def __init__(self, spark: SparkSession, options: RunOptions, start: str):
-        super().__init__(spark, options)
-        self._start = start
-
-    def sources(self, data_dir: str) -> list[DataFrame]:
-        [messages] = super().sources(data_dir)
-        path = self.options.source or table_path(data_dir, "topic_messages")
-        log = self.spark.read.schema(TABLES["topic_messages"]).parquet(path)
-        return [starting_from(messages, log, self._start, self.options.checkpoint)]
-
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "id", "speed", "status")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from boardwatch.folders import Folder
 from boardwatch.options import RunOptions
+from boardwatch.schemas import TOPICS
 from boardwatch.sinks.streams import FileSink, StreamSink
-from boardwatch.sources.tables import stream_files, table_path
+from boardwatch.sources.streams import open_stream
 
 _PAIRING_FILE = "_pairing"
 
@@ -23,6 +25,8 @@ class StreamJob(ABC):
 
     # The tables that the job streams, in the order in which it takes them.
     reads: ClassVar[tuple[str, ...]] = ("topic_messages",)
+    # The topics that it needs of a broker.
+    topics: ClassVar[tuple[str, ...]] = TOPICS
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         self.spark = spark
@@ -40,12 +44,12 @@ class StreamJob(ABC):
         return f"{self.options.target}/{name}"
 
     def sources(self, data_dir: str) -> list[DataFrame]:
-        """The job's tables as streams. The options for the source apply to the first of them."""
+        """The job's tables as streams. `source` and `files_per_batch` apply to the first."""
         first, *others = self.reads
-        path = self.options.source or table_path(data_dir, first)
+        whole = replace(self.options, source=None, files_per_batch=None)
         return [
-            stream_files(self.spark, path, first, self.options.files_per_batch),
-            *[stream_files(self.spark, table_path(data_dir, name), name) for name in others],
+            open_stream(self.spark, data_dir, first, self.options, self.topics),
+            *[open_stream(self.spark, data_dir, table, whole) for table in others],
         ]
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
@@ -85,17 +89,20 @@ class AppendJob(StreamJob):
     schema: ClassVar[StructType]
 
     def __init__(
-        self, spark: SparkSession, options: RunOptions = RunOptions(), sink: StreamSink | None = None
+        self,
+        spark: SparkSession,
+        options: RunOptions = RunOptions(),
+        sink: StreamSink | None = None,
     ):
         super().__init__(spark, options)
-        self.sink = sink or self.default_sink(self.path(self.table))
+        self.sink = sink or self.default_sink()
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The rows to append. Works on a batch as well as on a stream."""
 
-    def default_sink(self, path: str) -> StreamSink:
-        return FileSink(path)
+    def default_sink(self) -> StreamSink:
+        return FileSink(self.path(self.table))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.sink.writer(self.transform(stream).select(*self.schema.names))

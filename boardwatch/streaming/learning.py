@@ -78,13 +78,16 @@ class ForecastJudge(MergeJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         order = F.struct(*SEND_ORDER)
-        first_rated = F.min_by(F.struct(*RATINGS), F.when(is_snapshot() & ratings_plausible(), order))
+        is_rated = is_snapshot() & ratings_plausible()
         result = F.struct(day_of("sent_at").alias("day"), outcome().alias("outcome"))
         games = (
             decode(messages, "id", *RATINGS, "winner")
             .where(F.col("id").isNotNull())
             .groupBy("id")
-            .agg(first_rated.alias("first"), F.max_by(result, F.when(is_result(), order)).alias("last"))
+            .agg(
+                F.min_by(F.struct(*RATINGS), F.when(is_rated, order)).alias("first"),
+                F.max_by(result, F.when(is_result(), order)).alias("last"),
+            )
             .select("id", "first.*", "last.*")
             .dropna()
         )
@@ -107,7 +110,8 @@ class ForecastJudge(MergeJob):
 
     def result(self) -> DataFrame:
         log_loss = (F.col("loss") / F.col("games")).alias("log_loss")
-        return self.days.read().where(F.col("games") > 0).select("day", "games", log_loss, "correct")
+        days = self.days.read().where(F.col("games") > 0)
+        return days.select("day", "games", log_loss, "correct")
 
     @staticmethod
     def _signed(verdicts: DataFrame, sign: int) -> DataFrame:

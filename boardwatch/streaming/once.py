@@ -14,7 +14,7 @@ from boardwatch.functions.times import instant
 from boardwatch.operators.timeline import Previous, RunningMax, Timeline
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
-from boardwatch.schemas import LONG, RESULT, RESULT_FIELDS, TEXT, TIME, record
+from boardwatch.schemas import ENDED_TOPIC, LONG, RESULT, RESULT_FIELDS, TEXT, TIME, record
 from boardwatch.session import cached
 from boardwatch.sinks.tables import AppendTable, Versions
 from boardwatch.streaming.clock import Clock
@@ -50,11 +50,12 @@ class EndedOnce(MergeJob):
     """Appends each game's first message to `first_results`, and remembers every id for good.
 
     The index is streamed into the same state as the messages, so it is read once and not for every
-    batch. An aggregation is used since `dropDuplicates` keeps an arbitrary row of a batch, and sends
-    all copies of a game to one task.
+    batch. An aggregation is used since `dropDuplicates` keeps an arbitrary row of a batch, and
+    sends all copies of a game to one task.
     """
 
     reads = ("topic_messages", "ended_docs")
+    topics = (ENDED_TOPIC,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
@@ -96,6 +97,8 @@ class EndedOnceExpiring(MergeJob):
     between batches, whereas here batching has no effect on the outcome.
     """
 
+    topics = (ENDED_TOPIC,)
+
     def __init__(self, spark: SparkSession, options: RunOptions, memory: timedelta):
         super().__init__(spark, options)
         self._memory = memory

@@ -15,7 +15,7 @@ from boardwatch.operators.panels import TERM_PANELS, term_panels
 from boardwatch.operators.reshape import ratings_by_side, stack_fields
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DATE, DOUBLE, INT, LONG, RATINGS, TEXT, record
+from boardwatch.schemas import DATE, DOUBLE, ENDED_TOPIC, INT, LONG, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import MergedTable, Versions
 from boardwatch.streaming.job import MergeJob
@@ -71,6 +71,7 @@ class PanelJob(MergeJob):
 class TermPanels(PanelJob):
     """Its state is one count per opening and per winner."""
 
+    topics = (ENDED_TOPIC,)
     schema = record(panel=TEXT, pos=INT, term=TEXT, cnt=LONG, pct=DOUBLE)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ class RatingPanels(PanelJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         ratings = ratings_by_side(decode(messages, *RATINGS))
-        return ratings.groupBy("side", F.col("rating").alias("value")).agg(F.count("*").alias("cnt"))
+        by_value = ratings.groupBy("side", F.col("rating").alias("value"))
+        return by_value.agg(F.count("*").alias("cnt"))
 
     def draw(self, counts: DataFrame) -> DataFrame:
         return histograms(counts, ["side"], few=True).drop("pos")

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from boardwatch.operators.wire import validate, with_topic
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TABLES, TEXT, record
-from boardwatch.sinks.streams import FileSink
-from boardwatch.sources.brokers import ROUTED_EVENT, FolderBroker
+from boardwatch.sinks.streams import FileSink, StreamSink
+from boardwatch.sources.brokers import ROUTED_EVENT, FolderBroker, broker_of
 from boardwatch.streaming.job import AppendJob
 
 
 def route_intake_to_topics(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Route each incoming record, by its type, to the topic of ended games or that of live games."""
+    """Route each incoming record by its type to the topic of ended games or of live games."""
     return Router(spark, options).run(data_dir)
 
 
@@ -28,14 +28,14 @@ def topic_dead_letters(
 
 
 class Router(AppendJob):
-    """Passes every event on unchanged. What is not tagged as ended, even garbage, counts as live."""
+    """Passes every event on unchanged. All that is not tagged as ended, even garbage, is live."""
 
     reads = ("intake_events",)
     table = "topics"
     schema = ROUTED_EVENT
 
-    def default_sink(self, path: str) -> FolderBroker:
-        return FolderBroker(path)
+    def default_sink(self) -> StreamSink:
+        return broker_of(self.options) or FolderBroker(self.path(self.table))
 
     def transform(self, events: DataFrame) -> DataFrame:
         return with_topic(events)
@@ -50,8 +50,8 @@ class DeadLetters(AppendJob):
     table = "messages"
     schema = record(TABLES["topic_messages"], reason=TEXT, field_name=TEXT, verdict=TEXT)
 
-    def default_sink(self, path: str) -> FileSink:
-        return FileSink(path, partition_by=("verdict",))
+    def default_sink(self) -> StreamSink:
+        return FileSink(self.path(self.table), partition_by=("verdict",))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         verdict = F.when(F.col("reason").isNull(), "clean").otherwise("dead")

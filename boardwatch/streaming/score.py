@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.models.holdout import split_examples, train_with_holdout
 from boardwatch.models.linear import Settings, WinnerModel
 from boardwatch.operators.wire import decode, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import LIVE_GAME, TABLES, TEXT, record
+from boardwatch.schemas import LIVE_GAME, LIVE_TOPIC, TABLES, TEXT, record
 from boardwatch.sinks.tables import Versions
 from boardwatch.sources.training import read_training
 from boardwatch.streaming.ingest import IndexJob
@@ -20,30 +22,47 @@ def live_stream_score(
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
     penalty: float = Settings.penalty,
+    model: str | None = None,
 ) -> DataFrame:
-    """Train the winner classifier, then append every live record with its prediction to a table."""
+    """Train the winner classifier, then append every live record with its prediction to a table.
+
+    Given the `model` folder of another job, such as `winner_model_tuning`, it takes the latest
+    version there instead. A numeric model predicts nothing for implausible ratings.
+    """
     scorer = LiveScorer(spark, options)
-    scorer.train_once(read_training(spark, data_dir, training_csv), Settings(penalty=penalty))
+    if model:
+        scorer.adopt_once(Versions(spark, model))
+    else:
+        scorer.train_once(read_training(spark, data_dir, training_csv), Settings(penalty=penalty))
     return scorer.run(data_dir)
 
 
 class LiveScorer(IndexJob):
     """Scores every message of the live topic, unreadable ones too, with the model in `model`."""
 
+    topics = (LIVE_TOPIC,)
     table = "live_docs"
     schema = record(TABLES[table], predicted_label=TEXT)
 
     def train_once(self, games: DataFrame, settings: Settings = Settings()) -> None:
-        """Fit and save the model, unless an earlier run has: a restart goes on with the same one."""
+        """Fit and save the model, unless an earlier run has: a restart goes on with that one."""
         if self._models.latest() is None:
             train_with_holdout(split_examples(games), self._models, settings)
 
+    def adopt_once(self, models: Versions) -> None:
+        """Keep a copy of the latest of `models`, unless an earlier run has left a model."""
+        if self._models.latest() is None:
+            self._models.add(partial(self._latest_of(models).save, self.spark))
+
     def games(self, messages: DataFrame) -> DataFrame:
-        saved_at = self._models.latest()
-        if saved_at is None:
-            raise RuntimeError("There is no model to score with; call train_once first.")
         snapshots = decode(messages.where(is_snapshot()), *LIVE_GAME.names)
-        return WinnerModel.load(self.spark, saved_at).predict(snapshots)
+        return self._latest_of(self._models).predict(snapshots)
+
+    def _latest_of(self, models: Versions) -> WinnerModel:
+        saved_at = models.latest()
+        if saved_at is None:
+            raise FileNotFoundError("There is no saved model to score with; train one first.")
+        return WinnerModel.load(self.spark, saved_at)
 
     @property
     def _models(self) -> Versions:

@@ -11,7 +11,7 @@ from boardwatch.functions.times import instant, slot_of
 from boardwatch.operators.joins import lookup
 from boardwatch.operators.wire import decode, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import LONG, SIDES, TEXT, TIME, record
+from boardwatch.schemas import LIVE_TOPIC, LONG, SIDES, TEXT, TIME, record
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import MergedTable, UpsertTable
 from boardwatch.streaming.job import MergeJob
@@ -39,6 +39,8 @@ class PlayerSessions(MergeJob):
     take all appearances of a player through one task, and could not count distinct games.
     """
 
+    topics = (LIVE_TOPIC,)
+
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
         self.visits = MergedTable(spark, self.path("visits"), _VISIT, _add_up)
@@ -64,7 +66,8 @@ class PlayerSessions(MergeJob):
         beginnings = changed.select("player", "first_at").union(
             reopened.select("player", "session_start")
         )
-        self.sessions.upsert(batch_id, _sessions(self._visits_since(beginnings)), replacing=reopened)
+        recomputed = _sessions(self._visits_since(beginnings))
+        self.sessions.upsert(batch_id, recomputed, replacing=reopened)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.sessions.has(batch_id)

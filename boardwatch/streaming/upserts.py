@@ -10,6 +10,7 @@ from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
 from boardwatch.schemas import (
     BOOLEAN,
+    ENDED_TOPIC,
     LONG,
     RATINGS,
     RESULT,
@@ -57,6 +58,8 @@ class EndedGames(MergeJob):
     in both ('updated').
     """
 
+    topics = (ENDED_TOPIC,)
+
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
         self.games = MergedTable(spark, self.path("games"), _GAME, self._latest)
