@@ -25,7 +25,8 @@ HOT_GAME = "hotGame1"
 # The full-width letter sorts before the chess symbol by code point, but after it in UTF-16.
 PLAYERS = ["ann", "Ann", "ann ", "", "Other", "Ｚed", "\U0001fa00", "Zoë", 'a "b", c\\']
 PLAYERS += [f"player{number}" for number in range(14)]
-OPENINGS = ["", "Plain", "Plain ", ": Bare", "Café: A", "Café: A", 'Said "So": B, C', "Two\r\nLines"]
+OPENINGS = ["", "Plain", "Plain ", ": Bare", "Café: A", "Café: A"]
+OPENINGS += ['Said "So": B, C', "Two\r\nLines"]
 OPENINGS += [f"Family {number % 3}: Line {number}" for number in range(6)]
 WINNERS = ["white", "black"] * 14 + ["draw", "White", "black ", "", "Other"] + list("abcdefghijklm")
 STATUSES = ["mate", "resign", "created", "Started", "draw"]
@@ -108,13 +109,15 @@ class _Maker(random.Random):
             if is_live and self.random() < 0.3:
                 record["id"] = f"unfinished{self.randrange(12)}"
             text = self._spoiled(record, 0.2)
+            encoded = None if text is None else text.encode()
+            topics = ["real_time" if is_live else "all_games"] * 30 + ["stray"]
             days = [number // 130] * 12 + [0, -39]
             rows.append(
                 {
                     "message_id": 2**40 + 3 * number,
-                    "topic": self.choice(["real_time" if is_live else "all_games"] * 30 + ["stray"]),
+                    "topic": self.choice(topics),
                     "sent_at": self._moment(TOPIC_START, days),
-                    "payload": b"\x16\xff{}" if number % 97 == 0 else text and text.encode(),
+                    "payload": b"\x16\xff{}" if number % 97 == 0 else encoded,
                 }
             )
         return rows
@@ -136,7 +139,8 @@ class _Maker(random.Random):
         for _ in range(600):
             white, black = self.randrange(950, 2100, 10), self.randrange(950, 2100, 10)
             lead = white - black + self.gauss(0, 350)
-            winner = "white" if lead > 70 else "black" if lead < -70 else self.choice(["draw", None])
+            leader = "white" if lead > 0 else "black"
+            winner = leader if abs(lead) > 70 else self.choice(["draw", None])
             rows.append(
                 self._game()
                 | {
@@ -163,7 +167,8 @@ class _Maker(random.Random):
         ]
 
     def panel_defs(self) -> list[dict]:
-        patterns = ["*", "*_docs", "live*", "ended_docs", "e*d*s", "live.docs", "%", "live_doc_", None]
+        patterns = ["*", "*_docs", "live*", "ended_docs", "e*d*s"]
+        patterns += ["live.docs", "%", "live_doc_", None]
         fields = ["id", "speed", "status", "white", "opening_name", "winner", "clock", None]
         terms = [
             {
@@ -213,7 +218,10 @@ class _Maker(random.Random):
     def _nested(self) -> dict:
         game = self._game()
         sides = {
-            side: {"user": game[side] and {"name": game[side]} or None, "rating": game[f"{side}_rating"]}
+            side: {
+                "user": {"name": game[side]} if game[side] else None,
+                "rating": game[f"{side}_rating"],
+            }
             for side in ("white", "black")
         }
         return {
@@ -248,5 +256,6 @@ class _Maker(random.Random):
             {"players": {"white": {"user": {"name": 5}, "rating": "7"}, "black": []}},
             {"debug": {"id": "inner", "type": "ended", "list": [1, "]"]}},
         ]
-        broken = [None, "", "null", "7", "not json", text[:-9], f"[{text}]", text + text, f"{text}]"]
+        broken = [None, "", "null", "7", "not json"]
+        broken += [text[:-9], f"[{text}]", text + text, f"{text}]"]
         return self.choice(broken + [json.dumps(record | fields) for fields in odd_fields])

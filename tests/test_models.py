@@ -5,6 +5,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from statistics import fmean
 
@@ -18,6 +19,7 @@ from boardwatch.models.forest import WinnerForest
 from boardwatch.models.linear import PROBABILITY_SETTINGS, Settings, WinnerModel
 from boardwatch.plans import training, validation
 from boardwatch.schemas import RATINGS
+from boardwatch.sinks.tables import Versions
 from boardwatch.sources.training import read_training
 from boardwatch.streaming import learning, score
 from tests import plain_models as plain
@@ -69,7 +71,8 @@ def with_outcome(message):
 @pytest.mark.parametrize("penalty", [0.0, 0.01, 0.3])
 def test_a_fit_on_tallies_equals_one_on_rows(spark, awkward_dir, examples, encoding, penalty):
     tallies = tally(clean_examples(read_training(spark, awkward_dir)))
-    lines = np.array(list(WinnerModel.fit(tallies, Settings(encoding, penalty=penalty)).lines.values()))
+    model = WinnerModel.fit(tallies, Settings(encoding, penalty=penalty))
+    lines = np.array(list(model.lines.values()))
     features = plain.positions(examples) if encoding == "indexed" else plain.numbers
     expected = plain.one_vs_rest(examples, features, penalty)
     for game in examples:
@@ -80,7 +83,11 @@ def test_a_fit_on_tallies_equals_one_on_rows(spark, awkward_dir, examples, encod
 @pytest.mark.parametrize("settings", [Settings(), PROBABILITY_SETTINGS])
 @pytest.mark.parametrize(
     ("labels", "predicted"),
-    [([], (0.0, "black")), (["white"], (0.0, "white")), (["draw", "white", "white"], (1.0, "white"))],
+    [
+        ([], (0.0, "black")),
+        (["white"], (0.0, "white")),
+        (["draw", "white", "white"], (1.0, "white")),
+    ],
 )
 def test_missing_labels_and_constant_ratings(spark, settings, labels, predicted):
     game = spark.sql("SELECT '1500' AS white_rating, '1500' AS black_rating")
@@ -125,6 +132,20 @@ def test_the_stream_is_scored_by_the_holdout_model(strained, awkward_dir, messag
     assert scored.select("prediction").distinct().count() > 1
 
 
+def test_the_stream_goes_on_with_the_model_that_it_adopted(spark, awkward, tmp_path, options):
+    def always(label):
+        model = WinnerModel(Settings("numeric"), {label: (0.0, 0.0, 0.0)})
+        return partial(model.save, spark)
+
+    models = str(tmp_path / "model")
+    for label in ("black", "white"):
+        Versions(spark, models).add(always(label))
+        write_table(tmp_path, "topic_messages", awkward["topic_messages"], label)
+        scored = score.live_stream_score(spark, str(tmp_path), options, model=models)
+    labels = {(plain.is_plausible(row), row["predicted_label"]) for row in dicts(scored)}
+    assert labels == {(True, "black"), (False, None)}
+
+
 def test_probabilities_of_first_snapshots(spark, awkward, awkward_dir, chances):
     documents = sorted(awkward["live_docs"], key=lambda doc: (doc["created_at"], doc["doc_id"]))
     first = {doc["id"]: doc for doc in reversed(documents) if doc["id"] is not None}
@@ -138,7 +159,8 @@ def test_probabilities_of_first_snapshots(spark, awkward, awkward_dir, chances):
 
 def test_rescoring_the_live_index(spark, awkward, awkward_dir, examples):
     rescored = training.live_index_rescore(spark, awkward_dir)
-    kept = [[doc[name] for name in ("doc_id", *RATINGS, "prediction")] for doc in awkward["live_docs"]]
+    fields = ("doc_id", *RATINGS, "prediction")
+    kept = [[doc[name] for name in fields] for doc in awkward["live_docs"]]
     assert_same_rows(rescored.select("doc_id", *RATINGS, "old_prediction"), kept)
     assert_predicts_like(plain.one_vs_rest(examples, plain.positions(examples), 0), dicts(rescored))
 
@@ -220,7 +242,9 @@ def test_calibration(spark, awkward, awkward_dir, chances):
     assert_same_rows(validation.winner_calibration(spark, awkward_dir), expected, tol=1e-6)
 
 
-def test_streamed_accuracy_pairs_first_forecast_and_last_result(spark, awkward_dir, messages, chances):
+def test_streamed_accuracy_pairs_first_forecast_and_last_result(
+    spark, awkward_dir, messages, chances
+):
     named = [message for message in messages if message["id"] is not None]
     live = [m for m in named if m["topic"] == "real_time" and plain.is_plausible(m)]
     first = {message["id"]: message for message in reversed(live)}

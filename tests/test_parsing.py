@@ -146,11 +146,12 @@ def test_lenient_parsing_agrees_with_a_standard_parser(spark):
 
 def test_csv_fields_are_read_as_they_were_written(spark):
     draw = random.Random(5)
-    rows = [["".join(draw.choices('a,," é\\', k=draw.randrange(5))) for _ in "abc"] for _ in range(500)]
+    fields = ["".join(draw.choices('a,," é\\', k=draw.randrange(5))) for _ in range(1500)]
+    rows = [fields[start : start + 3] for start in range(0, len(fields), 3)]
     content = io.StringIO()
     csv.writer(content).writerows(rows[:250])
     csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator="\n\n").writerows(rows[250:])
 
     values = F.transform(csv_lines(F.col("text")), lambda x: F.transform(csv_fields(x), csv_value))
-    found = texts(spark, ["﻿" + content.getvalue()]).select(values).first()[0]
+    found = texts(spark, ["\ufeff" + content.getvalue()]).select(values).first()[0]
     assert found == [[field or None for field in row] for row in rows]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boardwatch.operators.joins import Lookup, fits_broadcast, lookup
+from boardwatch.operators.joins import Lookup, fits_broadcast, lookup, narrowed
 from boardwatch.operators.picks import MAX_TOP_ROWS, first_per, last_per, top_rows
 from boardwatch.operators.skew import HotKeys
 from boardwatch.operators.timeline import (
@@ -105,6 +105,13 @@ def test_arranged_rows_are_joined_where_they_lie(wide):
     assert plan_of(joined).count("Exchange hashpartitioning") == 2
 
 
+def test_a_large_table_is_narrowed_to_few_keys_without_a_shuffle(spark):
+    table = spark.range(ROWS).toDF("key")
+    relevant = narrowed(table, spark.range(50).selectExpr("id % 3 AS key"), ["key"])
+    assert "hashpartitioning" not in plan_of(relevant)
+    assert_same_rows(relevant, [(0,), (1,), (2,)])
+
+
 def test_a_table_is_broadcast_only_if_its_bytes_allow(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, 10_000)

@@ -1,15 +1,25 @@
 """Every job that has an SQL statement returns just what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from boardwatch.catalog import JOBS
-from tests.compare import STATEMENTS, assert_matches_statement
+from tests.compare import STATEMENTS, assert_matches_statement, plan_of
 
 every_statement = pytest.mark.parametrize("name", STATEMENTS)
 
+# Steps that would pair all rows with all, or take them out of the JVM.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|Python|Pandas")
+
 
 def comparison(spark, data_dir):
-    return lambda name: assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+    def check(name):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_statement(result, name, data_dir)
+        assert not UNSCALABLE.findall(plan_of(result))
+
+    return check
 
 
 @every_statement
