@@ -17,6 +17,8 @@ RATING_PANELS = {rating: rating for rating in RATINGS}
 TOP_OPENINGS = 7
 TOP_WINNERS = 15
 
+PANEL_FIELDS = (*TERM_PANELS.values(), *RATING_PANELS.values())
+
 
 def term_panels(counts: DataFrame) -> DataFrame:
     """The openings and winners panels, from each `panel`'s `term`s and their `cnt`.
@@ -35,10 +37,17 @@ def dashboard(documents: DataFrame) -> DataFrame:
 
     Nulls form no bucket. Only the openings, which are drawn as a pie, have a percentage.
     """
-    fields = [*TERM_PANELS.values(), *RATING_PANELS.values()]
-    by_each_field = documents.groupingSets([[field] for field in fields], *fields)
-    counts = cut_lineage(by_each_field.agg(F.count("*").alias("cnt")))
+    return four_panels(cut_lineage(value_counts(documents)))
+
+
+def value_counts(documents: DataFrame) -> DataFrame:
+    """The `cnt` of each value of each panel's field; in a row, the other fields are null."""
+    by_each_field = documents.groupingSets([[field] for field in PANEL_FIELDS], *PANEL_FIELDS)
+    return by_each_field.agg(F.count("*").alias("cnt"))
+
 
+def four_panels(counts: DataFrame) -> DataFrame:
+    """The dashboard from its `value_counts`, which are read several times."""
     terms = term_panels(stack_fields(counts, TERM_PANELS, "panel", "term", "cnt")).select(
         "panel",
         "pos",

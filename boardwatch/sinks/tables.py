@@ -53,11 +53,6 @@ class Versions:
             self._folder.retire(f"version={old}")
         return path
 
-    def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write `rows` as the next version of a Parquet table, and read them back."""
-        written = self.add(rows.write.partitionBy(*partition_by).parquet)
-        return self._spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
-
     def read(self, schema: StructType) -> DataFrame:
         """The current version of a Parquet table; empty if there is none yet."""
         path = self.latest()
@@ -65,8 +60,10 @@ class Versions:
 
 
 def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the table at `path` by `rows`, and read them back."""
-    return Versions(rows.sparkSession, path).publish(rows, *partition_by)
+    """Write `rows` as the next version of the Parquet table at `path`, and read them back."""
+    spark = rows.sparkSession
+    written = Versions(spark, path).add(rows.write.partitionBy(*partition_by).parquet)
+    return spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
 
 
 class AppendTable:
@@ -209,25 +206,29 @@ class UpsertTable:
     def has(self, batch_id: int) -> bool:
         return self._changes.has(batch_id)
 
-    def is_empty(self) -> bool:
-        """Whether nothing has been written yet."""
-        return self._changes.is_empty()
-
-    def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store `rows`, one per key, and delete those of `replacing` that are not among them."""
-
-        def as_changes(side: DataFrame, present: bool) -> DataFrame:
-            marks = {"_batch": F.lit(batch_id), "_present": F.lit(present)}
-            return side.select(*self._columns).withColumns(marks)
-
-        changes = as_changes(rows, True)
-        if replacing is not None:
-            changes = changes.unionByName(as_changes(replacing, False))
-        self._changes.merge(batch_id, changes, combined=replacing is None)
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store `rows`, one per key."""
+        self._changes.merge(batch_id, self._as_changes(batch_id, rows, True), combined=True)
+
+    def replace(self, batch_id: int, scope: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of all that match a row of `scope`, writing only the differences."""
+        if self._changes.is_empty():
+            self.upsert(batch_id, rows)
+            return
+        outdated = self._as_changes(batch_id, self.read(scope), False)
+        alike = self._as_changes(batch_id, rows, True).union(outdated)
+        sides = alike.groupBy(*self._columns, "_batch").agg(
+            F.bool_or("_present").alias("_present"), F.count("*").alias("_sides")
+        )
+        self._changes.merge(batch_id, sides.where(F.col("_sides") == 1))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         return self._changes.read(keys).where("_present").select(*self._columns)
 
+    def _as_changes(self, batch_id: int, rows: DataFrame, present: bool) -> DataFrame:
+        marks = {"_batch": F.lit(batch_id), "_present": F.lit(present)}
+        return rows.select(*self._columns).withColumns(marks)
+
 
 def _read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)

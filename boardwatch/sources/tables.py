@@ -60,7 +60,7 @@ def read_indices(spark: SparkSession, data_dir: str, pattern: str = "*") -> Data
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle `rows` by their first column if the files at `path` would leave most cores idle."""
+    """Deal `rows` out evenly if the files at `path` would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     row_groups = total_bytes = 0
     for size in Folder(rows.sparkSession, path).file_sizes():
@@ -69,4 +69,4 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
         if row_groups >= min(cores / 2, _ENOUGH_ROW_GROUPS):
             return rows
     tasks = min(cores, total_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > row_groups else rows
+    return rows.repartition(tasks) if tasks > row_groups else rows

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import instant, slot_of
-from boardwatch.operators.joins import lookup
 from boardwatch.operators.wire import decode
 from boardwatch.options import RunOptions
 from boardwatch.schemas import INT, LONG, RATINGS, TEXT, TIME, record
-from boardwatch.sinks.tables import MergedTable, UpsertTable
+from boardwatch.sinks.tables import MergedTable
 from boardwatch.streaming.job import MergeJob
 
 WINDOW = timedelta(minutes=15)
@@ -35,14 +34,14 @@ def stream_activity_windows(
 class ActivityWindows(MergeJob):
     """Keeps `windows` exact, distinct games included, however late a message comes.
 
-    `panes` holds one row per game and slide. The windows that a batch falls into are computed
-    again from their panes.
+    Each batch is added to the windows that it falls into. `panes` remembers in which slides each
+    game was seen, and so tells to which of these windows it is new.
     """
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.panes = MergedTable(spark, self.path("panes"), _PANE, _add_up)
-        self.windows = UpsertTable(spark, self.path("windows"), _WINDOW, _WINDOW_KEY)
+        self.panes = MergedTable(spark, self.path("panes"), _PANE, _per_pane)
+        self.windows = MergedTable(spark, self.path("windows"), _WINDOW, _per_window)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "id", *RATINGS).select(
@@ -56,18 +55,9 @@ class ActivityWindows(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.panes.merge(batch_id, batch)
         first, last = map(instant, changed.agg(F.min("pane"), F.max("pane")).first())
-        nearby = self.panes.read().where(F.col("pane").between(first - WINDOW, last + WINDOW))
-        touched = _in_windows(changed.select("topic", "pane")).select(*_WINDOW_KEY).distinct()
-        per_game = _add_up(
-            lookup(_in_windows(nearby), touched, _WINDOW_KEY, "left_semi"), by="window_start"
-        )
-        windows = per_game.groupBy(*_WINDOW_KEY).agg(
-            F.sum("messages").alias("messages"),
-            F.sum(F.when(F.col("id").isNull(), F.col("messages")).otherwise(0)).alias("without_id"),
-            F.count("id").alias("games"),
-            F.max("top_rating").alias("top_rating"),
-        )
-        self.windows.upsert(batch_id, windows)
+        known = self.panes.read_before(batch_id, changed.select("id")).select("topic", "pane", "id")
+        nearby = known.where(F.col("pane").between(first - WINDOW, last + WINDOW))
+        self.windows.merge(batch_id, _additions(changed, nearby))
 
     def is_applied(self, batch_id: int) -> bool:
         return self.windows.has(batch_id)
@@ -76,12 +66,31 @@ class ActivityWindows(MergeJob):
         return self.windows.read()
 
 
-def _add_up(rows: DataFrame, by: str = "pane") -> DataFrame:
-    return rows.groupBy("topic", by, "id").agg(
-        F.sum("messages").alias("messages"), F.max("top_rating").alias("top_rating")
+def _additions(changed: DataFrame, known: DataFrame) -> DataFrame:
+    """What each game's `changed` panes add to each window, given the panes `known` before."""
+    # Shuffled before every pane is repeated for its windows.
+    panes = changed.unionByName(known, allowMissingColumns=True).repartition("id")
+    starts = [F.col("pane") - SLIDE * back for back in range(WINDOW // SLIDE)]
+    has_id = F.col("id").isNotNull()
+    is_new = F.bool_and(F.col("messages").isNotNull())
+    return (
+        panes.withColumn("window_start", F.explode(F.array(starts)))
+        .groupBy(*_WINDOW_KEY, "id")
+        .agg(
+            *_totals("messages"),
+            F.when(has_id, 0).otherwise(F.sum("messages")).alias("without_id"),
+            (has_id & is_new).cast("long").alias("games"),
+        )
     )
 
 
-def _in_windows(panes: DataFrame) -> DataFrame:
-    starts = [F.col("pane") - SLIDE * back for back in range(WINDOW // SLIDE)]
-    return panes.withColumn("window_start", F.explode(F.array(starts)))
+def _per_pane(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "pane", "id").agg(*_totals("messages"))
+
+
+def _per_window(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WINDOW_KEY).agg(*_totals("messages", "without_id", "games"))
+
+
+def _totals(*summed: str) -> list[Column]:
+    return [*[F.sum(name).alias(name) for name in summed], F.max("top_rating").alias("top_rating")]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +25,8 @@ class Clock:
         text = path and Folder(self._spark, path).read_text("time")
         return datetime.fromisoformat(text) if text else None
 
-    def advance(self, batch_id: int, newest: datetime | None) -> datetime | None:
-        """Take note of a batch's newest time, and return the time that the clock then shows."""
+    def advance(self, batch_id: int, newest: datetime | None) -> None:
+        """Take note of a batch's newest time. Jobs do so last, which marks the batch as applied."""
         now = max(filter(None, [self.now(), newest]), default=None)
-        if not self.has(batch_id):
-            self._readings.add(partial(self._write, now), batch_id)
-        return now
-
-    def _write(self, now: datetime | None, path: str) -> None:
-        Folder(self._spark, path).write_text("time", now.isoformat() if now else "")
+        text = now.isoformat() if now else ""
+        self._readings.add(lambda to: Folder(self._spark, to).write_text("time", text), batch_id)

@@ -78,7 +78,8 @@ class ResultMatcher(MergeJob):
             stored = self.matches.read(new_results.select("id"))
             affected = stored.where(in_reach & (F.col("sent_at") <= last)).select(*_SNAPSHOT.names)
             snapshots = affected.union(messages.where(is_snapshot()).select(*_SNAPSHOT.names))
-            self.matches.upsert(batch_id, _match(snapshots, self.results.read().where(in_reach)))
+            known = self.results.read_before(batch_id, messages.select("id")).where(in_reach)
+            self.matches.upsert(batch_id, _match(snapshots, known.union(new_results)))
 
     def is_applied(self, batch_id: int) -> bool:
         return self.matches.has(batch_id)

@@ -8,25 +8,26 @@ reports read them, so it can be given to those as their data folder.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardwatch.functions.times import rising_id
-from boardwatch.operators.panels import dashboard
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TIME
-from boardwatch.sinks.streams import index_sink
-from boardwatch.sinks.tables import Versions
+from boardwatch.sinks.streams import FileSink, index_sink
 from boardwatch.sources.training import read_training
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
-from boardwatch.streaming.ingest import EndedIngest
+from boardwatch.streaming.ingest import EndedIngest, IndexJob
 from boardwatch.streaming.job import StreamJob
+from boardwatch.streaming.panels import Dashboard
 from boardwatch.streaming.route import Router
 from boardwatch.streaming.score import LiveScorer
 
-REFRESH_SECONDS = 60
+# How long a running flow waits for one query before it looks at the next.
+_WATCH_SECONDS = 1
 
 
 def feed_to_dashboard(
@@ -34,12 +35,10 @@ def feed_to_dashboard(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
-    refresh_seconds: int = REFRESH_SECONDS,
 ) -> DataFrame:
-    """Run the whole flow, from feed responses and exports to the stored `dashboard`.
+    """Run the whole flow, from feed responses and exports to the stored `dashboard/panels`.
 
-    With a trigger interval the stages keep running, and the dashboard is redrawn every
-    `refresh_seconds`.
+    With a trigger interval all stages keep running side by side.
     """
     with Flow(spark, data_dir, options) as flow:
         live = LiveCollector(spark, flow.options.for_stage("collect_live"))
@@ -54,11 +53,10 @@ def feed_to_dashboard(
         flow.finish_stage()
         flow.consume()
 
-        dashboards = Versions(spark, f"{flow.options.target}/dashboard")
-        while True:
-            panels = dashboards.publish(dashboard(flow.documents()), "panel")
-            if not flow.keeps_running(refresh_seconds):
-                return panels
+        dashboard = Dashboard(spark, flow.options.for_stage("dashboard"))
+        flow.start(dashboard, flow.new_documents(flow.ingest), flow.new_documents(flow.scorer))
+        flow.finish()
+        return dashboard.result()
 
 
 def broker_to_search_index(
@@ -77,8 +75,7 @@ def broker_to_search_index(
         flow.scorer.train_once(read_training(spark, data_dir, training_csv))
         flow.finish_stage()
         flow.consume()
-        while flow.keeps_running(REFRESH_SECONDS):
-            pass
+        flow.finish()
         return flow.documents()
 
 
@@ -118,12 +115,21 @@ class Flow:
         self.start(self.scorer)
         self.finish_stage()
 
-    def keeps_running(self, seconds: float) -> bool:
-        """Wait that long, and tell whether all queries still run. A failed one raises its error."""
-        share = seconds / len(self._queries)
-        return not any(query.awaitTermination(share) for query in self._queries)
+    def finish(self) -> None:
+        """Wait for the end of a single run, or else until a query stops. A failed one raises."""
+        self.finish_stage()
+        for query in cycle(self._queries):
+            if query.awaitTermination(_WATCH_SECONDS):
+                break
+
+    def new_documents(self, job: IndexJob) -> DataFrame:
+        """A consumer's index as a stream. A search index has none, so there its topic is read."""
+        if isinstance(job.sink, FileSink):
+            return job.sink.load(job.spark.readStream, job.schema)
+        return job.transform(*job.sources(self._data_dir))
 
     def documents(self) -> DataFrame:
+        """Both indices as they stand, told apart by `index_name`."""
         ended, live = (
             job.result().select(F.lit(job.table).alias("index_name"), "*")
             for job in (self.ingest, self.scorer)

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from boardwatch.functions.times import day_of
 from boardwatch.operators.histogram import histograms
-from boardwatch.operators.panels import TERM_PANELS, term_panels
+from boardwatch.operators.panels import TERM_PANELS, four_panels, term_panels, value_counts
 from boardwatch.operators.reshape import ratings_by_side, stack_fields
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DATE, DOUBLE, ENDED_TOPIC, INT, LONG, RATINGS, TEXT, record
+from boardwatch.schemas import DATE, DOUBLE, ENDED_TOPIC, INDICES, INT, LONG, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import MergedTable, Versions
 from boardwatch.streaming.job import MergeJob
@@ -68,6 +68,19 @@ class PanelJob(MergeJob):
         return self.panels.read(self.schema)
 
 
+class Dashboard(PanelJob):
+    """The four panels over both indices. Each document is read once, when it has been indexed."""
+
+    reads = INDICES
+    schema = record(panel=TEXT, pos=INT, bucket=TEXT, cnt=LONG, pct=DOUBLE)
+
+    def prepare(self, ended_docs: DataFrame, live_docs: DataFrame) -> DataFrame:
+        return value_counts(ended_docs.unionByName(live_docs, allowMissingColumns=True))
+
+    def draw(self, counts: DataFrame) -> DataFrame:
+        return four_panels(counts)
+
+
 class TermPanels(PanelJob):
     """Its state is one count per opening and per winner."""
 

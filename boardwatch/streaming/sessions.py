@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import instant, slot_of
-from boardwatch.operators.joins import lookup
+from boardwatch.functions.times import slot_of
 from boardwatch.operators.wire import decode, is_snapshot
 from boardwatch.options import RunOptions
 from boardwatch.schemas import LIVE_TOPIC, LONG, SIDES, TEXT, TIME, record
-from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import MergedTable, UpsertTable
 from boardwatch.streaming.job import MergeJob
 
 # A longer pause ends a session.
 MAX_PAUSE = timedelta(minutes=30)
 
-_VISIT = record(player=TEXT, slot=TIME, id=TEXT, first_at=TIME, last_at=TIME, appearances=LONG)
+_EXTENT = record(first_at=TIME, last_at=TIME, appearances=LONG)
+_VISIT = record(record(player=TEXT, id=TEXT, slot=TIME), _EXTENT)
+_SLOT = record(record(player=TEXT, slot=TIME, earlier_slot=TIME), _EXTENT, games=LONG)
 _SESSION = record(player=TEXT, session_start=TIME, session_end=TIME, appearances=LONG, games=LONG)
 
 
@@ -33,24 +33,29 @@ def stream_player_sessions(
 class PlayerSessions(MergeJob):
     """Keeps `sessions`, open ones included. A late message may lengthen one or join two.
 
-    `visits` sums up each player's appearances per game and slot of the day. A slot is as long as
-    the longest pause, so no session can end inside it, and sessions are found among slots: at most
-    48 per player and day, however busy the player is. Spark's own session windows would instead
-    take all appearances of a player through one task, and could not count distinct games.
+    The day is cut into slots as long as the longest pause, so no session can end inside one.
+    `visits` sums up a player's appearances per game and slot. `slots` counts those visits by their
+    slot and the `earlier_slot` in which the same game was last seen. A session's distinct games are
+    then its visits with no earlier slot inside it, so sessions follow from `slots` alone, whose
+    rows per player depend on the calendar and not on the number of games.
+
+    Spark's own session windows would take all appearances of a player through one task, and could
+    not count distinct games.
     """
 
     topics = (LIVE_TOPIC,)
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.visits = MergedTable(spark, self.path("visits"), _VISIT, _add_up)
-        self.sessions = UpsertTable(spark, self.path("sessions"), _SESSION, _SESSION.names[:3])
+        self.visits = MergedTable(spark, self.path("visits"), _VISIT, _per_visit)
+        self.slots = MergedTable(spark, self.path("slots"), _SLOT, _per_slot)
+        self.sessions = UpsertTable(spark, self.path("sessions"), _SESSION, _SESSION.names[:2])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         appearances = decode(messages.where(is_snapshot()), "id", *SIDES).select(
             F.explode(F.array_distinct(F.array(*SIDES))).alias("player"),
-            slot_of("sent_at", MAX_PAUSE).alias("slot"),
             "id",
+            slot_of("sent_at", MAX_PAUSE).alias("slot"),
             F.col("sent_at").alias("first_at"),
             F.col("sent_at").alias("last_at"),
             F.lit(1).alias("appearances"),
@@ -58,16 +63,12 @@ class PlayerSessions(MergeJob):
         return appearances.where(F.col("player").isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.visits.merge(batch_id, batch)
-        if self.sessions.is_empty():
-            self.sessions.upsert(batch_id, _sessions(changed))
-            return
-        reopened = self._reopened(changed)
-        beginnings = changed.select("player", "first_at").union(
-            reopened.select("player", "session_start")
-        )
-        recomputed = _sessions(self._visits_since(beginnings))
-        self.sessions.upsert(batch_id, recomputed, replacing=reopened)
+        new_visits = self.visits.merge(batch_id, batch)
+        known_visits = self.visits.read_before(batch_id, new_visits.select("player", "id"))
+        changes = self.slots.merge(batch_id, _slot_changes(new_visits, known_visits))
+        players = changes.select("player")
+        slots = self.slots.read_before(batch_id, players).union(changes)
+        self.sessions.replace(batch_id, players, _sessions(slots))
 
     def is_applied(self, batch_id: int) -> bool:
         return self.sessions.has(batch_id)
@@ -75,48 +76,61 @@ class PlayerSessions(MergeJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _reopened(self, changed: DataFrame) -> DataFrame:
-        """The stored sessions that were not safely over before their player's new visits began."""
-        since, earliest = _earliest_per_player(changed)
-        recent = self.sessions.read().where(F.col("session_end") >= earliest - MAX_PAUSE)
-        theirs = lookup(recent, since, ["player"], "inner")
-        return cut_lineage(theirs.where(F.col("session_end") >= F.col("since") - MAX_PAUSE))
 
-    def _visits_since(self, beginnings: DataFrame) -> DataFrame:
-        since, earliest = _earliest_per_player(beginnings)
-        recent = self.visits.read().where(F.col("slot") > earliest - MAX_PAUSE)
-        theirs = lookup(recent, since, ["player"], "inner")
-        return cut_lineage(theirs.where(F.col("first_at") >= F.col("since")))
+def _per_visit(visits: DataFrame, *also: Column) -> DataFrame:
+    return visits.groupBy("player", "id", "slot").agg(*_extent(), *also)
 
 
-def _earliest_per_player(rows: DataFrame) -> tuple[DataFrame, Column]:
-    """Each player's least `first_at` as `since`, and the least of all as a literal for the scan."""
-    since = rows.groupBy("player").agg(F.min("first_at").alias("since"))
-    return since, instant(rows.agg(F.min("first_at")).first()[0])
+def _per_slot(slots: DataFrame) -> DataFrame:
+    games = F.sum("games").alias("games")
+    return slots.groupBy("player", "slot", "earlier_slot").agg(*_extent(), games)
 
 
-def _add_up(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("player", "slot", "id").agg(
-        *_extent("first_at", "last_at"), F.sum("appearances").alias("appearances")
+def _slot_changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """What `new` visits add to `slots`. A late one may give a `known` one another earlier slot."""
+    counted = known.withColumns({"appearances": F.lit(0), "known_slot": F.col("slot")})
+    both = new.unionByName(counted, allowMissingColumns=True).repartition("player", "id")
+    before = _preceding_rows(["player", "id"], "slot")
+    visits = _per_visit(both, F.max("known_slot").alias("known_slot")).withColumns(
+        {"follows": F.max("slot").over(before), "followed": F.max("known_slot").over(before)}
     )
 
-
-def _sessions(visits: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("player").orderBy("slot")
-    continues = F.col("first_at") <= F.lag("last_at").over(in_order) + MAX_PAUSE
-    numbered_slots = (
-        visits.groupBy("player", "slot")
-        .agg(*_extent("first_at", "last_at"))
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .select("player", "slot", F.sum("opens").over(in_order).alias("session"))
+    one_game = F.col("id").isNotNull().cast("long")
+    entered = F.struct(F.col("follows").alias("earlier_slot"), one_game.alias("games"))
+    withdrawn = F.struct(F.col("followed").alias("earlier_slot"), (-one_game).alias("games"))
+    is_known = F.col("known_slot").isNotNull()
+    entries = F.when(is_known, F.array(entered, withdrawn)).otherwise(F.array(entered))
+    return (
+        visits.where((F.col("appearances") > 0) | ~F.col("follows").eqNullSafe(F.col("followed")))
+        .select("*", F.inline(entries))
+        .withColumn("appearances", F.when(F.col("games") < 0, 0).otherwise(F.col("appearances")))
     )
-    sessions = lookup(visits, numbered_slots, ["player", "slot"]).groupBy("player", "session")
-    return sessions.agg(
-        *_extent("session_start", "session_end"),
-        F.sum("appearances").alias("appearances"),
-        F.count_distinct("id").alias("games"),
+
+
+def _sessions(slots: DataFrame) -> DataFrame:
+    last_seen = F.max("last_at").over(_preceding_rows(["player"], "first_at"))
+    continues = (F.col("first_at") <= last_seen + MAX_PAUSE).eqNullSafe(True)
+    so_far = Window.partitionBy("player").orderBy("first_at")
+    is_repeat = F.col("earlier_slot") + MAX_PAUSE > F.col("session_start")
+    return (
+        slots.withColumn("opened_at", F.when(~continues, F.col("first_at")))
+        .withColumn("session_start", F.max("opened_at").over(so_far))
+        .groupBy("player", "session_start")
+        .agg(
+            F.max("last_at").alias("session_end"),
+            F.sum("appearances").alias("appearances"),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("games"))).alias("games"),
+        )
     )
 
 
-def _extent(first: str, last: str) -> list[Column]:
-    return [F.min("first_at").alias(first), F.max("last_at").alias(last)]
+def _preceding_rows(keys: list[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("appearances").alias("appearances"),
+    ]

@@ -11,7 +11,6 @@ from boardwatch.functions.times import instant, slot_of
 from boardwatch.operators.wire import decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
 from boardwatch.schemas import BOOLEAN, LONG, TEXT, TIME, record
-from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import MergedTable, UpsertTable
 from boardwatch.streaming.clock import Clock
 from boardwatch.streaming.job import MergeJob
@@ -60,18 +59,18 @@ class StaleGames(MergeJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.slots.merge(batch_id, batch)
-        now = self.clock.advance(batch_id, changed.agg(F.max("newest")).first()[0])
-        is_overdue = F.col("expired_at") < instant(now)
-        if self.timeouts.is_empty():
-            self.timeouts.upsert(batch_id, _silences(changed).withColumn("raised", is_overdue))
-            return
-        falling_due = self.timeouts.read().where(is_overdue & ~F.col("raised"))
-        games = cut_lineage(changed.select("id").union(falling_due.select("id")))
-        silences = _silences(self.slots.read(games)).withColumn("raised", is_overdue)
-        self.timeouts.upsert(batch_id, silences, replacing=self.timeouts.read(games))
+        newest = changed.agg(F.max("newest")).first()[0]
+        before = instant(self.clock.now())
+        is_overdue = F.col("expired_at") < F.greatest(before, instant(newest))
+        falling_due = self.timeouts.read().where(is_overdue & (F.col("expired_at") >= before))
+
+        games = changed.select("id").union(falling_due.select("id"))
+        slots = _add_up(self.slots.read_before(batch_id, games).union(changed).repartition("id"))
+        self.timeouts.replace(batch_id, games, _silences(slots).withColumn("raised", is_overdue))
+        self.clock.advance(batch_id, newest)
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.timeouts.has(batch_id)
+        return self.clock.has(batch_id)
 
     def result(self) -> DataFrame:
         return self.timeouts.read().where("raised").drop("raised")

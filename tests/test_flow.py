@@ -10,14 +10,14 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from boardwatch.plans.dashboard import dashboard_refresh
-from boardwatch.schemas import LONG, TEXT, record
-from boardwatch.sinks.tables import Versions
 from boardwatch.sources.tables import read_table
 from boardwatch.streaming.flow import feed_to_dashboard
+from boardwatch.streaming.panels import Dashboard
 from boardwatch.streaming.route import route_intake_to_topics
 from tests.compare import assert_same_rows
 
 START = datetime(2024, 3, 10, 2)
+STAGES = 6
 
 
 class Landing:
@@ -83,12 +83,11 @@ def test_raw_files_become_indices_that_reports_read(spark, awkward_dir, landing,
 
 def test_a_running_flow_takes_up_new_files(spark, awkward_dir, landing, from_landing):
     session = spark.newSession()
-    dashboards = Versions(spark, f"{from_landing.target}/dashboard")
+    dashboard = Dashboard(spark, from_landing.for_stage("dashboard"))
     endless = replace(from_landing, every="1 second")
 
     def shown():
-        panels = dashboards.read(record(bucket=TEXT, cnt=LONG, panel=TEXT))
-        return set(map(tuple, panels.select("panel", "bucket", "cnt").collect()))
+        return set(map(tuple, dashboard.result().select("panel", "bucket", "cnt").collect()))
 
     def wait_until(condition):
         deadline = time.monotonic() + 300
@@ -98,9 +97,9 @@ def test_a_running_flow_takes_up_new_files(spark, awkward_dir, landing, from_lan
             time.sleep(1)
 
     with ThreadPoolExecutor(1) as pool:
-        flow = pool.submit(feed_to_dashboard, session, awkward_dir, endless, refresh_seconds=3)
+        flow = pool.submit(feed_to_dashboard, session, awkward_dir, endless)
         try:
-            wait_until(dashboards.latest)
+            wait_until(lambda: len(session.streams.active) == STAGES)
             assert shown() == set()
             landing.drop_games()
             wait_until(lambda: shown() == PANELS)

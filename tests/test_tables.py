@@ -30,7 +30,7 @@ def make_folder(path):
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     assert_same_rows(versions.read(COUNT), [])
-    versions.publish(counts(spark, ("a", 1)))
+    tables.publish(counts(spark, ("a", 1)), str(tmp_path))
 
     def write_then_fail(path):
         counts(spark, ("b", 2)).write.parquet(path)
@@ -77,8 +77,11 @@ def test_folding_keeps_the_sums_in_few_parts(spark, tmp_path, monkeypatch):
     assert parts == {"batches_-1_-1", "batches_0_3", "batches_4_5", "batches_6_6"}
 
 
-def test_an_upsert_replaces_and_deletes_by_key(spark, tmp_path):
+def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNT, ["key"])
-    table.upsert(0, counts(spark, ("a", 1), ("b", 1), ("c", 1)))
-    table.upsert(1, counts(spark, ("a", None)), replacing=counts(spark, ("a", 1), ("b", 1)))
-    assert_same_rows(table.read(), [("a", None), ("c", 1)])
+    table.upsert(0, counts(spark, ("a", 1), ("b", 1), ("c", 1), ("d", 1)))
+    scope = table.read().where("key < 'd'").select("key")
+    table.replace(1, scope, counts(spark, ("a", None), ("c", 1)))
+    assert_same_rows(table.read(), [("a", None), ("c", 1), ("d", 1)])
+    written = spark.read.parquet(str(tmp_path / "batches_1_1"))
+    assert_same_rows(written.select("key"), [("a",), ("b",)])
