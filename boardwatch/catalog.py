@@ -65,6 +65,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         tracking.export_tracked,
         tracking.ended_emissions_replay,
         tracking.collector_result_lag,
+        tracking.overturned_results,
         exports.export_envelopes_json,
     ),
     "Topics": (
@@ -84,6 +85,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Indices": (
         indices.all_indices_scan,
         indices.live_index_dedupe,
+        indices.index_compaction,
         indices.ended_result_conflicts,
         indices.index_field_profile,
         upserts.ended_games_upsert,
@@ -95,6 +97,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         saved_panels.saved_terms_panels,
         saved_panels.saved_histogram_panels,
         saved_panels.saved_panel_health,
+        panels.stream_dashboard,
         panels.stream_top_terms,
         panels.stream_rating_histograms,
         panels.daily_panel_counts_merge,
@@ -121,6 +124,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         players.live_game_prior_form,
         ratings.rating_leaderboard,
         ratings.player_rating_history,
+        ratings.player_performance,
         network.player_strength_fit,
         network.player_win_rank,
         network.opponent_components,
@@ -147,6 +151,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         monitoring.decode_predictions,
         monitoring.prediction_confusion,
         monitoring.prediction_accuracy_daily,
+        monitoring.prediction_flips,
         monitoring.rating_drift,
         learning.stream_prediction_accuracy,
     ),

@@ -32,6 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", default=".", help="folder with the tables as NAME.parquet")
         command.add_argument("--output", help="store the result here instead of showing its start")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_job_flags(command, job)
     return parser
 
@@ -44,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments["job"]]
     arguments["options"] = RunOptions(**{name: arguments.get(name) for name in _RUN_FLAGS})
     own = {parameter.name: arguments[parameter.name] for parameter in _own_parameters(job)}
-    result = job(build_session(arguments["master"]), arguments["data"], **own)
+    settings = dict(pair.split("=", 1) for pair in arguments["conf"])
+    result = job(build_session(arguments["master"], settings), arguments["data"], **own)
     if arguments["output"]:
         publish(result, arguments["output"])
     else:

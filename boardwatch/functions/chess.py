@@ -16,6 +16,9 @@ UNKNOWN = "unknown"
 
 MAX_RATING = 9999
 
+# On the Elo scale, this many points more make a win ten times as likely as a loss.
+ELO_SCALE = 400
+
 
 def is_live(live_statuses: Sequence[str] = LIVE_STATUSES) -> Column:
     """Whether the game is in progress. Null without a status, so neither live nor ended."""
@@ -69,6 +72,11 @@ def mean_rating() -> Column:
     return (F.col("white_rating").cast("long") + F.col("black_rating")) / 2
 
 
+def expected_points(lead: Column) -> Column:
+    """What the Elo scale expects a player to score who is rated `lead` above the opponent."""
+    return 1 / (1 + F.pow(10.0, -lead / ELO_SCALE))
+
+
 def higher_rated() -> Column:
     """The side with the higher rating, white if neither: the guess that a model has to beat."""
     return F.when(F.col("black_rating") > F.col("white_rating"), "black").otherwise("white")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
@@ -60,7 +60,7 @@ PROBABILITY_SETTINGS = Settings("numeric", one_vs_rest=False, penalty=0.0, toler
 class Forecast:
     """What a model says of each row, as columns. All of them are null where a feature is null."""
 
-    def __init__(self, lines: Column, encoding: Encoding):
+    def __init__(self, lines: Column | Sequence[Line], encoding: Encoding):
         white, black = _features(encoding)
         self._margins = {
             outcome: lines[i][0] + lines[i][1] * white + lines[i][2] * black
@@ -123,7 +123,7 @@ class WinnerModel:
         return self.dictionaries.encode(rows, RATINGS) if self.dictionaries else rows
 
     def forecast(self) -> Forecast:
-        return Forecast(F.lit(self._all_lines()), self.settings.encoding)
+        return Forecast(self.all_lines(), self.settings.encoding)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_label`, and as `prediction` its place among the model's labels from 0."""
@@ -131,8 +131,9 @@ class WinnerModel:
         number = F.array_position(F.lit(list(self.lines)), F.col("predicted_label")) - 1.0
         return labelled.select(*rows.columns, number.alias("prediction"), "predicted_label")
 
-    def _all_lines(self) -> list[list[float]]:
-        return [list(self.lines.get(outcome, _NEVER)) for outcome in OUTCOMES]
+    def all_lines(self) -> list[Line]:
+        """A line for every outcome; one that training never saw is never predicted."""
+        return [self.lines.get(outcome, _NEVER) for outcome in OUTCOMES]
 
 
 def with_models(
@@ -143,7 +144,7 @@ def with_models(
     The models are in memory already, so broadcasting their lines is safe.
     """
     schema = record(pick(rows.schema, key), _lines=ArrayType(ArrayType(DOUBLE)))
-    lines = [(value, model._all_lines()) for value, model in models.items()]
+    lines = [(value, model.all_lines()) for value, model in models.items()]
     paired = rows.join(F.broadcast(literal_table(rows.sparkSession, lines, schema)), key)
     return paired, Forecast(F.col("_lines"), "numeric")
 

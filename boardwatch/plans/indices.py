@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import day_of
 from boardwatch.operators.literals import literal_table
 from boardwatch.options import RunOptions
 from boardwatch.schemas import ENDED_GAME, INDICES, LONG, RATINGS, RESULT_FIELDS, TEXT, record
-from boardwatch.sinks.tables import publish
-from boardwatch.sources.tables import read_indices, read_table
+from boardwatch.sinks.tables import Versions, publish
+from boardwatch.sources.tables import read_indices, read_table, table_path
 
 
 def all_indices_scan(spark: SparkSession, data_dir: str, pattern: str = "*_docs") -> DataFrame:
@@ -36,6 +37,31 @@ def live_index_dedupe(
     return publish(kept.select(*documents.columns, "copies"), f"{options.folder(spark)}/live_docs")
 
 
+def index_compaction(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Copy both indices from the many small files that streams leave into large ones, by day.
+
+    Each version of `compacted` can serve other jobs as their data folder, and lets them pass over
+    the days that they do not need. Returns what each index holds for each day.
+    """
+
+    def write(folder: str) -> None:
+        for index in INDICES:
+            documents = read_table(spark, data_dir, index).withColumn("day", day_of("created_at"))
+            # Unlike a repartition, a rebalance splits a busy day over as many tasks as it needs.
+            in_files = documents.hint("rebalance", "day").sortWithinPartitions("day", "id")
+            in_files.write.partitionBy("day").parquet(table_path(folder, index))
+
+    compacted = Versions(spark, f"{options.folder(spark)}/compacted").add(write)
+    by_day = read_indices(spark, compacted).groupBy("index_name", day_of("created_at").alias("day"))
+    return by_day.agg(
+        F.count("*").alias("documents"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("doc_id").alias("last_doc_id"),
+    )
+
+
 def ended_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the games whose result was indexed more than once, and show where the copies differ."""
     versions = (

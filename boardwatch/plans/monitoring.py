@@ -20,7 +20,8 @@ from boardwatch.functions.times import day_of, week_of
 from boardwatch.operators.games import first_snapshots
 from boardwatch.operators.literals import literal_table
 from boardwatch.operators.reshape import ratings_by_side
-from boardwatch.schemas import LONG, TEXT, record
+from boardwatch.operators.timeline import Previous, Timeline
+from boardwatch.schemas import LONG, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
 from boardwatch.sources.tables import read_games, read_table
 
@@ -107,6 +108,31 @@ def prediction_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day how often a game's predicted winner changes from one snapshot to the next.
+
+    A model sees only the ratings, so an `unexplained` flip, one with both ratings as before, shows
+    that another model has taken over or that two are scoring at once.
+    """
+    snapshots = read_table(spark, data_dir, "live_docs").where(F.col("id").isNotNull())
+    calls = snapshots.select(
+        "id",
+        "created_at",
+        "doc_id",
+        prediction_label(F.col("prediction")).alias("label"),
+        F.struct(*RATINGS).alias("ratings"),
+    )
+    steps = Timeline.of(calls, ["id"], ["created_at", "doc_id"], stored=True).scan(
+        label_before=Previous("label"), ratings_before=Previous("ratings")
+    )
+    is_flip = F.col("label") != F.col("label_before")
+    return steps.rows.groupBy(day_of("created_at").alias("day")).agg(
+        F.count("label_before").alias("compared"),
+        F.count_if(is_flip).alias("flips"),
+        F.count_if(is_flip & (F.col("ratings") == F.col("ratings_before"))).alias("unexplained"),
+    )
+
+
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure weekly how far live ratings have moved from those of the training games.
 

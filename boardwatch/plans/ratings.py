@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.chess import expected_points, ratings_known
 from boardwatch.operators.games import SEAT_ORDER, seats
 from boardwatch.operators.picks import top_rows
 from boardwatch.operators.timeline import Following, Previous, RunningCount, Timeline
@@ -60,6 +61,24 @@ def player_rating_history(
     return publish(history, f"{options.folder(spark)}/rating_history")
 
 
+def player_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each player's points at each speed against those that the ratings promised.
+
+    `surprise` is the excess in standard deviations; a high one marks an account that is underrated
+    or worth a fair-play check. The deviation is that of games without draws, which errs on the side
+    of the player. Only games with both ratings count.
+    """
+    expected = expected_points(F.col("rating") - F.col("opponent_rating"))
+    excess, variance = F.sum(F.col("points") - expected), F.sum(expected * (1 - expected))
+    by_player = seats(read_games(spark, data_dir).where(ratings_known())).groupBy(*_RATED)
+    return by_player.agg(
+        F.count("*").alias("games"),
+        F.sum("points").alias("points"),
+        F.sum(expected).alias("expected_points"),
+        F.try_divide(excess, F.sqrt(variance)).alias("surprise"),
+    )
+
+
 def _rated_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     played = seats(read_games(spark, data_dir).where(F.col("speed").isNotNull()))
     return played.where(F.col("rating") > 0).select(*_RATED, *SEAT_ORDER, "rating")

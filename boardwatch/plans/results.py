@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.chess import by_side, mean_rating, outcome_counts, ratings_known
+from boardwatch.functions.chess import (
+    by_side,
+    expected_points,
+    mean_rating,
+    outcome_counts,
+    ratings_known,
+)
 from boardwatch.functions.numbers import floor_to
 from boardwatch.functions.times import day_of
 from boardwatch.operators.picks import top_rows
@@ -14,19 +20,15 @@ from boardwatch.sources.tables import read_games
 GAP_WIDTH = 50
 UPSETS_PER_DAY = 10
 
-# On the Elo scale, this many points more make a win ten times as likely as a loss.
-ELO_SCALE = 400
-
 
 def outcome_by_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show white's results by rating advantage, next to the score that the ratings promise."""
     gap = F.col("white_rating") - F.col("black_rating")
-    expected = 1 / (1 + F.pow(10.0, -gap / ELO_SCALE))
     return (
         read_games(spark, data_dir)
         .where(ratings_known())
         .groupBy("speed", floor_to(gap, GAP_WIDTH).alias("gap_start"))
-        .agg(*outcome_counts(), F.avg(expected).alias("expected_score"))
+        .agg(*outcome_counts(), F.avg(expected_points(gap)).alias("expected_score"))
     )
 
 

@@ -119,5 +119,31 @@ def collector_result_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overturned_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the games whose latest ended export differs from the first in status or winner.
+
+    The collector emits a game once, so the index misses such a correction until it is sent again.
+    """
+    order = F.struct("exported_at", "export_id")
+    result = F.struct("status", "winner")
+    games = (
+        _ended_exports(spark, data_dir)
+        .groupBy("id")
+        .agg(
+            F.min_by(result, order).alias("first"),
+            F.max_by(result, order).alias("last"),
+            F.min("exported_at").alias("first_exported"),
+            F.max("exported_at").alias("last_exported"),
+        )
+    )
+    versions = [
+        F.col(version)[field].alias(f"{version}_{field}")
+        for version in ("first", "last")
+        for field in ("status", "winner")
+    ]
+    changed = games.where(F.col("first") != F.col("last"))
+    return changed.select("id", *versions, "first_exported", "last_exported")
+
+
 def _ended_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_exports").where(F.col("id").isNotNull() & ~is_live())

@@ -27,7 +27,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """The table's declared columns, without any further ones by which it is partitioned."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

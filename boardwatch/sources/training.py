@@ -16,7 +16,10 @@ CSV_DIALECT = {
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header. Files whose headers differ are refused, not mixed up."""
+    """CSV files that share one header. Files whose headers differ are refused, not mixed up.
+
+    Fields may hold line breaks, so a file cannot be split: keep a large set in many files.
+    """
     return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardwatch.functions.times import rising_id
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TIME
+from boardwatch.session import together
 from boardwatch.sinks.streams import FileSink, index_sink
 from boardwatch.sources.training import read_training
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
@@ -41,18 +42,9 @@ def feed_to_dashboard(
     With a trigger interval all stages keep running side by side.
     """
     with Flow(spark, data_dir, options) as flow:
-        live = LiveCollector(spark, flow.options.for_stage("collect_live"))
-        ended = EndedCollector(spark, flow.options.for_stage("collect_ended"))
-        flow.start(live)
-        flow.start(ended)
-        flow.scorer.train_once(read_training(spark, data_dir, training_csv))
-        flow.finish_stage()
-
-        intake = _as_intake(live.json_lines(), "polled_at")
-        flow.start(flow.router, intake.union(_as_intake(ended.json_lines(), "exported_at")))
-        flow.finish_stage()
+        games = read_training(spark, data_dir, training_csv)
+        together(spark, flow.collect_and_route, lambda: flow.scorer.train_once(games))
         flow.consume()
-
         dashboard = Dashboard(spark, flow.options.for_stage("dashboard"))
         flow.start(dashboard, flow.new_documents(flow.ingest), flow.new_documents(flow.scorer))
         flow.finish()
@@ -89,6 +81,7 @@ class Flow:
         self.router = Router(spark, stage("route"))
         self.ingest = EndedIngest(spark, stage("ingest"), index_sink(EndedIngest.table, options))
         self.scorer = LiveScorer(spark, stage("score"), index_sink(LiveScorer.table, options))
+        self._spark = spark
         self._data_dir = data_dir
         self._queries: list[StreamingQuery] = []
 
@@ -109,6 +102,17 @@ class Flow:
             for query in self._queries:
                 query.awaitTermination()
 
+    def collect_and_route(self) -> None:
+        """Run both collectors, and the router on their records."""
+        live = LiveCollector(self._spark, self.options.for_stage("collect_live"))
+        ended = EndedCollector(self._spark, self.options.for_stage("collect_ended"))
+        self.start(live)
+        self.start(ended)
+        self.finish_stage()
+        intake = _as_intake(live.json_lines(), "polled_at")
+        self.start(self.router, intake.union(_as_intake(ended.json_lines(), "exported_at")))
+        self.finish_stage()
+
     def consume(self) -> None:
         """Run ingest and scoring side by side, each on its own topic."""
         self.start(self.ingest)
@@ -125,7 +129,7 @@ class Flow:
     def new_documents(self, job: IndexJob) -> DataFrame:
         """A consumer's index as a stream. A search index has none, so there its topic is read."""
         if isinstance(job.sink, FileSink):
-            return job.sink.load(job.spark.readStream, job.schema)
+            return job.sink.load(self._spark.readStream, job.schema)
         return job.transform(*job.sources(self._data_dir))
 
     def documents(self) -> DataFrame:

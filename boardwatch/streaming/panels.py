@@ -23,6 +23,13 @@ from boardwatch.streaming.job import MergeJob
 _DAILY_KEY = record(day=DATE, speed=TEXT, opening_name=TEXT, winner=TEXT)
 
 
+def stream_dashboard(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Keep all four panels up to date as the two indices grow, reading each document once."""
+    return Dashboard(spark, options).run(data_dir)
+
+
 def stream_top_terms(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
@@ -69,7 +76,7 @@ class PanelJob(MergeJob):
 
 
 class Dashboard(PanelJob):
-    """The four panels over both indices. Each document is read once, when it has been indexed."""
+    """Its state is one count per opening, winner and rating."""
 
     reads = INDICES
     schema = record(panel=TEXT, pos=INT, bucket=TEXT, cnt=LONG, pct=DOUBLE)

@@ -12,7 +12,7 @@ from tests.compare import STATEMENTS, assert_same_rows, sql_rows
 
 @pytest.fixture
 def main(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
