@@ -6,8 +6,9 @@ over several tasks, and only the table's rows for those keys are repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(is_broadcastable(table)).first()[0]
 
 
-def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a large `table` its shuffle: if `rows` have few `keys`, keep only what they match."""
-    wanted = cut_lineage(rows.select(*keys).distinct())
-    if not fits_broadcast(wanted):
-        return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` onto `rows`; `how` is 'left', 'inner', 'left_semi' or 'left_anti'."""
     table = cut_lineage(table)
@@ -95,3 +88,31 @@ class Lookup:
         if not self._hot:
             return table
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._hot.shard_count() - 1)))
+
+
+@dataclass(frozen=True, eq=False)
+class StaticTable:
+    """A table that is stored and measured once, and then joined onto batch after batch."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> StaticTable:
+        rows = cut_lineage(table)
+        return cls(rows, fits_broadcast(rows))
+
+    def renamed(self, *columns: str) -> StaticTable:
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def lookup_for(self, batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A left join of the table onto `batch`, or onto rows that have been made from it.
+
+        A large table is spared its shuffle if the batch has few keys: only their rows take part.
+        """
+        relevant = self.rows
+        if not self.is_small:
+            wanted = StaticTable.of(batch.select(*keys).distinct())
+            if wanted.is_small:
+                relevant = relevant.join(F.broadcast(wanted.rows), list(keys), "left_semi")
+        return partial(Lookup(batch, keys, self.is_small).join, table=relevant)

@@ -29,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's declared columns, without any further ones by which it is partitioned."""
     schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

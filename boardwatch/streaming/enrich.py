@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import instant, seconds_between
 from boardwatch.operators.games import meetings
-from boardwatch.operators.joins import Lookup, fits_broadcast, narrowed
+from boardwatch.operators.joins import StaticTable
 from boardwatch.operators.picks import first_per
 from boardwatch.operators.timeline import RemainingMin, Timeline
 from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
 from boardwatch.schemas import DOUBLE, INT, LIVE_TOPIC, LONG, RATINGS, SIDES, TEXT, TIME, record
-from boardwatch.session import cached, cut_lineage
+from boardwatch.session import cached, cut_lineage, side_by_side
 from boardwatch.sinks.tables import AppendTable, MergedTable, UpsertTable
 from boardwatch.sources.tables import read_games
 from boardwatch.streaming.job import MergeJob
@@ -116,21 +116,7 @@ class HistoryEnricher(MergeJob):
     def __init__(self, spark: SparkSession, options: RunOptions, games: DataFrame):
         super().__init__(spark, options)
         self.enriched = AppendTable(spark, self.path("enriched"), _WITH_HISTORY)
-
-        games = cut_lineage(games.select(*SIDES, "outcome"))
-        players = games.select(F.explode(F.array_distinct(F.array(*SIDES))).alias("player"))
-        self._players = cut_lineage(players.groupBy("player").count())
-        self._pairs = cut_lineage(
-            meetings(games)
-            .groupBy(*_PAIR)
-            .agg(
-                F.count("*").alias("meetings"),
-                F.count_if(F.col("result") == "a").alias("a_wins"),
-                F.count_if(F.col("result") == "b").alias("b_wins"),
-            )
-        )
-        self._few_players = fits_broadcast(self._players)
-        self._few_pairs = fits_broadcast(self._pairs)
+        self._games = games
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         snapshots = decode(messages.where(is_snapshot()), "id", *SIDES)
@@ -139,16 +125,12 @@ class HistoryEnricher(MergeJob):
         return snapshots.select("message_id", "id", *SIDES, *pair)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_small: bool):
-            relevant = table if is_small else narrowed(table, batch, keys)
-            return Lookup(batch, keys, is_small).join(rows, relevant)
-
-        is_read_once = self._few_players and self._few_pairs
-        with nullcontext() if is_read_once else cached(batch):
-            rows = attach(batch, self._pairs, _PAIR, self._few_pairs)
+        players, pairs = self._history
+        with nullcontext() if players.is_small and pairs.is_small else cached(batch):
+            rows = batch.transform(pairs.lookup_for(batch, _PAIR))
             for side in SIDES:
-                played = self._players.toDF(side, f"{side}_games")
-                rows = attach(rows, played, [side], self._few_players)
+                played = players.renamed(side, f"{side}_games")
+                rows = rows.transform(played.lookup_for(batch, [side]))
                 wins = F.when(F.col(side) == F.col("player_a"), F.col("a_wins"))
                 rows = rows.withColumn(f"{side}_player_wins", wins.otherwise(F.col("b_wins")))
             self.enriched.append(batch_id, rows.fillna(0))
@@ -158,3 +140,16 @@ class HistoryEnricher(MergeJob):
 
     def result(self) -> DataFrame:
         return self.enriched.read()
+
+    @cached_property
+    def _history(self) -> list[StaticTable]:
+        """The games of each player, and the score of each pair."""
+        games = cut_lineage(self._games.select(*SIDES, "outcome"))
+        players = games.select(F.explode(F.array_distinct(F.array(*SIDES))).alias("player"))
+        by_pair = meetings(games).groupBy(*_PAIR)
+        scores = by_pair.agg(
+            F.count("*").alias("meetings"),
+            F.count_if(F.col("result") == "a").alias("a_wins"),
+            F.count_if(F.col("result") == "b").alias("b_wins"),
+        )
+        return side_by_side(self.spark, StaticTable.of, [players.groupBy("player").count(), scores])

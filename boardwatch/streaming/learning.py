@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ _VERSIONED_FORECAST = record(
 )
 
 # The loss for an outcome that the model rules out. An infinite one could not be taken back.
-_MAX_LOSS = 100.0
+_RULED_OUT_LOSS = 100.0
 
 
 def stream_prediction_accuracy(
@@ -70,11 +71,16 @@ class ForecastJudge(MergeJob):
         super().__init__(spark, options)
         self.verdicts = UpsertTable(spark, self.path("verdicts"), _VERDICT, ["id"])
         self.days = MergedTable(spark, self.path("days"), _DAY, self._add_up)
-        models = Versions(spark, self.path("model"))
+        self._training_games = training_games
+
+    @cached_property
+    def model(self) -> WinnerModel:
+        """The model in `model`, which the first run fits and every later one goes on with."""
+        models = Versions(self.spark, self.path("model"))
         if models.latest() is None:
-            fitted = WinnerModel.fit(tally(clean_examples(training_games)), PROBABILITY_SETTINGS)
-            models.add(partial(fitted.save, spark))
-        self.model = WinnerModel.load(spark, models.latest())
+            tallies = tally(clean_examples(self._training_games))
+            models.add(partial(WinnerModel.fit(tallies, PROBABILITY_SETTINGS).save, self.spark))
+        return WinnerModel.load(self.spark, models.latest())
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         order = F.struct(*SEND_ORDER)
@@ -92,12 +98,13 @@ class ForecastJudge(MergeJob):
             .dropna()
         )
         forecast = self.model.forecast()
-        return games.select(
+        verdicts = games.select(
             "id",
             "day",
-            F.least(-forecast.log_probability(F.col("outcome")), F.lit(_MAX_LOSS)).alias("loss"),
+            (-forecast.log_probability(F.col("outcome"))).alias("loss"),
             (forecast.label() == F.col("outcome")).cast("long").alias("correct"),
         )
+        return verdicts.replace(math.inf, _RULED_OUT_LOSS, "loss")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = cut_lineage(batch)
@@ -138,8 +145,7 @@ class RefreshingScorer(MergeJob):
         self.results = MergedTable(spark, self.path("results"), labelled, self._first_per_game)
         self.forecasts = AppendTable(spark, self.path("forecasts"), _VERSIONED_FORECAST)
         self._models = Folder(spark, self.path("models"))
-        numbers = {name: F.col(name).cast("int") for name in RATINGS}
-        self._history = cut_lineage(tally(clean_examples(training_games)).withColumns(numbers))
+        self._training_games = training_games
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "id", *RATINGS, "winner")
@@ -151,7 +157,8 @@ class RefreshingScorer(MergeJob):
 
             snapshots = messages.where(is_snapshot()).withColumn("model_version", day_of("sent_at"))
             days = snapshots.agg(F.collect_set("model_version")).first()[0]
-            models = dict(zip(days, side_by_side(self.spark, self.model_of, days)))
+            self._fit_versions([day for day in days if not self._models.has(f"day={day}")])
+            models = {day: self.model_of(day) for day in days}
             paired, forecast = with_models(snapshots, "model_version", models)
             label = forecast.label().alias("predicted_label")
             self.forecasts.append(batch_id, paired.select("*", label, *forecast.probabilities()))
@@ -163,13 +170,23 @@ class RefreshingScorer(MergeJob):
         return self.forecasts.read()
 
     def model_of(self, day: date) -> WinnerModel:
-        """That day's version, which is fitted now if it does not exist yet."""
-        name = f"day={day}"
-        if not self._models.has(name):
-            earlier = tally(self.results.read().where(day_of("sent_at") < day))
-            fitted = WinnerModel.fit(retally(self._history.union(earlier)), PROBABILITY_SETTINGS)
-            self._models.create(name, partial(fitted.save, self.spark))
-        return WinnerModel.load(self.spark, self._models.child(name))
+        return WinnerModel.load(self.spark, self._models.child(f"day={day}"))
+
+    def _fit_versions(self, days: list[date]) -> None:
+        """Fit and save the versions of these days, from one pass over the games."""
+        if not days:
+            return
+        numbers = {name: F.col(name).cast("int") for name in RATINGS}
+        history = tally(clean_examples(self._training_games)).withColumns(numbers)
+        received = tally(self.results.read(), day_of("sent_at").alias("day"))
+        tallies = cut_lineage(received.unionByName(history, allowMissingColumns=True))
+
+        def fit(day: date) -> None:
+            earlier = retally(tallies.where(F.col("day").isNull() | (F.col("day") < day)))
+            model = WinnerModel.fit(earlier, PROBABILITY_SETTINGS)
+            self._models.create(f"day={day}", partial(model.save, self.spark))
+
+        side_by_side(self.spark, fit, days)
 
     @staticmethod
     def _first_per_game(results: DataFrame) -> DataFrame:

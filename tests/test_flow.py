@@ -11,10 +11,13 @@ import pytest
 
 from boardwatch.plans.dashboard import dashboard_refresh
 from boardwatch.sources.tables import read_table
-from boardwatch.streaming.flow import feed_to_dashboard
+from boardwatch.streaming.flow import broker_to_search_index, feed_to_dashboard
 from boardwatch.streaming.panels import Dashboard
 from boardwatch.streaming.route import route_intake_to_topics
-from tests.compare import assert_same_rows
+from tests.awkward import write_table
+from tests.compare import assert_same_rows, decoded_messages, table_rows
+
+pytestmark = pytest.mark.slow
 
 START = datetime(2024, 3, 10, 2)
 STAGES = 6
@@ -113,3 +116,20 @@ def test_intake_lines_are_routed_unchanged(spark, landing, from_landing):
     landing.drop("intake_events", 0, ended, ended, "not json")
     routed = route_intake_to_topics(spark, "", from_landing).drop("intake_id")
     assert_same_rows(routed, [(START, "all_games", ended)] * 2 + [(START, "real_time", "not json")])
+
+
+def test_every_intake_event_ends_up_in_one_index(spark, awkward_dir, tmp_path):
+    routed = table_rows(awkward_dir, "{{route_intake_to_topics}}")
+    write_table(tmp_path, "topic_messages", [e | {"message_id": e["intake_id"]} for e in routed])
+    unindexed = dict.fromkeys(["rated", "status", "opening_name", "winner"])
+    changes = {
+        "all_games": {"index_name": "ended_docs"},
+        "real_time": {"index_name": "live_docs", **unindexed},
+    }
+    wanted = [m | changes[m["topic"]] for m in decoded_messages(str(tmp_path))]
+
+    documents = broker_to_search_index(spark, awkward_dir)
+    games = documents.drop("prediction", "predicted_label")
+    assert_same_rows(games, [[doc[name] for name in games.columns] for doc in wanted])
+    scored = documents.selectExpr("index_name", "prediction IS NOT NULL").distinct()
+    assert_same_rows(scored, [("ended_docs", False), ("live_docs", True)])

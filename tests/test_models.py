@@ -11,9 +11,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from boardwatch.functions.chess import OUTCOMES
+from boardwatch.models.dictionaries import Dictionaries
 from boardwatch.models.examples import SEED, clean_examples, tally
 from boardwatch.models.forest import WinnerForest
 from boardwatch.models.linear import PROBABILITY_SETTINGS, Settings, WinnerModel
@@ -80,6 +82,16 @@ def test_a_fit_on_tallies_equals_one_on_rows(spark, awkward_dir, examples, encod
         assert 1 / (1 + np.exp(-margins)) == pytest.approx(expected(game), abs=2e-4)
 
 
+def test_dictionaries_number_texts_as_a_string_indexer_does(spark, awkward_dir):
+    games = read_training(spark, awkward_dir).select("white_rating")
+    seen = games.where("white_rating NOT LIKE '%5%'")
+    indexer = StringIndexer(inputCol="white_rating", outputCol="wanted", handleInvalid="keep")
+    indexed = indexer.setStringOrderType("alphabetAsc").fit(seen).transform(games)
+    rows = Dictionaries.fit(seen, ["white_rating"]).encode(indexed, ["white_rating"]).collect()
+    assert [row.white_rating_index for row in rows] == [row.wanted for row in rows]
+    assert {row.white_rating_unseen for row in rows} == {True, False}
+
+
 @pytest.mark.parametrize("settings", [Settings(), PROBABILITY_SETTINGS])
 @pytest.mark.parametrize(
     ("labels", "predicted"),

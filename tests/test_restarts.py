@@ -15,6 +15,8 @@ from boardwatch.options import RunOptions
 from tests.awkward import INDEX_START, write_table
 from tests.compare import STATEMENTS, assert_matches_statement, assert_same_rows
 
+pytestmark = pytest.mark.slow
+
 # The tables that each job streams, for the jobs whose result is that of one run over all rows.
 APPENDING = {
     "live_feed_collect": ["feed_polls"],
@@ -28,6 +30,7 @@ MERGING = {
     "feed_to_dashboard": ["feed_polls", "game_exports"],
     "ended_game_collect": ["feed_polls", "game_exports"],
     "daily_panel_counts_merge": ["ended_docs"],
+    "stream_dashboard": ["ended_docs", "live_docs"],
     **dict.fromkeys(
         [
             "stream_ended_once_expiring",

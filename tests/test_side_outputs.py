@@ -127,3 +127,11 @@ def test_the_dashboard_can_show_the_last_minutes(spark, awkward, awkward_dir, tm
         write_table(tmp_path, name, [doc for doc in awkward[name] if doc["created_at"] >= since])
     panels = dashboard.dashboard_refresh(spark, awkward_dir, last_minutes=120)
     assert_matches_statement(panels, "dashboard_refresh", str(tmp_path))
+
+
+def test_compacted_indices_hold_the_same_documents_in_a_file_a_day(spark, awkward_dir, options):
+    days = indices.index_compaction(spark, awkward_dir, options).count()
+    compacted = Versions(spark, f"{options.target}/compacted").latest()
+    documents = indices.all_indices_scan(spark, compacted)
+    assert_matches_statement(documents, "all_indices_scan", awkward_dir)
+    assert len(documents.inputFiles()) == days

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boardwatch.operators.joins import Lookup, fits_broadcast, lookup, narrowed
+from boardwatch.operators.joins import Lookup, StaticTable, fits_broadcast, lookup
 from boardwatch.operators.picks import MAX_TOP_ROWS, first_per, last_per, top_rows
 from boardwatch.operators.skew import HotKeys
 from boardwatch.operators.timeline import (
@@ -105,11 +105,16 @@ def test_arranged_rows_are_joined_where_they_lie(wide):
     assert plan_of(joined).count("Exchange hashpartitioning") == 2
 
 
-def test_a_large_table_is_narrowed_to_few_keys_without_a_shuffle(spark):
-    table = spark.range(ROWS).toDF("key")
-    relevant = narrowed(table, spark.range(50).selectExpr("id % 3 AS key"), ["key"])
-    assert "hashpartitioning" not in plan_of(relevant)
-    assert_same_rows(relevant, [(0,), (1,), (2,)])
+def test_a_large_static_table_is_narrowed_to_a_batch_before_its_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = StaticTable.of(session.range(ROWS).selectExpr("abs(id) AS key", "-id AS found"))
+    batch = session.range(4).selectExpr("id % 3 - 1 AS key")
+    joined = batch.transform(table.lookup_for(batch, ["key"]))
+    assert not table.is_small
+    assert "LeftSemi" in plan_of(joined).split("Exchange hashpartitioning")[-1]
+    assert_same_rows(joined, [(-1, None), (-1, None), (0, 0), (1, -1)])
 
 
 def test_a_table_is_broadcast_only_if_its_bytes_allow(spark):
