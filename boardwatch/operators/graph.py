@@ -18,7 +18,7 @@ from boardwatch.session import cached, cut_lineage, stored_table
 
 _ENDS = ("node", "other")
 _STEPS_PER_TABLE = 5
-_LEVELS_PER_MERGE = 8
+_LEVELS_PER_PRUNING = 12
 
 # The number of the extra node through which PageRank spreads the score of dead ends.
 _POOL = -1
@@ -152,23 +152,31 @@ def hops_from(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from the `node`s of `start`.
 
     Gives each reached `node` its `distance`, and as `via` the least of the nodes one hop closer
-    that have an edge to it.
+    that have an edge to it. Every few levels the edges into reached nodes are dropped, so a long
+    tail is searched at the cost of the tail alone.
     """
     nowhere = F.lit(None).cast(edges.schema["src"].dataType)
     frontier = cut_lineage(start.select("node", F.lit(0).alias("distance"), nowhere.alias("via")))
     reached = frontier
+    edges = edges.select("src", "dst")
     is_small = fits_broadcast(edges.select("dst").union(frontier.select("node")).distinct())
-    with _edges_by_source(edges.select("src", "dst"), is_small) as send:
-        for distance in count(1):
-            neighbours = send(frontier.select("node")).groupBy(F.col("dst").alias("node"))
-            arrivals = neighbours.agg(F.lit(distance).alias("distance"), F.min("src").alias("via"))
-            frontier = _settle(arrivals.join(reached, "node", "left_anti"), distance)
-            if frontier.isEmpty():
-                break
-            reached = reached.unionByName(frontier)
-            if distance % _LEVELS_PER_MERGE == 0:
-                reached = cut_lineage(reached.hint("rebalance"))
-    return reached
+    for depth in count(0, _LEVELS_PER_PRUNING):
+        recent = frontier
+        with _edges_by_source(edges, is_small) as send:
+            for distance in range(depth + 1, depth + _LEVELS_PER_PRUNING + 1):
+                arrivals = (
+                    send(frontier.select("node"))
+                    .groupBy(F.col("dst").alias("node"))
+                    .agg(F.lit(distance).alias("distance"), F.min("src").alias("via"))
+                )
+                frontier = _settle(arrivals.join(recent, "node", "left_anti"), distance)
+                if frontier.isEmpty():
+                    return reached.union(recent.where(F.col("distance") > depth))
+                recent = recent.union(frontier)
+        recent = stored_table(recent.hint("rebalance"))
+        reached = reached.union(recent.where(F.col("distance") > depth))
+        closed = recent.select(F.col("node").alias("dst"))
+        edges = stored_table(Lookup(edges, ["dst"], is_small).join(edges, closed, "left_anti"))
 
 
 def _numbered(nodes: DataFrame) -> DataFrame:

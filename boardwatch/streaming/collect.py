@@ -124,7 +124,8 @@ class EndedCollector(MergeJob):
         super().__init__(spark, replace(options, files_per_batch=None))
         self._live_statuses = live_statuses
         self.tracked = MergedTable(spark, self.path("tracked"), _TRACKED, _per_game)
-        self.exports = AppendTable(spark, self.path("exports"), _EXPORT)
+        # No rows are combined here; merging only keeps the files few that every batch looks at.
+        self.exports = MergedTable(spark, self.path("exports"), _EXPORT, lambda exports: exports)
         self.quarantine = AppendTable(spark, self.path("quarantine"), record(_EXPORT, missing=TEXT))
         self.records = AppendTable(spark, self.path("ended_records"), _LINE, "text")
 
@@ -144,7 +145,7 @@ class EndedCollector(MergeJob):
                 self.spark,
                 lambda: _newly_due(news, self.tracked.read_before(batch_id, news.select("id"))),
                 lambda: self.quarantine.append(batch_id, events.dropna(subset="missing")),
-                lambda: self.exports.append(batch_id, usable.dropna(subset="export_id")),
+                lambda: self.exports.merge(batch_id, usable.dropna(subset="export_id")),
             )
         ended = to_records(self._first_exports(due), self._live_statuses)
         self.records.append(batch_id, ended.select(record_json(ENDED_RECORD.names).alias("value")))
