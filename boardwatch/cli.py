@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments["output"]:
         publish(result, arguments["output"])
     else:
-        result.show(truncate=60)
+        result.orderBy(*result.columns).show(truncate=60)
 
 
 def _own_parameters(job: Job) -> list[inspect.Parameter]:

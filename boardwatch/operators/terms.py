@@ -27,7 +27,10 @@ def top_terms(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 
 def with_other(shown: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a last row, marked `is_other`, to each panel of `counts` that is not all `shown`."""
+    """Add a last row, marked `is_other`, to each panel of `counts` that is not all `shown`.
+
+    This reads `counts` a second time, so they should be stored.
+    """
     totals = counts.groupBy(*keys).agg(F.lit(OTHER).alias("term"), F.sum("cnt").alias("total"))
     rows = shown.select(*keys, "pos", "term", "cnt").unionByName(totals, allowMissingColumns=True)
     panel = Window.partitionBy(*keys)

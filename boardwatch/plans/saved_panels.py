@@ -45,8 +45,8 @@ def saved_terms_panels(
         *_SOURCE_COLUMNS, size.alias("size"), "other_bucket", "missing_bucket"
     )
     largest, are_few, fields = panels.agg(F.max("size"), *_needs(panels)).first()
-    counts = _panel_counts(panels, _value_counts(spark, data_dir, fields, TEXT), are_few)
-    counts = counts.withColumnRenamed("value", "term")
+    values = cut_lineage(_value_counts(spark, data_dir, fields, TEXT))
+    counts = _panel_counts(panels, values, are_few).withColumnRenamed("value", "term")
     buckets = counts.where(F.col("term").isNotNull() | F.col("missing_bucket"))
     top = top_terms(buckets, ["panel_id"], largest or DEFAULT_TERMS)
     shown = top.where(F.col("pos") <= F.col("size"))

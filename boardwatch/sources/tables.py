@@ -17,10 +17,17 @@ from boardwatch.operators.games import latest_games
 from boardwatch.operators.literals import empty_table
 from boardwatch.schemas import INDICES, TABLES, TEXT, record
 
+# A row group, which one task reads, has at most about this size. So many are always enough.
 _ROW_GROUP_BYTES = 128 * 2**20
-_MIN_TASK_BYTES = 128 * 2**10
 _ENOUGH_ROW_GROUPS = 64
 
+# Less than the first is not worth a task. Less than the second is quicker shuffled than measured.
+_MIN_TASK_BYTES = 128 * 2**10
+_SMALL_BYTES = 32 * 2**20
+
+# A shuffle does not pay if the scan keeps this share of the cores busy.
+_BUSY_SHARE = 0.75
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -62,7 +69,7 @@ def read_indices(spark: SparkSession, data_dir: str, pattern: str = "*") -> Data
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal `rows` out evenly if the files at `path` would leave most cores idle."""
+    """Deal `rows` out evenly if the files at `path` would leave many cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     row_groups = total_bytes = 0
     for size in Folder(rows.sparkSession, path).file_sizes():
@@ -71,4 +78,10 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
         if row_groups >= min(cores / 2, _ENOUGH_ROW_GROUPS):
             return rows
     tasks = min(cores, total_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > row_groups else rows
+    busy = _tasks_with_rows(rows.sparkSession, path) if total_bytes > _SMALL_BYTES else row_groups
+    return rows.repartition(tasks) if busy < _BUSY_SHARE * tasks else rows
+
+
+def _tasks_with_rows(spark: SparkSession, path: str) -> int:
+    """How many tasks of a scan find a row group. This reads only the files' footers."""
+    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count()
