@@ -11,6 +11,7 @@ from boardwatch.models.dictionaries import Dictionaries
 from boardwatch.models.examples import SEED, has_valid_label, split_by_game, with_label
 from boardwatch.options import RunOptions
 from boardwatch.schemas import RATINGS, SIDES
+from boardwatch.session import shuffle_partitions
 from boardwatch.sinks.tables import Versions, publish
 from boardwatch.sources.tables import read_for_parsing, read_games, read_table
 from boardwatch.sources.training import CSV_DIALECT, read_training_csv
@@ -18,6 +19,9 @@ from boardwatch.sources.training import CSV_DIALECT, read_training_csv
 LOADED_COLUMNS = ("id", "opening_name", "winner", *RATINGS)
 EXPORTED_COLUMNS = ("id", "speed", *SIDES, *RATINGS, "opening_name", "winner")
 
+# The lines of a larger file are dealt out to many tasks before their fields are read.
+LARGE_FILE_BYTES = 2**20
+
 
 def training_csv_load(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
@@ -26,17 +30,11 @@ def training_csv_load(
 
     A value is null if its field is empty, its line is too short or its file lacks the column.
     """
-    files = read_for_parsing(spark, data_dir, "training_files")
-    files = files.select("file_id", csv_lines(F.col("content")).alias("lines"))
-    files = files.withColumn("header", F.transform(csv_fields(F.get("lines", 0)), csv_value))
-    places = [F.array_position("header", name).cast("int").alias(name) for name in LOADED_COLUMNS]
-    lines = (
-        files.select("file_id", "lines", F.size("header").alias("width"), *places)
-        .select("*", F.posexplode("lines").alias("row_no", "line"))
-        .where(F.col("row_no") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-    )
-    rows = lines.select(
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small = _lines(read_for_parsing(spark, data_dir, "training_files").where(~is_large))
+    large = _lines(read_table(spark, data_dir, "training_files").where(is_large))
+    lines = small.union(large.repartition(shuffle_partitions(spark)))
+    rows = lines.withColumn("fields", csv_fields(F.col("line"))).select(
         "file_id",
         "row_no",
         *[csv_value(F.get("fields", F.col(name) - 1)).alias(name) for name in LOADED_COLUMNS],
@@ -90,3 +88,16 @@ def live_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array([F.col(f"{name}_index").cast("double") for name in RATINGS]).alias("features"),
         *[F.col(f"{side}_rating_unseen").alias(f"{side}_unseen") for side in SIDES],
     )
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each `line` below a header, with that header's `width` and its place for each column."""
+    split = files.select("file_id", csv_lines(F.col("content")).alias("lines"))
+    headed = split.withColumn("header", F.transform(csv_fields(F.get("lines", 0)), csv_value))
+    places = [F.array_position("header", name).cast("int").alias(name) for name in LOADED_COLUMNS]
+    return (
+        headed.select("file_id", "lines", F.size("header").alias("width"), *places)
+        .select("*", F.posexplode("lines").alias("row_no", "line"))
+        .where(F.col("row_no") > 0)
+        .drop("lines")
+    )

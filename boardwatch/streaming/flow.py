@@ -8,6 +8,7 @@ reports read them, so it can be given to those as their data folder.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from boardwatch.options import RunOptions
 from boardwatch.schemas import TIME
 from boardwatch.session import together
 from boardwatch.sinks.streams import FileSink, index_sink
-from boardwatch.sources.training import read_training
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.ingest import EndedIngest, IndexJob
 from boardwatch.streaming.job import StreamJob
@@ -36,14 +36,15 @@ def feed_to_dashboard(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Run the whole flow, from feed responses and exports to the stored `dashboard/panels`.
 
     With a trigger interval all stages keep running side by side.
     """
     with Flow(spark, data_dir, options) as flow:
-        games = read_training(spark, data_dir, training_csv)
-        together(spark, flow.collect_and_route, lambda: flow.scorer.train_once(games))
+        train = partial(flow.scorer.provide_model, data_dir, training_csv, model)
+        together(spark, flow.collect_and_route, train)
         flow.consume()
         dashboard = Dashboard(spark, flow.options.for_stage("dashboard"))
         flow.start(dashboard, flow.new_documents(flow.ingest), flow.new_documents(flow.scorer))
@@ -56,6 +57,7 @@ def broker_to_search_index(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Route the intake to a broker, and ingest and score its topics into two indices.
 
@@ -64,7 +66,7 @@ def broker_to_search_index(
     """
     with Flow(spark, data_dir, options) as flow:
         flow.start(flow.router)
-        flow.scorer.train_once(read_training(spark, data_dir, training_csv))
+        flow.scorer.provide_model(data_dir, training_csv, model)
         flow.finish_stage()
         flow.consume()
         flow.finish()

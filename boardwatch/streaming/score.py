@@ -30,10 +30,7 @@ def live_stream_score(
     version there instead. A numeric model predicts nothing for implausible ratings.
     """
     scorer = LiveScorer(spark, options)
-    if model:
-        scorer.adopt_once(Versions(spark, model))
-    else:
-        scorer.train_once(read_training(spark, data_dir, training_csv), Settings(penalty=penalty))
+    scorer.provide_model(data_dir, training_csv, model, Settings(penalty=penalty))
     return scorer.run(data_dir)
 
 
@@ -44,16 +41,22 @@ class LiveScorer(IndexJob):
     table = "live_docs"
     schema = record(TABLES[table], predicted_label=TEXT)
 
-    def train_once(self, games: DataFrame, settings: Settings = Settings()) -> None:
-        """Fit and save the model, unless an earlier run has: a restart goes on with that one."""
-        if self._models.latest() is None:
+    def provide_model(
+        self,
+        data_dir: str,
+        training_csv: str | None = None,
+        model: str | None = None,
+        settings: Settings = Settings(),
+    ) -> None:
+        """Copy the given `model` or train one, but only once: a restart goes on with the same."""
+        if self._models.latest() is not None:
+            return
+        if model:
+            self._models.add(partial(self._latest_of(Versions(self.spark, model)).save, self.spark))
+        else:
+            games = read_training(self.spark, data_dir, training_csv)
             train_with_holdout(split_examples(games), self._models, settings)
 
-    def adopt_once(self, models: Versions) -> None:
-        """Keep a copy of the latest of `models`, unless an earlier run has left a model."""
-        if self._models.latest() is None:
-            self._models.add(partial(self._latest_of(models).save, self.spark))
-
     def games(self, messages: DataFrame) -> DataFrame:
         snapshots = decode(messages.where(is_snapshot()), *LIVE_GAME.names)
         return self._latest_of(self._models).predict(snapshots)
