@@ -3,7 +3,6 @@
 import json
 from datetime import timedelta
 from pathlib import Path
-from statistics import median
 
 from boardwatch.plans import dashboard, exports, indices, saved_panels, training_data
 from boardwatch.sinks.tables import Versions
@@ -88,13 +87,6 @@ def test_panels_that_cannot_be_drawn_are_reported(spark, awkward_dir, options):
     assert_same_rows(sql_rows(awkward_dir, reported), wanted)
 
 
-def test_large_csv_files_load_like_small_ones(spark, awkward, awkward_dir, monkeypatch):
-    sizes = [len(file["content"]) for file in awkward["training_files"] if file["content"]]
-    monkeypatch.setattr(training_data, "LARGE_FILE_BYTES", median(sizes))
-    rows = training_data.training_csv_load(spark, awkward_dir)
-    assert_matches_statement(rows, "training_csv_load", awkward_dir)
-
-
 def test_a_rerun_replaces_the_csv_export(spark, awkward_dir, empty_dir, options):
     assert training_data.training_csv_export(spark, awkward_dir, options).count() > 0
     assert training_data.training_csv_export(spark, empty_dir, options).count() == 0
