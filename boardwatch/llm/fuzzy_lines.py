@@ -62,7 +62,7 @@ def remove_repeated_lines(
         min_percent: Their least edit similarity: one minus the distance over the longer length.
     """
     repeats = repeated_lines(docs, max_distance, min_percent)
-    numbers = F.concat_ws(",", F.collect_list("line").cast("array<string>")).alias("numbers")
+    numbers = F.concat_ws(",", F.collect_set("line").cast("array<string>")).alias("numbers")
     rows = docs.drop("n_lines", "n_removed").select(*row_key(), F.struct("*").alias("row"))
     marked = lookup(rows, repeats.groupBy(*ROW_KEY).agg(numbers), ROW_KEY).select(
         "row",
