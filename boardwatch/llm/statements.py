@@ -32,8 +32,8 @@ EMBEDDING_DEDUP = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS (
     SELECT a.vec_id, b.vec_id AS other_id
     FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
