@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.folders import Folder
 from boardwatch.functions.chess import OUTCOMES, prediction_label
 from boardwatch.models.examples import SEED
+from boardwatch.operators.joins import lookup
 from boardwatch.schemas import RATINGS
 from boardwatch.session import cut_lineage
 
@@ -21,15 +22,17 @@ TREES = 20
 MAX_DEPTH = 4
 MIN_LEAF_SHARE = 0.02
 
-# The commonest speeds get a feature each. All others look alike to the forest.
-SPEED_FEATURES = 8
+# A speed is told to the forest by how far the shares of its outcomes lean from the overall ones.
+# So many games of the overall kind are added to each, lest a rare speed seem to decide its games.
+PRIOR_GAMES = 50
 
+_LEANS = [f"lean_to_{outcome}" for outcome in OUTCOMES]
 _ALL_OUTCOMES = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOMES)}}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class WinnerForest:
-    speeds: list[str]
+    speeds: DataFrame
     forest: RandomForestClassificationModel
 
     @classmethod
@@ -38,16 +41,11 @@ class WinnerForest:
         tallies = cut_lineage(tallies)
         if tallies.isEmpty():
             raise ValueError("There is no training game with a valid label and two ratings.")
-        by_speed = tallies.where(F.col("speed").isNotNull()).groupBy("speed")
-        commonest = by_speed.agg(F.sum("games").alias("games")).orderBy(F.desc("games"), "speed")
-        speeds = [row.speed for row in commonest.take(SPEED_FEATURES)]
+        speeds = cut_lineage(_speed_leans(tallies))
 
         number = F.array_position(F.lit(list(OUTCOMES)), F.col("label")) - 1.0
-        examples = tallies.select(
-            number.alias("label", metadata=_ALL_OUTCOMES),
-            _features(speeds).alias("features"),
-            "games",
-        )
+        label = number.alias("label", metadata=_ALL_OUTCOMES)
+        examples = _with_features(tallies, speeds).select(label, "features", "games")
         classifier = RandomForestClassifier(
             weightCol="games",
             numTrees=TREES,
@@ -60,17 +58,17 @@ class WinnerForest:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WinnerForest:
-        saved = json.loads(Folder(spark, path).read_text("model.json"))
-        return cls(saved["speeds"], RandomForestClassificationModel.load(f"{path}/forest"))
+        speeds = spark.read.parquet(f"{path}/speeds")
+        return cls(speeds, RandomForestClassificationModel.load(f"{path}/forest"))
 
     def save(self, spark: SparkSession, path: str, **metrics: float | None) -> None:
-        saved = {"speeds": self.speeds, "metrics": metrics}
-        Folder(spark, path).write_text("model.json", json.dumps(saved, indent=2))
+        Folder(spark, path).write_text("model.json", json.dumps({"metrics": metrics}, indent=2))
+        self.speeds.write.parquet(f"{path}/speeds")
         self.forest.save(f"{path}/forest")
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add `predicted_label`, `p_black`, `p_draw` and `p_white`. Ratings must not be null."""
-        scored = self.forest.transform(games.withColumn("features", _features(self.speeds)))
+        scored = self.forest.transform(_with_features(games, self.speeds))
         chances = vector_to_array(F.col("probability"))
         return scored.select(
             *games.columns,
@@ -79,7 +77,16 @@ class WinnerForest:
         )
 
 
-def _features(speeds: list[str]) -> Column:
+def _speed_leans(tallies: DataFrame) -> DataFrame:
+    games = F.sum("games")
+    won = [F.sum(F.col("games") * (F.col("label") == label).cast("int")) for label in OUTCOMES]
+    shares = tallies.agg(*[count / games for count in won]).first()
+    leans = [(count - share * games) / (games + PRIOR_GAMES) for count, share in zip(won, shares)]
+    return tallies.dropna(subset="speed").groupBy("speed").agg(*leans).toDF("speed", *_LEANS)
+
+
+def _with_features(games: DataFrame, speeds: DataFrame) -> DataFrame:
+    """Add `features`. A null or unknown speed leans nowhere."""
     white, black = (F.col(name).cast("double") for name in RATINGS)
-    is_speed = [F.col("speed").eqNullSafe(speed).cast("double") for speed in speeds]
-    return array_to_vector(F.array(white, black, white - black, *is_speed))
+    features = F.array(white, black, white - black, *map(F.zeroifnull, _LEANS))
+    return lookup(games, speeds, ["speed"]).withColumn("features", array_to_vector(features))

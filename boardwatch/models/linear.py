@@ -40,6 +40,9 @@ _FLAT: Line = (0.0, 0.0, 0.0)
 
 _EXAMPLE = ("label", "games", "x", "y")
 
+# A fit runs a job per step, and a task with fewer tallies would cost more to start than to run.
+_TALLIES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -167,9 +170,10 @@ class TrainingSet:
 
         x, y = F.col("x"), F.col("y")
         moments = [_mean_over_games(term) for term in (x, y, x * x, x * y, y * x, y * y)]
-        labels, games, *means = self._rows.agg(
-            F.collect_set("label"), F.sum("games"), *moments
+        labels, size, games, *means = self._rows.agg(
+            F.collect_set("label"), F.count("*"), F.sum("games"), *moments
         ).first()
+        self._rows = self._rows.coalesce(1 + size // _TALLIES_PER_TASK)
         self._labels = sorted(labels)
         if len(self._labels) > 1:
             self._mean = np.array(means[:2])

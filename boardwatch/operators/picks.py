@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.session import shuffle_partitions
+
 # Up to this size Spark keeps only each task's own top rows for the shuffle.
 MAX_TOP_ROWS = 1000
 
@@ -31,11 +33,17 @@ def top_rows(
     """Each key's first `size` rows by `order`, numbered from 1 in `pos`.
 
     Spark plans this as a partial `WindowGroupLimit`: a task shuffles at most `size` rows of a key.
+    For a greater size than it does so for, salted parts of each key are thinned out first.
     """
+
+    def leading(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("pos", position).where(F.col("pos") <= size)
+
     if size > MAX_TOP_ROWS:
-        raise ValueError(f"Use a Timeline to number more than {MAX_TOP_ROWS} rows per key.")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("pos", position).where(F.col("pos") <= size)
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+        rows = leading(rows, *keys, salt)
+    return leading(rows, *keys)
 
 
 def _pick(

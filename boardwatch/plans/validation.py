@@ -132,7 +132,8 @@ def _settings(encoding: Encoding, penalty_percent: int) -> Settings:
 def _try_fold(tallies: DataFrame, encoding: Encoding, fold: int) -> dict[int, float | None]:
     """Each penalty's accuracy on one fold when fitted on the others; None for an empty fold."""
     training = TrainingSet(retally(tallies.where(F.col("fold") != fold)), encoding)
-    models = [training.fit(_settings(encoding, percent)) for percent in PENALTY_PERCENTS]
+    settings = [_settings(encoding, percent) for percent in PENALTY_PERCENTS]
+    models = side_by_side(tallies.sparkSession, training.fit, settings)
     held_out = models[0].encode(tallies.where(F.col("fold") == fold))
     shares = held_out.agg(*[model.forecast().accuracy() for model in models]).first()
     return dict(zip(PENALTY_PERCENTS, shares))
