@@ -37,14 +37,29 @@ def first_object(text: Column, schema: StructType) -> Column:
     the wrong type. Of repeated names the last counts. The schema must be flat.
     """
     checked = (INT, BOOLEAN)
-    careful = _let(
-        _parse(text, _untyped(schema, checked)),
-        lambda raw: F.when(raw[_FLAW].isNull(), _typed(raw, schema, checked)),
-    )
-    return _let(
-        _parse(text, schema),
-        lambda plain: F.when(plain[_FLAW].isNull(), plain.dropFields(_FLAW)).otherwise(careful),
-    )
+
+    def careful(plain: Column, spelt: Column) -> Column:
+        # A variant cannot hold every value, such as an object with a repeated name. What the plain
+        # reading got is then right wherever it is what the text spells.
+        agreed = [
+            F.when(plain[name].cast(TEXT) == spelt[name], plain[name]).alias(name)
+            for name in schema.names
+        ]
+        return _let(
+            _parse(text, _untyped(schema, checked)),
+            lambda raw: F.coalesce(
+                F.when(raw[_FLAW].isNull(), _typed(raw, schema, checked)), F.struct(agreed)
+            ),
+        )
+
+    def settle(plain: Column) -> Column:
+        if_complete = _let(
+            _parse(text, record(**dict.fromkeys(schema.names, TEXT))),
+            lambda spelt: F.when(spelt[_FLAW].isNull(), careful(plain, spelt)),
+        )
+        return F.when(plain[_FLAW].isNull(), plain.dropFields(_FLAW)).otherwise(if_complete)
+
+    return _let(_parse(text, schema), settle)
 
 
 def whole_object(text: Column, schema: StructType) -> Column:

@@ -28,6 +28,8 @@ LENIENT = {
     '{"rating": 1' + "0" * 50 + ', "id": "a"}': ("a", None, None),
     '{"rating": "", "id": "a"}': ("a", None, None),
     '{"rating": {"rating": 7, "id": "b"}, "id": "a"}': ("a", None, None),
+    '{"id": "a", "rating": {"k": 1, "k": 2}, "rated": true}': ("a", None, True),
+    '{"rated": [{"k": 1, "k": 2}], "rating": 5, "id": "a"}': ("a", 5, None),
     '{"rating": [7], "rated": false}': (None, None, False),
     '{"id": "a", "id": "b", "rating": 1, "rating": "x"}': ("b", None, None),
     '{"rating": "x", "rating": 1}': (None, 1, None),
