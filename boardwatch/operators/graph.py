@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.operators.joins import Lookup, fits_broadcast, is_broadcastable
-from boardwatch.session import cached, cut_lineage, stored_table
+from boardwatch.session import cached, cut_lineage, step_tables, stored_table
 
 _ENDS = ("node", "other")
 _STEPS_PER_TABLE = 5
@@ -72,11 +72,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     pool = edges.sparkSession.range(1).select(F.lit(_POOL), F.lit(dead_ends * even_share))
     scores = nodes.select("number", F.lit(even_share)).union(pool).toDF("node", "score")
     received = F.sum(F.col("base") + F.col("share") * F.col("score"))
+    store = step_tables(edges.sparkSession)
     with _edges_by_source(links, is_small) as send:
         for remaining in reversed(range(steps)):
             scores = send(scores).groupBy("dst").agg(received).toDF("node", "score")
             if remaining % _STEPS_PER_TABLE == 0:
-                scores = stored_table(scores)
+                scores = store(scores)
     return nodes.join(scores.toDF("number", "score"), "number").drop("number")
 
 
@@ -106,14 +107,14 @@ def bradley_terry(edges: DataFrame, steps: int) -> DataFrame:
     update = [F.max("points").alias("points"), strength.alias("strength")]
 
     state = nodes.select("number", "points", F.lit(1.0)).toDF("node", "points", "strength")
-    by_destination = Lookup(links, ["dst"], is_small)
+    by_destination, store = Lookup(links, ["dst"], is_small), step_tables(edges.sparkSession)
     with _edges_by_source(links, is_small) as send:
         for remaining in reversed(range(steps)):
             ends = by_destination.join(send(state.toDF(*at_src)), state.toDF(*at_dst), "inner")
             state = ends.select(pace, each_end).groupBy("node").agg(*update)
             # A step reads the state twice, and so doubles the plan.
             if remaining % 2 == 0:
-                state = stored_table(state)
+                state = store(state)
     strengths = state.select(F.col("node").alias("number"), "strength")
     return nodes.join(strengths, "number").drop("number")
 

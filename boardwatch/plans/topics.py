@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardwatch.operators.literals import literal_table
-from boardwatch.operators.timeline import RunningMax, Timeline
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.schemas import (
     ENDED_GAME,
@@ -19,6 +20,7 @@ from boardwatch.schemas import (
     TEXT,
     record,
 )
+from boardwatch.session import shuffle_partitions
 from boardwatch.sources.tables import read_for_parsing, read_table
 
 ALLOWANCES_SECONDS = (0, 10, 60, 600, 3600, 86400)
@@ -30,8 +32,7 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     A message is as late as its sending time lies behind the newest one that arrived before it.
     """
     messages = read_table(spark, data_dir, "topic_messages").drop("payload")
-    arrivals = Timeline.of(messages, ["topic"], ["message_id"], stored=True)
-    log = arrivals.scan(newest=RunningMax("sent_at")).rows
+    log = _with_newest(messages)
     lateness = F.col("newest") - F.col("sent_at")
     tallies = [
         F.struct(
@@ -107,3 +108,23 @@ def _last_copies(results: DataFrame, order: str, count_as: str, fields_as: str)
     last = F.max_by(F.struct(*RESULT_FIELDS), order)
     by_game = results.where(F.col("id").isNotNull()).groupBy("id")
     return by_game.agg(F.count("*").alias(count_as), last.alias(fields_as))
+
+
+def _with_newest(messages: DataFrame) -> DataFrame:
+    """Add the `newest` sending time that each message's topic has seen up to it.
+
+    The log is cut into stretches at quantiles of `message_id`. A small table tells each stretch
+    what came before it, so the messages themselves are shuffled only once.
+    """
+    count = shuffle_partitions(messages.sparkSession)
+    shares = [number / count for number in range(1, count + 1)]
+    cuts = messages.agg(F.percentile_approx("message_id", shares)).first()[0] or [0]
+    splits = [-math.inf, *sorted(set(map(float, cuts))), math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="message_id", outputCol="stretch")
+    log, stretch = cutter.transform(messages), ["topic", "stretch"]
+
+    before = Window.partitionBy("topic").orderBy("stretch")
+    earlier = F.max(F.max("sent_at")).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = F.max("sent_at").over(Window.partitionBy(*stretch).orderBy("message_id"))
+    carried = log.join(log.groupBy(*stretch).agg(earlier.alias("earlier")), stretch)
+    return carried.withColumn("newest", F.greatest(so_far, "earlier"))

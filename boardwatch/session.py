@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch.folders import Folder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -90,6 +93,19 @@ def stored_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def step_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A `stored_table` for a loop: each table that it writes takes the place of the one before."""
+    folder, steps = Folder(spark, scratch_folder(spark, "steps")), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        step = next(steps)
+        path = folder.create(f"step-{step}", rows.write.parquet)
+        folder.retire(f"step-{step - 1}")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
