@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Writer = Callable[[str], object]
 
+# What a job replaces but did not write itself is kept in this sub-folder, which Spark never reads.
+REPLACED = "_replaced"
+
 
 class Folder:
     """A folder whose sub-folders appear whole or not at all.
@@ -18,6 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._java_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._java_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,13 +42,44 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return [name for name in names if _is_visible(name)]
 
+    def values_of(self, column: str) -> list[str]:
+        """The values of the entries that are named `column=value`."""
+        parts = (name.partition("=") for name in self.names())
+        return [value for prefix, _, value in parts if prefix == column]
+
+    def parent_and_name(self) -> tuple[Folder, str]:
+        whole = self._files.makeQualified(self._root)
+        return Folder(self._spark, whole.getParent().toString()), whole.getName()
+
     def file_sizes(self) -> Iterator[int]:
         """Sizes in bytes of the data files at or below the path, listed on demand."""
-        listing = self._files.listFiles(self._root, True)
-        while listing.hasNext():
-            status = listing.next()
-            if _is_visible(status.getPath().getName()):
-                yield status.getLen()
+        return (status.getLen() for status in self._data_files())
+
+    def date_files_by_name(self) -> None:
+        """Let the files' times rise with their names, since a stream takes the oldest first."""
+        paths = [status.getPath() for status in self._data_files()]
+        first = time.time_ns() // 1_000_000 - len(paths)
+        for moment, path in enumerate(sorted(paths, key=lambda path: path.getName()), first):
+            self._files.setTimes(path, moment, -1)
+
+    def parquet_columns(self, name: str) -> list[str]:
+        """The columns in one file of an entry; none unless that is a finished Parquet table."""
+        if not self._files.isFile(self._entry(name)):
+            table = Folder(self._spark, self.child(name))
+            if table.has("_temporary") and not table.has("_SUCCESS"):
+                return []
+            parts = (part for part in table.names() if "=" in part or table._is_parquet_file(part))
+            return next(filter(None, map(table.parquet_columns, parts)), [])
+        if not name.endswith(".parquet"):
+            return []
+        readers = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            footer = readers.readFooter(self._files.getConf(), self._entry(name))
+        except Py4JJavaError as error:
+            if "is not a Parquet file" in str(error.java_exception):
+                return []
+            raise
+        return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
 
     def ensure_exists(self) -> None:
         self._files.mkdirs(self._root)
@@ -50,14 +87,41 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def stage(self, write: Writer) -> str:
+        """Let `write` fill a new hidden sub-folder, and return its path."""
+        staging = self.child(f"_staging-{uuid.uuid4().hex}")
+        write(staging)
+        return staging
+
     def create(self, name: str, write: Writer) -> str:
         """Let `write` fill a hidden folder, then give it its name in one step."""
-        staging = f"_staging-{uuid.uuid4().hex}"
-        write(self.child(staging))
-        self._commit(staging, name)
+        self._commit(self.stage(write), name)
         self._created.add(name)
         return self.child(name)
 
+    def replace(self, name: str, write: Writer) -> str:
+        """Like `create`, but in place of any entry of that name."""
+        return self.move_in(self.stage(write), name, is_own=True)
+
+    def move_in(self, path: str, name: str, *, is_own: bool = False) -> str:
+        """Make the finished folder at `path` the entry `name`, and set the old one aside.
+
+        Args:
+            is_own: Whether this run wrote the folder, and so may retire it.
+        """
+        self.set_aside(name)
+        self._commit(path, name)
+        if is_own:
+            self._created.add(name)
+        return self.child(name)
+
+    def set_aside(self, name: str) -> None:
+        """Retire an entry or, if it is from another run, keep it under `_replaced`."""
+        self.retire(name)
+        if self.has(name):
+            self._files.mkdirs(self._entry(REPLACED))
+            self._commit(self.child(name), f"{REPLACED}/{name}@{time.time_ns()}")
+
     def retire(self, name: str) -> None:
         """Remove a sub-folder if this very object created it. Anything else is left alone."""
         if name in self._created:
@@ -66,8 +130,8 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file in one step."""
-        staging = f"_staging-{uuid.uuid4().hex}"
-        stream = self._files.create(self._entry(staging), False)
+        staging = self.child(f"_staging-{uuid.uuid4().hex}")
+        stream = self._files.create(self._java_path(staging), False)
         try:
             stream.write(text.encode())
         finally:
@@ -84,11 +148,21 @@ class Folder:
     def _entry(self, name: str):
         return self._java_path(self.child(name))
 
-    def _commit(self, staging: str, name: str) -> None:
+    def _is_parquet_file(self, name: str) -> bool:
+        return name.endswith(".parquet") and self._files.isFile(self._entry(name))
+
+    def _data_files(self) -> Iterator:
+        listing = self._files.listFiles(self._root, True)
+        while listing.hasNext():
+            status = listing.next()
+            if _is_visible(status.getPath().getName()):
+                yield status
+
+    def _commit(self, path: str, name: str) -> None:
         if self.has(name):
             raise FileExistsError(f"{self.child(name)} exists already; is another job writing?")
-        if not self._files.rename(self._entry(staging), self._entry(name)):
-            raise OSError(f"Could not rename {self.child(staging)} to {name}.")
+        if not self._files.rename(self._java_path(path), self._entry(name)):
+            raise OSError(f"Could not rename {path} to {name}.")
 
 
 def _is_visible(name: str) -> bool:

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
-# A rising id holds the seconds since this time, which fit until 2054, above so many bits of hash.
-_ID_EPOCH = datetime(2020, 1, 1)
-_ID_HASH_BITS = 33
-
 
 def instant(moment: datetime | None) -> Column:
     """A naive datetime as a zone-less literal. `F.lit` would read it in the machine's zone."""
@@ -43,13 +39,3 @@ def slot_of(at: str, length: timedelta) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in seconds, with fractions."""
     return (end - start).cast("decimal(20,6)").cast("double")
-
-
-def rising_id(at: Column, *content: str) -> Column:
-    """An id for a row that comes without one. It rises with the second, and is the same on replay.
-
-    Rows of one second are told apart by a hash of their `content`, so on rare occasions two share
-    an id. No job drops a row for that.
-    """
-    seconds = (at - instant(_ID_EPOCH)).cast("long")
-    return F.shiftleft(seconds, _ID_HASH_BITS) + F.pmod(F.xxhash64(*content), 2**_ID_HASH_BITS)

@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 
 from boardwatch.operators.skew import HotKeys
 from boardwatch.schemas import BYTES, TEXT
-from boardwatch.session import BROADCAST_BYTES, cut_lineage, setting, shuffle_partitions
+from boardwatch.session import (
+    BROADCAST_BYTES,
+    cut_lineage,
+    scratch_folder,
+    setting,
+    shuffle_partitions,
+)
 
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
+_HASH = "_hash"
+_PAGE_ROWS = 256
+_PUSHED_KEYS = 1_000
+_SHORT_LIST = 10
+
 
 def is_broadcastable(table: DataFrame) -> Column:
     """An aggregate over a table of flat columns: whether its bytes are within the limit."""
@@ -92,27 +103,47 @@ class Lookup:
 
 @dataclass(frozen=True, eq=False)
 class StaticTable:
-    """A table that is stored and measured once, and then joined onto batch after batch."""
+    """A table that is stored and measured once, and then joined onto batch after batch.
+
+    It is sorted by a hash of its `keys` into small Parquet pages, so that a scan for a few keys
+    reads one page for each.
+    """
 
     rows: DataFrame
+    keys: list[str]
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame) -> StaticTable:
-        rows = cut_lineage(table)
-        return cls(rows, fits_broadcast(rows))
-
-    def renamed(self, *columns: str) -> StaticTable:
-        return replace(self, rows=self.rows.toDF(*columns))
-
-    def lookup_for(self, batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> StaticTable:
+        hashed = table.withColumn(_HASH, F.xxhash64(*keys))
+        path = scratch_folder(table.sparkSession, "static")
+        ordered = hashed.repartitionByRange(_HASH).sortWithinPartitions(_HASH)
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+        rows = table.sparkSession.read.schema(hashed.schema).parquet(path)
+        return cls(rows, list(keys), fits_broadcast(rows))
+
+    def renamed(self, **names: str) -> StaticTable:
+        keys = [names.get(key, key) for key in self.keys]
+        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
+
+    def lookup_for(self, batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A left join of the table onto `batch`, or onto rows that have been made from it.
 
-        A large table is spared its shuffle if the batch has few keys: only their rows take part.
+        Few keys are pushed into the scan. More, if they may be broadcast, still spare a large table
+        its shuffle: only their rows take part.
         """
-        relevant = self.rows
-        if not self.is_small:
-            wanted = StaticTable.of(batch.select(*keys).distinct())
-            if wanted.is_small:
-                relevant = relevant.join(F.broadcast(wanted.rows), list(keys), "left_semi")
-        return partial(Lookup(batch, keys, self.is_small).join, table=relevant)
+        typed = [F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys]
+        relevant, wanted = self.rows, batch.select(typed).toDF(*self.keys).distinct()
+        hashes = [row[0] for row in wanted.select(F.xxhash64(*self.keys)).take(_PUSHED_KEYS + 1)]
+        if len(hashes) <= _PUSHED_KEYS:
+            relevant = relevant.where(_is_any_of(hashes))
+        elif not self.is_small and fits_broadcast(wanted := cut_lineage(wanted)):
+            relevant = relevant.join(F.broadcast(wanted), self.keys, "left_semi")
+        return partial(Lookup(batch, self.keys, self.is_small).join, table=relevant.drop(_HASH))
+
+
+def _is_any_of(hashes: list[int]) -> Column:
+    """A balanced tree of short lists, since Parquet skips pages by each value only in those."""
+    if len(hashes) <= _SHORT_LIST:
+        return F.col(_HASH).isin(hashes)
+    return _is_any_of(hashes[::2]) | _is_any_of(hashes[1::2])

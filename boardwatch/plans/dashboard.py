@@ -1,4 +1,4 @@
-"""The dashboard over both indices."""
+"""The dashboard over all indices."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from boardwatch.options import RunOptions
 from boardwatch.schemas import RATINGS, SIDES
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import publish
-from boardwatch.sources.tables import read_indices
+from boardwatch.sources.indices import read_indices
 
 TOP_PLAYERS = 15
 
@@ -44,7 +44,7 @@ def dashboard_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game is represented by its latest result or, while it has none, by its latest snapshot.
     """
-    has_ended = (F.col("index_name") == "ended_docs").alias("has_ended")
+    has_ended = F.col("index_name").startswith("ended_docs").alias("has_ended")
     documents = (
         read_indices(spark, data_dir)
         .where(F.col("id").isNotNull())

@@ -9,7 +9,8 @@ from boardwatch.functions.times import day_of
 from boardwatch.operators.reshape import ratings_by_side, stack_fields
 from boardwatch.options import RunOptions
 from boardwatch.sinks.tables import publish
-from boardwatch.sources.tables import read_indices, read_table
+from boardwatch.sources.indices import read_indices
+from boardwatch.sources.tables import read_table
 
 # 2^14 registers: 16 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14

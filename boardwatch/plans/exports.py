@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardwatch.operators.wire import WIRE_FIELDS, flatten_games, record_json, to_records
 from boardwatch.options import RunOptions
 from boardwatch.session import cut_lineage
-from boardwatch.sinks.tables import Versions
+from boardwatch.sinks.tables import Published
 from boardwatch.sources.tables import read_table
 
 
@@ -23,6 +23,6 @@ def export_envelopes_json(
     usable = exports.where(F.col("id").isNotNull() & F.col("status").isNotNull())
     records = to_records(flatten_games(usable)).select("export_id", *WIRE_FIELDS).distinct()
     envelopes = cut_lineage(records).withColumn("payload", record_json())
-    stored = Versions(spark, f"{options.folder(spark)}/envelopes")
-    stored.add(envelopes.select("payload").write.text)
+    stored = Published(spark, f"{options.folder(spark)}/envelopes")
+    stored.replace(envelopes.select("payload").write.text)
     return envelopes

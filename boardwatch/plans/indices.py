@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import day_of
 from boardwatch.operators.literals import literal_table
 from boardwatch.options import RunOptions
 from boardwatch.schemas import ENDED_GAME, INDICES, LONG, RATINGS, RESULT_FIELDS, TEXT, record
-from boardwatch.sinks.tables import Versions, publish
-from boardwatch.sources.tables import read_indices, read_table, table_path
+from boardwatch.session import side_by_side
+from boardwatch.sinks.tables import DayTable, publish
+from boardwatch.sources.indices import read_indices
+from boardwatch.sources.tables import read_table, table_path
 
 
 def all_indices_scan(spark: SparkSession, data_dir: str, pattern: str = "*_docs") -> DataFrame:
@@ -42,18 +44,22 @@ def index_compaction(
 ) -> DataFrame:
     """Copy both indices from the many small files that streams leave into large ones, by day.
 
-    Each version of `compacted` can serve other jobs as their data folder, and lets them pass over
-    the days that they do not need. Returns what each index holds for each day.
+    The folder `compacted` can serve other jobs as their data, and lets them pass over the days that
+    they do not need. A rerun writes only the days that have changed. Returns what each index holds
+    for each day.
     """
-
-    def write(folder: str) -> None:
-        for index in INDICES:
-            documents = read_table(spark, data_dir, index).withColumn("day", day_of("created_at"))
-            # Unlike a repartition, a rebalance splits a busy day over as many tasks as it needs.
-            in_files = documents.hint("rebalance", "day").sortWithinPartitions("day", "id")
-            in_files.write.partitionBy("day").parquet(table_path(folder, index))
-
-    compacted = Versions(spark, f"{options.folder(spark)}/compacted").add(write)
+    compacted = f"{options.folder(spark)}/compacted"
+
+    def compact(index: str) -> None:
+        documents = read_table(spark, data_dir, index).withColumn("day", day_of("created_at"))
+        copy = DayTable(spark, table_path(compacted, index), documents.schema, order=["id"])
+        changed = []
+        if copy.days():
+            changed = list({day for day, *_ in _digests(documents) ^ _digests(copy.read())})
+            documents = documents.where(F.col("day").isin(changed))
+        copy.rewrite(None, changed, documents)
+
+    side_by_side(spark, compact, INDICES)
     by_day = read_indices(spark, compacted).groupBy("index_name", day_of("created_at").alias("day"))
     return by_day.agg(
         F.count("*").alias("documents"),
@@ -112,6 +118,12 @@ def index_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digests(documents: DataFrame) -> set[Row]:
+    """One row per day, which changes with any of its documents."""
+    digest = F.bit_xor(F.xxhash64(*documents.columns))
+    return set(documents.groupBy("day").agg(F.count("*"), digest).collect())
+
+
 def _value_counts(documents: DataFrame, index_name: str) -> DataFrame:
     """The rows per field and value, with a zero for each field so that none is ever missing."""
     fields = [name for name in ENDED_GAME.names if name in documents.columns]

@@ -18,10 +18,11 @@ from boardwatch.operators.joins import Lookup, is_broadcastable
 from boardwatch.operators.literals import empty_table
 from boardwatch.operators.terms import top_terms, with_other
 from boardwatch.options import RunOptions
-from boardwatch.schemas import INDICES, INT, RATINGS, TEXT, record
+from boardwatch.schemas import INT, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
 from boardwatch.sinks.tables import publish
-from boardwatch.sources.tables import read_indices, read_table
+from boardwatch.sources.indices import as_documents, find_indices, names_matching
+from boardwatch.sources.tables import read_table
 
 # The fields that each kind of panel can show.
 PANEL_FIELDS = {
@@ -30,7 +31,7 @@ PANEL_FIELDS = {
 }
 DEFAULT_TERMS = 7
 
-_SOURCE_COLUMNS = ("panel_id", "field_name", *[f"in_{index}" for index in INDICES])
+Indices = Mapping[str, DataFrame]
 
 
 def saved_terms_panels(
@@ -41,12 +42,12 @@ def saved_terms_panels(
     Definitions that name no known index or field are stored as `skipped_terms_panels`.
     """
     size = F.when(F.col("max_terms") >= 1, F.col("max_terms")).otherwise(DEFAULT_TERMS)
-    panels = _usable_panels(spark, data_dir, "terms", options).select(
-        *_SOURCE_COLUMNS, size.alias("size"), "other_bucket", "missing_bucket"
-    )
-    largest, are_few, fields = panels.agg(F.max("size"), *_needs(panels)).first()
-    values = cut_lineage(_value_counts(spark, data_dir, fields, TEXT))
-    counts = _panel_counts(panels, values, are_few).withColumnRenamed("value", "term")
+    indices = find_indices(spark, data_dir)
+    settings = [size.alias("size"), "other_bucket", "missing_bucket"]
+    panels = _usable_panels(spark, data_dir, indices, "terms", options, *settings)
+    largest, are_few, *fields = panels.agg(F.max("size"), *_needs(panels, indices)).first()
+    values = cut_lineage(_value_counts(spark, indices, fields, TEXT))
+    counts = _panel_counts(panels, indices, values, are_few).withColumnRenamed("value", "term")
     buckets = counts.where(F.col("term").isNotNull() | F.col("missing_bucket"))
     top = top_terms(buckets, ["panel_id"], largest or DEFAULT_TERMS)
     shown = top.where(F.col("pos") <= F.col("size"))
@@ -67,11 +68,11 @@ def saved_histogram_panels(
 
     Definitions that name no known index or field are stored as `skipped_histogram_panels`.
     """
-    usable = _usable_panels(spark, data_dir, "histogram", options)
-    panels = usable.select(*_SOURCE_COLUMNS, "bin_width")
-    are_few, fields = panels.agg(*_needs(panels)).first()
-    ratings = _value_counts(spark, data_dir, fields, INT).where(F.col("value").isNotNull())
-    counts = cut_lineage(_panel_counts(panels, ratings, are_few))
+    indices = find_indices(spark, data_dir)
+    panels = _usable_panels(spark, data_dir, indices, "histogram", options, "bin_width")
+    are_few, *fields = panels.agg(*_needs(panels, indices)).first()
+    ratings = _value_counts(spark, indices, fields, INT).where(F.col("value").isNotNull())
+    counts = cut_lineage(_panel_counts(panels, indices, ratings, are_few))
     return histograms(counts, ["panel_id"], few=are_few, fixed_width="bin_width").drop("pos")
 
 
@@ -82,9 +83,10 @@ def saved_panel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     'unknown_kind', 'unknown_field', 'no_index' or 'no_values', and null for a sound panel.
     """
     fields = [field for of_kind in PANEL_FIELDS.values() for field in of_kind]
+    indices = find_indices(spark, data_dir)
     # One row per index and field, so safe to broadcast.
     filled = (
-        read_indices(spark, data_dir)
+        as_documents(spark, indices)
         .groupBy("index_name")
         .agg(F.count("*").alias("documents"), *[F.count(field).alias(field) for field in fields])
         .unpivot(["index_name", "documents"], fields, "field_name", "with_value")
@@ -92,7 +94,7 @@ def saved_panel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn_from = F.when(F.col("problem").isNull(), F.col("indices"))
     problem = F.coalesce("problem", F.when(F.col("with_value") == 0, "no_values"))
     return (
-        _checked_panels(spark, data_dir)
+        _checked_panels(spark, data_dir, indices)
         .withColumn("index_name", F.explode_outer(drawn_from))
         .join(F.broadcast(filled), ["index_name", "field_name"], "left")
         .groupBy("panel_id", "title", "problem")
@@ -101,7 +103,7 @@ def saved_panel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checked_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_panels(spark: SparkSession, data_dir: str, indices: Indices) -> DataFrame:
     """The definitions, each with the `indices` that it matches and its `problem`, if any."""
     field_is_known = F.coalesce(
         *[
@@ -116,45 +118,52 @@ def _checked_panels(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.size("indices") == 0, "no_index")
     )
     definitions = read_table(spark, data_dir, "panel_defs")
-    return definitions.withColumn("indices", _matching_indices()).withColumn("problem", problem)
-
-
-def _matching_indices() -> Column:
-    literal = F.regexp_replace("index_pattern", r"[\\%_]", r"\\$0")
-    return F.filter(F.lit(list(INDICES)), lambda name: F.like(name, F.translate(literal, "*", "%")))
+    matched = definitions.withColumn("indices", names_matching(F.col("index_pattern"), indices))
+    return matched.withColumn("problem", problem)
 
 
-def _usable_panels(spark: SparkSession, data_dir: str, kind: str, options: RunOptions) -> DataFrame:
-    """The panels of one kind that can be drawn, with `in_<index>`. The others are set aside."""
-    panels = _checked_panels(spark, data_dir).where(F.col("kind") == kind)
+def _usable_panels(
+    spark: SparkSession,
+    data_dir: str,
+    indices: Indices,
+    kind: str,
+    options: RunOptions,
+    *settings: Column | str,
+) -> DataFrame:
+    """The panels of one kind that can be drawn, with `uses_<n>` per index. Others are set aside."""
+    panels = _checked_panels(spark, data_dir, indices).where(F.col("kind") == kind)
     skipped = panels.where(F.col("problem").isNotNull()).drop("indices")
     publish(skipped, f"{options.folder(spark)}/skipped_{kind}_panels")
-    flags = {f"in_{index}": F.array_contains("indices", index) for index in INDICES}
-    return panels.where(F.col("problem").isNull()).withColumns(flags)
+    uses = [F.array_contains("indices", name).alias(f"uses_{n}") for n, name in enumerate(indices)]
+    usable = panels.where(F.col("problem").isNull())
+    return usable.select("panel_id", "field_name", *uses, *settings)
 
 
-def _needs(panels: DataFrame) -> list[Column]:
+def _needs(panels: DataFrame, indices: Indices) -> list[Column]:
     """Aggregates: whether the panels may be broadcast, and the fields they use of each index."""
-    used = [F.collect_set(F.when(F.col(f"in_{index}"), F.col("field_name"))) for index in INDICES]
-    return [is_broadcastable(panels), F.map_from_arrays(F.lit(list(INDICES)), F.array(used))]
+    used = [F.when(F.col(f"uses_{n}"), F.col("field_name")) for n in range(len(indices))]
+    return [is_broadcastable(panels), *map(F.collect_set, used)]
 
 
 def _value_counts(
-    spark: SparkSession, data_dir: str, fields: Mapping[str, list[str]], kind: DataType
+    spark: SparkSession, indices: Indices, fields: list[list[str]], kind: DataType
 ) -> DataFrame:
-    """Each `field_name` and `value`, with its number of documents in a column for each index."""
+    """Each `field_name` and `value`, with its numbers of documents per index in `in_index`."""
     values = [
-        read_indices(spark, data_dir, index).unpivot("index_name", names, "field_name", "value")
-        for index, names in fields.items()
+        as_documents(spark, {name: index}).unpivot("index_name", names, "field_name", "value")
+        for (name, index), names in zip(indices.items(), fields)
         if names
     ]
     nothing = empty_table(spark, record(index_name=TEXT, field_name=TEXT, value=kind))
     by_value = reduce(DataFrame.union, values, nothing).groupBy("field_name", "value")
-    return by_value.agg(*[F.count_if(F.col("index_name") == name).alias(name) for name in INDICES])
+    counts = [F.count_if(F.col("index_name") == name) for name in indices]
+    return by_value.agg(F.array(counts).cast("array<long>").alias("in_index"))
 
 
-def _panel_counts(panels: DataFrame, values: DataFrame, are_few: bool) -> DataFrame:
+def _panel_counts(
+    panels: DataFrame, indices: Indices, values: DataFrame, are_few: bool
+) -> DataFrame:
     """Each panel's columns with every `value` of its field that its indices hold, and its `cnt`."""
     paired = Lookup(values, ["field_name"], are_few).join(values, panels, "inner")
-    documents = sum(F.col(index) * F.col(f"in_{index}").cast("int") for index in INDICES)
-    return paired.withColumn("cnt", documents).where(F.col("cnt") > 0)
+    counts = [F.col("in_index")[n] * F.col(f"uses_{n}").cast("int") for n in range(len(indices))]
+    return paired.withColumn("cnt", sum(counts, F.lit(0).cast("long"))).where(F.col("cnt") > 0)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.chess import ratings_known
+from boardwatch.functions.chess import rating_from_text, ratings_known
 from boardwatch.functions.csv_text import csv_fields, csv_lines, csv_value
 from boardwatch.models.dictionaries import Dictionaries
 from boardwatch.models.examples import SEED, has_valid_label, split_by_game, with_label
+from boardwatch.operators.joins import lookup
 from boardwatch.options import RunOptions
 from boardwatch.schemas import RATINGS, SIDES
-from boardwatch.session import shuffle_partitions
-from boardwatch.sinks.tables import Versions, publish
+from boardwatch.session import shuffle_partitions, stored_table, together
+from boardwatch.sinks.tables import publish
 from boardwatch.sources.tables import read_for_parsing, read_games, read_table
-from boardwatch.sources.training import CSV_DIALECT, read_training_csv
+from boardwatch.sources.training import publish_training_csv
 
 LOADED_COLUMNS = ("id", "opening_name", "winner", *RATINGS)
 EXPORTED_COLUMNS = ("id", "speed", *SIDES, *RATINGS, "opening_name", "winner")
+MERGED_COLUMNS = ("id", *RATINGS, "winner")
 
 # The lines of a larger file are dealt out to many tasks before their fields are read.
 LARGE_FILE_BYTES = 2**20
@@ -30,30 +34,54 @@ def training_csv_load(
 
     A value is null if its field is empty, its line is too short or its file lacks the column.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    small = _lines(read_for_parsing(spark, data_dir, "training_files").where(~is_large))
-    large = _lines(read_table(spark, data_dir, "training_files").where(is_large))
-    lines = small.union(large.repartition(shuffle_partitions(spark)))
-    rows = lines.withColumn("fields", csv_fields(F.col("line"))).select(
-        "file_id",
-        "row_no",
-        *[csv_value(F.get("fields", F.col(name) - 1)).alias(name) for name in LOADED_COLUMNS],
-        (F.size("fields") == F.col("width")).alias("well_formed"),
-    )
-    return publish(rows, f"{options.folder(spark)}/training_rows")
+    return publish(_file_rows(spark, data_dir), f"{options.folder(spark)}/training_rows")
 
 
 def training_csv_export(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Export the rated, validly labelled ended games as `training_csv`, and read them back."""
-    games = with_label(read_games(spark, data_dir))
-    usable = games.where((F.col("id") != "") & ratings_known() & has_valid_label())
-    texts = usable.withColumn("winner", F.col("label")).select(
-        [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in EXPORTED_COLUMNS]
+    path = f"{options.folder(spark)}/training_csv"
+    return publish_training_csv(_exported_games(spark, data_dir), path, line_breaks=True)
+
+
+def training_set_merge(
+    spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Assemble the next training CSV from the older games, new CSV files and the ended index.
+
+    `training_set` gets a line for each game on whose winner and ratings all usable copies agree,
+    with their number in `copies`; rows without an id cannot be matched and stay single. All that is
+    left out goes to `quarantine` with its `source` and `reason`. Returns the set as read back.
+    """
+    folder = options.folder(spark)
+    candidates = stored_table(_candidates(spark, data_dir))
+    numbers = {name: rating_from_text(F.col(name)).cast("string") for name in RATINGS}
+    usable = candidates.where(F.col("reason").isNull()).withColumns(numbers)
+
+    facts = F.struct(*MERGED_COLUMNS[1:])
+    games = stored_table(
+        usable.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min(facts).alias("facts"),
+            F.count("*").alias("copies"),
+            (F.min(facts) == F.max(facts)).alias("agree"),
+        )
+    )
+    singles = usable.where(F.col("id").isNull()).select(*MERGED_COLUMNS, F.lit(1))
+    merged = games.where("agree").select("id", "facts.*", "copies").union(singles)
+
+    disputed = lookup(usable, games.where(~F.col("agree")).select("id"), ["id"], "left_semi")
+    rejected = candidates.dropna(subset="reason").unionByName(
+        disputed.withColumn("reason", F.lit("disagreeing"))
+    )
+    written, _ = together(
+        spark,
+        lambda: publish_training_csv(merged, f"{folder}/training_set", line_breaks=False),
+        lambda: publish(rejected, f"{folder}/quarantine"),
     )
-    exports = Versions(spark, f"{options.folder(spark)}/training_csv")
-    return read_training_csv(spark, exports.add(texts.write.options(**CSV_DIALECT).csv))
+    return written.withColumn("copies", F.col("copies").cast("long"))
 
 
 def train_test_split_by_game(
@@ -90,6 +118,54 @@ def live_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small = _lines(read_for_parsing(spark, data_dir, "training_files").where(~is_large))
+    large = _lines(read_table(spark, data_dir, "training_files").where(is_large))
+    lines = small.union(large.repartition(shuffle_partitions(spark)))
+    return lines.withColumn("fields", csv_fields(F.col("line"))).select(
+        "file_id",
+        "row_no",
+        *[csv_value(F.get("fields", F.col(name) - 1)).alias(name) for name in LOADED_COLUMNS],
+        (F.size("fields") == F.col("width")).alias("well_formed"),
+    )
+
+
+def _exported_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    games = with_label(read_games(spark, data_dir))
+    usable = games.where((F.col("id") != "") & ratings_known() & has_valid_label())
+    return usable.withColumn("winner", F.col("label")).select(
+        [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in EXPORTED_COLUMNS]
+    )
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three sources, with the `reason` why a row is of no use; null if it is."""
+    sources = {
+        "training_games": read_table(spark, data_dir, "training_games"),
+        "training_files": _file_rows(spark, data_dir),
+        "ended_docs": _exported_games(spark, data_dir),
+    }
+    rows = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        [with_label(rows).withColumn("source", F.lit(name)) for name, rows in sources.items()],
+    )
+    white, black = (rating_from_text(F.col(name)) for name in RATINGS)
+    reason = (
+        F.when(~F.col("well_formed"), "ragged")
+        .when(~has_valid_label(), "bad_winner")
+        .when(white.isNull() | black.isNull(), "bad_rating")
+        .when(F.col("id").rlike("[\r\n]"), "bad_id")
+    )
+    return rows.select(
+        *("source", "file_id", "row_no"),
+        F.nullif("id", F.lit("")).alias("id"),
+        *RATINGS,
+        F.col("label").alias("winner"),
+        reason.alias("reason"),
+    )
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """Each `line` below a header, with that header's `width` and its place for each column."""
     split = files.select("file_id", csv_lines(F.col("content")).alias("lines"))

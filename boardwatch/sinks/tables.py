@@ -1,40 +1,44 @@
-"""Three ways to keep a result in plain folders: replace it, append to it, or merge into it.
+"""Three ways to keep a result in plain folders: replace it, append to it, or rewrite its days.
 
 Every write goes to a hidden folder that is renamed when it is complete. A stop at any point thus
-leaves the table as it was, and a micro-batch that is replayed finds its folder and is skipped.
+leaves no half-written table, and a micro-batch that is replayed finds its folder and is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from boardwatch.folders import Folder, Writer
 from boardwatch.operators.joins import lookup
 from boardwatch.operators.literals import empty_table
-from boardwatch.operators.picks import last_per
-from boardwatch.schemas import BOOLEAN, LONG, record
+from boardwatch.schemas import LONG, pick, record
+from boardwatch.session import cached, cut_lineage, shuffle_partitions
 
 # Superseded versions stay this long for readers that are still busy with them.
 KEPT_VERSIONS = 3
 
-# How many parts of a merged table are folded into one.
-FAN_IN = 8
+_PUBLISHED_MARK = "_published"
+_NEXT_ID_FILE = "_next_id"
+
+# `monotonically_increasing_id` keeps a row's number within its task in so many bits.
+_ROW_BITS = 33
 
 
 class Versions:
-    """Folders `version=N` of which the highest is current: a table or model that gets replaced."""
+    """Folders `version=N` of which the highest is current: a model, or a job's own state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
 
     def numbers(self) -> list[int]:
-        names = (name.partition("=") for name in self._folder.names())
-        return sorted(int(number) for prefix, _, number in names if prefix == "version")
+        return sorted(map(int, self._folder.values_of("version")))
 
     def has(self, number: int) -> bool:
         """Whether that version or a later one has been written."""
@@ -55,25 +59,57 @@ class Versions:
 
     def read(self, schema: StructType) -> DataFrame:
         """The current version of a Parquet table; empty if there is none yet."""
-        path = self.latest()
-        return _read_parquet(self._spark, schema, [path] if path else [])
+        if path := self.latest():
+            return self._spark.read.schema(schema).parquet(path)
+        return empty_table(self._spark, schema)
+
+
+class Published:
+    """A table whose path shows just its current rows, to any reader. A write replaces them all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._table = Folder(spark, path)
+        self._parent, self._name = self._table.parent_and_name()
+
+    def replace(self, write: Writer) -> str:
+        """Let `write` make the table anew. A path that holds anything else is refused."""
+        if self._table.names() and not self._table.has(_PUBLISHED_MARK):
+            raise FileExistsError(f"{self._table.path} holds files that no job has published.")
+
+        def write_and_mark(path: str) -> None:
+            write(path)
+            Folder(self._spark, path).write_text(_PUBLISHED_MARK, "")
+
+        return self._parent.replace(self._name, write_and_mark)
+
+    def write(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Store `rows` as Parquet, and read them back."""
+        written = self.replace(rows.write.partitionBy(*partition_by).parquet)
+        return self._spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
 
 
 def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as the next version of the Parquet table at `path`, and read them back."""
-    spark = rows.sparkSession
-    written = Versions(spark, path).add(rows.write.partitionBy(*partition_by).parquet)
-    return spark.read.schema(rows.schema).parquet(written).select(*rows.columns)
+    """Make `rows` the Parquet table at `path`, and read them back."""
+    return Published(rows.sparkSession, path).write(rows, *partition_by)
 
 
 class AppendTable:
     """Folders `batch=N`, one per micro-batch, which any reader can take as a partitioned table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, form: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        form: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ):
         self.path = path
         self._spark = spark
         self._schema = schema
         self._form = form
+        self._partition_by = partition_by
         self._folder = Folder(spark, path)
 
     def has(self, batch_id: int) -> bool:
@@ -81,154 +117,140 @@ class AppendTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         if not self.has(batch_id):
-            writer = rows.select(*self._schema.names).write.format(self._form)
-            self._folder.create(f"batch={batch_id}", writer.save)
+            self._folder.create(f"batch={batch_id}", self._writer(rows))
+
+    def append_numbered(self, batch_id: int, rows: DataFrame, key: str, *order: str) -> None:
+        """Append with a unique `key` that rises from batch to batch, and by `order` within one.
+
+        Each task numbers its own range of the order, so the keys have gaps.
+        """
+        if self.has(batch_id):
+            return
+        earlier = max(map(int, self._folder.values_of("batch")), default=None)
+        first = 0
+        if earlier is not None:
+            first = int(self._folder.read_text(f"batch={earlier}/{_NEXT_ID_FILE}"))
+
+        def write(path: str) -> None:
+            size = rows.count()
+            in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
+            number = first + F.spark_partition_id().cast("long") * size + in_task
+            ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            self._writer(ordered.withColumn(key, number))(path)
+            batch, tasks = Folder(self._spark, path), shuffle_partitions(rows.sparkSession)
+            batch.date_files_by_name()
+            batch.write_text(_NEXT_ID_FILE, str(first + tasks * size))
+
+        with cached(rows):
+            self._folder.create(f"batch={batch_id}", write)
 
     def read(self) -> DataFrame:
         if not self._folder.has("."):
             return empty_table(self._spark, self._schema)
-        stored = self._spark.read.schema(self._schema).format(self._form).load(self.path)
-        return stored.select(*self._schema.names)
+        return self._load(self._spark.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self, reader: DataStreamReader | None = None) -> DataFrame:
         """The table's batches, present and future, as a stream."""
         self._folder.ensure_exists()
-        reader = self._spark.readStream.schema(record(self._schema, batch=LONG))
-        return reader.format(self._form).load(self.path).drop("batch")
+        return self._load(reader or self._spark.readStream)
+
+    def _writer(self, rows: DataFrame) -> Writer:
+        writer = rows.select(*self._schema.names).write.format(self._form)
+        return writer.partitionBy(*self._partition_by).save
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Spark delivers partition columns last, wherever the declared schema has them.
+        in_files = [name for name in self._schema.names if name not in self._partition_by]
+        stored = pick(record(self._schema, batch=LONG), *in_files, "batch", *self._partition_by)
+        return reader.load(self.path, self._form, stored).select(*self._schema.names)
 
-class MergedTable:
-    """One row per key, into which micro-batches are merged at a cost that follows the batch.
 
-    Each batch is stored as a Parquet part of its own, and reading combines the parts. Runs of
-    `FAN_IN` parts are folded into one, and runs of those again, so the number of parts and the
-    number of times that a row is rewritten both grow with the logarithm of the batches.
+class DayTable:
+    """A plain Parquet table, partitioned by `day`. A batch rewrites only the days that it touches.
+
+    The new days are committed together under `_batches`, and then moved into place one by one. If
+    a stop comes between, the table stays readable, and the job's next `has` finishes the moves.
 
     Args:
-        combine: Reduces rows to one per key. It must accept its own output, and give the same
-            result however the rows are ordered or grouped.
+        order: The columns by which to sort the rows within a file.
     """
 
-    _SEED = -1
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        combine: Callable[[DataFrame], DataFrame],
+        self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str] = ()
     ):
         self._spark = spark
         self._schema = schema
-        self._combine = combine
+        self._order = order
         self._folder = Folder(spark, path)
-        self._folded: list[range] = []
+        self._batches = Versions(spark, self._folder.child("_batches"))
 
     def has(self, batch_id: int) -> bool:
-        return any(batch_id in part for part in self._parts())
-
-    def is_empty(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self._parts()
-
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows, one per key. An existing table stays as it is."""
-        if self.is_empty():
-            self._write(range(self._SEED, 0), rows)
-
-    def merge(self, batch_id: int, rows: DataFrame, *, combined: bool = False) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored: one row per key."""
-        part = range(batch_id, batch_id + 1)
-        if not self.has(batch_id):
-            self._fold_before(batch_id)
-            rows = rows.select(*self._schema.names)
-            self._write(part, rows if combined else self._combine(rows))
-        return self._read([part])
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; given `keys`, only those that match one of its rows."""
-        return self._read(self._parts(), keys)
-
-    def read_before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """Like `read`, but without the given batch, which must be the newest."""
-        return self._read([part for part in self._parts() if batch_id not in part], keys)
-
-    def _read(self, parts: Sequence[range], keys: DataFrame | None = None) -> DataFrame:
-        paths = [self._folder.child(self._name(part)) for part in parts]
-        rows = _read_parquet(self._spark, self._schema, paths)
-        if parts and keys is not None:
+        """Whether that batch or a later one has been written. Only the writing job may ask."""
+        self._move_into_place()
+        return self._batches.has(batch_id)
+
+    def days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._folder.values_of("day")))
+
+    def read(self, days: Iterable[date] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the given days, or of all; with `keys`, only those that match one of them."""
+        paths = [self._folder.path] if self._folder.has(".") else []
+        if days is not None:
+            names = filter(self._folder.has, (f"day={day}" for day in days))
+            paths = list(map(self._folder.child, names))
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*paths)
+        if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
-        return (self._combine(rows) if len(parts) > 1 else rows).select(*self._schema.names)
-
-    def _write(self, part: range, rows: DataFrame) -> None:
-        self._folder.create(self._name(part), rows.to(self._schema).write.parquet)
-
-    def _fold_before(self, batch_id: int) -> None:
-        span = 1
-        while batch_id and batch_id % (span * FAN_IN) == 0:
-            span *= FAN_IN
-        whole = range(max(batch_id - span, 0), batch_id)
-        pieces = [part for part in self._parts() if part.start in whole]
-        if len(pieces) > 1:
-            self._write(whole, self._read(pieces))
-            # The pieces outlive their fold by one turn, for readers that are still busy with them.
-            for part in self._folded:
-                self._folder.retire(self._name(part))
-            self._folded = pieces
-
-    def _parts(self) -> list[range]:
-        """The batch ranges that make up the table: every part that no wider one contains."""
-        bounds = (name.split("_")[1:] for name in self._folder.names())
-        stored = (range(int(first), int(last) + 1) for first, last in bounds)
-        parts: list[range] = []
-        for part in sorted(stored, key=lambda part: (part.start, -part.stop)):
-            if not parts or part.start >= parts[-1].stop:
-                parts.append(part)
-        return parts
-
-    @staticmethod
-    def _name(part: range) -> str:
-        return f"batches_{part.start}_{part.stop - 1}"
-
-
-class UpsertTable:
-    """A merged table in which a batch replaces or deletes whole rows by their `keys`."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self._columns = schema.names
-        self._changes = MergedTable(
-            spark,
-            path,
-            record(schema, _batch=LONG, _present=BOOLEAN),
-            lambda changes: last_per(changes, keys, ["_batch", "_present"]),
-        )
-
-    def has(self, batch_id: int) -> bool:
-        return self._changes.has(batch_id)
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Store `rows`, one per key."""
-        self._changes.merge(batch_id, self._as_changes(batch_id, rows, True), combined=True)
-
-    def replace(self, batch_id: int, scope: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all that match a row of `scope`, writing only the differences."""
-        if self._changes.is_empty():
-            self.upsert(batch_id, rows)
+        return rows.select(*self._schema.names)
+
+    def rewrite(self, batch_id: int | None, days: Iterable[date], rows: DataFrame) -> None:
+        """Make `rows` all that their days and the given `days` hold. None is the next batch."""
+
+        def write(path: str) -> None:
+            # Unlike a repartition, a rebalance splits a busy day over as many tasks as it needs.
+            by_day = rows.to(self._schema).hint("rebalance", "day")
+            by_day.sortWithinPartitions("day", *self._order).write.partitionBy("day").parquet(path)
+            for day in days:
+                Folder(self._spark, f"{path}/day={day}").ensure_exists()
+
+        self._move_into_place()
+        if batch_id is None or not self._batches.has(batch_id):
+            self._batches.add(write, batch_id)
+            self._move_into_place(is_own=True)
+
+    def merge(
+        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add `rows`. `combine` reduces rows to one per key, and must accept its own output."""
+        if self.has(batch_id):
             return
-        outdated = self._as_changes(batch_id, self.read(scope), False)
-        alike = self._as_changes(batch_id, rows, True).union(outdated)
-        sides = alike.groupBy(*self._columns, "_batch").agg(
-            F.bool_or("_present").alias("_present"), F.count("*").alias("_sides")
-        )
-        self._changes.merge(batch_id, sides.where(F.col("_sides") == 1))
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        return self._changes.read(keys).where("_present").select(*self._columns)
-
-    def _as_changes(self, batch_id: int, rows: DataFrame, present: bool) -> DataFrame:
-        marks = {"_batch": F.lit(batch_id), "_present": F.lit(present)}
-        return rows.select(*self._columns).withColumns(marks)
-
-
-def _read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        rows = combine(rows).select(*self._schema.names)
+        if self.days():
+            rows = cut_lineage(rows)
+            rows = combine(self.read(days_of(rows)).union(rows))
+        self.rewrite(batch_id, [], rows)
+
+    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame) -> None:
+        """Put `rows` in place of all that match a row of `scope`, which has a `day`."""
+        if self.has(batch_id):
+            return
+        days = self.days()
+        if days and (days := days & days_of(rows.select("day").union(scope.select("day")))):
+            others = lookup(self.read(days), scope.distinct(), scope.columns, "left_anti")
+            rows = others.unionByName(rows.select(*self._schema.names))
+        self.rewrite(batch_id, days, rows)
+
+    def _move_into_place(self, *, is_own: bool = False) -> None:
+        if latest := self._batches.latest():
+            committed = Folder(self._spark, latest)
+            for name in committed.names():
+                self._folder.move_in(committed.child(name), name, is_own=is_own)
+
+
+def days_of(rows: DataFrame, *times: Column) -> set[date]:
+    """The days on which the `times` of some rows fall; by default their `day`. This runs a job."""
+    days = F.array([time.cast("date") for time in times or [F.col("day")]])
+    return set(rows.select(F.explode(days).alias("day")).agg(F.collect_set("day")).first()[0])

@@ -1,6 +1,7 @@
 """The topics between the router and its consumers: on Kafka, or in a folder.
 
 Either broker is a sink for routed events and a source of messages like those of `topic_messages`.
+Routed events come with an `arrival` column, by which those of one micro-batch are put in order.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql.types import StructType
 from boardwatch.folders import Folder
 from boardwatch.functions.times import EPOCH, instant, utc_time
 from boardwatch.operators.joins import Lookup, is_broadcastable
+from boardwatch.operators.parsing import parse_leniently
+from boardwatch.operators.wire import is_result
 from boardwatch.options import Connections, RunOptions
 from boardwatch.schemas import LONG, TEXT, TIME, TOPICS, record
-from boardwatch.sinks.streams import FileSink
-from boardwatch.sinks.tables import Versions
+from boardwatch.sinks.tables import AppendTable, Versions
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -84,33 +86,40 @@ def _start_positions(log: DataFrame, start: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics as the partitions of one Parquet folder. A message has the id of its intake event."""
+    """Topics as the partitions `batch=N/topic=NAME` of one Parquet folder.
+
+    Messages are numbered as they arrive, like those in a broker's log, whenever they were sent.
+    """
 
     path: str
 
     def writer(self, routed: DataFrame) -> DataStreamWriter:
-        return self._files.writer(routed)
+        log = self._log(routed.sparkSession)
+        return routed.writeStream.foreachBatch(
+            lambda batch, batch_id: log.append_numbered(batch_id, batch, "message_id", "arrival")
+        )
 
     def read(self, spark: SparkSession, schema: StructType = ROUTED_EVENT) -> DataFrame:
-        return self._files.read(spark, schema)
+        return self._log(spark).read().select(*schema.names)
 
     def subscribe(
-        self, reader: DataStreamReader, topics: Sequence[str], options: RunOptions
+        self,
+        spark: SparkSession,
+        reader: DataStreamReader,
+        topics: Sequence[str],
+        options: RunOptions,
     ) -> DataFrame:
         def as_messages(routed: DataFrame) -> DataFrame:
-            return routed.where(F.col("topic").isin(*topics)).select(
-                F.col("intake_id").alias("message_id"),
-                "topic",
-                "sent_at",
-                F.col("payload").cast("binary"),
-            )
+            wanted = routed.where(F.col("topic").isin(*topics))
+            return wanted.select("message_id", "topic", "sent_at", F.col("payload").cast("binary"))
 
-        stream = as_messages(self._files.load(reader, ROUTED_EVENT))
-        return starting_from(stream, lambda: as_messages(self.read(stream.sparkSession)), options)
+        log = self._log(spark)
+        stream = as_messages(log.stream(reader))
+        return starting_from(stream, lambda: as_messages(log.read()), options)
 
-    @property
-    def _files(self) -> FileSink:
-        return FileSink(self.path, partition_by=("topic",))
+    def _log(self, spark: SparkSession) -> AppendTable:
+        numbered = record(ROUTED_EVENT, message_id=LONG)
+        return AppendTable(spark, self.path, numbered, partition_by=["topic"])
 
 
 @dataclass(frozen=True)
@@ -126,7 +135,10 @@ class KafkaBroker:
     connection: Mapping[str, str]
 
     def writer(self, routed: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(routed).writeStream.format("kafka").options(**self.connection)
+        def send(batch: DataFrame, batch_id: int) -> None:
+            to_kafka_records(batch).write.format("kafka").options(**self.connection).save()
+
+        return routed.writeStream.foreachBatch(send)
 
     def read(self, spark: SparkSession, schema: StructType = ROUTED_EVENT) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.consumer_options(TOPICS, EARLIEST))
@@ -134,7 +146,11 @@ class KafkaBroker:
         return messages.withColumn("payload", F.col("payload").cast("string")).select(*schema.names)
 
     def subscribe(
-        self, reader: DataStreamReader, topics: Sequence[str], options: RunOptions
+        self,
+        spark: SparkSession,
+        reader: DataStreamReader,
+        topics: Sequence[str],
+        options: RunOptions,
     ) -> DataFrame:
         """The connector itself keeps the start position in the checkpoint."""
         settings = self.consumer_options(topics, options.start or EARLIEST)
@@ -152,13 +168,22 @@ class KafkaBroker:
 
 
 def to_kafka_records(routed: DataFrame) -> DataFrame:
-    """Routed events as Kafka records. They have no key, so no game can fill one partition."""
+    """A batch of routed events as Kafka records.
+
+    Results are keyed by their game and sent by one task in their order of arrival, so a correction
+    stands behind the result that it corrects. Snapshots have no key, so that a game that never
+    ends cannot fill one partition.
+    """
+    result = F.when(is_result(), F.col("payload"))
+    keyed = parse_leniently(routed, result, record(id=TEXT)).withColumnRenamed("id", "key")
+    sender = F.when(F.col("key").isNull(), F.xxhash64("arrival")).otherwise(F.xxhash64("key"))
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("intake_id", "sent_at")
     ]
     value = F.col("payload").alias("value")
-    return routed.select("topic", value, F.array(headers).alias("headers"))
+    in_order = keyed.repartition(sender).sortWithinPartitions("arrival")
+    return in_order.select("topic", "key", value, F.array(headers).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from boardwatch.functions.times import rising_id, utc_time
+from boardwatch.functions.times import utc_time
 from boardwatch.operators.feed import HTTP_OK
 from boardwatch.operators.parsing import parse_strictly
 from boardwatch.schemas import TABLES, TEXT, pick, record
@@ -23,31 +23,33 @@ _RUN_ID = 0
 
 
 def stream_landing(reader: DataStreamReader, folder: str, table: str) -> DataFrame:
-    """The raw files of one of the `LANDING_TABLES`, as a stream with that table's columns."""
-    return _READERS[table](reader, f"{folder}/{table}").to(TABLES[table])
+    """The raw files of one of the `LANDING_TABLES`, as a stream of its columns but the first.
+
+    In place of that id, `origin` orders the files, and the blocks into which a large one is split.
+    """
+    return _READERS[table](reader, f"{folder}/{table}").select(*TABLES[table].names[1:], "origin")
 
 
 def _polls(reader: DataStreamReader, path: str) -> DataFrame:
     files = reader.schema(record(value=TEXT, channel=TEXT)).text(path, wholetext=True)
-    return _stamped(files, "poll_id", "polled_at").withColumns(
-        {"run_id": F.lit(_RUN_ID), "http_status": F.lit(HTTP_OK), "body": F.col("value")}
-    )
+    constants = {"run_id": F.lit(_RUN_ID).cast("long"), "http_status": F.lit(HTTP_OK)}
+    return _stamped(files, "polled_at").withColumns(constants).withColumnRenamed("value", "body")
 
 
 def _exports(reader: DataStreamReader, path: str) -> DataFrame:
-    key, time, *game_fields = TABLES["game_exports"].names
-    lines = _stamped(reader.text(path), key, time)
+    _, time, *game_fields = TABLES["game_exports"].names
+    lines = _stamped(reader.text(path), time)
     return parse_strictly(lines, F.col("value"), pick(TABLES["game_exports"], *game_fields))
 
 
 def _intake(reader: DataStreamReader, path: str) -> DataFrame:
-    return _stamped(reader.text(path), "intake_id", "sent_at").withColumnRenamed("value", "payload")
+    return _stamped(reader.text(path), "sent_at").withColumnRenamed("value", "payload")
 
 
-def _stamped(texts: DataFrame, key: str, time: str) -> DataFrame:
-    written_at = utc_time(F.col("_metadata.file_modification_time"))
-    row_id = rising_id(written_at, "_metadata.file_path", "value")
-    return texts.select("*", row_id.alias(key), written_at.alias(time))
+def _stamped(texts: DataFrame, time: str) -> DataFrame:
+    written_at = utc_time(F.col("_metadata.file_modification_time")).alias(time)
+    origin = F.struct(written_at, "_metadata.file_path", "_metadata.file_block_start")
+    return texts.select("*", written_at, origin.alias("origin"))
 
 
 _READERS = {"feed_polls": _polls, "game_exports": _exports, "intake_events": _intake}

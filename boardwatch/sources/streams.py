@@ -6,15 +6,22 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from boardwatch.folders import Folder
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TABLES, TOPICS
 from boardwatch.sources.brokers import broker_of, starting_from
-from boardwatch.sources.landing import LANDING_TABLES, stream_landing
 from boardwatch.sources.tables import spread, table_path
 
 
+def paced_reader(spark: SparkSession, options: RunOptions) -> DataStreamReader:
+    """A stream reader that takes at most the options' `files_per_batch` at a time."""
+    if options.files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", options.files_per_batch)
+    return spark.readStream
+
+
 def open_stream(
     spark: SparkSession,
     data_dir: str,
@@ -22,18 +29,14 @@ def open_stream(
     options: RunOptions,
     topics: Sequence[str] = TOPICS,
 ) -> DataFrame:
-    """Stream `table` from the broker or the landing folder if there is one, else from Parquet.
+    """Stream `table` from the broker if it has one, else from Parquet.
 
     A broker is asked only for the given `topics`.
     """
-    reader = spark.readStream
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    reader = paced_reader(spark, options)
     is_topics = table == "topic_messages"
     if is_topics and (broker := broker_of(options)):
-        return broker.subscribe(reader, topics, options)
-    if options.landing and table in LANDING_TABLES:
-        return stream_landing(reader, options.landing, table)
+        return broker.subscribe(spark, reader, topics, options)
 
     path = options.source or table_path(data_dir, table)
     # A stream cannot read a lone file by its path, but it can by a pattern that matches only it.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch.folders import Folder
+from boardwatch.sinks.tables import Published
 from boardwatch.sources.tables import read_table
 
 # Standard CSV that keeps text exactly: quotes are doubled, and outer spaces are not trimmed.
@@ -14,13 +16,34 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An empty file of this name tells that fields in a folder's CSV files may hold line breaks.
+MULTILINE_MARK = "_multiline"
+
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header. Files whose headers differ are refused, not mixed up.
 
-    Fields may hold line breaks, so a file cannot be split: keep a large set in many files.
+    Every line is a game, so many tasks can share a large file. In a folder with the multi-line
+    mark, each file is read whole by one task.
     """
-    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    has_breaks = Folder(spark, path).has(MULTILINE_MARK)
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=has_breaks, enforceSchema=False)
+
+
+def publish_training_csv(games: DataFrame, path: str, *, line_breaks: bool) -> DataFrame:
+    """Make `games` the CSV files at `path`, and read them back as the training jobs do.
+
+    Args:
+        line_breaks: Whether a field may hold one.
+    """
+    spark = games.sparkSession
+
+    def write(folder: str) -> None:
+        games.write.options(**CSV_DIALECT).csv(folder)
+        if line_breaks:
+            Folder(spark, folder).write_text(MULTILINE_MARK, "")
+
+    return read_training_csv(spark, Published(spark, path).replace(write))
 
 
 def read_training(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import instant, slot_of
+from boardwatch.functions.times import day_of, slot_of
 from boardwatch.operators.wire import decode
 from boardwatch.options import RunOptions
-from boardwatch.schemas import INT, LONG, RATINGS, TEXT, TIME, record
-from boardwatch.sinks.tables import MergedTable
+from boardwatch.schemas import DATE, INT, LONG, RATINGS, TEXT, TIME, record
+from boardwatch.sinks.tables import DayTable
+from boardwatch.streaming.homes import with_batch_time
 from boardwatch.streaming.job import MergeJob
 
 WINDOW = timedelta(minutes=15)
 SLIDE = timedelta(minutes=5)
 
 _WINDOW_KEY = ("topic", "window_start")
-_PANE = record(topic=TEXT, pane=TIME, id=TEXT, messages=LONG, top_rating=INT)
 _WINDOW = record(
     topic=TEXT, window_start=TIME, messages=LONG, without_id=LONG, games=LONG, top_rating=INT
 )
@@ -34,63 +34,46 @@ def stream_activity_windows(
 class ActivityWindows(MergeJob):
     """Keeps `windows` exact, distinct games included, however late a message comes.
 
-    Each batch is added to the windows that it falls into. `panes` remembers in which slides each
-    game was seen, and so tells to which of these windows it is new.
+    Spark's state remembers each window's games, and so tells which are new to it. Beside those it
+    sums up each batch's own messages. Both are then added to the stored windows.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.panes = MergedTable(spark, self.path("panes"), _PANE, _per_pane)
-        self.windows = MergedTable(spark, self.path("windows"), _WINDOW, _per_window)
+        self.windows = DayTable(spark, self.path("windows"), record(_WINDOW, day=DATE))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, "id", *RATINGS).select(
-            "topic",
-            slot_of("sent_at", SLIDE).alias("pane"),
-            "id",
-            F.lit(1).alias("messages"),
-            F.greatest(*RATINGS).alias("top_rating"),
+        starts = [F.col("pane") - SLIDE * back for back in range(WINDOW // SLIDE)]
+        # A message counts once for the batch's sums, where `game` is null, and once for its game.
+        is_sum = F.col("game").isNull()
+        is_new_game = ~is_sum & (F.min("batch_time") == F.max("batch_time"))
+        additions = (
+            with_batch_time(decode(messages, "id", *RATINGS))
+            .withColumn("pane", slot_of("sent_at", SLIDE))
+            .withColumn("window_start", F.explode(F.array(starts)))
+            .withColumn("game", F.explode(F.array_distinct(F.array(F.lit(None), "id"))))
+            .groupBy(*_WINDOW_KEY, "game", F.when(is_sum, F.col("batch_time")).alias("batch"))
+            .agg(
+                F.count_if(is_sum).alias("messages"),
+                F.count_if(F.col("id").isNull()).alias("without_id"),
+                is_new_game.cast("long").alias("games"),
+                F.max(F.greatest(*RATINGS)).alias("top_rating"),
+            )
         )
+        return additions.select(*_WINDOW.names, day_of("window_start").alias("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.panes.merge(batch_id, batch)
-        first, last = map(instant, changed.agg(F.min("pane"), F.max("pane")).first())
-        known = self.panes.read_before(batch_id, changed.select("id")).select("topic", "pane", "id")
-        nearby = known.where(F.col("pane").between(first - WINDOW, last + WINDOW))
-        self.windows.merge(batch_id, _additions(changed, nearby))
+        self.windows.merge(batch_id, batch, _per_window)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.windows.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
-
-
-def _additions(changed: DataFrame, known: DataFrame) -> DataFrame:
-    """What each game's `changed` panes add to each window, given the panes `known` before."""
-    # Shuffled before every pane is repeated for its windows.
-    panes = changed.unionByName(known, allowMissingColumns=True).repartition("id")
-    starts = [F.col("pane") - SLIDE * back for back in range(WINDOW // SLIDE)]
-    has_id = F.col("id").isNotNull()
-    is_new = F.bool_and(F.col("messages").isNotNull())
-    return (
-        panes.withColumn("window_start", F.explode(F.array(starts)))
-        .groupBy(*_WINDOW_KEY, "id")
-        .agg(
-            *_totals("messages"),
-            F.when(has_id, 0).otherwise(F.sum("messages")).alias("without_id"),
-            (has_id & is_new).cast("long").alias("games"),
-        )
-    )
-
-
-def _per_pane(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "pane", "id").agg(*_totals("messages"))
+        return self.windows.read().drop("day")
 
 
 def _per_window(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_WINDOW_KEY).agg(*_totals("messages", "without_id", "games"))
-
-
-def _totals(*summed: str) -> list[Column]:
-    return [*[F.sum(name).alias(name) for name in summed], F.max("top_rating").alias("top_rating")]
+    sums = [F.sum(name).alias(name) for name in ("messages", "without_id", "games")]
+    return rows.groupBy("day", *_WINDOW_KEY).agg(*sums, F.max("top_rating").alias("top_rating"))

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.chess import LIVE_STATUSES, is_live
-from boardwatch.functions.times import instant
 from boardwatch.operators.feed import REQUIRED_PATHS, checked_lines, sightings
-from boardwatch.operators.joins import Lookup, is_broadcastable
+from boardwatch.operators.joins import lookup
 from boardwatch.operators.parsing import first_missing
 from boardwatch.operators.picks import top_rows
 from boardwatch.operators.wire import JSON_OPTIONS, flatten_games, record_json, to_records
 from boardwatch.options import RunOptions
-from boardwatch.schemas import INT, LIVE_GAME, LONG, RESULT, TEXT, TIME, record
-from boardwatch.session import cached, cut_lineage, together
+from boardwatch.schemas import DATE, INT, LIVE_GAME, LONG, RESULT, TEXT, TIME, record
+from boardwatch.session import cached, together
 from boardwatch.sinks.streams import FileSink
-from boardwatch.sinks.tables import AppendTable, MergedTable
+from boardwatch.sinks.tables import AppendTable, DayTable, days_of
+from boardwatch.streaming.homes import apart, beside, per_game
 from boardwatch.streaming.job import AppendJob, MergeJob
 
 LIVE_RECORD = record(
@@ -31,7 +31,6 @@ LIVE_RECORD = record(
 _EXPORT = record(record(id=TEXT, export_id=LONG, exported_at=TIME), RESULT)
 ENDED_RECORD = record(_EXPORT, type=TEXT)
 
-_TRACKED = record(id=TEXT, tracked_since=TIME, last_exported=TIME)
 _LINE = record(value=TEXT)
 
 
@@ -107,12 +106,15 @@ class LiveCollector(AppendJob):
 class EndedCollector(MergeJob):
     """Writes to `ended_records`, as JSON lines, each game's first ended export since its sighting.
 
-    `tracked` holds when each id was first sighted and last exported as ended, which also tells
-    whether it has been emitted. Complete exports are kept in `exports`, so that a poll that
-    arrives late can still release one. Those that lack a required field go to `quarantine`.
+    Spark's state holds when each id was first sighted and last exported as ended. `waiting` holds
+    the complete exports of the games that have not been emitted, so that a poll that arrives late
+    can still release one, and a bare id for each game that has. Exports that lack a required field
+    go to `quarantine`.
     """
 
     reads = ("feed_polls", "game_exports")
+    paces_all = True
+    output_mode = "update"
 
     def __init__(
         self,
@@ -120,38 +122,47 @@ class EndedCollector(MergeJob):
         options: RunOptions = RunOptions(),
         live_statuses: Sequence[str] = LIVE_STATUSES,
     ):
-        # Pacing one of the two sources would let exports overtake the polls that precede them.
-        super().__init__(spark, replace(options, files_per_batch=None))
+        super().__init__(spark, options)
         self._live_statuses = live_statuses
-        self.tracked = MergedTable(spark, self.path("tracked"), _TRACKED, _per_game)
-        # No rows are combined here; merging only keeps the files few that every batch looks at.
-        self.exports = MergedTable(spark, self.path("exports"), _EXPORT, lambda exports: exports)
+        self.waiting = DayTable(spark, self.path("waiting"), record(_EXPORT, day=DATE))
         self.quarantine = AppendTable(spark, self.path("quarantine"), record(_EXPORT, missing=TEXT))
         self.records = AppendTable(spark, self.path("ended_records"), _LINE, "text")
 
     def prepare(self, polls: DataFrame, exports: DataFrame) -> DataFrame:
         ended = exports.where(~is_live(self._live_statuses))
         checked = ended.withColumn("missing", first_missing(*REQUIRED_PATHS))
-        seen = sightings(polls).select("id", "polled_at")
         flat = flatten_games(checked).select(*_EXPORT.names, "missing")
-        return flat.unionByName(seen, allowMissingColumns=True)
+        complete = flat.where(F.col("missing").isNull()).select("id", "exported_at")
+        seen = sightings(polls).select("id", "polled_at")
+        games = per_game(
+            seen.unionByName(complete, allowMissingColumns=True),
+            F.coalesce("polled_at", "exported_at"),
+            F.min("polled_at").alias("tracked_since"),
+            F.max("exported_at").alias("last_exported"),
+        )
+        return beside(flat, games.where(F.col("last_exported").isNotNull()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as events:
-            usable = events.where(F.col("missing").isNull())
-            times = usable.select("id", "polled_at", "exported_at").toDF(*_TRACKED.names)
-            news = self.tracked.merge(batch_id, times)
-            due, _, _ = together(
+        with cached(batch):
+            arrived, games = apart(batch)
+            complete = arrived.where(F.col("missing").isNull()).select(*_EXPORT.names)
+            known = self.waiting.read(days_of(games)).drop("day")
+            has_ended = F.col("last_exported") >= F.col("tracked_since")
+            since = F.when(has_ended, F.col("tracked_since")).alias("since")
+            homes = games.select("id", "day", since)
+            exports = lookup(complete.union(known), homes, ["id"], "inner")
+            together(
                 self.spark,
-                lambda: _newly_due(news, self.tracked.read_before(batch_id, news.select("id"))),
-                lambda: self.quarantine.append(batch_id, events.dropna(subset="missing")),
-                lambda: self.exports.merge(batch_id, usable.dropna(subset="export_id")),
+                lambda: self.quarantine.append(batch_id, arrived.dropna(subset="missing")),
+                lambda: self.records.append(batch_id, self._new_records(exports)),
             )
-        ended = to_records(self._first_exports(due), self._live_statuses)
-        self.records.append(batch_id, ended.select(record_json(ENDED_RECORD.names).alias("value")))
+            emitted = games.where(has_ended).select("id", "day")
+            held = exports.where(F.col("since").isNull())
+            rows = held.unionByName(emitted, allowMissingColumns=True)
+            self.waiting.replace(batch_id, rows, games.select("day", "id"))
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.records.has(batch_id)
+        return self.waiting.has(batch_id)
 
     def result(self) -> DataFrame:
         parsed = F.from_json("value", ENDED_RECORD, JSON_OPTIONS)
@@ -161,24 +172,9 @@ class EndedCollector(MergeJob):
         """The records as a stream of texts in `value`."""
         return self.records.stream()
 
-    def _first_exports(self, due: DataFrame) -> DataFrame:
-        oldest, are_few = due.agg(F.min("tracked_since"), is_broadcastable(due)).first()
-        recent = self.exports.read().where(F.col("exported_at") >= instant(oldest))
-        candidates = Lookup(recent, ["id"], are_few).join(recent, due, "inner")
-        qualifying = candidates.where(F.col("exported_at") >= F.col("tracked_since"))
-        return top_rows(qualifying, ["id"], ["exported_at", "export_id"], 1)
-
-
-def _per_game(times: DataFrame) -> DataFrame:
-    return times.groupBy("id").agg(
-        F.min("tracked_since").alias("tracked_since"), F.max("last_exported").alias("last_exported")
-    )
-
-
-def _newly_due(news: DataFrame, known: DataFrame) -> DataFrame:
-    """The games that have ended since their sighting, but had not by what was `known` before."""
-    since = F.least("tracked_since", "known_since")
-    is_due = F.greatest("last_exported", "known_exported") >= since
-    was_due = (F.col("known_exported") >= F.col("known_since")).eqNullSafe(True)
-    games = news.join(known.toDF("id", "known_since", "known_exported"), "id", "left")
-    return cut_lineage(games.where(is_due & ~was_due).select("id", since.alias("tracked_since")))
+    def _new_records(self, exports: DataFrame) -> DataFrame:
+        """Each game's first export `since` its sighting. A bare id sorts first, and so bars it."""
+        is_due = F.coalesce("exported_at", "since") >= F.col("since")
+        first = top_rows(exports.where(is_due), ["id"], ["exported_at", "export_id"], 1)
+        ended = to_records(first.where(F.col("export_id").isNotNull()), self._live_statuses)
+        return ended.select(record_json(ENDED_RECORD.names).alias("value"))

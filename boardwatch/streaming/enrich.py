@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import instant, seconds_between
+from boardwatch.functions.times import day_of, seconds_between
 from boardwatch.operators.games import meetings
 from boardwatch.operators.joins import StaticTable
 from boardwatch.operators.picks import first_per
 from boardwatch.operators.timeline import RemainingMin, Timeline
 from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DOUBLE, INT, LIVE_TOPIC, LONG, RATINGS, SIDES, TEXT, TIME, record
-from boardwatch.session import cached, cut_lineage, side_by_side
-from boardwatch.sinks.tables import AppendTable, MergedTable, UpsertTable
+from boardwatch.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LIVE_TOPIC,
+    LONG,
+    RATINGS,
+    SIDES,
+    TEXT,
+    TIME,
+    record,
+)
+from boardwatch.session import cached, cut_lineage, together
+from boardwatch.sinks.tables import AppendTable, DayTable, days_of
 from boardwatch.sources.tables import read_games
 from boardwatch.streaming.job import MergeJob
 
@@ -58,34 +68,37 @@ class ResultMatcher(MergeJob):
 
     A stream-to-stream join would pair each snapshot with every copy of its result and drop late
     rows. Here both are placed in time order, and each snapshot looks ahead to the next result. A
-    stored snapshot is matched again whenever a result of its game arrives within its reach.
+    stored snapshot is matched again whenever a result of its game arrives within its reach. Both
+    are stored by the day on which they were sent, and a batch reads only the days within reach.
     """
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.results = MergedTable(spark, self.path("results"), _RESULT, self._first_per_instant)
-        self.matches = UpsertTable(spark, self.path("matches"), _MATCH, _SNAPSHOT.names[:3])
+        self.results = DayTable(spark, self.path("results"), record(_RESULT, day=DATE))
+        self.matches = DayTable(spark, self.path("matches"), record(_MATCH, day=DATE))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         games = decode(messages, "id", *RATINGS, "status", "winner")
-        return games.where(F.col("id").isNotNull())
+        return games.where(F.col("id").isNotNull()).withColumn("day", day_of("sent_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sent_at = F.col("sent_at")
         with cached(batch) as messages:
-            new_results = self.results.merge(batch_id, messages.where(is_result()))
-            first, last = map(instant, messages.agg(F.min("sent_at"), F.max("sent_at")).first())
-            in_reach = F.col("sent_at").between(first - RESULT_WAIT, last + RESULT_WAIT)
-            stored = self.matches.read(new_results.select("id"))
-            affected = stored.where(in_reach & (F.col("sent_at") <= last)).select(*_SNAPSHOT.names)
-            snapshots = affected.union(messages.where(is_snapshot()).select(*_SNAPSHOT.names))
-            known = self.results.read_before(batch_id, messages.select("id")).where(in_reach)
-            self.matches.upsert(batch_id, _match(snapshots, known.union(new_results)))
+            results = messages.where(is_result()).select(*_RESULT.names, "day")
+            self.results.merge(batch_id, results, self._first_per_instant)
+            days = days_of(results, sent_at - RESULT_WAIT, sent_at)
+            affected = self.matches.read(days, results.select("id")).select(*_SNAPSHOT.names)
+            arrived = messages.where(is_snapshot()).select(*_SNAPSHOT.names)
+            snapshots = cut_lineage(affected.union(arrived))
+        days = days_of(snapshots, sent_at, sent_at + RESULT_WAIT)
+        matches = cut_lineage(_match(snapshots, self.results.read(days, snapshots.select("id"))))
+        self.matches.replace(batch_id, matches, matches.select("day", "message_id"))
 
     def is_applied(self, batch_id: int) -> bool:
         return self.matches.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("sent_at")
+        return self.matches.read().drop("sent_at", "day")
 
     @staticmethod
     def _first_per_instant(results: DataFrame) -> DataFrame:
@@ -105,6 +118,7 @@ def _match(snapshots: DataFrame, results: DataFrame) -> DataFrame:
         match["status"].alias("status"),
         match["winner"].alias("winner"),
         seconds_between(F.col("sent_at"), match["sent_at"]).alias("seconds_to_result"),
+        day_of("sent_at").alias("day"),
     )
 
 
@@ -126,11 +140,11 @@ class HistoryEnricher(MergeJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         players, pairs = self._history
-        with nullcontext() if players.is_small and pairs.is_small else cached(batch):
-            rows = batch.transform(pairs.lookup_for(batch, _PAIR))
+        with cached(batch):
+            rows = batch.transform(pairs.lookup_for(batch))
             for side in SIDES:
-                played = players.renamed(side, f"{side}_games")
-                rows = rows.transform(played.lookup_for(batch, [side]))
+                played = players.renamed(player=side, count=f"{side}_games")
+                rows = rows.transform(played.lookup_for(batch))
                 wins = F.when(F.col(side) == F.col("player_a"), F.col("a_wins"))
                 rows = rows.withColumn(f"{side}_player_wins", wins.otherwise(F.col("b_wins")))
             self.enriched.append(batch_id, rows.fillna(0))
@@ -152,4 +166,8 @@ class HistoryEnricher(MergeJob):
             F.count_if(F.col("result") == "a").alias("a_wins"),
             F.count_if(F.col("result") == "b").alias("b_wins"),
         )
-        return side_by_side(self.spark, StaticTable.of, [players.groupBy("player").count(), scores])
+        return together(
+            self.spark,
+            lambda: StaticTable.of(players.groupBy("player").count(), ["player"]),
+            lambda: StaticTable.of(scores, _PAIR),
+        )

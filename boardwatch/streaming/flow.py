@@ -9,27 +9,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from boardwatch.functions.times import rising_id
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TIME
 from boardwatch.session import together
 from boardwatch.sinks.streams import FileSink, index_sink
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.ingest import EndedIngest, IndexJob
-from boardwatch.streaming.job import StreamJob
+from boardwatch.streaming.job import Queries
 from boardwatch.streaming.panels import Dashboard
-from boardwatch.streaming.route import Router
+from boardwatch.streaming.route import BacklogRouter, Router
 from boardwatch.streaming.score import LiveScorer
 
-# How long a running flow waits for one query before it looks at the next.
-_WATCH_SECONDS = 1
-
 
 def feed_to_dashboard(
     spark: SparkSession,
@@ -62,10 +56,11 @@ def broker_to_search_index(
     """Route the intake to a broker, and ingest and score its topics into two indices.
 
     The broker and the search cluster are those of the `connections` option; folders under the
-    target stand in for whichever is left out. Returns the documents of both indices.
+    target stand in for whichever is left out. The broker first gets the messages of the table
+    `topic_messages` as its backlog. Returns the documents of both indices.
     """
     with Flow(spark, data_dir, options) as flow:
-        flow.start(flow.router)
+        flow.start(BacklogRouter(spark, flow.options.for_stage("route")))
         flow.scorer.provide_model(data_dir, training_csv, model)
         flow.finish_stage()
         flow.consume()
@@ -73,36 +68,16 @@ def broker_to_search_index(
         return flow.documents()
 
 
-class Flow:
-    """The router and its two consumers, and the queries that run. Leaving the block stops them."""
+class Flow(Queries):
+    """The stages around the topics, with the router's two consumers."""
 
     def __init__(self, spark: SparkSession, data_dir: str, options: RunOptions):
         options = options.resolved(spark)
-        self.options = replace(options, topics=options.topics or f"{options.target}/topics")
+        topics = options.topics or f"{options.target}/topics"
+        super().__init__(spark, data_dir, replace(options, topics=topics))
         stage = self.options.for_stage
-        self.router = Router(spark, stage("route"))
         self.ingest = EndedIngest(spark, stage("ingest"), index_sink(EndedIngest.table, options))
         self.scorer = LiveScorer(spark, stage("score"), index_sink(LiveScorer.table, options))
-        self._spark = spark
-        self._data_dir = data_dir
-        self._queries: list[StreamingQuery] = []
-
-    def __enter__(self) -> Flow:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        for query in self._queries:
-            query.stop()
-
-    def start(self, job: StreamJob, *streams: DataFrame) -> None:
-        """Start a stage on the given streams or, without any, on its own sources."""
-        self._queries.append(job.start(*streams or job.sources(self._data_dir)))
-
-    def finish_stage(self) -> None:
-        """In a single run, wait until the started queries have passed everything on."""
-        if self.options.every is None:
-            for query in self._queries:
-                query.awaitTermination()
 
     def collect_and_route(self) -> None:
         """Run both collectors, and the router on their records."""
@@ -111,8 +86,9 @@ class Flow:
         self.start(live)
         self.start(ended)
         self.finish_stage()
-        intake = _as_intake(live.json_lines(), "polled_at")
-        self.start(self.router, intake.union(_as_intake(ended.json_lines(), "exported_at")))
+        snapshots = _as_intake(live.json_lines(), "poll_id", "polled_at")
+        results = _as_intake(ended.json_lines(), "export_id", "exported_at")
+        self.start(Router(self._spark, self.options.for_stage("route")), snapshots.union(results))
         self.finish_stage()
 
     def consume(self) -> None:
@@ -121,18 +97,11 @@ class Flow:
         self.start(self.scorer)
         self.finish_stage()
 
-    def finish(self) -> None:
-        """Wait for the end of a single run, or else until a query stops. A failed one raises."""
-        self.finish_stage()
-        for query in cycle(self._queries):
-            if query.awaitTermination(_WATCH_SECONDS):
-                break
-
     def new_documents(self, job: IndexJob) -> DataFrame:
         """A consumer's index as a stream. A search index has none, so there its topic is read."""
         if isinstance(job.sink, FileSink):
             return job.sink.load(self._spark.readStream, job.schema)
-        return job.transform(*job.sources(self._data_dir))
+        return job.transform(*self.sources(job))
 
     def documents(self) -> DataFrame:
         """Both indices as they stand, told apart by `index_name`."""
@@ -143,10 +112,11 @@ class Flow:
         return ended.unionByName(live, allowMissingColumns=True)
 
 
-def _as_intake(lines: DataFrame, time_field: str) -> DataFrame:
-    """A collector's JSON lines as intake events. Each line names its origin, so none is a copy."""
-    timed = lines.select(
-        F.get_json_object("value", f"$.{time_field}").cast(TIME).alias("sent_at"),
+def _as_intake(lines: DataFrame, id_field: str, time_field: str) -> DataFrame:
+    """A collector's JSON lines as intake events, with the id and time of their poll or export."""
+    origin = F.json_tuple("value", id_field, time_field).alias("intake_id", "sent_at")
+    return lines.select(origin, "value").select(
+        F.col("intake_id").cast("long"),
+        F.col("sent_at").cast(TIME),
         F.col("value").alias("payload"),
     )
-    return timed.withColumn("intake_id", rising_id(F.col("sent_at"), "payload"))

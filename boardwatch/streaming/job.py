@@ -5,20 +5,27 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import replace
-from typing import ClassVar
+from itertools import cycle
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from boardwatch.folders import Folder
 from boardwatch.options import RunOptions
-from boardwatch.schemas import TOPICS
+from boardwatch.schemas import TABLES, TOPICS
 from boardwatch.sinks.streams import FileSink, StreamSink
-from boardwatch.sources.streams import open_stream
+from boardwatch.sinks.tables import AppendTable
+from boardwatch.sources.landing import LANDING_TABLES, stream_landing
+from boardwatch.sources.streams import open_stream, paced_reader
 
 _PAIRING_FILE = "_pairing"
 
+# How long to wait for one running query before looking at the next.
+_WATCH_SECONDS = 1
+
 
 class StreamJob(ABC):
     """A streaming query and the tables it keeps. Made again with the same options, it resumes."""
@@ -27,6 +34,8 @@ class StreamJob(ABC):
     reads: ClassVar[tuple[str, ...]] = ("topic_messages",)
     # The topics that it needs of a broker.
     topics: ClassVar[tuple[str, ...]] = TOPICS
+    # Whether `files_per_batch` holds for all tables, and not only for the first.
+    paces_all: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         self.spark = spark
@@ -43,14 +52,13 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.options.target}/{name}"
 
-    def sources(self, data_dir: str) -> list[DataFrame]:
-        """The job's tables as streams. `source` and `files_per_batch` apply to the first."""
-        first, *others = self.reads
-        whole = replace(self.options, source=None, files_per_batch=None)
-        return [
-            open_stream(self.spark, data_dir, first, self.options, self.topics),
-            *[open_stream(self.spark, data_dir, table, whole) for table in others],
-        ]
+    def source(self, data_dir: str, table: str) -> DataFrame:
+        """One of the job's tables as a stream. The `source` option applies to the first."""
+        if table == self.reads[0]:
+            return open_stream(self.spark, data_dir, table, self.options, self.topics)
+        pace = self.options.files_per_batch if self.paces_all else None
+        options = replace(self.options, source=None, files_per_batch=pace)
+        return open_stream(self.spark, data_dir, table, options)
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         self._pair_target_with_checkpoint()
@@ -61,7 +69,9 @@ class StreamJob(ABC):
 
     def run(self, data_dir: str) -> DataFrame:
         """Stream the job's tables from `data_dir` until the query ends, and return the result."""
-        self.start(*self.sources(data_dir)).awaitTermination()
+        with Queries(self.spark, data_dir, self.options) as queries:
+            queries.start(self)
+            queries.finish()
         return self.result()
 
     def _pair_target_with_checkpoint(self) -> None:
@@ -138,3 +148,83 @@ class MergeJob(StreamJob):
         elif self.output_mode != "append":
             # Spark commits the state of an aggregation only when its output has been consumed.
             batch.write.format("noop").mode("append").save()
+
+
+class LandingLoader(MergeJob):
+    """Turns the raw files of a landing table into `rows` of that table, with ids by arrival.
+
+    A stream cannot tell a line's place in its file, but a micro-batch can.
+    """
+
+    def __init__(self, spark: SparkSession, options: RunOptions, table: str):
+        super().__init__(spark, options)
+        self.rows = AppendTable(spark, self.path("rows"), TABLES[table])
+        self._table = table
+
+    def files(self) -> DataFrame:
+        reader = paced_reader(self.spark, self.options)
+        return stream_landing(reader, self.options.landing, self._table)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        self.rows.append_numbered(batch_id, placed, TABLES[self._table].names[0], "origin", "place")
+
+    def is_applied(self, batch_id: int) -> bool:
+        return self.rows.has(batch_id)
+
+    def result(self) -> DataFrame:
+        return self.rows.read()
+
+
+class Queries:
+    """The running queries of one or more jobs. Leaving the block stops them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, options: RunOptions):
+        self.options = options
+        self._spark = spark
+        self._data_dir = data_dir
+        self._queries: list[StreamingQuery] = []
+        self._loaders: dict[str, LandingLoader] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for query in self._queries:
+            query.stop()
+
+    def sources(self, job: StreamJob) -> list[DataFrame]:
+        """The job's tables as streams. One that comes as raw files gets a loader of its own."""
+        landed = LANDING_TABLES if self.options.landing else ()
+        return [
+            self._loaded(table) if table in landed else job.source(self._data_dir, table)
+            for table in job.reads
+        ]
+
+    def start(self, job: StreamJob, *streams: DataFrame) -> None:
+        """Start a job on the given streams or, without any, on its own sources."""
+        self._queries.append(job.start(*streams or self.sources(job)))
+
+    def finish_stage(self) -> None:
+        """In a single run, wait until the started queries have passed everything on."""
+        if self.options.every is None:
+            for query in self._queries:
+                query.awaitTermination()
+
+    def finish(self) -> None:
+        """Wait for the end of a single run, or else until a query stops. A failed one raises."""
+        self.finish_stage()
+        for query in cycle(self._queries):
+            if query.awaitTermination(_WATCH_SECONDS):
+                break
+
+    def _loaded(self, table: str) -> DataFrame:
+        if table not in self._loaders:
+            loader = LandingLoader(self._spark, self.options.for_stage(f"load_{table}"), table)
+            self.start(loader, loader.files())
+            self.finish_stage()
+            self._loaders[table] = loader
+        return self._loaders[table].rows.stream(paced_reader(self._spark, self.options))

@@ -5,37 +5,48 @@ from __future__ import annotations
 import math
 from datetime import date
 from functools import cached_property, partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boardwatch.folders import Folder
 from boardwatch.functions.chess import outcome, ratings_plausible
-from boardwatch.functions.times import day_of
+from boardwatch.functions.times import EPOCH, day_of
 from boardwatch.models.examples import clean_examples, retally, tally
 from boardwatch.models.linear import PROBABILITY_SETTINGS, WinnerModel, with_models
-from boardwatch.operators.picks import first_per
 from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import DATE, DOUBLE, INT, LONG, RATINGS, TEXT, TIME, record
+from boardwatch.schemas import (
+    DATE,
+    DOUBLE,
+    ENDED_TOPIC,
+    INT,
+    LIVE_TOPIC,
+    LONG,
+    RATINGS,
+    TEXT,
+    TIME,
+    record,
+)
 from boardwatch.session import cached, cut_lineage, side_by_side
-from boardwatch.sinks.tables import AppendTable, MergedTable, UpsertTable, Versions
+from boardwatch.sinks.tables import AppendTable, DayTable, Versions, days_of
 from boardwatch.sources.training import read_training
-from boardwatch.streaming.job import MergeJob
+from boardwatch.streaming.homes import per_game
+from boardwatch.streaming.job import MergeJob, Queries
 
-_VERDICT = record(id=TEXT, day=DATE, loss=DOUBLE, correct=LONG)
-_DAY = record(day=DATE, games=LONG, loss=DOUBLE, correct=LONG)
+# The version that knows only the training games.
+FIRST_VERSION = EPOCH.date()
+MIN_NEW_GAMES = 10
 
-_MESSAGE = record(message_id=LONG, sent_at=TIME, id=TEXT, white_rating=INT, black_rating=INT)
+_EXAMPLE = record(white_rating=INT, black_rating=INT, label=TEXT)
 _VERSIONED_FORECAST = record(
-    _MESSAGE,
+    record(message_id=LONG, sent_at=TIME, id=TEXT, white_rating=INT, black_rating=INT),
     record(model_version=DATE, predicted_label=TEXT),
     record(p_black=DOUBLE, p_draw=DOUBLE, p_white=DOUBLE),
 )
 
-# The loss for an outcome that the model rules out. An infinite one could not be taken back.
-_RULED_OUT_LOSS = 100.0
-
 
 def stream_prediction_accuracy(
     spark: SparkSession,
@@ -52,25 +63,74 @@ def stream_model_refresh(
     data_dir: str,
     options: RunOptions = RunOptions(),
     training_csv: str | None = None,
+    min_new_games: int = MIN_NEW_GAMES,
 ) -> DataFrame:
-    """Score the live topic with a model that is retrained daily, and record each row's version."""
-    training = read_training(spark, data_dir, training_csv)
-    return RefreshingScorer(spark, options, training).run(data_dir)
+    """Score the live topic with a model that is retrained daily, and record each row's version.
+
+    Training and scoring are two queries, so scoring never waits for a fit. A single run trains
+    first, and so scores every day with its own version.
+    """
+    options = options.resolved(spark)
+    versions = DailyModels(spark, f"{options.target}/models")
+    trainer = Retrainer(spark, options.for_stage("train"), versions, min_new_games)
+    trainer.begin_with(read_training(spark, data_dir, training_csv))
+    scorer = RefreshingScorer(spark, options.for_stage("score"), versions)
+    with Queries(spark, data_dir, options) as queries:
+        queries.start(trainer)
+        queries.finish_stage()
+        queries.start(scorer)
+        queries.finish()
+    return scorer.result()
+
+
+class Ledger(MergeJob):
+    """Keeps each game's latest entry in `entries`, and their sums per result day in `sums`.
+
+    `prepare` gives a game's `id`, home `day`, `ended_on`, `keys` and `figures`. Its old entry is
+    taken out of the sums and the new one put in, so a correction may even move it to another day.
+    """
+
+    output_mode = "update"
+    keys: ClassVar[StructType] = record()
+    figures: ClassVar[StructType]
+
+    def __init__(self, spark: SparkSession, options: RunOptions):
+        super().__init__(spark, options)
+        summed = record(self.keys, self.figures, day=DATE)
+        self.entries = DayTable(spark, self.path("entries"), record(summed, id=TEXT, ended_on=DATE))
+        self.sums = DayTable(spark, self.path("sums"), summed)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        entries = cut_lineage(batch)
+        if not self.sums.has(batch_id):
+            outdated = self.entries.read(days_of(entries), entries.select("id"))
+            self.post(batch_id, self._signed(outdated, -1).union(self._signed(entries, 1)))
+        self.entries.replace(batch_id, entries, entries.select("day", "id"))
+
+    def post(self, batch_id: int, changes: DataFrame) -> None:
+        totals = [F.sum(name).alias(name) for name in self.figures.names]
+        by = ["day", *self.keys.names]
+        self.sums.merge(batch_id, changes, lambda rows: rows.groupBy(*by).agg(*totals))
 
-class ForecastJudge(MergeJob):
+    def is_applied(self, batch_id: int) -> bool:
+        return self.entries.has(batch_id)
+
+    def _signed(self, entries: DataFrame, sign: int) -> DataFrame:
+        figures = [(F.col(name) * sign).alias(name) for name in self.figures.names]
+        return entries.select(*self.keys.names, *figures, F.col("ended_on").alias("day"))
+
+
+class ForecastJudge(Ledger):
     """Judges the forecast for each game's first rated snapshot by that game's latest result.
 
-    Spark's state holds both for every game. When either changes, the game's entry in `verdicts` is
-    taken out of the sums in `days` and the new one put in, so corrections may even move its day.
+    Spark's state holds both for every game. An outcome that the model ruled out has an infinite
+    loss, which could not be taken back, so such games are counted apart.
     """
 
-    output_mode = "update"
+    figures = record(games=LONG, loss=DOUBLE, ruled_out=LONG, correct=LONG)
 
     def __init__(self, spark: SparkSession, options: RunOptions, training_games: DataFrame):
         super().__init__(spark, options)
-        self.verdicts = UpsertTable(spark, self.path("verdicts"), _VERDICT, ["id"])
-        self.days = MergedTable(spark, self.path("days"), _DAY, self._add_up)
         self._training_games = training_games
 
     @cached_property
@@ -85,81 +145,144 @@ class ForecastJudge(MergeJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         order = F.struct(*SEND_ORDER)
         is_rated = is_snapshot() & ratings_plausible()
-        result = F.struct(day_of("sent_at").alias("day"), outcome().alias("outcome"))
-        games = (
-            decode(messages, "id", *RATINGS, "winner")
-            .where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(
-                F.min_by(F.struct(*RATINGS), F.when(is_rated, order)).alias("first"),
-                F.max_by(result, F.when(is_result(), order)).alias("last"),
-            )
-            .select("id", "first.*", "last.*")
-            .dropna()
+        result = F.struct(day_of("sent_at").alias("ended_on"), outcome().alias("outcome"))
+        games = per_game(
+            decode(messages, "id", *RATINGS, "winner"),
+            F.col("sent_at"),
+            F.min_by(F.struct(*RATINGS), F.when(is_rated, order)).alias("first"),
+            F.max_by(result, F.when(is_result(), order)).alias("last"),
         )
+        judged = games.select("id", "day", "first.*", "last.*").dropna()
         forecast = self.model.forecast()
-        verdicts = games.select(
-            "id",
-            "day",
-            (-forecast.log_probability(F.col("outcome"))).alias("loss"),
+        loss = -forecast.log_probability(F.col("outcome"))
+        return judged.select(
+            *("id", "day", "ended_on"),
+            F.lit(1).alias("games"),
+            F.when(loss == math.inf, 0.0).otherwise(loss).alias("loss"),
+            (loss == math.inf).cast("long").alias("ruled_out"),
             (forecast.label() == F.col("outcome")).cast("long").alias("correct"),
         )
-        return verdicts.replace(math.inf, _RULED_OUT_LOSS, "loss")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = cut_lineage(batch)
-        outdated = self.verdicts.read(verdicts.select("id"))
-        self.days.merge(batch_id, self._signed(outdated, -1).union(self._signed(verdicts, 1)))
-        self.verdicts.upsert(batch_id, verdicts)
+    def result(self) -> DataFrame:
+        loss = F.when(F.col("ruled_out") > 0, math.inf).otherwise(F.col("loss") / F.col("games"))
+        days = self.sums.read().where(F.col("games") > 0)
+        return days.select("day", "games", loss.alias("log_loss"), "correct")
 
-    def is_applied(self, batch_id: int) -> bool:
-        return self.verdicts.has(batch_id)
+
+class DailyModels:
+    """Folders `day=D`, each with a model that has learnt from no result of that day or later."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._folder.values_of("day")))
+
+    def load(self, day: date) -> WinnerModel:
+        return WinnerModel.load(self._spark, self._folder.child(f"day={day}"))
+
+    def fit(self, day: date, tallies: DataFrame) -> None:
+        model = WinnerModel.fit(tallies, PROBABILITY_SETTINGS)
+        self._folder.create(f"day={day}", partial(model.save, self._spark))
+
+
+class Retrainer(Ledger):
+    """Tallies each game's latest result, and fits a day's version when its first result arrives.
+
+    A version learns from the training games and the results of the days before. A day gets none if
+    fewer than `min_new_games` have come since the last version, so stray dates cost no fits.
+    """
+
+    topics = (ENDED_TOPIC,)
+    keys = _EXAMPLE
+    figures = record(games=LONG)
+
+    def __init__(
+        self, spark: SparkSession, options: RunOptions, versions: DailyModels, min_new_games: int
+    ):
+        super().__init__(spark, options)
+        self._versions = versions
+        self._min_new_games = min_new_games
+        self._history = Versions(spark, self.path("training_tallies"))
+
+    def begin_with(self, training_games: DataFrame) -> None:
+        """Tally the training games and fit the first version, unless an earlier run has."""
+        if self._history.latest() is None:
+            numbers = {name: F.col(name).cast("int") for name in RATINGS}
+            tallies = tally(clean_examples(training_games)).withColumns(numbers)
+            self._history.add(tallies.write.parquet)
+        if FIRST_VERSION not in self._versions.days():
+            self._versions.fit(FIRST_VERSION, self._training_tallies())
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        order = F.struct(*SEND_ORDER)
+        result = F.struct(day_of("sent_at").alias("ended_on"), outcome().alias("label"))
+        games = per_game(
+            decode(messages.where(is_result()), "id", *RATINGS, "winner"),
+            F.col("sent_at"),
+            F.max_by(F.struct(*RATINGS), F.when(ratings_plausible(), order)).alias("rated"),
+            F.max_by(result, order).alias("last"),
+        )
+        return games.select("id", "day", "rated.*", "last.*", F.lit(1).alias("games")).dropna()
+
+    def post(self, batch_id: int, changes: DataFrame) -> None:
+        if new_days := days_of(changes) - self.sums.days():
+            received = cut_lineage(self.sums.read().unionByName(changes))
+
+            def fit(day: date) -> None:
+                earlier = received.where(F.col("day") < day).drop("day")
+                self._versions.fit(day, retally(earlier.unionByName(self._training_tallies())))
+
+            side_by_side(self.spark, fit, self._due(new_days, received))
+        super().post(batch_id, changes)
 
     def result(self) -> DataFrame:
-        log_loss = (F.col("loss") / F.col("games")).alias("log_loss")
-        days = self.days.read().where(F.col("games") > 0)
-        return days.select("day", "games", log_loss, "correct")
+        return self.sums.read().where(F.col("games") > 0)
 
-    @staticmethod
-    def _signed(verdicts: DataFrame, sign: int) -> DataFrame:
-        figures = [F.lit(sign), F.col("loss") * sign, F.col("correct") * sign]
-        return verdicts.select("day", *figures).toDF(*_DAY.names)
+    def _due(self, new_days: set[date], received: DataFrame) -> list[date]:
+        fitted, due, unlearnt = self._versions.days(), [], 0
+        for day, games in sorted(received.groupBy("day").agg(F.sum("games")).collect()):
+            if day in fitted:
+                unlearnt = 0
+            elif day in new_days and unlearnt >= self._min_new_games:
+                due.append(day)
+                unlearnt = 0
+            unlearnt += games
+        return due
 
-    @staticmethod
-    def _add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("day").agg(*[F.sum(name).alias(name) for name in _DAY.names[1:]])
+    def _training_tallies(self) -> DataFrame:
+        return self._history.read(record(self.keys, self.figures))
 
 
 class RefreshingScorer(MergeJob):
-    """Appends each snapshot to `forecasts`, scored by the model version of the day it was sent.
+    """Appends each snapshot to `forecasts`, scored by the newest version that it may know.
 
-    A day's version is fitted when its first snapshot arrives, on the training games and on the
-    results received by then that were sent before that day, each game counted once. So no model
-    knows the future, the query never stops for a new one, and all of them stay in `models`.
-    Snapshots without two plausible ratings get no forecast.
+    That is the latest committed one up to the day on which it was sent. Snapshots without two
+    plausible ratings get no forecast.
     """
 
-    def __init__(self, spark: SparkSession, options: RunOptions, training_games: DataFrame):
+    topics = (LIVE_TOPIC,)
+
+    def __init__(self, spark: SparkSession, options: RunOptions, versions: DailyModels):
         super().__init__(spark, options)
-        labelled = record(_MESSAGE, label=TEXT)
-        self.results = MergedTable(spark, self.path("results"), labelled, self._first_per_game)
         self.forecasts = AppendTable(spark, self.path("forecasts"), _VERSIONED_FORECAST)
-        self._models = Folder(spark, self.path("models"))
-        self._training_games = training_games
+        self._versions = versions
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, "id", *RATINGS, "winner")
+        return decode(messages.where(is_snapshot()), "id", *RATINGS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as messages:
-            usable = messages.where(is_result() & F.col("id").isNotNull() & ratings_plausible())
-            self.results.merge(batch_id, usable.withColumn("label", outcome()))
-
-            snapshots = messages.where(is_snapshot()).withColumn("model_version", day_of("sent_at"))
-            days = snapshots.agg(F.collect_set("model_version")).first()[0]
-            self._fit_versions([day for day in days if not self._models.has(f"day={day}")])
-            models = {day: self.model_of(day) for day in days}
-            paired, forecast = with_models(snapshots, "model_version", models)
+        with cached(batch) as snapshots:
+            committed = self._versions.days()
+            chosen = {
+                day: max((made for made in committed if made <= day), default=FIRST_VERSION)
+                for day in {FIRST_VERSION, *days_of(snapshots, F.col("sent_at"))}
+            }
+            version_of = F.map_from_arrays(F.lit(list(chosen)), F.lit(list(chosen.values())))
+            versioned = snapshots.withColumn("model_version", version_of[day_of("sent_at")])
+            models = {made: self._versions.load(made) for made in set(chosen.values())}
+            paired, forecast = with_models(versioned, "model_version", models)
             label = forecast.label().alias("predicted_label")
             self.forecasts.append(batch_id, paired.select("*", label, *forecast.probabilities()))
 
@@ -168,26 +291,3 @@ class RefreshingScorer(MergeJob):
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
-
-    def model_of(self, day: date) -> WinnerModel:
-        return WinnerModel.load(self.spark, self._models.child(f"day={day}"))
-
-    def _fit_versions(self, days: list[date]) -> None:
-        """Fit and save the versions of these days, from one pass over the games."""
-        if not days:
-            return
-        numbers = {name: F.col(name).cast("int") for name in RATINGS}
-        history = tally(clean_examples(self._training_games)).withColumns(numbers)
-        received = tally(self.results.read(), day_of("sent_at").alias("day"))
-        tallies = cut_lineage(received.unionByName(history, allowMissingColumns=True))
-
-        def fit(day: date) -> None:
-            earlier = retally(tallies.where(F.col("day").isNull() | (F.col("day") < day)))
-            model = WinnerModel.fit(earlier, PROBABILITY_SETTINGS)
-            self._models.create(f"day={day}", partial(model.save, self.spark))
-
-        side_by_side(self.spark, fit, days)
-
-    @staticmethod
-    def _first_per_game(results: DataFrame) -> DataFrame:
-        return first_per(results, ["id"], SEND_ORDER)

@@ -6,24 +6,28 @@ Both jobs take the order of `message_id` to be the order of arrival, as it is in
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import instant
+from boardwatch.functions.times import instant, utc_time
+from boardwatch.operators.picks import last_per
 from boardwatch.operators.timeline import Previous, RunningMax, Timeline
 from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
 from boardwatch.schemas import ENDED_TOPIC, LONG, RESULT, RESULT_FIELDS, TEXT, TIME, record
-from boardwatch.session import cached
+from boardwatch.session import cached, cut_lineage
 from boardwatch.sinks.tables import AppendTable, Versions
-from boardwatch.streaming.clock import Clock
+from boardwatch.streaming.homes import with_batch_time
 from boardwatch.streaming.job import MergeJob
 
 MEMORY_HOURS = 24.0
+LEAP_HOURS = 6.0
 
 _MESSAGE = record(record(id=TEXT, message_id=LONG, sent_at=TIME), RESULT)
-_REMEMBERED = record(id=TEXT, clock=TIME)
+_REMEMBERED = record(id=TEXT, heard_at=TIME)
+_LAST_MESSAGE = record(topic=TEXT, id=TEXT, sent_at=TIME, clock=TIME)
 
 
 def stream_ended_once(
@@ -38,12 +42,15 @@ def stream_ended_once_expiring(
     data_dir: str,
     options: RunOptions = RunOptions(),
     memory_hours: float = MEMORY_HOURS,
+    leap_hours: float = LEAP_HOURS,
 ) -> DataFrame:
     """Emit each ended game once with bounded memory, and divert messages that come too late.
 
-    Returns the messages that were passed on or diverted, told apart by `disposition`.
+    Returns the messages that were passed on or diverted, told apart by `disposition`. A single
+    message that is more than `leap_hours` ahead of the others does not move the job's clock.
     """
-    return EndedOnceExpiring(spark, options, timedelta(hours=memory_hours)).run(data_dir)
+    memory, leap = timedelta(hours=memory_hours), timedelta(hours=leap_hours)
+    return EndedOnceExpiring(spark, options, memory, leap).run(data_dir)
 
 
 class EndedOnce(MergeJob):
@@ -64,12 +71,10 @@ class EndedOnce(MergeJob):
 
     def prepare(self, messages: DataFrame, ended_docs: DataFrame) -> DataFrame:
         mentions = _results(messages).unionByName(ended_docs.select("id"), allowMissingColumns=True)
-        # The current timestamp is one value per batch, and the same again if it is replayed.
         is_first_batch = F.min("batch_time") == F.max("batch_time")
         is_indexed = F.bool_or(F.col("message_id").isNull())
         touched = (
-            mentions.where(F.col("id").isNotNull())
-            .withColumn("batch_time", F.current_timestamp())
+            with_batch_time(mentions.where(F.col("id").isNotNull()))
             .groupBy("id")
             .agg(
                 F.min_by(F.struct(*_MESSAGE.names[1:]), "message_id").alias("first"),
@@ -91,54 +96,83 @@ class EndedOnce(MergeJob):
 class EndedOnceExpiring(MergeJob):
     """Appends first messages to `emitted` and forgets an id that has been silent for `memory`.
 
-    Time is the newest sending time among the results so far. A message that lies more than `memory`
-    behind it might repeat a forgotten game, so it goes to `late`; hence a plain copy of a message
-    is never emitted twice. A watermark would drop those messages unseen, and would move only
-    between batches, whereas here batching has no effect on the outcome.
+    Time is the newest trusted sending time so far. A time is trusted if the message before, of
+    another game, was sent at most `leap` earlier. So a lone wrong time never moves the clock, while
+    after a real outage the second game does. A message dated more than `leap` after the real time
+    goes to `early`.
+
+    A message that lies more than `memory` behind the clock might repeat a forgotten game, so it
+    goes to `late`; hence a plain copy of a message is never emitted twice. A watermark would drop
+    those messages unseen, and would move only between batches, whereas here batching has no effect.
     """
 
     topics = (ENDED_TOPIC,)
 
-    def __init__(self, spark: SparkSession, options: RunOptions, memory: timedelta):
+    def __init__(
+        self, spark: SparkSession, options: RunOptions, memory: timedelta, leap: timedelta
+    ):
         super().__init__(spark, options)
         self._memory = memory
+        self._leap = leap
         self.emitted = AppendTable(spark, self.path("emitted"), _MESSAGE)
         self.late = AppendTable(spark, self.path("late"), _MESSAGE)
+        self.early = AppendTable(spark, self.path("early"), _MESSAGE)
         self.remembered = Versions(spark, self.path("remembered"))
-        self.clock = Clock(spark, self.path("clock"))
+        self.last_message = Versions(spark, self.path("last_message"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return _results(messages).where(F.col("id").isNotNull())
+        results = with_batch_time(_results(messages).where(F.col("id").isNotNull()))
+        is_early = F.col("sent_at") > utc_time(F.col("batch_time")) + self._leap
+        return results.select("topic", *_MESSAGE.names, is_early.alias("is_early"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        before = instant(self.clock.now())
         with cached(batch) as results:
-            newest = results.agg(F.max("sent_at")).first()[0]
-            log = Timeline.of(results, ["topic"], ["message_id"])
-        timed = log.scan(clock=RunningMax(F.greatest("sent_at", before))).rows
-        is_late = F.col("sent_at") < F.col("clock") - self._memory
-        self.late.append(batch_id, timed.where(is_late))
+            self.early.append(batch_id, results.where("is_early"))
+            timed = cut_lineage(self._with_clock(results.where(~F.col("is_early"))))
+        last = cut_lineage(last_per(timed, ["topic"], ["message_id"]).select(*_LAST_MESSAGE.names))
+        messages = timed.where(F.col("message_id").isNotNull())
+        self.late.append(batch_id, messages.where(self._is_forgotten("sent_at")))
 
         # Remembered ids have no message_id, which puts them ahead of the batch's messages.
-        known = self.remembered.read(_REMEMBERED)
-        mentions = timed.where(~is_late).unionByName(known, allowMissingColumns=True)
+        mentions = (
+            messages.where(~self._is_forgotten("sent_at"))
+            .withColumn("heard_at", F.greatest("clock", "sent_at"))
+            .unionByName(self.remembered.read(_REMEMBERED), allowMissingColumns=True)
+        )
         by_game = Timeline.of(mentions, ["id"], ["message_id"])
-        is_repeat = (F.col("last_heard") >= F.col("clock") - self._memory).eqNullSafe(True)
-        judged = by_game.scan(last_heard=Previous("clock")).rows
-        self.emitted.append(batch_id, judged.where(F.col("message_id").isNotNull() & ~is_repeat))
+        judged = by_game.scan(latest=RunningMax("heard_at")).scan(last_heard=Previous("latest"))
+        is_first = F.col("last_heard").isNull() | self._is_forgotten("last_heard")
+        self.emitted.append(batch_id, judged.rows.where(F.col("message_id").isNotNull() & is_first))
 
         if not self.remembered.has(batch_id):
-            is_recent = F.col("clock") >= F.greatest(before, instant(newest)) - self._memory
-            recent = by_game.rows.where(is_recent).groupBy("id").agg(F.max("clock").alias("clock"))
+            now = instant(last.agg(F.max("clock")).first()[0]).alias("clock")
+            games = by_game.rows.groupBy("id").agg(F.max("heard_at").alias("heard_at"), now)
+            recent = games.where(~self._is_forgotten("heard_at")).drop("clock")
             self.remembered.add(recent.write.parquet, batch_id)
-        self.clock.advance(batch_id, newest)
+        self.last_message.add(last.write.parquet, batch_id)
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.clock.has(batch_id)
+        return self.last_message.has(batch_id)
 
     def result(self) -> DataFrame:
-        emitted = self.emitted.read().withColumn("disposition", F.lit("emitted"))
-        return emitted.unionByName(self.late.read().withColumn("disposition", F.lit("late")))
+        tables = {"emitted": self.emitted, "late": self.late, "early": self.early}
+        parts = [rows.read().withColumn("disposition", F.lit(to)) for to, rows in tables.items()]
+        return reduce(DataFrame.union, parts)
+
+    def _with_clock(self, results: DataFrame) -> DataFrame:
+        """The results with the `clock` at each, behind the last one before them."""
+        earlier = self.last_message.read(_LAST_MESSAGE).withColumnRenamed("clock", "carried")
+        log = Timeline.of(
+            results.unionByName(earlier, allowMissingColumns=True), ["topic"], ["message_id"]
+        )
+        is_near = F.col("sent_at") <= F.col("before.sent_at") + self._leap
+        trusted = F.when(is_near & (F.col("before.id") != F.col("id")), F.col("sent_at"))
+        paired = log.scan(before=Previous(F.struct("id", "sent_at")))
+        timed = paired.scan(clock=RunningMax(F.coalesce("carried", trusted)))
+        return timed.rows.select("topic", *_MESSAGE.names, "clock")
+
+    def _is_forgotten(self, at: str) -> Column:
+        return (F.col(at) < F.col("clock") - self._memory).eqNullSafe(True)
 
 
 def _results(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from boardwatch.operators.wire import decode, is_result
 from boardwatch.options import RunOptions
 from boardwatch.schemas import DATE, DOUBLE, ENDED_TOPIC, INDICES, INT, LONG, RATINGS, TEXT, record
 from boardwatch.session import cut_lineage
-from boardwatch.sinks.tables import MergedTable, Versions
+from boardwatch.sinks.tables import DayTable, Published, Versions
 from boardwatch.streaming.job import MergeJob
 
 _DAILY_KEY = record(day=DATE, speed=TEXT, opening_name=TEXT, winner=TEXT)
@@ -52,33 +52,39 @@ def daily_panel_counts_merge(
 
 
 class PanelJob(MergeJob):
-    """Counts values in Spark's state, and replaces `panels` from those counts after every batch."""
+    """Counts values in Spark's state, and replaces `panels` from those counts after every batch.
+
+    `result` reads a numbered copy, which a running job does not take away from under it.
+    """
 
     output_mode = "complete"
     schema: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.panels = Versions(spark, self.path("panels"))
+        self.panels = Published(spark, self.path("panels"))
+        self._versions = Versions(spark, self.path("panel_versions"))
 
     @abstractmethod
     def draw(self, counts: DataFrame) -> DataFrame:
         """The panels for the counts so far."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.panels.add(self.draw(cut_lineage(batch)).write.parquet, batch_id)
+        drawn = self.panels.write(self.draw(cut_lineage(batch)))
+        self._versions.add(drawn.write.parquet, batch_id)
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.panels.has(batch_id)
+        return self._versions.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.panels.read(self.schema)
+        return self._versions.read(self.schema)
 
 
 class Dashboard(PanelJob):
     """Its state is one count per opening, winner and rating."""
 
     reads = INDICES
+    paces_all = True
     schema = record(panel=TEXT, pos=INT, bucket=TEXT, cnt=LONG, pct=DOUBLE)
 
     def prepare(self, ended_docs: DataFrame, live_docs: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ class DailyCounts(MergeJob):
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
         schema = record(_DAILY_KEY, documents=LONG, last_doc_id=LONG)
-        self.counts = MergedTable(spark, self.path("daily_counts"), schema, self._add_up)
+        self.counts = DayTable(spark, self.path("daily_counts"), schema)
 
     def prepare(self, documents: DataFrame) -> DataFrame:
         return documents.select(
@@ -136,7 +142,7 @@ class DailyCounts(MergeJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch_id, batch)
+        self.counts.merge(batch_id, batch, self._add_up)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.counts.has(batch_id)

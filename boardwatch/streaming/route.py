@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from boardwatch.operators.wire import validate, with_topic
 from boardwatch.options import RunOptions
-from boardwatch.schemas import TABLES, TEXT, record
+from boardwatch.schemas import INT, LONG, TABLES, TEXT, TOPICS, record
 from boardwatch.sinks.streams import FileSink, StreamSink
 from boardwatch.sources.brokers import ROUTED_EVENT, FolderBroker, broker_of
+from boardwatch.sources.streams import open_stream
 from boardwatch.streaming.job import AppendJob
 
+# The order of a batch's messages. The hash only makes it the same on a replay.
+_ARRIVAL = record(source=INT, id=LONG, hash=LONG)
+
 
 def route_intake_to_topics(
     spark: SparkSession, data_dir: str, options: RunOptions = RunOptions()
@@ -38,7 +43,36 @@ class Router(AppendJob):
         return broker_of(self.options) or FolderBroker(self.path(self.table))
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return with_topic(events)
+        arrival = F.struct(F.lit(1), "intake_id", F.xxhash64("sent_at", "payload")).cast(_ARRIVAL)
+        return with_topic(events).withColumn("arrival", arrival)
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return self.sink.writer(self.transform(events))
+
+
+class BacklogRouter(Router):
+    """A router that also fills the broker with its backlog, the table `topic_messages`.
+
+    Those messages keep their topics, and stand before the events that arrive with them.
+    """
+
+    reads = ("intake_events", "topic_messages")
+
+    def source(self, data_dir: str, table: str) -> DataFrame:
+        if table == self.reads[0]:
+            return super().source(data_dir, table)
+        from_table = RunOptions(checkpoint=self.options.checkpoint, every=self.options.every)
+        return open_stream(self.spark, data_dir, table, from_table)
+
+    def writer(self, events: DataFrame, messages: DataFrame) -> DataStreamWriter:
+        backlog = messages.where(F.col("topic").isin(*TOPICS)).select(
+            "sent_at",
+            "topic",
+            F.col("payload").cast("string"),
+            F.struct(F.lit(0), "message_id", F.lit(0)).cast(_ARRIVAL).alias("arrival"),
+        )
+        routed = self.transform(events).unionByName(backlog, allowMissingColumns=True)
+        return self.sink.writer(routed)
 
 
 class DeadLetters(AppendJob):

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import slot_of
+from boardwatch.functions.times import day_of, slot_of
 from boardwatch.operators.wire import decode, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import LIVE_TOPIC, LONG, SIDES, TEXT, TIME, record
-from boardwatch.sinks.tables import MergedTable, UpsertTable
+from boardwatch.schemas import DATE, LIVE_TOPIC, LONG, SIDES, TEXT, TIME, record
+from boardwatch.session import cached, cut_lineage
+from boardwatch.sinks.tables import DayTable, days_of
+from boardwatch.streaming.homes import apart, at_home, beside, per_game
 from boardwatch.streaming.job import MergeJob
 
 # A longer pause ends a session.
@@ -39,17 +41,21 @@ class PlayerSessions(MergeJob):
     then its visits with no earlier slot inside it, so sessions follow from `slots` alone, whose
     rows per player depend on the calendar and not on the number of games.
 
+    Visits lie at their game's home, slots at their own day, and sessions at the day of their end.
+    A batch reads the last two only from the day of its oldest message on.
+
     Spark's own session windows would take all appearances of a player through one task, and could
     not count distinct games.
     """
 
     topics = (LIVE_TOPIC,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.visits = MergedTable(spark, self.path("visits"), _VISIT, _per_visit)
-        self.slots = MergedTable(spark, self.path("slots"), _SLOT, _per_slot)
-        self.sessions = UpsertTable(spark, self.path("sessions"), _SESSION, _SESSION.names[:2])
+        self.visits = DayTable(spark, self.path("visits"), record(_VISIT, day=DATE))
+        self.slots = DayTable(spark, self.path("slots"), record(_SLOT, day=DATE))
+        self.sessions = DayTable(spark, self.path("sessions"), record(_SESSION, day=DATE))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         appearances = decode(messages.where(is_snapshot()), "id", *SIDES).select(
@@ -60,30 +66,58 @@ class PlayerSessions(MergeJob):
             F.col("sent_at").alias("last_at"),
             F.lit(1).alias("appearances"),
         )
-        return appearances.where(F.col("player").isNotNull())
+        named = appearances.where(F.col("player").isNotNull())
+        games = per_game(decode(messages.where(is_snapshot()), "id"), F.col("sent_at"))
+        return beside(named, games)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_visits = self.visits.merge(batch_id, batch)
-        known_visits = self.visits.read_before(batch_id, new_visits.select("player", "id"))
-        changes = self.slots.merge(batch_id, _slot_changes(new_visits, known_visits))
-        players = changes.select("player")
-        slots = self.slots.read_before(batch_id, players).union(changes)
-        self.sessions.replace(batch_id, players, _sessions(slots))
+        with cached(batch):
+            appearances, games = apart(batch)
+            new_visits = cut_lineage(_per_visit(at_home(appearances, games)))
+        known_visits = self.visits.read(days_of(new_visits), new_visits.select("player", "id"))
+        changes = _slot_changes(new_visits, known_visits).withColumn("day", day_of("slot"))
+        changes = cut_lineage(_per_slot(changes))
+        # A table is written before those that it follows from, so a replay finds them unchanged.
+        if not self.sessions.has(batch_id) and (days := days_of(changes)):
+            self._update_sessions(batch_id, changes, min(days))
+        self.slots.merge(batch_id, changes, _per_slot)
+        self.visits.merge(batch_id, new_visits.where(F.col("id").isNotNull()), _per_visit)
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.sessions.has(batch_id)
+        return self.visits.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("day")
+
+    def _update_sessions(self, batch_id: int, changes: DataFrame, since: date) -> None:
+        """Rebuild the changed players' sessions from midnight of the day `since` on.
+
+        A session that began before then can only grow. It stands in for all the slots that it has
+        counted already, so even one that never ends is not read again.
+        """
+        players, midnight = changes.select("player"), F.lit(since).cast(TIME)
+        recent = [day for day in self.sessions.days() if (day - since).days >= -1]
+        stored = self.sessions.read(recent, players)
+        outdated = cut_lineage(stored.where(F.col("session_end") + MAX_PAUSE >= midnight))
+        begun = outdated.where(F.col("session_start") < midnight)
+
+        slots = self.slots.read([day for day in self.slots.days() if day >= since], players)
+        is_counted = (F.col("first_at") <= F.col("session_end")).eqNullSafe(True)
+        ends = begun.select("player", "session_end")
+        uncounted = slots.join(ends, "player", "left").where(~is_counted).drop("session_end")
+        as_slots = begun.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
+        parts = uncounted.unionByName(changes).unionByName(as_slots, allowMissingColumns=True)
+        sessions = cut_lineage(_sessions(parts).withColumn("day", day_of("session_end")))
+        self.sessions.replace(batch_id, sessions, outdated.select("day", "player", "session_start"))
 
 
 def _per_visit(visits: DataFrame, *also: Column) -> DataFrame:
-    return visits.groupBy("player", "id", "slot").agg(*_extent(), *also)
+    return visits.groupBy("player", "id", "slot", "day").agg(*_extent(), *also)
 
 
 def _per_slot(slots: DataFrame) -> DataFrame:
     games = F.sum("games").alias("games")
-    return slots.groupBy("player", "slot", "earlier_slot").agg(*_extent(), games)
+    return slots.groupBy("player", "slot", "earlier_slot", "day").agg(*_extent(), games)
 
 
 def _slot_changes(new: DataFrame, known: DataFrame) -> DataFrame:

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import instant, slot_of
+from boardwatch.operators.joins import lookup
 from boardwatch.operators.wire import decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
-from boardwatch.schemas import BOOLEAN, LONG, TEXT, TIME, record
-from boardwatch.sinks.tables import MergedTable, UpsertTable
+from boardwatch.schemas import DATE, LONG, TEXT, TIME, record
+from boardwatch.session import cached, cut_lineage
+from boardwatch.sinks.tables import DayTable, Versions
 from boardwatch.streaming.clock import Clock
+from boardwatch.streaming.homes import apart, at_home, beside, per_game
 from boardwatch.streaming.job import MergeJob
 
 TIMEOUT = timedelta(minutes=30)
 
 _SLOT = record(
-    id=TEXT, slot=TIME, first_at=TIME, last_at=TIME, snapshots=LONG, ended_at=TIME, newest=TIME
+    id=TEXT, slot=TIME, first_at=TIME, last_at=TIME, snapshots=LONG, ended_at=TIME, day=DATE
 )
-_TIMEOUT = record(id=TEXT, silent_since=TIME, expired_at=TIME, snapshots=LONG, raised=BOOLEAN)
+_TIMEOUT = record(id=TEXT, silent_since=TIME, expired_at=TIME, snapshots=LONG, day=DATE)
 
 
 def stream_stale_games(
@@ -31,58 +34,65 @@ def stream_stale_games(
 
 
 class StaleGames(MergeJob):
-    """Keeps in `timeouts` each silence that nothing has broken in time; alerts are those `raised`.
+    """Keeps in `alerts` each silence that nothing has broken in time.
 
-    A timeout is raised when the topics' clock passes it, and withdrawn if a late message disproves
-    it. `slots` sums up each game's messages per slot of the day. A slot is as long as the timeout,
-    so only its last snapshot can begin a silence, and even a game that never ends has just 48 rows
-    a day.
+    A timeout waits in `pending`, which holds only games in progress, until the topics' clock passes
+    it. It is withdrawn if a late message disproves it. `slots` sums up each game's messages per
+    slot of the day. A slot is as long as the timeout, so only its last snapshot can begin a
+    silence, and even a game that never ends has just 48 rows a day.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.slots = MergedTable(spark, self.path("slots"), _SLOT, _add_up)
+        self.slots = DayTable(spark, self.path("slots"), _SLOT)
+        self.alerts = DayTable(spark, self.path("alerts"), _TIMEOUT)
+        self.pending = Versions(spark, self.path("pending"))
         self.clock = Clock(spark, self.path("clock"))
-        self.timeouts = UpsertTable(spark, self.path("timeouts"), _TIMEOUT, _TIMEOUT.names[:3])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         sent_at = F.col("sent_at")
-        return decode(messages, "id").select(
+        signs = decode(messages, "id").select(
             "id",
+            "sent_at",
             slot_of("sent_at", TIMEOUT).alias("slot"),
             F.when(is_snapshot(), sent_at).alias("first_at"),
             F.when(is_snapshot(), sent_at).alias("last_at"),
             is_snapshot().cast("long").alias("snapshots"),
             F.when(is_result(), sent_at).alias("ended_at"),
-            sent_at.alias("newest"),
         )
+        return beside(signs, per_game(signs, sent_at))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.slots.merge(batch_id, batch)
-        newest = changed.agg(F.max("newest")).first()[0]
-        before = instant(self.clock.now())
-        is_overdue = F.col("expired_at") < F.greatest(before, instant(newest))
-        falling_due = self.timeouts.read().where(is_overdue & (F.col("expired_at") >= before))
-
-        games = changed.select("id").union(falling_due.select("id"))
-        slots = _add_up(self.slots.read_before(batch_id, games).union(changed).repartition("id"))
-        self.timeouts.replace(batch_id, games, _silences(slots).withColumn("raised", is_overdue))
+        with cached(batch):
+            signs, games = apart(batch)
+            newest, days = batch.agg(F.max("sent_at"), F.collect_set("day")).first()
+            changed = at_home(signs.where(F.col("id").isNotNull()), games)
+            self.slots.merge(batch_id, changed, _add_up)
+
+            others = lookup(self.pending.read(_TIMEOUT), games.select("id"), ["id"], "left_anti")
+            silences = _silences(self.slots.read(days, games.select("id")))
+            timeouts = cut_lineage(silences.unionByName(others))
+            is_overdue = F.col("expired_at") < F.greatest(*map(instant, (self.clock.now(), newest)))
+            self.alerts.replace(batch_id, timeouts.where(is_overdue), games.select("day", "id"))
+        if not self.pending.has(batch_id):
+            self.pending.add(timeouts.where(~is_overdue).write.parquet, batch_id)
         self.clock.advance(batch_id, newest)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.clock.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.timeouts.read().where("raised").drop("raised")
+        return self.alerts.read().drop("day")
 
 
 def _add_up(slots: DataFrame) -> DataFrame:
-    return slots.groupBy("id", "slot").agg(
+    return slots.groupBy("day", "id", "slot").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("snapshots").alias("snapshots"),
         F.min("ended_at").alias("ended_at"),
-        F.max("newest").alias("newest"),
     )
 
 
@@ -92,8 +102,9 @@ def _silences(slots: DataFrame) -> DataFrame:
     # Slots that hold only results sort first, and so are never taken for the next snapshot.
     in_order = game.orderBy("first_at")
     next_sign = F.least(F.lead("first_at").over(in_order), F.min("ended_at").over(game))
-    timeouts = slots.where(F.col("id").isNotNull()).select(
+    timeouts = slots.select(
         "id",
+        "day",
         F.col("last_at").alias("silent_since"),
         (F.col("last_at") + TIMEOUT).alias("expired_at"),
         F.sum("snapshots").over(in_order).alias("snapshots"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.functions.times import day_of
 from boardwatch.operators.picks import last_per
 from boardwatch.operators.wire import SEND_ORDER, decode, is_result, is_snapshot
 from boardwatch.options import RunOptions
 from boardwatch.schemas import (
-    BOOLEAN,
+    DATE,
     ENDED_TOPIC,
     LONG,
     RATINGS,
@@ -23,11 +24,15 @@ from boardwatch.schemas import (
     record,
 )
 from boardwatch.session import cached
-from boardwatch.sinks.tables import AppendTable, MergedTable, Versions
+from boardwatch.sinks.tables import AppendTable, DayTable, Published, Versions
 from boardwatch.sources.tables import read_games
+from boardwatch.streaming.homes import apart, at_home, beside, per_game
 from boardwatch.streaming.job import MergeJob
 
-_GAME = record(record(id=TEXT), RESULT, sent_at=TIME, message_id=LONG, indexed=BOOLEAN)
+_GAME = record(record(id=TEXT), RESULT, origin=TEXT, sent_at=TIME, message_id=LONG)
+
+# The number of the batch that holds the starting rows.
+_SEED = -1
 
 _ON_BOARD = ("speed", *SIDES, *RATINGS)
 _BOARD = record(
@@ -55,46 +60,52 @@ class EndedGames(MergeJob):
     """Keeps in `games` each game's most recently sent result; messages without an id go aside.
 
     `origin` tells whether a game was only in the index ('kept'), only in the topic ('inserted') or
-    in both ('updated').
+    in both ('updated'). `games` is partitioned by their homes; an indexed game's is the day of its
+    document.
     """
 
     topics = (ENDED_TOPIC,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.games = MergedTable(spark, self.path("games"), _GAME, self._latest)
+        self.games = DayTable(spark, self.path("games"), record(_GAME, day=DATE))
         self.quarantine = AppendTable(spark, self.path("quarantine"), TABLES["topic_messages"])
+        self._indexed = AppendTable(spark, self.path("indexed_homes"), record(id=TEXT, day=DATE))
 
     def seed(self, games: DataFrame) -> None:
         """Start a new table from the index. Its rows have no sending time, so any message wins."""
-        marks = {"sent_at": F.lit(None), "message_id": F.lit(None), "indexed": F.lit(True)}
-        self.games.seed(games.withColumns(marks))
+        marks = {"sent_at": F.lit(None), "message_id": F.lit(None), "origin": F.lit("kept")}
+        self.games.rewrite(_SEED, [], games.withColumns(marks | {"day": day_of("created_at")}))
+        if not self._indexed.has(_SEED):
+            self._indexed.append(_SEED, self.games.read())
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         with_copy = messages.where(is_result()).withColumn("raw", F.col("payload"))
         results = decode(with_copy, "id", *RESULT_FIELDS)
-        return results.withColumn("payload", F.when(F.col("id").isNull(), F.col("raw"))).drop("raw")
+        unkeyed_payload = F.when(F.col("id").isNull(), F.col("raw"))
+        sent = decode(messages.where(is_result()), "id").select("id", "sent_at")
+        mentions = sent.unionByName(self._indexed.stream(), allowMissingColumns=True)
+        homes = per_game(mentions, F.coalesce("day", day_of("sent_at")), rank=F.isnull("day"))
+        return beside(results.withColumn("payload", unkeyed_payload).drop("raw"), homes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as results:
+        with cached(batch):
+            results, homes = apart(batch)
             self.quarantine.append(batch_id, results.where(F.col("id").isNull()))
-            keyed = results.where(F.col("id").isNotNull())
-            self.games.merge(batch_id, keyed.withColumn("indexed", F.lit(False)))
+            keyed = results.where(F.col("id").isNotNull()).withColumn("origin", F.lit("inserted"))
+            self.games.merge(batch_id, at_home(keyed.drop("payload"), homes), self._latest)
 
     def is_applied(self, batch_id: int) -> bool:
         return self.games.has(batch_id)
 
     def result(self) -> DataFrame:
-        origin = (
-            F.when(F.col("message_id").isNull(), "kept")
-            .when(F.col("indexed"), "updated")
-            .otherwise("inserted")
-        )
-        return self.games.read().select("id", *RESULT_FIELDS, origin.alias("origin"), "message_id")
+        return self.games.read().select("id", *RESULT_FIELDS, "origin", "message_id")
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
-        return last_per(rows, ["id"], SEND_ORDER, indexed=F.bool_or("indexed"))
+        origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("updated")
+        return last_per(rows, ["id"], SEND_ORDER, origin=origin)
 
 
 class LiveBoard(MergeJob):
@@ -108,7 +119,8 @@ class LiveBoard(MergeJob):
 
     def __init__(self, spark: SparkSession, options: RunOptions = RunOptions()):
         super().__init__(spark, options)
-        self.board = Versions(spark, self.path("board"))
+        self.board = Published(spark, self.path("board"))
+        self._versions = Versions(spark, self.path("board_versions"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         games = decode(messages.where(is_snapshot() | is_result()), "id", *_ON_BOARD)
@@ -130,10 +142,10 @@ class LiveBoard(MergeJob):
         with cached(batch) as touched:
             untouched = self.result().join(touched, "id", "left_anti")
             board = untouched.unionByName(touched.where(~F.col("ended")).drop("ended"))
-            self.board.add(board.write.parquet, batch_id)
+            self._versions.add(self.board.write(board).write.parquet, batch_id)
 
     def is_applied(self, batch_id: int) -> bool:
-        return self.board.has(batch_id)
+        return self._versions.has(batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read(_BOARD)
+        return self._versions.read(_BOARD)

@@ -44,11 +44,33 @@ def write_table(data_dir: Path, name: str, rows: Iterable[dict], part: str | Non
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name])), path)
 
 
+def forget_last_commits(target: str) -> None:
+    """Leave each query as if it had stopped after writing its last batch, but before noting so."""
+    for log in Path(target).rglob("commits"):
+        last = max(log.glob("[0-9]*"), key=lambda commit: int(commit.name))
+        for file in [last, *log.glob(f".{last.name}.crc")]:
+            file.unlink()
+
+
 def message(message_id: int, topic: str, sent_at: datetime, **fields) -> dict:
     payload = json.dumps(fields).encode()
     return {"message_id": message_id, "topic": topic, "sent_at": sent_at, "payload": payload}
 
 
+def poll(poll_id: int, polled_at: datetime, *game_ids: str) -> dict:
+    """A successful poll of the blitz channel that shows the games in progress."""
+    body = "\n".join(json.dumps({"id": game, "status": "started"}) for game in game_ids)
+    origin = {"run_id": 1, "channel": "blitz", "http_status": 200}
+    return {"poll_id": poll_id, "polled_at": polled_at, "body": body} | origin
+
+
+def export(export_id: int, exported_at: datetime, game_id: str, **fields) -> dict:
+    """A complete export, by default of a game that has ended."""
+    side = {"user": {"name": "ann"}, "rating": 1500}
+    game = {"speed": "blitz", "status": "mate", "players": {"white": side, "black": side}}
+    return {"export_id": export_id, "exported_at": exported_at, "id": game_id} | game | fields
+
+
 def latest_games(ended_docs: Iterable[dict]) -> list[dict]:
     """Each game's last written result, with its outcome."""
     latest = {doc["id"]: doc for doc in sorted(ended_docs, key=lambda doc: doc["doc_id"])}
@@ -64,6 +86,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {name: getattr(maker, name)() for name in TABLES}
 
 
+def _moves(number: int) -> str | None:
+    """Lines that part at all depths, some with stray spaces."""
+    moves = ["e4", "E4", "Nf3"][number % 3 :] + ["Kf1", "Kf8"] * (number % 8 * 4)
+    moves += [f"a{number % 7}", f"b{number}"][: number % 5]
+    return [None, "", f" {'  '.join(moves)} ", *[" ".join(moves)] * 8][number % 11]
+
+
 class _Maker(random.Random):
     def feed_polls(self) -> list[dict]:
         def body():
@@ -86,6 +115,7 @@ class _Maker(random.Random):
     def game_exports(self) -> list[dict]:
         rows = [
             {"export_id": number, "exported_at": self._moment(INDEX_START, [0]), **self._nested()}
+            | {"moves": _moves(number)}
             for number in range(220)
         ]
         return rows + self.choices(rows, k=30)

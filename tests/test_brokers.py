@@ -1,6 +1,7 @@
 """Topics and indices in folders, on Kafka and on a search cluster. Host names are made up."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardwatch.operators.literals import literal_table
-from boardwatch.schemas import LONG, TEXT, TIME, record
+from boardwatch.schemas import LONG, TABLES, TEXT, TIME, record
 from boardwatch.sinks.streams import to_search_documents
 from boardwatch.sources.brokers import (
     ROUTED_EVENT,
@@ -92,7 +93,7 @@ def test_kafka_start_positions():
 
 def test_events_survive_the_form_of_kafka_records(spark):
     routed = literal_table(spark, [(2**40, SKIPPED_HOUR, "all_games", '{"id":"é"}')], ROUTED_EVENT)
-    stored = to_kafka_records(routed).withColumns(
+    stored = to_kafka_records(routed.withColumn("arrival", F.lit(0))).withColumns(
         {
             "value": F.col("value").cast("binary"),
             "partition": F.lit(3),
@@ -109,6 +110,21 @@ def test_events_survive_the_form_of_kafka_records(spark):
     assert tuple(foreign) == (position, "all_games", datetime(1970, 1, 1, 0, 1), payload, None)
 
 
+def test_the_results_of_a_game_share_a_key_and_keep_their_order(spark, options):
+    games = [{"id": f"game{n % 3}", "type": "ended" * (n % 2), "n": n} for n in range(30)]
+    events = [(game["n"], SKIPPED_HOUR, json.dumps(game)) for game in reversed(games)]
+    routed = Router(spark, options).transform(literal_table(spark, events, TABLES["intake_events"]))
+    sent = defaultdict(list)
+    for row in to_kafka_records(routed).withColumn("task", F.spark_partition_id()).collect():
+        if row.topic == "all_games":
+            sent[row.key, row.task].append(json.loads(row.value))
+        else:
+            assert row.key is None
+    assert sorted(key for key, _ in sent) == ["game0", "game1", "game2"]
+    for (key, _), results in sent.items():
+        assert results == [game for game in games[1::2] if game["id"] == key]
+
+
 def test_search_documents_have_a_key_and_an_iso_time(spark):
     rows = [(1, SKIPPED_HOUR, "a"), (1, SKIPPED_HOUR, None), (2, SKIPPED_HOUR, "a")]
     replayed = literal_table(spark, rows * 2, record(doc_id=LONG, created_at=TIME, id=TEXT))

@@ -31,8 +31,8 @@ def test_the_guide_to_the_jobs_lists_just_the_jobs():
 
 
 def test_a_report_takes_its_parameter_and_is_stored(main, awkward_dir, tmp_path):
-    main("biggest_upsets", "--data", awkward_dir, "--size", 1, "--output", tmp_path)
-    stored = sql_rows(awkward_dir, f"SELECT id FROM '{tmp_path}/version=0/*.parquet'")
+    main("biggest_upsets", "--data", awkward_dir, "--size", 1, "--output", tmp_path / "upsets")
+    stored = sql_rows(awkward_dir, f"SELECT id FROM '{tmp_path}/upsets/*.parquet'")
     leading = f"SELECT id FROM ({STATEMENTS['biggest_upsets']}) WHERE pos = 1"
     assert stored
     assert_same_rows(stored, sql_rows(awkward_dir, leading))

@@ -2,11 +2,16 @@
 
 import csv
 import re
+from collections import defaultdict
 from statistics import median
 
 import pytest
 
 from boardwatch.plans import training_data
+from boardwatch.schemas import RATINGS
+from boardwatch.sources.training import read_training_csv
+from tests import plain_models
+from tests.awkward import write_table
 from tests.compare import assert_same_rows, table_rows
 
 
@@ -33,3 +38,48 @@ def test_files_are_read_by_their_own_headers(spark, request, monkeypatch, folder
 
 def test_no_files_give_no_rows(spark, empty_dir):
     assert_same_rows(training_data.training_csv_load(spark, empty_dir), [])
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    games = [(f'game "{number}", too', "1500", "white") for number in range(5_000)]
+    with open(tmp_path / "games.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "white_rating", "winner"), *games])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    rows = read_training_csv(session, file.name)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(rows, games)
+
+
+@pytest.mark.parametrize("folder", ["given_dir", "awkward_dir", "empty_dir"])
+def test_the_merged_set_holds_each_agreed_game_once(spark, request, options, folder):
+    data_dir = request.getfixturevalue(folder)
+    lines = [row for file in table_rows(data_dir, "training_files") for row in plain_rows(file)]
+    candidates = [dict(zip(training_data.LOADED_COLUMNS, row[2:])) for row in lines if row[-1]]
+    ragged = len(lines) - len(candidates)
+    candidates += table_rows(data_dir, "training_games")
+    candidates += table_rows(data_dir, "{{training_csv_export}}")
+    copies = defaultdict(list)
+    for game in plain_models.clean(candidates):
+        ratings = [str(int(game[name])) for name in RATINGS]
+        copies[game["id"] or None].append((*ratings, game["label"]))
+    wanted = [(None, *facts, 1) for facts in copies.pop(None, [])]
+    wanted += [(game, *told[0], len(told)) for game, told in copies.items() if len(set(told)) == 1]
+
+    assert_same_rows(training_data.training_set_merge(spark, data_dir, options), wanted)
+    left_out = len(candidates) + ragged - sum(row[-1] for row in wanted)
+    assert spark.read.parquet(f"{options.target}/quarantine").count() == left_out
+
+
+def test_odd_ids_survive_the_merged_csv(spark, tmp_path, options):
+    ids = [" a ", "#b", '"', 'c,"d"\\', "\ufeffé", "id", " ", "\x00e\u2028"]
+    facts = {"white_rating": "0987", "black_rating": "1"}
+    games = [facts | {"id": game} for game in [*ids, "two\nlines", "disputed"]]
+    write_table(tmp_path, "training_games", [*games, games[-1] | {"winner": "white"}])
+    for name in ("training_files", "ended_docs"):
+        write_table(tmp_path, name, [])
+    for _ in range(2):
+        merged = training_data.training_set_merge(spark, str(tmp_path), options)
+    assert_same_rows(merged, [(game, "987", "1", "draw", 1) for game in ids])
+    reasons = spark.read.parquet(f"{options.target}/quarantine").select("id", "reason")
+    assert_same_rows(reasons, [("two\nlines", "bad_id"), *[("disputed", "disagreeing")] * 2])

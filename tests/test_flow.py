@@ -8,19 +8,27 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from boardwatch.options import RunOptions
 from boardwatch.plans.dashboard import dashboard_refresh
+from boardwatch.schemas import TOPICS
 from boardwatch.sources.tables import read_table
-from boardwatch.streaming.flow import broker_to_search_index, feed_to_dashboard
+from boardwatch.streaming.collect import ended_game_collect
+from boardwatch.streaming.flow import Flow, broker_to_search_index, feed_to_dashboard
+from boardwatch.streaming.ingest import topic_replay_since
+from boardwatch.streaming.job import LandingLoader
 from boardwatch.streaming.panels import Dashboard
 from boardwatch.streaming.route import route_intake_to_topics
-from tests.awkward import write_table
+from tests.awkward import forget_last_commits, write_table
 from tests.compare import assert_same_rows, decoded_messages, table_rows
 
 pytestmark = pytest.mark.slow
 
 START = datetime(2024, 3, 10, 2)
-STAGES = 6
+# Two loaders, two collectors, the router, its two consumers and the dashboard.
+STAGES = 8
 
 
 class Landing:
@@ -118,9 +126,47 @@ def test_intake_lines_are_routed_unchanged(spark, landing, from_landing):
     assert_same_rows(routed, [(START, "all_games", ended)] * 2 + [(START, "real_time", "not json")])
 
 
-def test_every_intake_event_ends_up_in_one_index(spark, awkward_dir, tmp_path):
-    routed = table_rows(awkward_dir, "{{route_intake_to_topics}}")
-    write_table(tmp_path, "topic_messages", [e | {"message_id": e["intake_id"]} for e in routed])
+def test_a_consumer_with_a_start_time_gets_late_polls(spark, tmp_path, landing, from_landing):
+    consumer = RunOptions(target=str(tmp_path / "replay"), topics=f"{from_landing.target}/topics")
+    consumer = replace(consumer, start=str(START + timedelta(minutes=59)))
+    for minutes in ([60], [55, 65]):
+        for minute in minutes:
+            games = [game(f"{minute}-{number}") for number in range(5)]
+            landing.drop("feed_polls/channel=blitz", minute, *games)
+        with Flow(spark, "", from_landing) as flow:
+            flow.collect_and_route()
+        messages = topic_replay_since(spark, "", consumer).orderBy("message_id").collect()
+    assert [row.id[:2] for row in messages] == ["60"] * 5 + ["55"] * 5 + ["65"] * 5
+
+
+def test_corrections_further_down_a_file_add_nothing(spark, landing, from_landing):
+    ids = [f"game{number}" for number in range(100)]
+    landing.drop("feed_polls/channel=blitz", 1, *map(game, ids))
+    results = [game(game_id, status=status) for status in ("mate", "cheat") for game_id in ids]
+    landing.drop("game_exports", 2, *results)
+    emitted = ended_game_collect(spark, "", from_landing).select("id", "status")
+    assert_same_rows(emitted, [(game_id, "mate") for game_id in ids])
+
+
+def test_the_lines_of_a_split_file_get_rising_ids(spark, landing, from_landing):
+    session, lines = spark.newSession(), 500_000
+    session.conf.set("spark.sql.files.maxPartitionBytes", "600k")
+    landing.drop("intake_events", 0, *map(str, range(lines)))
+    loader = LandingLoader(session, from_landing, "intake_events")
+    loader.start(loader.files()).awaitTermination()
+    forget_last_commits(from_landing.checkpoint)
+    landing.drop("intake_events", -5, str(lines))
+    loader.start(loader.files()).awaitTermination()
+    rows = loader.result().toArrow().sort_by("intake_id").to_pydict()
+    assert len(set(rows["intake_id"])) == lines + 1
+    assert list(map(int, rows["payload"])) == list(range(lines + 1))
+
+
+def test_every_event_and_older_message_ends_up_in_one_index(spark, awkward, awkward_dir, tmp_path):
+    backlog = [message for message in awkward["topic_messages"] if message["topic"] in TOPICS]
+    events = table_rows(awkward_dir, "{{route_intake_to_topics}}")
+    log = backlog + sorted(events, key=lambda event: event["intake_id"])
+    write_table(tmp_path, "topic_messages", [m | {"message_id": n} for n, m in enumerate(log)])
     unindexed = dict.fromkeys(["rated", "status", "opening_name", "winner"])
     changes = {
         "all_games": {"index_name": "ended_docs"},
@@ -129,7 +175,8 @@ def test_every_intake_event_ends_up_in_one_index(spark, awkward_dir, tmp_path):
     wanted = [m | changes[m["topic"]] for m in decoded_messages(str(tmp_path))]
 
     documents = broker_to_search_index(spark, awkward_dir)
-    games = documents.drop("prediction", "predicted_label")
+    place = F.dense_rank().over(Window.orderBy("message_id")) - 1
+    games = documents.drop("prediction", "predicted_label").withColumn("message_id", place)
     assert_same_rows(games, [[doc[name] for name in games.columns] for doc in wanted])
     scored = documents.selectExpr("index_name", "prediction IS NOT NULL").distinct()
     assert_same_rows(scored, [("ended_docs", False), ("live_docs", True)])

@@ -3,11 +3,15 @@
 import csv
 import json
 import math
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from statistics import fmean
+from threading import Event
 
 import numpy as np
 import pytest
@@ -22,10 +26,10 @@ from boardwatch.models.linear import PROBABILITY_SETTINGS, Settings, WinnerModel
 from boardwatch.plans import training, validation
 from boardwatch.schemas import RATINGS
 from boardwatch.sinks.tables import Versions
-from boardwatch.sources.training import read_training
+from boardwatch.sources.training import MULTILINE_MARK, read_training
 from boardwatch.streaming import learning, score
 from tests import plain_models as plain
-from tests.awkward import latest_games, write_table
+from tests.awkward import TOPIC_START, latest_games, message, write_table
 from tests.compare import assert_same_rows, decoded_messages, table_rows
 
 
@@ -129,7 +133,8 @@ def test_training_from_a_csv_file_without_ids(spark, examples, tmp_path):
         writer = csv.DictWriter(file, ["opening_name", "winner", *RATINGS], extrasaction="ignore")
         writer.writeheader()
         writer.writerows(examples)
-    rows = training.winner_model_train(spark, "", training_csv=file.name).collect()
+    (tmp_path / MULTILINE_MARK).touch()
+    rows = training.winner_model_train(spark, "", training_csv=str(tmp_path)).collect()
     assert Counter(row.label for row in rows) == Counter(game["label"] for game in examples)
 
 
@@ -269,29 +274,116 @@ def test_streamed_accuracy_pairs_first_forecast_and_last_result(
 
 
 def test_each_model_version_learns_from_the_days_before(spark, awkward_dir, messages, examples):
-    results = [m for m in messages if m["topic"] == "all_games" and plain.is_plausible(m)]
-    first = {m["id"]: with_outcome(m) for m in reversed(results) if m["id"] is not None}
-    live = [message for message in messages if message["topic"] == "real_time"]
-    models = {
-        day: plain.multinomial(examples + [m for m in first.values() if m["sent_at"].date() < day])
-        for day in {message["sent_at"].date() for message in live}
-    }
-    expected = [
-        [m["message_id"], m["sent_at"].date()]
-        + (models[m["sent_at"].date()](m).tolist() if plain.is_plausible(m) else [None] * 3)
-        for m in live
-    ]
+    results = [m for m in messages if m["topic"] == "all_games" and m["id"] is not None]
+    rated = filter(plain.is_plausible, results)
+    ratings = {m["id"]: {name: m[name] for name in RATINGS} for m in rated}
+    last = {m["id"]: with_outcome(m) | ratings[m["id"]] for m in results if m["id"] in ratings}
+    models, learnt = {learning.FIRST_VERSION: plain.multinomial(examples)}, 0
+    for day in sorted({game["sent_at"].date() for game in last.values()}):
+        earlier = [game for game in last.values() if game["sent_at"].date() < day]
+        if len(earlier) - learnt >= learning.MIN_NEW_GAMES:
+            models[day], learnt = plain.multinomial(examples + earlier), len(earlier)
+    assert len(models) > 2
+    expected = []
+    for m in (message for message in messages if message["topic"] == "real_time"):
+        version = max(day for day in models if day <= m["sent_at"].date())
+        said = models[version](m).tolist() if plain.is_plausible(m) else [None] * 3
+        expected.append([m["message_id"], version, *said])
     forecasts = learning.stream_model_refresh(spark, awkward_dir)
     shown = forecasts.select("message_id", "model_version", *[f"p_{name}" for name in OUTCOMES])
     assert_same_rows(shown, expected, tol=1e-6)
 
 
-def test_late_results_change_no_version_that_has_scored(spark, awkward, tmp_path, options):
-    write_table(tmp_path, "training_games", awkward["training_games"])
-    live = [message for message in awkward["topic_messages"] if message["topic"] == "real_time"]
-    write_table(tmp_path, "topic_messages", live, "first")
-    before = learning.stream_model_refresh(spark, str(tmp_path), options).collect()
-    again = [m | {"message_id": -m["message_id"]} for m in awkward["topic_messages"]]
-    write_table(tmp_path, "topic_messages", again, "second")
-    after = learning.stream_model_refresh(spark, str(tmp_path), options)
-    assert_same_rows(after, before + [(-row[0], *row[1:]) for row in before])
+def rated(number, topic, day, game, winner=None):
+    sent_at = TOPIC_START + timedelta(days=day, seconds=number)
+    ratings = dict.fromkeys(RATINGS, 1500)
+    return message(number, topic, sent_at, id=game, winner=winner, **ratings)
+
+
+def even_games(*winners, **fields):
+    return [dict.fromkeys(RATINGS, "1500") | fields | {"winner": winner} for winner in winners]
+
+
+def test_a_version_learns_corrections_and_then_stays_as_it_is(spark, tmp_path, options):
+    def chances_of_white(part, *messages):
+        write_table(tmp_path, "topic_messages", messages, part)
+        scored = learning.stream_model_refresh(spark, str(tmp_path), options, min_new_games=1)
+        return [row.p_white for row in scored.orderBy("message_id").collect()]
+
+    write_table(tmp_path, "training_games", even_games(*OUTCOMES))
+    first = [rated(1, "all_games", 0, "a", "black"), rated(2, "real_time", 1, "b")]
+    assert chances_of_white("first", *first) == pytest.approx([1 / 3])
+
+    # The training games have been tallied, and are never read again.
+    (tmp_path / "training_games.parquet").write_text("spoilt for the test")
+    second = [rated(3, "all_games", 0, "a", "white"), rated(4, "all_games", 1, "b", "black")]
+    second.append(rated(5, "real_time", 1, "c"))
+    assert chances_of_white("second", *second) == pytest.approx([1 / 3, 2 / 4])
+    third = [rated(6, "all_games", 0, "late", "black"), rated(7, "real_time", 1, "c")]
+    assert chances_of_white("third", *third) == pytest.approx([1 / 3, 2 / 4, 2 / 4])
+
+
+def test_scoring_goes_on_during_a_fit(spark, tmp_path, options, monkeypatch):
+    fit, is_fitting, may_finish = learning.DailyModels.fit, Event(), Event()
+
+    def slow_fit(versions, day, tallies):
+        if day != learning.FIRST_VERSION:
+            is_fitting.set()
+            may_finish.wait()
+        fit(versions, day, tallies)
+
+    def wait_for(path):
+        deadline = time.monotonic() + 300
+        while not Path(options.target, path).exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    def send_snapshot(number):
+        write_table(tmp_path, "topic_messages", [rated(number, "real_time", 1, "c")], "_hidden")
+        folder = tmp_path / "topic_messages.parquet"
+        (folder / "_hidden.parquet").rename(folder / f"{number}.parquet")
+        wait_for(f"score/forecasts/batch={number}")
+
+    monkeypatch.setattr(learning.DailyModels, "fit", slow_fit)
+    write_table(tmp_path, "training_games", even_games(*OUTCOMES))
+    results = [rated(-2, "all_games", 0, "a"), rated(-1, "all_games", 1, "b")]
+    write_table(tmp_path, "topic_messages", results, "results")
+    session, endless = spark.newSession(), replace(options, every="200 milliseconds")
+    second_day = results[1]["sent_at"].date()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(learning.stream_model_refresh, session, str(tmp_path), endless, None, 1)
+        try:
+            assert is_fitting.wait(300)
+            wait_for("score/forecasts/batch=0")
+            send_snapshot(1)
+            may_finish.set()
+            wait_for(f"models/day={second_day}")
+            send_snapshot(2)
+        finally:
+            may_finish.set()
+            for query in session.streams.active:
+                query.stop()
+    scored = spark.read.parquet(f"{options.target}/score/forecasts")
+    versions = scored.select("message_id", "model_version")
+    assert_same_rows(versions, [(1, learning.FIRST_VERSION), (2, second_day)])
+
+
+def test_a_ruled_out_outcome_makes_the_loss_infinite_until_corrected(spark, tmp_path, options):
+    def loss_after(part, *messages):
+        write_table(tmp_path, "topic_messages", messages, part)
+        return learning.stream_prediction_accuracy(spark, str(tmp_path), options).first().log_loss
+
+    write_table(tmp_path, "training_games", even_games("white", "black"))
+    drawn = [rated(1, "real_time", 0, "a"), rated(2, "all_games", 0, "a")]
+    assert loss_after("first", *drawn) == math.inf
+    correction = rated(3, "all_games", 0, "a", "white")
+    assert loss_after("second", correction) == pytest.approx(math.log(2))
+
+
+def test_every_speed_reaches_the_forest(spark, tmp_path):
+    winners = {f"speed{number}": OUTCOMES[number % 3] for number in range(12)}
+    games = [game for speed, won in winners.items() for game in even_games(won, speed=speed)]
+    write_table(tmp_path, "training_games", games * 40)
+    examples = clean_examples(read_training(spark, str(tmp_path)))
+    scored = WinnerForest.fit(tally(examples, "speed")).predict(examples)
+    assert_same_rows(scored.select("speed", "predicted_label").distinct(), winners.items())

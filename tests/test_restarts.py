@@ -1,6 +1,8 @@
 """Streaming jobs give the same result however their input arrives and wherever they are stopped."""
 
+import os
 import random
+import time
 from bisect import bisect_left
 from dataclasses import replace
 from datetime import timedelta
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from boardwatch.catalog import JOBS
 from boardwatch.folders import Folder
 from boardwatch.options import RunOptions
-from tests.awkward import INDEX_START, write_table
+from tests.awkward import INDEX_START, forget_last_commits, write_table
 from tests.compare import STATEMENTS, assert_matches_statement, assert_same_rows
 
 pytestmark = pytest.mark.slow
@@ -60,6 +62,7 @@ class Arrivals:
         self.data.mkdir(parents=True)
         self.options = RunOptions(target=str(folder / "target"))
         self._job = job
+        self._began = time.time()
         self._parts = {name: self._cut(tables[name], parts) for name in STREAMED[job]}
         for name in tables.keys() - self._parts.keys():
             write_table(self.data, name, tables[name])
@@ -67,6 +70,8 @@ class Arrivals:
     def deliver(self, part: int) -> None:
         for name, parts in self._parts.items():
             write_table(self.data, name, parts[part], f"part{part}")
+            # A stream takes files by their times, which might otherwise tie.
+            os.utime(self.data / f"{name}.parquet/part{part}.parquet", (self._began + part,) * 2)
 
     def run(self, spark, **changes):
         return JOBS[self._job](spark, str(self.data), replace(self.options, **changes))
@@ -86,16 +91,13 @@ class Arrivals:
 def assert_as_in_one_run(spark, result, name, whole_dir):
     if name in STATEMENTS:
         assert_matches_statement(result, name, whole_dir)
-    else:
-        assert_same_rows(result, JOBS[name](spark, whole_dir).collect(), tol=1e-6)
-
-
-def forget_last_commits(target: str) -> None:
-    """Leave each query as if it had stopped after writing its last batch, but before noting so."""
-    for log in Path(target).rglob("commits"):
-        last = max(log.glob("[0-9]*"), key=lambda commit: int(commit.name))
-        for file in [last, *log.glob(f".{last.name}.crc")]:
-            file.unlink()
+        return
+    whole = JOBS[name](spark, whole_dir)
+    if name == "broker_to_search_index":
+        # The broker numbers messages as they arrive.
+        assert result.select("message_id").distinct().count() == whole.count()
+        result, whole = result.drop("message_id"), whole.drop("message_id")
+    assert_same_rows(result, whole.collect(), tol=1e-6)
 
 
 @pytest.mark.parametrize("name", STREAMED)

@@ -4,8 +4,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
-from boardwatch.plans import dashboard, exports, indices, saved_panels, training_data
-from boardwatch.sinks.tables import Versions
+from boardwatch.plans import dashboard, exports, indices, saved_panels, training, training_data
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.route import DeadLetters
 from boardwatch.streaming.upserts import EndedGames
@@ -80,7 +79,7 @@ def test_stored_envelopes_parse_back_to_their_rows(spark, awkward_dir, options):
 def test_panels_that_cannot_be_drawn_are_reported(spark, awkward_dir, options):
     saved_panels.saved_terms_panels(spark, awkward_dir, options)
     saved_panels.saved_histogram_panels(spark, awkward_dir, options)
-    reported = f"SELECT panel_id, problem FROM '{options.target}/skipped_*/*/*.parquet'"
+    reported = f"SELECT panel_id, problem FROM '{options.target}/skipped_*/*.parquet'"
     health = sql_rows(awkward_dir, STATEMENTS["saved_panel_health"])
     wanted = [(row[0], row[-1]) for row in health if row[-1] in ("no_index", "unknown_field")]
     assert {problem for _, problem in wanted} == {"no_index", "unknown_field"}
@@ -88,9 +87,19 @@ def test_panels_that_cannot_be_drawn_are_reported(spark, awkward_dir, options):
 
 
 def test_a_rerun_replaces_the_csv_export(spark, awkward_dir, empty_dir, options):
-    assert training_data.training_csv_export(spark, awkward_dir, options).count() > 0
-    assert training_data.training_csv_export(spark, empty_dir, options).count() == 0
-    assert Versions(spark, f"{options.target}/training_csv").numbers() == [0, 1]
+    path = f"{options.target}/training_csv"
+    for _ in range(2):
+        games = training_data.training_csv_export(spark, awkward_dir, options).count()
+    assert training.winner_model_train(spark, "", training_csv=path).count() == games > 0
+    training_data.training_csv_export(spark, empty_dir, options)
+    assert spark.read.csv(path, header=True).count() == 0
+
+
+def test_a_rerun_replaces_the_dashboard(spark, awkward_dir, options):
+    for _ in range(3):
+        panels = dashboard.dashboard_refresh(spark, awkward_dir, options)
+    stored = spark.read.parquet(f"{options.target}/dashboard").select(panels.columns)
+    assert_matches_statement(stored, "dashboard_refresh", awkward_dir)
 
 
 def test_the_split_depends_on_the_id_alone(spark, awkward, awkward_dir, tmp_path, options):
@@ -102,7 +111,7 @@ def test_the_split_depends_on_the_id_alone(spark, awkward, awkward_dir, tmp_path
     assert len(sides) == len(dict(sides)) and dict(sides)[None] == "train"
     tested = sum(side == "test" for _, side in sides)
     assert abs(tested - 0.2 * len(sides)) <= 2 * len(sides) ** 0.5 + 1
-    stored = {folder.name for folder in Path(options.target).glob("sets/*/split=*")}
+    stored = {folder.name for folder in Path(options.target).glob("sets/split=*")}
     assert stored == {"split=train", "split=test"}
 
     write_table(tmp_path, "training_games", games[::-3])
@@ -131,7 +140,20 @@ def test_the_dashboard_can_show_the_last_minutes(spark, awkward, awkward_dir, tm
 
 def test_compacted_indices_hold_the_same_documents_in_a_file_a_day(spark, awkward_dir, options):
     days = indices.index_compaction(spark, awkward_dir, options).count()
-    compacted = Versions(spark, f"{options.target}/compacted").latest()
-    documents = indices.all_indices_scan(spark, compacted)
+    documents = indices.all_indices_scan(spark, f"{options.target}/compacted")
     assert_matches_statement(documents, "all_indices_scan", awkward_dir)
     assert len(documents.inputFiles()) == days
+
+
+def test_compacting_again_writes_only_the_changed_days(spark, awkward, tmp_path, options):
+    def compacted_files():
+        indices.index_compaction(spark, str(tmp_path), options)
+        return set(Path(options.target).glob("compacted/*/day=*/*.parquet"))
+
+    for name in ("ended_docs", "live_docs"):
+        write_table(tmp_path, name, awkward[name][1:], "first")
+    before = compacted_files()
+    write_table(tmp_path, "live_docs", awkward["live_docs"][:1], "second")
+    assert len(compacted_files() - before) == 1
+    documents = indices.all_indices_scan(spark, f"{options.target}/compacted")
+    assert_matches_statement(documents, "all_indices_scan", str(tmp_path))

@@ -105,16 +105,18 @@ def test_arranged_rows_are_joined_where_they_lie(wide):
     assert plan_of(joined).count("Exchange hashpartitioning") == 2
 
 
-def test_a_large_static_table_is_narrowed_to_a_batch_before_its_shuffle(spark):
+@pytest.mark.parametrize(("keys", "narrowing"), [(30, "In(_hash"), (1_500, "LeftSemi")])
+def test_a_large_static_table_is_narrowed_to_a_batch_before_its_shuffle(spark, keys, narrowing):
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, 1000)
+    session.conf.set(BROADCAST_BYTES, 30_000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    table = StaticTable.of(session.range(ROWS).selectExpr("abs(id) AS key", "-id AS found"))
-    batch = session.range(4).selectExpr("id % 3 - 1 AS key")
-    joined = batch.transform(table.lookup_for(batch, ["key"]))
+    rows = session.range(ROWS).selectExpr("abs(id) AS key", "-id AS found")
+    table = StaticTable.of(rows, ["key"])
+    batch = session.range(keys + 1).selectExpr(f"int(id % {keys} - 1) AS key")
+    joined = batch.transform(table.lookup_for(batch))
     assert not table.is_small
-    assert "LeftSemi" in plan_of(joined).split("Exchange hashpartitioning")[-1]
-    assert_same_rows(joined, [(-1, None), (-1, None), (0, 0), (1, -1)])
+    assert narrowing in plan_of(joined).split("Exchange hashpartitioning")[-1]
+    assert_same_rows(joined, [(-1, None)] * 2 + [(key, -key) for key in range(keys - 1)])
 
 
 def test_a_table_is_broadcast_only_if_its_bytes_allow(spark):
@@ -135,5 +137,11 @@ def test_picks_take_whole_rows_with_their_nulls(spark):
 def test_top_rows_are_thinned_out_before_the_shuffle(wide):
     below_shuffle = plan_of(top_rows(skewed(wide), ["key"], ["id"], MAX_TOP_ROWS)).split("Exchange")
     assert "WindowGroupLimit" in below_shuffle[-1]
-    with pytest.raises(ValueError, match="Timeline"):
-        top_rows(skewed(wide), ["key"], ["id"], MAX_TOP_ROWS + 1)
+
+
+def test_more_top_rows_than_spark_thins_out(wide):
+    rows, size = skewed(wide), MAX_TOP_ROWS + 1
+    numbered = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id DESC) AS pos")
+    wanted = numbered.where(F.col("pos") <= size).collect()
+    assert max(row.pos for row in wanted) == size
+    assert_same_rows(top_rows(rows, ["key"], [F.desc("id")], size), wanted)

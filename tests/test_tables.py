@@ -1,44 +1,74 @@
 """Stored tables are replaced whole, take a batch once, and remove nothing but their own parts."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from boardwatch.folders import Folder
+from boardwatch.folders import REPLACED, Folder
 from boardwatch.operators.literals import literal_table
-from boardwatch.schemas import LONG, TEXT, record
-from boardwatch.sinks import tables
-from boardwatch.sinks.tables import KEPT_VERSIONS, AppendTable, MergedTable, UpsertTable, Versions
+from boardwatch.schemas import DATE, LONG, TEXT, record
+from boardwatch.sinks.tables import (
+    KEPT_VERSIONS,
+    AppendTable,
+    DayTable,
+    Published,
+    Versions,
+    publish,
+)
 from tests.compare import assert_same_rows
 
 COUNT = record(key=TEXT, n=LONG)
+DAILY = record(COUNT, day=DATE)
+MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
 
 def counts(spark, *rows):
     return literal_table(spark, rows, COUNT).coalesce(1)
 
 
+def daily(spark, *rows):
+    return literal_table(spark, rows, DAILY)
+
+
 def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+    return rows.groupBy("key", "day").agg(F.sum("n").alias("n"))
 
 
 def make_folder(path):
     Path(path).mkdir()
 
 
-def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
-    versions = Versions(spark, str(tmp_path))
-    assert_same_rows(versions.read(COUNT), [])
-    tables.publish(counts(spark, ("a", 1)), str(tmp_path))
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(counts(spark, ("a", 1)), path)
 
     def write_then_fail(path):
         counts(spark, ("b", 2)).write.parquet(path)
         raise OSError("disk full")
 
     with pytest.raises(OSError, match="disk full"):
-        versions.add(write_then_fail)
-    assert_same_rows(versions.read(COUNT), [("a", 1)])
+        Published(spark, path).replace(write_then_fail)
+    assert_same_rows(spark.read.parquet(path), [("a", 1)])
+
+
+def test_a_run_removes_its_own_copies_and_sets_an_older_one_aside(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(counts(spark, ("a", 0)), path)
+    later_run = Published(spark, path)
+    for number in (1, 2, 3):
+        later_run.write(counts(spark, ("a", number)))
+    assert_same_rows(spark.read.parquet(path), [("a", 3)])
+    (kept,) = (tmp_path / REPLACED).iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)), [("a", 0)])
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(counts(spark, ("a", 1)), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
@@ -63,25 +93,33 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
 
 
-def test_folding_keeps_the_sums_in_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FAN_IN", 2)
-    for run in ([0, 1, 2], [2, 3, 4, 4, 5, 6]):
-        table = MergedTable(spark, str(tmp_path), COUNT, add_up)
-        table.seed(counts(spark, ("a", 1000)))
-        for batch_id in run:
-            table.merge(batch_id, counts(spark, ("a", 2**batch_id), (None, 1), (None, 1)))
-
-    assert_same_rows(table.read(), [("a", 1127), (None, 14)])
-    assert_same_rows(table.read_before(6, counts(spark, ("a", 0)).select("key")), [("a", 1063)])
-    parts = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert parts == {"batches_-1_-1", "batches_0_3", "batches_4_5", "batches_6_6"}
-
-
-def test_replacing_rows_writes_only_the_differences(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), COUNT, ["key"])
-    table.upsert(0, counts(spark, ("a", 1), ("b", 1), ("c", 1), ("d", 1)))
-    scope = table.read().where("key < 'd'").select("key")
-    table.replace(1, scope, counts(spark, ("a", None), ("c", 1)))
-    assert_same_rows(table.read(), [("a", None), ("c", 1), ("d", 1)])
-    written = spark.read.parquet(str(tmp_path / "batches_1_1"))
-    assert_same_rows(written.select("key"), [("a",), ("b",)])
+def test_a_batch_rewrites_only_its_days_and_counts_once(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), DAILY)
+    table.merge(0, daily(spark, ("a", 1, MONDAY), ("a", 1, TUESDAY)), add_up)
+    untouched = table.read([MONDAY]).inputFiles()
+    for batch_id in (1, 1, 2):
+        table.merge(batch_id, daily(spark, ("a", 10, TUESDAY), (None, 1, TUESDAY)), add_up)
+    wanted = [("a", 1, MONDAY), ("a", 21, TUESDAY), (None, 2, TUESDAY)]
+    assert_same_rows(spark.read.parquet(str(tmp_path)), wanted)
+    assert table.read([MONDAY]).inputFiles() == untouched
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_a_stop_between_two_days_is_made_good(spark, tmp_path, monkeypatch):
+    old = daily(spark, ("a", 1, MONDAY), ("b", 1, TUESDAY), ("c", 1, TUESDAY))
+    DayTable(spark, str(tmp_path), DAILY).rewrite(0, [], old)
+    move_in = Folder.move_in
+
+    def move_then_fail(*arguments, **options):
+        move_in(*arguments, **options)
+        raise OSError("stopped")
+
+    scope = old.where("key < 'c'").select("day", "key")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_in", move_then_fail)
+        DayTable(spark, str(tmp_path), DAILY).replace(1, daily(spark, ("b", 2, TUESDAY)), scope)
+    assert spark.read.parquet(str(tmp_path)).where("key = 'b'").count() == 1
+
+    resumed = DayTable(spark, str(tmp_path), DAILY)
+    assert resumed.has(1)
+    assert_same_rows(resumed.read(), [("b", 2, TUESDAY), ("c", 1, TUESDAY)])
