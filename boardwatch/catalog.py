@@ -14,12 +14,15 @@ from boardwatch.plans import (
     feed,
     indices,
     monitoring,
+    move_tree,
     network,
     openings,
     players,
     ratings,
     results,
+    rollover,
     saved_panels,
+    search,
     topics,
     tracking,
     training,
@@ -86,8 +89,10 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         indices.all_indices_scan,
         indices.live_index_dedupe,
         indices.index_compaction,
+        rollover.index_rollover_catalog,
         indices.ended_result_conflicts,
         indices.index_field_profile,
+        search.ended_game_search,
         upserts.ended_games_upsert,
         upserts.live_board_upsert,
     ),
@@ -110,6 +115,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         openings.opening_outcomes_rollup,
         openings.top_openings_by_rating_band,
         openings.opening_weekly_trend,
+        move_tree.opening_move_tree,
         results.outcome_by_rating_gap,
         results.game_endings_cube,
         results.biggest_upsets,
@@ -133,6 +139,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Training data": (
         training_data.training_csv_load,
         training_data.training_csv_export,
+        training_data.training_set_merge,
         training_data.train_test_split_by_game,
         training_data.label_and_rating_index,
         training_data.live_feature_vectors,
