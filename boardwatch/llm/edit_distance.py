@@ -1,45 +1,49 @@
-"""Edit similarity of two lines. Spark's own `levenshtein` is quadratic even for near copies."""
+"""Edit similarity of two lines, counted in words."""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-_LANDMARK = 12
+# The table of distances is filled in stripes of so many rows, which bounds the memory.
+_STRIPE = 2_048
 
+# Most similar lines stay this close to the table's diagonal, however long they are.
+_NARROW_BAND = 128
 
-def is_similar(one: str, other: str, min_percent: int) -> bool:
+
+def is_similar(one: Sequence, other: Sequence, min_percent: int) -> bool:
     """Whether one minus the edit distance over the longer length is at least `min_percent`."""
     allowed = (100 - min_percent) * max(len(one), len(other)) // 100
     if abs(len(one) - len(other)) > allowed:
         return False
-    return _upper_bound(one, other) <= allowed or edit_distance(one, other) <= allowed
+    bands = sorted({min(allowed, _NARROW_BAND), allowed})
+    return any(edit_distance(one, other, band) <= allowed for band in bands)
+
+
+def edit_distance(one: Sequence, other: Sequence, band: int) -> int:
+    """The Levenshtein distance if that is at most `band`, and otherwise no less than it."""
+    steps = [1] * len(other)
+    for start in range(0, len(one), _STRIPE):
+        near = slice(max(start - band, 0), start + _STRIPE + band)
+        steps[near] = _last_row(one[start : start + _STRIPE], other[near], steps[near])
+    return len(one) + sum(steps)
+
 
+def _last_row(stripe: Sequence, other: Sequence, steps: list[int]) -> Iterator[int]:
+    """From the steps between neighbours in the row above a stripe, those in its last row.
 
-def edit_distance(one: str, other: str) -> int:
-    """Levenshtein distance, with a column of the table held as two integers (Myers, 1999)."""
+    A column is held as the bits of two integers: where it rises and where it falls (Myers, 1999).
+    """
     places = defaultdict(int)
-    for place, letter in enumerate(one):
-        places[letter] |= 1 << place
-    column = (1 << len(one)) - 1
+    for place, word in enumerate(stripe):
+        places[word] |= 1 << place
+    column, last = (1 << len(stripe)) - 1, len(stripe) - 1
     rises, falls = column, 0
-    for letter in other:
-        free = places[letter] | falls
+    for word, step in zip(other, steps):
+        free = places.get(word, 0) | falls | (step < 0)
         level = ((free & rises) + rises ^ rises) | free
-        gains = (falls | ~(level | rises)) << 1 | 1
-        losses = (rises & level) << 1
+        gains, losses = falls | ~(level | rises), rises & level
+        yield (gains >> last & 1) - (losses >> last & 1)
+        gains, losses = gains << 1 | (step > 0), losses << 1 | (step < 0)
         rises, falls = (losses | ~(level | gains)) & column, gains & level & column
-    return len(other) + rises.bit_count() - falls.bit_count()
-
-
-def _upper_bound(one: str, other: str) -> int:
-    """The cost of aligning the lines at stretches that they share, which is quick to find."""
-    if one == other:
-        return 0
-    if len(one) > 4 * _LANDMARK:
-        for cut in (len(one) // 2, len(one) // 3, 2 * len(one) // 3):
-            landmark, guess = one[cut : cut + _LANDMARK], cut * len(other) // len(one)
-            hits = {other.find(landmark, guess), other.rfind(landmark, 0, guess + _LANDMARK)} - {-1}
-            if hits:
-                hit = min(hits, key=lambda place: abs(place - guess))
-                return _upper_bound(one[:cut], other[:hit]) + _upper_bound(one[cut:], other[hit:])
-    return edit_distance(one, other)

@@ -59,7 +59,8 @@ def remove_repeated_lines(
 
     Args:
         max_distance: The most bits, of 64, in which the SimHashes of linked lines differ.
-        min_percent: Their least edit similarity: one minus the distance over the longer length.
+        min_percent: Their least edit similarity: one minus the words that must be inserted, deleted
+            or replaced, over the words of the longer line.
     """
     repeats = repeated_lines(docs, max_distance, min_percent)
     numbers = F.concat_ws(",", F.collect_set("line").cast("array<string>")).alias("numbers")
@@ -178,7 +179,8 @@ def _confirmed_groups(
     members = (
         suspects.join(stored_table(clusters.join(disputed, "cluster")), "node")
         .transform(with_components, groups)
-        .select("*", F.length("text").cast("long").alias("size"), F.explode(masks).alias("mask"))
+        .withColumn("size", F.array_size(F.split("text", " ")).cast("long"))
+        .withColumn("mask", F.explode(masks))
         .select(
             F.xxhash64("cluster", "mask", F.expr("simhash & mask")).alias("bucket"),
             *("node", "component", "simhash", "size"),
@@ -195,7 +197,8 @@ def _verdicts(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFr
 
     def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
         both = zip(texts.to_pylist(), others.to_pylist())
-        return pa.array([is_similar(*pair, min_percent) for pair in both], pa.bool_())
+        verdicts = [is_similar(a.split(" "), b.split(" "), min_percent) for a, b in both]
+        return pa.array(verdicts, pa.bool_())
 
     texts = suspects.select("node", "text")
     both = Lookup(pairs, ["dst"], broadcast=False).join(

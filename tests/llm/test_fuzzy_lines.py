@@ -42,7 +42,7 @@ def brute_force(rows, max_distance):
         (one, other)
         for (one, bits), (other, other_bits) in combinations(zip(forms, fingerprints(forms)), 2)
         if (bits ^ other_bits).bit_count() <= max_distance
-        and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        and is_similar(one.split(" "), other.split(" "), 80)
     ]
     groups, seen, results = plain_groups(forms, links), set(), {}
     for (doc_id, text), lines in split.items():
@@ -90,14 +90,17 @@ def test_a_simhash_is_the_majority_of_its_distinct_words():
     assert fingerprints([", ".join(words + words[:9]).upper()]) == [wanted]
 
 
-def test_edit_distance_and_similarity():
+@pytest.mark.parametrize("stripe", [1, 7, 2_048])
+def test_edit_distance_and_similarity(monkeypatch, stripe):
+    monkeypatch.setattr("boardwatch.llm.edit_distance._STRIPE", stripe)
+    monkeypatch.setattr("boardwatch.llm.edit_distance._NARROW_BAND", 1)
     chance = random.Random(3)
     for _ in range(150):
         one = "".join(chance.choices("abé🙂", k=chance.randrange(130)))
         edits = [[letter] * 9 + ["", "x", letter + "a"] for letter in one]
         other = "".join(map(chance.choice, edits))
         distance = plain_distance(one, other)
-        assert edit_distance(one, other) == distance
+        assert edit_distance(one, other, distance) == distance <= edit_distance(one, other, 0)
         assert is_similar(one, other, 80) == (5 * distance <= max(len(one), len(other)))
 
 
