@@ -120,7 +120,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document, with its place in a training sequence."""
-    return packed_pieces(spark, read_documents(spark, data_dir))
+    pieces = document_pieces(spark, read_documents(spark, data_dir))
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def word_tokenizer(spark: SparkSession, end_id: int, folder: str | None = None) -> Tokenizer:
@@ -141,10 +142,10 @@ def fitted_mixture(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Mix
     return profile, Mixture.fit(profile, MIXTURE_TARGETS, TOKEN_BUDGET)
 
 
-def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The packing of the documents, with a checksum in place of each piece's ids."""
+def document_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents' pieces for packing, each with its `ids` and their checksum."""
     pieces = cut_pieces(docs, word_tokenizer(spark, end_id=0), SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out() -> Column:
