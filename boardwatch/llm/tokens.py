@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from boardwatch.llm.arrays import find, from_blobs, offsets_of, ranges, slices
+from boardwatch.llm.arrays import from_blobs, offsets_of, ranges, slices
 from boardwatch.llm.words import hash_spans
 
 # The bytes of text to hand to `Tokenizer.encode`: many, so that each word is looked up seldom.
@@ -19,7 +21,11 @@ BATCH_BYTES = 4 * 2**20
 
 # The library takes some hundred times the memory of the text that it is given.
 _CALL_BYTES = 2**16
+
 _MEMORY_BYTES = 64 * 2**20
+_HASH_BITS = 23
+
+_END_OF_LATIN = 0x250
 
 
 class Tokenizer:
@@ -60,21 +66,57 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, self._id_type)], []
         for part in slices(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
-            # One text per call: the batch calls start a thread for each of the machine's cores.
-            encoded = [
-                self._library.encode(text, add_special_tokens=False).ids
-                for text in texts[part].to_pylist()
-            ]
+            encoded = list(map(self._ids_of, texts[part].to_numpy(zero_copy_only=False)))
             parts.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
             lengths += map(len, encoded)
         return np.concatenate(parts), offsets_of(lengths)
 
+    def _ids_of(self, text: str) -> list[int]:
+        # One text per call: the batch calls start a thread for each of the machine's cores.
+        return self._library.encode(text, add_special_tokens=False).ids
+
+
+class _SingleWordEncoder(_TextEncoder):
+    """Hands plain words straight to the library's model: Latin letters, and maybe some punctuation.
+
+    The library spends most of its time on normalising and splitting. Here it is asked once what it
+    makes of each letter and mark, and only those that it treats alike everywhere count as plain.
+    """
+
+    def __init__(self, definition: str, id_type: np.dtype):
+        super().__init__(definition, id_type)
+        self._tokenize, self._endings, self._forms = self._library.model.tokenize, {}, {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+            form = "".join(self._pieces(letter))
+            if self._pieces(f"a{letter}{letter}a") == [f"a{form}{form}a"]:
+                self._forms[ord(letter)] = form
+        letters = "".join(map(chr, self._forms))
+        marks = "".join(mark for mark in punctuation if self._pieces(f"a{mark}") == ["a", mark])
+        plain = f"([{letters}]*)([{re.escape(marks)}]{{0,3}})" if letters and marks else "()()"
+        added = self._library.get_added_tokens_decoder().values()
+        is_safe = not any(re.fullmatch(plain, token.content) for token in added)
+        self._plain = re.compile(plain if is_safe else "()()")
+
+    def _ids_of(self, word: str) -> list[int]:
+        if not (match := self._plain.fullmatch(word)):
+            return super()._ids_of(word)
+        stem, ending = match.groups()
+        if ending not in self._endings:
+            self._endings[ending] = super()._ids_of(ending)
+        tokens = self._tokenize(stem.translate(self._forms)) if stem else []
+        return [token.id for token in tokens] + self._endings[ending]
+
+    def _pieces(self, text: str) -> list[str]:
+        normaliser, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normaliser is None else normaliser.normalize_str(text)
+        return [] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
 
 class _WordEncoder:
     """Encodes word by word, with a bounded memory of words that starts afresh when it is full."""
 
     def __init__(self, definition: str, id_type: np.dtype):
-        self._plain = _TextEncoder(definition, id_type)
+        self._single = _SingleWordEncoder(definition, id_type)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,31 +129,23 @@ class _WordEncoder:
         return ids, offsets_of(lengths)[split.offsets.to_numpy()]
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = self._plain.encode(self._words)
-        self._hashes, self._slots = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._words = pa.array([""])
+        self._ids, self._offsets = self._single.encode(self._words)
+        # By a word's hash, the slot of the last word that was remembered with that hash.
+        self._guesses = np.zeros(2**_HASH_BITS, np.int32)
 
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are remembered, after the new ones among them have been encoded."""
-        memory = (self._words, self._ids, self._offsets, self._hashes, self._slots)
-        if sum(part.nbytes for part in memory) > _MEMORY_BYTES:
+        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _MEMORY_BYTES:
             self._forget()
         data, offsets = from_blobs(words, np.uint8)
-        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
-        slots = find(self._hashes, hashes)
-        hits = np.flatnonzero(slots >= 0)
-        found = self._slots[slots[hits]]
-        is_same = pc.equal(self._words.take(found), words.take(hits))
-        slots[hits] = np.where(is_same.to_numpy(zero_copy_only=False), found, -1)
-
-        new = np.flatnonzero(slots < 0)
-        new = new[np.argsort(hashes[new])]
-        slots[new] = len(self._words) + np.arange(len(new))
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets)) >> (64 - _HASH_BITS)
+        slots = self._guesses[hashes]
+        new = np.flatnonzero(pc.not_equal(self._words.take(slots), words))
+        slots[new] = self._guesses[hashes[new]] = len(self._words) + np.arange(len(new))
+
         new_words = words.take(new)
-        ids, id_offsets = self._plain.encode(new_words)
-        places = np.searchsorted(self._hashes, hashes[new])
-        self._hashes = np.insert(self._hashes, places, hashes[new])
-        self._slots = np.insert(self._slots, places, slots[new])
+        ids, id_offsets = self._single.encode(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + id_offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])

@@ -1,5 +1,8 @@
 """Token files hold just what the tokenizer makes of each whole text."""
 
+import random
+from string import ascii_letters, punctuation
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,9 +46,18 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_remembered_words_survive_a_full_memory_and_equal_hashes(spark, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 20_000)
-    monkeypatch.setattr(tokens, "hash_spans", lambda data, starts, sizes: sizes.view(np.uint64))
+    monkeypatch.setattr(tokens, "_HASH_BITS", 6)
     writer, tokenizer = Writer(6), Tokenizer(spark, tokenizer_path(), 0, by_word=True)
     for texts in ([writer.text(150), None, writer.text(9)] for _ in range(12)):
         ids, offsets = tokenizer.encode(pa.array(texts))
         encoded = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert encoded == [plain_ids(text, 0) for text in texts]
+
+
+def test_word_by_word_equals_the_library_on_any_mix_of_characters(spark):
+    chance, tokenizer = random.Random(7), Tokenizer(spark, tokenizer_path(), 0, by_word=True)
+    parts = [*map(chr, range(0x400)), *ascii_letters * 20, *punctuation * 8, *" " * 600]
+    parts += ["'s", "'LL", "<|endoftext|>", "\u2003", "한", "ᄒ", "ᅡ"] * 9
+    texts = ["".join(chance.choices(parts, k=200)) for _ in range(1_500)]
+    ids, _ = tokenizer.encode(pa.array(texts))
+    assert ids.tolist() == [number for text in texts for number in plain_ids(text, 0)]
