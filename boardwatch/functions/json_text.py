@@ -57,7 +57,10 @@ def first_object(text: Column, schema: StructType) -> Column:
             _parse(text, record(**dict.fromkeys(schema.names, TEXT))),
             lambda spelt: F.when(spelt[_FLAW].isNull(), careful(plain, spelt)),
         )
-        return F.when(plain[_FLAW].isNull(), plain.dropFields(_FLAW)).otherwise(if_complete)
+        # A failed parse costs as much as dozens of sound ones, so plain garbage gets only one.
+        may_be_object = _opens_object(text) & text.contains("}")
+        sound = F.when(plain[_FLAW].isNull(), plain.dropFields(_FLAW))
+        return sound.when(may_be_object, if_complete)
 
     return _let(_parse(text, schema), settle)
 
@@ -96,11 +99,15 @@ def _examine(text: Column, schema: StructType) -> Column:
     nothing = F.lit(None).cast(schema)
     return (
         F.when(~(_is_single_value(text) & has_standard_syntax), _verdict("not_json", nothing))
-        .when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), _verdict("object", fields))
+        .when(_opens_object(text), _verdict("object", fields))
         .otherwise(_verdict("not_object", nothing))
     )
 
 
+def _opens_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
 def _is_single_value(text: Column) -> Column:
     """Count `text` as the inside of an array; one that closes it early misses an added element."""
 
