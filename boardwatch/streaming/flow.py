@@ -13,10 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.folders import Folder
 from boardwatch.options import RunOptions
 from boardwatch.schemas import TIME
 from boardwatch.session import together
 from boardwatch.sinks.streams import FileSink, index_sink
+from boardwatch.sources.tables import table_path
 from boardwatch.streaming.collect import EndedCollector, LiveCollector
 from boardwatch.streaming.ingest import EndedIngest, IndexJob
 from boardwatch.streaming.job import Queries
@@ -56,11 +58,13 @@ def broker_to_search_index(
     """Route the intake to a broker, and ingest and score its topics into two indices.
 
     The broker and the search cluster are those of the `connections` option; folders under the
-    target stand in for whichever is left out. The broker first gets the messages of the table
-    `topic_messages` as its backlog. Returns the documents of both indices.
+    target stand in for whichever is left out. If there is a table `topic_messages`, the broker
+    first gets those as its backlog. Returns the documents of both indices.
     """
+    has_backlog = Folder(spark, table_path(data_dir, "topic_messages")).has(".")
+    router = BacklogRouter if has_backlog else Router
     with Flow(spark, data_dir, options) as flow:
-        flow.start(BacklogRouter(spark, flow.options.for_stage("route")))
+        flow.start(router(spark, flow.options.for_stage("route")))
         flow.scorer.provide_model(data_dir, training_csv, model)
         flow.finish_stage()
         flow.consume()
