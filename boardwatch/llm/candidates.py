@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardwatch.session import stored_table
+from boardwatch.llm.tables import compact_table
 
 
 def with_hubs(members: DataFrame) -> DataFrame:
@@ -20,22 +20,22 @@ def with_hubs(members: DataFrame) -> DataFrame:
     The hub is the member with the most company over all its buckets. Among variants of one text
     that is the one closest to the original, and so the likeliest to link with the others.
     """
-    sizes = stored_table(members.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = stored_table(members.join(sizes, "bucket"))
+    sizes = compact_table(members.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = compact_table(members.join(sizes, "bucket"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    hubs = stored_table(
+    hubs = compact_table(
         shared.withColumn("company", company)
         .groupBy("bucket")
         .agg(F.max_by("node", "company").alias("hub"))
     )
     spokes = shared.join(hubs, "bucket").where(F.col("node") != F.col("hub"))
-    return stored_table(spokes.select("bucket", "node", "hub"))
+    return compact_table(spokes.select("bucket", "node", "hub"))
 
 
 def unsettled(members: DataFrame) -> DataFrame:
     """The stored `members` whose `bucket` holds more than one `component`."""
     spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return stored_table(members.join(stored_table(spans.where("mixed")), "bucket", "left_semi"))
+    return compact_table(members.join(compact_table(spans.where("mixed")), "bucket", "left_semi"))
 
 
 def remaining_pairs(members: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -57,8 +57,8 @@ def remaining_pairs(members: DataFrame, condition: Column | None = None) -> Data
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    hopeful = stored_table(
-        members.join(stored_table(buckets.where(F.col("parts") > 1)), "bucket")
+    hopeful = compact_table(
+        members.join(compact_table(buckets.where(F.col("parts") > 1)), "bucket")
         .where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
         .select(*members.columns, (F.col("component") == F.col("largest")).alias("in_largest"))
     )
@@ -71,4 +71,4 @@ def remaining_pairs(members: DataFrame, condition: Column | None = None) -> Data
         .where(F.lit(True) if condition is None else condition)
     )
     ends = [F.greatest("a.node", "b.node").alias("src"), F.least("a.node", "b.node").alias("dst")]
-    return stored_table(pairs.select(ends).distinct())
+    return compact_table(pairs.select(ends).distinct())

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.llm.tables import compact_table
 from boardwatch.operators.graph import connected_components
 from boardwatch.operators.joins import fits_broadcast
-from boardwatch.session import stored_table
 
 
 class Forest:
@@ -36,7 +36,7 @@ class Forest:
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Store the rows, each with a `node` number of its own."""
-    return stored_table(rows.withColumn("node", F.monotonically_increasing_id()))
+    return compact_table(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select("src", "dst")
     if fits_broadcast(links):
-        return stored_table(links.coalesce(1).mapInArrow(_join_up, "node long, component long"))
-    return stored_table(connected_components(links))
+        return compact_table(links.coalesce(1).mapInArrow(_join_up, "node long, component long"))
+    return compact_table(connected_components(links))
 
 
 def with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def with_least(nodes: DataFrame, groups: DataFrame, column: str) -> DataFrame:
     """The linked ones of `nodes`, each with the `least` value that `column` has in its group."""
-    members = stored_table(nodes.join(groups, "node"))
-    least = stored_table(members.groupBy("component").agg(F.min(column).alias("least")))
+    members = compact_table(nodes.join(groups, "node"))
+    least = compact_table(members.groupBy("component").agg(F.min(column).alias("least")))
     return members.join(least, "component").drop("component")
 
 

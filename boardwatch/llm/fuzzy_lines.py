@@ -30,9 +30,9 @@ from boardwatch.llm.arrays import (
 from boardwatch.llm.candidates import remaining_pairs
 from boardwatch.llm.components import components, numbered, with_components, with_least
 from boardwatch.llm.edit_distance import is_similar
-from boardwatch.llm.tables import ROW_KEY, among, ids_and_texts, row_key
+from boardwatch.llm.tables import ROW_KEY, among, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
-from boardwatch.operators.joins import Lookup, lookup
+from boardwatch.operators.joins import Lookup
 from boardwatch.session import stored_table
 
 _NORMAL_FORM = WITHOUT_PUNCTUATION.translate(bytes.maketrans(b"123456789", b"0" * 9))
@@ -65,7 +65,7 @@ def remove_repeated_lines(
     repeats = repeated_lines(docs, max_distance, min_percent)
     numbers = F.concat_ws(",", F.collect_set("line").cast("array<string>")).alias("numbers")
     rows = docs.drop("n_lines", "n_removed").select(*row_key(), F.struct("*").alias("row"))
-    marked = lookup(rows, repeats.groupBy(*ROW_KEY).agg(numbers), ROW_KEY).select(
+    marked = looked_up(rows, repeats.groupBy(*ROW_KEY).agg(numbers), ROW_KEY, "left").select(
         "row",
         F.split(F.col("row.text").cast("string"), "\n").alias("lines"),
         F.split("numbers", ",").cast("array<int>").alias("removed"),
@@ -96,7 +96,7 @@ def repeated_lines(docs: DataFrame, max_distance: int, min_percent: int) -> Data
     groups = _confirmed_groups(pairs, suspects, max_distance, min_percent)
     variants = with_least(suspects.select("node", "first"), groups, "first")
     later = variants.where(F.col("first") != F.col("least")).select("first.*")
-    return stored_table(again.select(*_PLACE).union(later))
+    return again.select(*_PLACE).union(later)
 
 
 def normal_words(lines: pa.Array) -> Words:
@@ -136,18 +136,18 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _close_pairs(forms: DataFrame, max_distance: int) -> DataFrame:
     """Enough pairs of forms with close SimHashes to connect all that are close."""
-    prints = stored_table(
+    prints = compact_table(
         forms.groupBy("simhash").agg(F.min("node").alias("node"), F.count("*").alias("forms"))
     )
     shared = prints.where(F.col("forms") > 1).select("simhash", F.col("node").alias("dst"))
     equal = forms.join(shared, "simhash").where(F.col("node") != F.col("dst")).select("node", "dst")
-    return stored_table(hamming.spanning_pairs(prints, max_distance).union(equal))
+    return compact_table(hamming.spanning_pairs(prints, max_distance).union(equal))
 
 
 def _with_normal_text(forms: DataFrame, pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The forms that are in some pair, with their `text`, read from their first occurrence."""
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    wanted = stored_table(forms.join(ends, "node").select("node", "simhash", "first", "first.*"))
+    wanted = compact_table(forms.join(ends, "node").select("node", "simhash", "first", "first.*"))
     lines = among(docs, wanted.select(*ROW_KEY).distinct()).select(
         *row_key(), F.split(F.make_valid_utf8("text"), "\n").alias("lines")
     )
@@ -157,7 +157,7 @@ def _with_normal_text(forms: DataFrame, pairs: DataFrame, docs: DataFrame) -> Da
         return in_pieces(lambda piece: to_blobs(*normal_words(piece).joined()), texts)
 
     text = F.arrow_udf(normalised, "binary")("text").cast("string").alias("text")
-    return stored_table(found.select("node", "simhash", "first", text))
+    return compact_table(found.select("node", "simhash", "first", text))
 
 
 def _confirmed_groups(
@@ -174,10 +174,10 @@ def _confirmed_groups(
     if rejected.isEmpty():
         return groups
     clusters = components(pairs).withColumnRenamed("component", "cluster")
-    disputed = stored_table(clusters.join(rejected, "node").select("cluster").distinct())
+    disputed = compact_table(clusters.join(rejected, "node").select("cluster").distinct())
     masks = F.lit(hamming.finer_masks(0, max_distance)).cast("array<long>")
     members = (
-        suspects.join(stored_table(clusters.join(disputed, "cluster")), "node")
+        suspects.join(compact_table(clusters.join(disputed, "cluster")), "node")
         .transform(with_components, groups)
         .withColumn("size", F.array_size(F.split("text", " ")).cast("long"))
         .withColumn("mask", F.explode(masks))
@@ -188,7 +188,7 @@ def _confirmed_groups(
         )
     )
     are_close = F.expr("bit_count(a.simhash ^ b.simhash)") <= max_distance
-    further = _verdicts(remaining_pairs(stored_table(members), are_close), suspects, min_percent)
+    further = _verdicts(remaining_pairs(compact_table(members), are_close), suspects, min_percent)
     return components(verdicts.union(further).where("is_link"))
 
 
@@ -205,4 +205,4 @@ def _verdicts(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFr
         pairs.join(texts.toDF("src", "text"), "src"), texts.toDF("dst", "other"), "inner"
     )
     is_link = F.arrow_udf(are_similar, "boolean")("text", "other")
-    return stored_table(both.select("src", "dst", is_link.alias("is_link")))
+    return compact_table(both.select("src", "dst", is_link.alias("is_link")))

@@ -30,7 +30,15 @@ from boardwatch.llm.arrays import (
 )
 from boardwatch.llm.candidates import remaining_pairs, unsettled, with_hubs
 from boardwatch.llm.components import components, numbered, with_components, with_least
-from boardwatch.llm.tables import NO_ID, ROW_KEY, among, ids_and_texts, row_key
+from boardwatch.llm.tables import (
+    NO_ID,
+    ROW_KEY,
+    among,
+    compact_table,
+    ids_and_texts,
+    looked_up,
+    row_key,
+)
 from boardwatch.llm.words import LOWER_CASE, Words, hash_runs, place_weights
 from boardwatch.operators.joins import Lookup
 from boardwatch.session import stored_table
@@ -89,7 +97,7 @@ class MinHash:
         signatures = np.empty((self.bands * self.rows, len(starts)), np.uint32)
         for coordinate in signatures:
             np.minimum.reduceat(_folded(scaled, second), starts, out=coordinate)
-            # One place further round, with the first multiplication of `pi` already applied.
+            # The next circular shift, with the first multiplication of `pi` already applied.
             scaled -= first
         return signatures
 
@@ -152,20 +160,20 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     spokes = with_hubs(nodes.select("node", F.explode("buckets").alias("bucket")))
     nodes = nodes.drop("buckets")
 
-    to_hubs = stored_table(spokes.select("node", "hub").distinct().toDF("src", "dst"))
+    to_hubs = compact_table(spokes.select("node", "hub").distinct().toDF("src", "dst"))
     links = _confirmed(to_hubs, docs, nodes, method)
     groups = components(links)
-    doubtful = unsettled(stored_table(with_components(spokes.drop("hub"), groups)))
+    doubtful = unsettled(compact_table(with_components(spokes.drop("hub"), groups)))
     if not doubtful.isEmpty():
         prefixes = _prefixes(_texts(doubtful, docs, nodes), method)
-        pairs = remaining_pairs(stored_table(with_components(prefixes, groups)))
+        pairs = remaining_pairs(compact_table(with_components(prefixes, groups)))
         if not pairs.isEmpty():
             groups = components(links.union(_confirmed(pairs, docs, nodes, method)))
 
     linked = with_least(nodes.select("node", "known_id"), groups, "known_id").drop("known_id")
     least = F.coalesce("least", "known_id")
-    by_set = stored_table(nodes.join(linked, "node", "left").select(*_DIGEST, least.alias("least")))
-    return sketches.join(by_set, _DIGEST, "left").select(
+    by_set = nodes.join(linked, "node", "left").select(*_DIGEST, least.alias("least"))
+    return sketches.join(compact_table(by_set), _DIGEST, "left").select(
         F.nullif("known_id", F.lit(NO_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.nullif(least, F.lit(NO_ID)).alias("component_id"),
@@ -181,10 +189,9 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 def _texts(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each `node` in `wanted` once, with a `text` that has its set."""
-    wanted = wanted.select("node").distinct()
-    keys = stored_table(nodes.join(wanted, "node").select("node", *ROW_KEY))
-    texts = among(docs, keys).select(*row_key(), "text").dropDuplicates(ROW_KEY)
-    return texts.join(keys, ROW_KEY).select("node", "text")
+    keys = nodes.join(wanted.select("node").distinct(), "node").select("node", *ROW_KEY)
+    texts = looked_up(docs.select(*row_key(), "text"), keys, ROW_KEY, "inner")
+    return texts.select("node", "text").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
@@ -194,7 +201,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, method: MinH
         pairs.join(texts.toDF("src", "text"), "src"), texts.toDF("dst", "other"), "inner"
     )
     are_similar = F.arrow_udf(lambda *texts: in_pieces(method.are_similar, *texts), "boolean")
-    return stored_table(both.where(are_similar("text", "other")).select("src", "dst"))
+    return compact_table(both.where(are_similar("text", "other")).select("src", "dst"))
 
 
 def _prefixes(texts: DataFrame, method: MinHash) -> DataFrame:

@@ -5,8 +5,8 @@ sampled centre, and pairs of cells are pruned by their covering radii. Every cel
 subtrees of bounded size, however crowded it is, and the subtrees of the cells that may meet are
 traversed two at a time.
 
-No pair is ever missed. How much is pruned depends on the data: the work is near linear if the
-vectors form clusters, and quadratic if they fill many dimensions evenly.
+No pair is ever missed. How much is pruned depends on the data: well separated clusters never meet,
+but the work is quadratic if the vectors fill many dimensions evenly.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm import cover_tree
 from boardwatch.llm.components import Forest, components, numbered, with_least
+from boardwatch.llm.tables import compact_table
 from boardwatch.llm.vectors import (
     as_matrix,
     directions,
@@ -70,7 +71,7 @@ def link_similar_vectors(
     rows = ids_and_vectors(embeddings)
     points = _points(rows)
     meetings = _meetings(points, min_cosine, tree_points)
-    found = stored_table(meetings.applyInArrow(summarise, "src long, dst long, links long"))
+    found = compact_table(meetings.applyInArrow(summarise, "src long, dst long, links long"))
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     linked = with_least(points.select("node", "first_id"), components(found), "first_id")
     by_vector = (
@@ -83,7 +84,7 @@ def link_similar_vectors(
         )
     )
     component = F.coalesce("least", "vec_id")
-    return rows.join(stored_table(by_vector), "embedding", "left").select(
+    return rows.join(compact_table(by_vector), "embedding", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

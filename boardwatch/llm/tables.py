@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.operators.joins import lookup
+from boardwatch.operators.joins import Lookup, fits_broadcast
+from boardwatch.session import cached, stored_table
 from boardwatch.sources.tables import spread, table_path
 
 ROW_KEY = ["known_id", "text_hash"]
@@ -13,6 +17,11 @@ ROW_KEY = ["known_id", "text_hash"]
 # Stands for a null `doc_id` in a key, so that such rows come after all others.
 NO_ID = 2**63 - 1
 
+# A file of an intermediate table has about the first number of rows, or down to the second if that
+# gives more cores something to read.
+_FILE_ROWS = 250_000
+_LEAST_FILE_ROWS = 10_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """`doc_id`, `text`, `lang`, `source` and `n_chars`, spread over the cores."""
@@ -42,9 +51,24 @@ def row_key() -> list[Column]:
 
 
 def among(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose `ROW_KEY` is in `keys`, or with 'left_anti' the others.
+    """The rows whose `ROW_KEY` is in `keys`, or with 'left_anti' the others."""
+    wrapped = docs.select(*row_key(), F.struct("*").alias("row"))
+    return looked_up(wrapped, keys.select(*ROW_KEY), ROW_KEY, how).select("row.*")
+
 
-    While the keys are measured to be few they are broadcast, and no text is shuffled.
+def looked_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a narrow `table` onto `rows`, which stay where they are if it may be broadcast."""
+    table = compact_table(table)
+    return Lookup(rows, keys, fits_broadcast(table)).join(rows, table, how)
+
+
+def compact_table(rows: DataFrame) -> DataFrame:
+    """Store narrow rows in as few files as their number needs, however many tasks make them.
+
+    Candidates and links are often few beside the corpus. A file per shuffle partition would then
+    cost more than the rows, and hide from the planner how small the table is.
     """
-    wrapped = docs.select(*row_key(), F.struct("*").alias("row"))
-    return lookup(wrapped, keys.select(*ROW_KEY), ROW_KEY, how).select("row.*")
+    with cached(rows):
+        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        files = max(math.ceil(size / _FILE_ROWS), min(size // _LEAST_FILE_ROWS, cores), 1)
+        return stored_table(rows.coalesce(files))
