@@ -98,6 +98,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterat
         _, offsets = from_blobs(batch["text"], np.uint8)
         for piece in slices(np.diff(offsets), size):
             yield batch[piece]
+            # Arrow's allocator would otherwise hold on to all that the piece needed.
+            pa.default_memory_pool().release_unused()
 
 
 def in_pieces(work: Callable[..., pa.Array], *texts: pa.Array, size: int = 2**20) -> pa.Array:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.arrays import in_pieces, runs, text_batches
-from boardwatch.llm.tokens import BATCH_BYTES, Tokenizer
+from boardwatch.llm.tables import BATCH_BYTES, limit_arrow_batches
+from boardwatch.llm.tokens import Tokenizer
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
 from boardwatch.operators.picks import top_rows
 from boardwatch.session import stored_table
@@ -165,6 +166,7 @@ def profile_documents(docs: DataFrame, tokenizer: Tokenizer, topics: int) -> Dat
                 .append_column("n_tokens", pa.array(np.diff(offsets)))
             )
 
+    limit_arrow_batches(docs.sparkSession)
     texts = [F.col(name).cast("string") for name in ("source", "lang", "text")]
     return docs.select(F.col("doc_id").cast("long"), *texts).mapInArrow(
         profile, "doc_id long, source string, lang string, topic long, n_tokens long"

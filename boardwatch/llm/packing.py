@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.arrays import ranges, text_batches, to_blobs
 from boardwatch.llm.packing_plan import Pattern, plan_sequences
-from boardwatch.llm.tables import ids_and_texts
-from boardwatch.llm.tokens import BATCH_BYTES, Tokenizer
+from boardwatch.llm.tables import BATCH_BYTES, ids_and_texts
+from boardwatch.llm.tokens import Tokenizer
 from boardwatch.operators.literals import literal_table
 from boardwatch.schemas import LONG, record
 from boardwatch.session import shuffle_partitions, stored_table

@@ -17,6 +17,10 @@ ROW_KEY = ["known_id", "text_hash"]
 # Stands for a null `doc_id` in a key, so that such rows come after all others.
 NO_ID = 2**63 - 1
 
+# The bytes of text that a task works on at a time.
+BATCH_BYTES = 3 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A file of an intermediate table has about the first number of rows, or down to the second if that
 # gives more cores something to read.
 _FILE_ROWS = 250_000
@@ -41,9 +45,19 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, so that no other column can clash with an operator's own."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session names a size of its own.
+
+    By default a batch may have 64 MB, which a task then holds several times, outside Spark's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+
+
 def row_key() -> list[Column]:
     """The `ROW_KEY` columns, which name and order documents even if ids are null or repeated."""
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))

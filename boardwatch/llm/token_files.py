@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from boardwatch.llm.arrays import slices, text_batches, to_blobs
-from boardwatch.llm.tables import ids_and_texts
-from boardwatch.llm.tokens import BATCH_BYTES, Tokenizer
+from boardwatch.llm.tables import BATCH_BYTES, ids_and_texts
+from boardwatch.llm.tokens import Tokenizer
 from boardwatch.operators.literals import literal_table
 from boardwatch.schemas import INT, LONG, TEXT, record
 

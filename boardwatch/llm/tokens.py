@@ -16,14 +16,12 @@ from pyspark.sql import SparkSession
 from boardwatch.llm.arrays import from_blobs, offsets_of, ranges, slices
 from boardwatch.llm.words import hash_spans
 
-# The bytes of text to hand to `Tokenizer.encode`: many, so that each word is looked up seldom.
-BATCH_BYTES = 4 * 2**20
-
 # The library takes some hundred times the memory of the text that it is given.
 _CALL_BYTES = 2**16
 
-_MEMORY_BYTES = 64 * 2**20
-_HASH_BITS = 23
+# Room for about one and a half million words.
+_MEMORY_BYTES = 42 * 2**20
+_HASH_BITS = 22
 
 _END_OF_LATIN = 0x250
 
@@ -147,6 +145,7 @@ class _WordEncoder:
         new_words = words.take(new)
         ids, id_offsets = self._single.encode(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + id_offsets[1:]])
+        ends = len(self._ids) + id_offsets[1:]
+        self._offsets = np.concatenate([self._offsets, ends], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
         return slots
