@@ -1,8 +1,8 @@
 """Removing lines that the corpus has had before, exactly or nearly.
 
 A line is normalised: lower case, every digit 0, and one space for each run of ASCII punctuation and
-white space. Two normalised lines are linked if their SimHashes (Charikar, 2002) differ in few bits
-and their edit similarity is high. Of each connected group, the first occurrence stays.
+white space. Two normalised lines are linked if their edit similarity is high; the filters that spare
+most comparisons lose no such pair. Of each connected group, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.llm import hamming
 from boardwatch.llm.arrays import (
     in_pieces,
     mix,
@@ -23,13 +22,13 @@ from boardwatch.llm.arrays import (
     owners_of,
     ranges,
     runs,
-    sums,
     text_batches,
     to_blobs,
 )
-from boardwatch.llm.candidates import remaining_pairs
+from boardwatch.llm.candidates import remaining_pairs, with_hubs
 from boardwatch.llm.components import components, numbered, with_components, with_least
 from boardwatch.llm.edit_distance import is_similar
+from boardwatch.llm.line_prefixes import digests, shared_buckets
 from boardwatch.llm.tables import ROW_KEY, among, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
 from boardwatch.operators.joins import Lookup
@@ -41,12 +40,16 @@ _FEATURE_BITS = 36
 # Where a line stands, and the two hashes that together name its normal form.
 _PLACE = [*ROW_KEY, "line"]
 _FORM = ["simhash", "digest"]
-_LINES = "known_id long, text_hash long, line int, simhash long, digest long"
 
+# A line's sketch has 256 bits, of which each of its words sets one.
+_SKETCH = [f"sketch_{part}" for part in range(4)]
+_OUTLINE = ["size", *_SKETCH]
+_LINES = "known_id long, text_hash long, line int, " + ", ".join(
+    f"{name} long" for name in _FORM + _OUTLINE
+)
 
-def remove_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_percent: int = 80
-) -> DataFrame:
+
+def remove_repeated_lines(docs: DataFrame, *, min_percent: int = 80) -> DataFrame:
     """Every row with its repeated lines taken out of `text`, and `n_lines` and `n_removed`.
 
     Lines end at a line feed. The first occurrence is that with the smallest `doc_id`, and within a
@@ -58,11 +61,10 @@ def remove_repeated_lines(
     for an old `n_lines` or `n_removed`. An empty table gives no rows.
 
     Args:
-        max_distance: The most bits, of 64, in which the SimHashes of linked lines differ.
-        min_percent: Their least edit similarity: one minus the words that must be inserted, deleted
-            or replaced, over the words of the longer line.
+        min_percent: The least edit similarity of linked lines, from 1 to 100: one minus the words
+            that must be inserted, deleted or replaced, over the words of the longer line.
     """
-    repeats = repeated_lines(docs, max_distance, min_percent)
+    repeats = repeated_lines(docs, min_percent)
     numbers = F.concat_ws(",", F.collect_set("line").cast("array<string>")).alias("numbers")
     rows = docs.drop("n_lines", "n_removed").select(*row_key(), F.struct("*").alias("row"))
     marked = looked_up(rows, repeats.groupBy(*ROW_KEY).agg(numbers), ROW_KEY, "left").select(
@@ -80,21 +82,24 @@ def remove_repeated_lines(
     ).select("row.*", "n_lines", "n_removed")
 
 
-def repeated_lines(docs: DataFrame, max_distance: int, min_percent: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_percent: int) -> DataFrame:
     """The `ROW_KEY` and `line` number (from 0) of all but the first occurrence of each group."""
+    if not 0 < min_percent <= 100:
+        raise ValueError("The least similarity must be from 1 to 100 percent.")
     docs = ids_and_texts(docs)
     texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
     lines = stored_table(texts.mapInArrow(_fingerprint, _LINES))
-    forms = numbered(
-        lines.groupBy(*_FORM).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
-    )
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    forms = numbered(lines.groupBy(*_FORM, *_OUTLINE).agg(first, F.count("*").alias("n")))
     is_later = F.struct(*_PLACE) != F.col("first")
-    again = lines.join(forms.where(F.col("n") > 1), _FORM).where(is_later)
-
-    pairs = _close_pairs(forms, max_distance)
-    suspects = _with_normal_text(forms, pairs, docs)
-    groups = _confirmed_groups(pairs, suspects, max_distance, min_percent)
-    variants = with_least(suspects.select("node", "first"), groups, "first")
+    repeated = forms.where(F.col("n") > 1).select(*_FORM, "first")
+    again = lines.join(repeated, _FORM).where(is_later)
+
+    n_words = lines.agg(F.sum("size")).first()[0] or 0
+    buckets = stored_table(shared_buckets(texts.select("text"), _line_words, n_words, min_percent))
+    members = buckets.join(forms, "digest").select("bucket", "node", "reach", *_OUTLINE)
+    groups = _confirmed_groups(compact_table(members), forms, docs, min_percent)
+    variants = with_least(forms.select("node", "first"), groups, "first")
     later = variants.where(F.col("first") != F.col("least")).select("first.*")
     return again.select(*_PLACE).union(later)
 
@@ -125,29 +130,43 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first_lines = normal_words(split.flatten()), split.offsets.to_numpy()
         lines = np.flatnonzero(words.counts)
         owners = owners_of(first_lines)[lines]
-        placed_words = mix(words.hashes + ranges(0, words.counts).view(np.uint64))
         columns = {
             "line": (lines - first_lines[owners]).astype(np.int32),
             "simhash": simhashes(words),
-            "digest": sums(placed_words, words.offsets)[lines].view(np.int64),
-        }
+            "digest": digests(words)[lines],
+            "size": words.counts[lines],
+        } | dict(zip(_SKETCH, _sketches(words)[:, lines]))
         yield pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | columns)
 
 
-def _close_pairs(forms: DataFrame, max_distance: int) -> DataFrame:
-    """Enough pairs of forms with close SimHashes to connect all that are close."""
-    prints = compact_table(
-        forms.groupBy("simhash").agg(F.min("node").alias("node"), F.count("*").alias("forms"))
-    )
-    shared = prints.where(F.col("forms") > 1).select("simhash", F.col("node").alias("dst"))
-    equal = forms.join(shared, "simhash").where(F.col("node") != F.col("dst")).select("node", "dst")
-    return compact_table(hamming.spanning_pairs(prints, max_distance).union(equal))
+def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    for batch in text_batches(batches):
+        yield normal_words(pc.split_pattern(batch["text"], "\n").flatten())
+
+
+def _sketches(words: Words) -> np.ndarray:
+    """One row for each part of the sketch, and one column for each line."""
+    sketches = np.zeros(len(words.counts) * len(_SKETCH), np.uint64)
+    parts = words.owners * len(_SKETCH) + ((words.hashes >> 6) % len(_SKETCH)).view(np.int64)
+    np.bitwise_or.at(sketches, parts, np.uint64(1) << (words.hashes & 63))
+    return sketches.view(np.int64).reshape(-1, len(_SKETCH)).T
+
+
+def _may_link(min_percent: int) -> Column:
+    """True of all similar lines `a` and `b`: a bit that only one has is a word that must change."""
+
+    def most_shared(one: str, other: str) -> Column:
+        own_bits = [f"bit_count({one}.{part} & ~{other}.{part})" for part in _SKETCH]
+        return F.expr(" - ".join([f"{one}.size", *own_bits]))
+
+    shared = F.least(most_shared("a", "b"), most_shared("b", "a"))
+    return 100 * shared >= min_percent * F.greatest("a.size", "b.size")
 
 
 def _with_normal_text(forms: DataFrame, pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The forms that are in some pair, with their `text`, read from their first occurrence."""
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    wanted = compact_table(forms.join(ends, "node").select("node", "simhash", "first", "first.*"))
+    wanted = compact_table(forms.join(ends, "node").select("node", "first.*"))
     lines = among(docs, wanted.select(*ROW_KEY).distinct()).select(
         *row_key(), F.split(F.make_valid_utf8("text"), "\n").alias("lines")
     )
@@ -157,39 +176,29 @@ def _with_normal_text(forms: DataFrame, pairs: DataFrame, docs: DataFrame) -> Da
         return in_pieces(lambda piece: to_blobs(*normal_words(piece).joined()), texts)
 
     text = F.arrow_udf(normalised, "binary")("text").cast("string").alias("text")
-    return compact_table(found.select("node", "simhash", "first", text))
+    return compact_table(found.select("node", text))
 
 
 def _confirmed_groups(
-    pairs: DataFrame, suspects: DataFrame, max_distance: int, min_percent: int
+    members: DataFrame, forms: DataFrame, docs: DataFrame, min_percent: int
 ) -> DataFrame:
-    """The components of all links.
+    """The components of all links among the stored `members` of buckets.
 
-    Where every one of the spanning `pairs` is confirmed, they connect all that could be connected.
-    Around a rejected one there may be another way, so there the remaining pairs are tried too.
+    Comparing each member with its bucket's hub connects most of a crowd of variants. Then all pairs
+    are tried that share a bucket and are still apart.
     """
-    verdicts = _verdicts(pairs, suspects, min_percent)
-    groups = components(verdicts.where("is_link"))
-    rejected = verdicts.where(~F.col("is_link")).select(F.col("src").alias("node"))
-    if rejected.isEmpty():
-        return groups
-    clusters = components(pairs).withColumnRenamed("component", "cluster")
-    disputed = compact_table(clusters.join(rejected, "node").select("cluster").distinct())
-    masks = F.lit(hamming.finer_masks(0, max_distance)).cast("array<long>")
-    members = (
-        suspects.join(compact_table(clusters.join(disputed, "cluster")), "node")
-        .transform(with_components, groups)
-        .withColumn("size", F.array_size(F.split("text", " ")).cast("long"))
-        .withColumn("mask", F.explode(masks))
-        .select(
-            F.xxhash64("cluster", "mask", F.expr("simhash & mask")).alias("bucket"),
-            *("node", "component", "simhash", "size"),
-            F.expr(f"100 * size div {min_percent}").alias("reach"),
-        )
-    )
-    are_close = F.expr("bit_count(a.simhash ^ b.simhash)") <= max_distance
-    further = _verdicts(remaining_pairs(compact_table(members), are_close), suspects, min_percent)
-    return components(verdicts.union(further).where("is_link"))
+    may_link, outlines = _may_link(min_percent), forms.select("node", F.struct(*_OUTLINE))
+    ends = with_hubs(members.select("bucket", "node")).select("node", "hub").toDF("src", "dst")
+    spokes = compact_table(ends.distinct().join(outlines.toDF("src", "a"), "src"))
+    spokes = spokes.join(outlines.toDF("dst", "b"), "dst")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verdicts(pairs, _with_normal_text(forms, pairs, docs), min_percent).where("is_link")
+
+    likely = links(compact_table(spokes.where(may_link).select("src", "dst")))
+    groups = components(likely)
+    pairs = remaining_pairs(compact_table(with_components(members, groups)), may_link)
+    return groups if pairs.isEmpty() else components(likely.union(links(pairs)))
 
 
 def _verdicts(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFrame:

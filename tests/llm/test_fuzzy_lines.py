@@ -34,15 +34,14 @@ def fingerprints(lines):
     return simhashes(normal_words(pa.array(lines, pa.string()))).view(np.uint64).tolist()
 
 
-def brute_force(rows, max_distance):
+def brute_force(rows, min_percent):
     rows = sorted(rows, key=lambda row: math.inf if row[0] is None else row[0])
     split = {row: [] if row[1] is None else row[1].split("\n") for row in rows}
     forms = sorted({normal_form(line) for lines in split.values() for line in lines} - {""})
     links = [
         (one, other)
-        for (one, bits), (other, other_bits) in combinations(zip(forms, fingerprints(forms)), 2)
-        if (bits ^ other_bits).bit_count() <= max_distance
-        and is_similar(one.split(" "), other.split(" "), 80)
+        for one, other in combinations(forms, 2)
+        if is_similar(one.split(" "), other.split(" "), min_percent)
     ]
     groups, seen, results = plain_groups(forms, links), set(), {}
     for (doc_id, text), lines in split.items():
@@ -71,13 +70,31 @@ def awkward_rows():
     return [*writer.numbered(texts), (None, f"{banner}\nunnamed"), *[(1, "twice\ntwice")] * 2]
 
 
-@pytest.mark.parametrize("case", ["ordinary", "distributed", "wide", "empty"])
+def rows_around_the_threshold():
+    """Lines with as many edits as are allowed or one more, and lines of only three words."""
+    writer, lines = Writer(5), []
+    for size in [*range(1, 42), 99, 100, 400]:
+        for edit in ([], ["{new}"], ["{old}", "{new}"]):
+            for beyond in (0, 1):
+                words = writer.words(size)
+                lines.append(" ".join(words))
+                allowed = size // (4 if len(edit) == 2 else 5)
+                for place in reversed(range(size % 2, size, 3)[: allowed + beyond]):
+                    names = {"old": words[place], "new": writer.text(1)}
+                    words[place : place + 1] = [part.format(**names) for part in edit]
+                lines.append(" ".join(words))
+    lines += [" ".join(writer.choices("abc", k=writer.randint(3, 12))) for _ in range(200)]
+    return writer.numbered(lines)
+
+
+@pytest.mark.parametrize("case", ["ordinary", "distributed", "wide", "threshold", "empty"])
 def test_one_occurrence_of_each_group_stays(spark, strained, concurrently, case):
     def check(case):
-        rows, distance = [] if case == "empty" else awkward_rows(), 7 if case == "wide" else 3
+        rows = {"empty": list, "threshold": rows_around_the_threshold}.get(case, awkward_rows)()
+        percent = 50 if case == "wide" else 80
         docs = documents(strained if case == "distributed" else spark, rows)
-        rest = remove_repeated_lines(docs, distance)
-        wanted = [(*row, "mine") for row in brute_force(rows, distance)]
+        rest = remove_repeated_lines(docs, min_percent=percent)
+        wanted = [(*row, "mine") for row in brute_force(rows, percent)]
         assert_same_rows(rest.select("doc_id", "text", "n_lines", "n_removed", "lines"), wanted)
 
     concurrently(check)
