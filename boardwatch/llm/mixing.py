@@ -15,17 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.arrays import in_pieces, runs, text_batches
-from boardwatch.llm.tables import BATCH_BYTES, limit_arrow_batches
+from boardwatch.llm.tables import BATCH_BYTES, compact_table, limit_arrow_batches
 from boardwatch.llm.tokens import Tokenizer
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
-from boardwatch.operators.picks import top_rows
-from boardwatch.session import stored_table
+from boardwatch.operators.joins import Lookup, fits_broadcast
+from boardwatch.session import step_tables, stored_table
 
 _KEYWORD_BYTES = 6
 _KEYWORD_BITS = 40
 
-# The classes of a margin: null values, values without a class of their own, then the named ones.
-_NULL, _OTHER, _FIRST_NAMED = range(3)
+# The classes of null and of pooled values. That of any other is the value behind an equals sign.
+_NULL, _OTHER, _NAMED = "null", "other", "="
+
+_MAX_PASSES = 500
+_MAX_WEIGHT = 1e100
+_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -36,39 +40,56 @@ class Target:
         shares: Shares for some values. They add up to at most 1.
         exponent: The other classes divide what is left in proportion to their tokens to this
             power: 1 keeps their proportions, and 0 makes them equal.
-        max_classes: So many of the largest values are classes of their own, beside those in
-            `shares`. All further values are raked as one class, and null as another.
+        max_classes: By default every value is a class of its own, and so is null. To pool a long
+            tail on purpose, name how many of the largest values stay apart, beside those in
+            `shares`; all further ones then have one target together.
     """
 
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    max_classes: int = 60
+    max_classes: int | None = None
 
     def __post_init__(self):
         shares = list((self.shares or {}).values())
         if min(shares, default=0) < 0 or sum(shares) > 1 + 1e-9:
             raise ValueError("Shares must not be negative, nor add up to more than 1.")
 
-    def of_classes(self, values: list[str], tokens: np.ndarray) -> np.ndarray:
+    @property
+    def class_shares(self) -> dict[str, float]:
+        return {_NAMED + value: float(share) for value, share in (self.shares or {}).items()}
+
+    def of_classes(self, classes: list[str], tokens: np.ndarray) -> np.ndarray:
         """Each class's share. That of a class without tokens is spread over the others."""
-        named = np.array([(self.shares or {}).get(value) for value in [None, None, *values]], float)
+        named = np.array(list(map(self.class_shares.get, classes)), float)
         free = np.where(np.isnan(named) & (tokens > 0), np.maximum(tokens, 1) ** self.exponent, 0)
-        left = max(1 - np.nansum(named), 0)
+        left = max(1 - sum(self.class_shares.values()), 0)
         shares = np.nan_to_num(named) * (tokens > 0) + left * free / (free.sum() or 1)
         return shares / (shares.sum() or 1)
 
+    def of_table(self, classes: DataFrame, key: str) -> Column:
+        """`of_classes` for a stored table with each class in the column `key`, and its `tokens`."""
+        given, has_tokens = self.class_shares, F.col("tokens") > 0
+        names, shares = F.lit(list(given)), F.lit(list(given.values()))
+        named = F.map_from_arrays(names.cast("array<string>"), shares.cast("array<double>"))
+        named = F.try_element_at(named, F.col(key))
+        fixed = F.zeroifnull(F.when(has_tokens, named))
+        size = F.pow(F.greatest("tokens", F.lit(1)), self.exponent)
+        free = F.when(named.isNull() & has_tokens, size).otherwise(0.0)
+        all_fixed, all_free = classes.agg(*(F.zeroifnull(F.sum(x)) for x in (fixed, free))).first()
+        left = max(1 - sum(given.values()), 0) if all_free else 0
+        return (fixed + left * free / (all_free or 1)) / (all_fixed + left or 1)
+
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
     """Calibrated probabilities. The same `doc_id` and seed always get the same draw.
 
     Attributes:
-        values: Per margin, the values that are classes of their own.
-        cells: `cell`, an array with a class per margin, and its `probability`. The product of the
-            margins' numbers of classes bounds its size, whatever the corpus.
+        values: Per margin, the values that are classes of their own, or None if all are.
+        cells: Each combination of classes that occurs, a column per margin, and its `probability`.
     """
 
-    values: Mapping[str, list[str]]
+    values: Mapping[str, list[str] | None]
     cells: DataFrame
     seed: int
 
@@ -80,26 +101,21 @@ class Mixture:
 
         The sample is to hold the share `budget` of all tokens. No document is repeated, so a class
         that is too small for its target is kept whole. Null or negative token counts count as 0.
-        Values that are equally large get classes in alphabetical order.
+        Where a target pools values, equally large ones get classes in alphabetical order.
+
+        The totals are raked across the cluster, unless they are measured to be within the broadcast
+        limit: then one process takes the same steps, which spares several shuffles in every pass.
         """
-        margins = F.array(*[F.col(name).cast("string") for name in targets]).alias("margins")
+        keys = _class_columns(targets)
+        margins = [F.col(name).cast("string").alias(key) for name, key in zip(targets, keys)]
         tokens = F.sum(F.greatest(F.col("n_tokens"), F.lit(0))).cast("double").alias("tokens")
-        totals = stored_table(profile.groupBy(margins).agg(tokens))
-        values = _class_values(totals, targets)
-        columns = {name: F.col("margins")[place] for place, name in enumerate(targets)}
-        cells = sorted(totals.groupBy(_cell(values, columns)).agg(F.sum("tokens")).collect())
-
-        classes = np.array([cell for cell, _ in cells], np.int64).reshape(-1, len(targets)).T
-        sizes = np.array([size for _, size in cells], float)
-        goals = []
-        for (name, target), margin in zip(targets.items(), classes):
-            available = np.bincount(margin, sizes, _FIRST_NAMED + len(values[name]))
-            goals.append(budget * sizes.sum() * target.of_classes(values[name], available))
-        table = {
-            "cell": pa.array([cell for cell, _ in cells], pa.list_(pa.int64())),
-            "probability": rake(sizes, classes, goals, budget),
-        }
-        return cls(values, profile.sparkSession.createDataFrame(pa.table(table)), seed)
+        totals = compact_table(profile.groupBy(margins).agg(tokens))
+        by_key = dict(zip(keys, targets.values()))
+        values = [_class_values(totals, key, target) for key, target in by_key.items()]
+        classes = [_class_of(F.col(key), own).alias(key) for key, own in zip(keys, values)]
+        cells = compact_table(totals.groupBy(classes).agg(F.sum("tokens").alias("tokens")))
+        raked = _rake_in_memory if fits_broadcast(cells) else _rake_on_cluster
+        return cls(dict(zip(targets, values)), raked(cells, by_key, budget), seed)
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `kept` to every row, in place of any columns of those names."""
@@ -112,15 +128,16 @@ class Mixture:
 
     def _decided(self, rows: DataFrame, margins: Mapping[str, Column]) -> DataFrame:
         """Rows that share an id, or have none, share a draw. An unknown cell is never kept."""
-        columns = {name: margins.get(name, F.col(name)) for name in self.values}
+        keys = _class_columns(self.values)
+        classes = [
+            _class_of(margins.get(name, F.col(name)), own).alias(key)
+            for key, (name, own) in zip(keys, self.values.items())
+        ]
         draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(self.seed)), 11)
+        rows = rows.select(F.struct("*").alias("row"), *classes, (draw / 2.0**53).alias("draw"))
         return (
-            rows.select(
-                F.struct("*").alias("row"),
-                _cell(self.values, columns).alias("cell"),
-                (draw / 2.0**53).alias("draw"),
-            )
-            .join(F.broadcast(self.cells), "cell", "left")
+            Lookup(rows, keys, fits_broadcast(self.cells))
+            .join(rows, self.cells)
             .withColumn("probability", F.coalesce("probability", F.lit(0.0)))
             .withColumn("kept", F.col("draw") < F.col("probability"))
         )
@@ -131,7 +148,7 @@ def rake(
     classes: np.ndarray,
     goals: list[np.ndarray],
     start: float,
-    max_passes: int = 500,
+    max_passes: int = _MAX_PASSES,
 ) -> np.ndarray:
     """Probabilities per cell, under which margin `m` expects `goals[m][c]` tokens of class `c`.
 
@@ -144,8 +161,8 @@ def rake(
         for margin, goal in zip(classes, goals):
             expected = np.bincount(margin, sizes * np.minimum(weights, 1), len(goal))
             factors = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
-            weights = np.minimum(weights * factors[margin], 1e100)
-        if np.allclose(np.minimum(weights, 1), before, rtol=1e-10, atol=0):
+            weights = np.minimum(weights * factors[margin], _MAX_WEIGHT)
+        if np.allclose(np.minimum(weights, 1), before, rtol=_TOLERANCE, atol=0):
             break
     return np.minimum(weights, 1)
 
@@ -196,26 +213,57 @@ def _topics(texts: pa.Array, topics: int) -> pa.Array:
     return in_pieces(of, texts)
 
 
-def _class_values(totals: DataFrame, targets: Mapping[str, Target]) -> dict[str, list[str]]:
-    """Per margin, the values with a share of their own, and the largest others."""
-    by_value = (
-        totals.select("tokens", F.posexplode("margins").alias("margin", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("margin", "value")
-        .agg(F.sum("tokens").alias("tokens"))
-    )
-    most = max(target.max_classes for target in targets.values())
-    largest = top_rows(by_value, ["margin"], [F.desc("tokens"), "value"], most).collect()
-    values = {}
-    for place, (name, target) in enumerate(targets.items()):
-        own = [row for row in largest if row.margin == place and row.pos <= target.max_classes]
-        values[name] = sorted({*(target.shares or {}), *(row.value for row in own)})
-    return values
-
-
-def _cell(values: Mapping[str, list[str]], columns: Mapping[str, Column]) -> Column:
-    classes = []
-    for name, column in columns.items():
-        place = F.array_position(F.lit(values[name]).cast("array<string>"), column.cast("string"))
-        classes.append(F.coalesce(place + _OTHER, F.lit(_NULL)))
-    return F.array(*classes)
+def _rake_in_memory(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    table = cells.toArrow().sort_by([(key, "ascending") for key in targets])
+    sizes, classes, goals = table["tokens"].to_numpy(), [], []
+    for key, target in targets.items():
+        coded = table[key].combine_chunks().dictionary_encode()
+        classes.append(coded.indices.to_numpy().astype(np.int64))
+        shares = target.of_classes(coded.dictionary.to_pylist(), np.bincount(classes[-1], sizes))
+        goals.append(budget * sizes.sum() * shares)
+    probabilities = pa.array(rake(sizes, np.array(classes), goals, budget))
+    table = table.drop_columns("tokens").append_column("probability", probabilities)
+    return cells.sparkSession.createDataFrame(table)
+
+
+def _rake_on_cluster(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    """The steps of `rake` on a table. Each cell carries its weight and the goals of its classes."""
+    wanted, joins = budget * (cells.agg(F.sum("tokens")).first()[0] or 0), {}
+    store, chance = step_tables(cells.sparkSession), F.least("weight", F.lit(1.0))
+    weighted = cells.withColumn("weight", F.lit(float(budget)))
+    for key, target in targets.items():
+        classes = compact_table(cells.groupBy(key).agg(F.sum("tokens").alias("tokens")))
+        goals = classes.select(key, (wanted * target.of_table(classes, key)).alias(f"{key}_goal"))
+        joins[key] = Lookup(cells, [key], fits_broadcast(classes)).join
+        weighted = joins[key](weighted, goals)
+    for _ in range(_MAX_PASSES):
+        weighted = weighted.withColumn("before", chance)
+        for key, join in joins.items():
+            expected = weighted.groupBy(key).agg(F.sum(F.col("tokens") * chance).alias("expected"))
+            factor = F.coalesce(F.try_divide(f"{key}_goal", "expected"), F.lit(1.0))
+            weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
+            weighted = store(join(weighted, expected).withColumn("weight", weight).drop("expected"))
+        if weighted.where(F.abs(chance - F.col("before")) > _TOLERANCE * F.col("before")).isEmpty():
+            break
+    return weighted.select(*targets, chance.alias("probability"))
+
+
+def _class_columns(margins: Mapping) -> list[str]:
+    return [f"class_{place}" for place in range(len(margins))]
+
+
+def _class_values(totals: DataFrame, key: str, target: Target) -> list[str] | None:
+    """If the target pools values: those with a share of their own, and the largest others."""
+    if target.max_classes is None:
+        return None
+    by_value = totals.dropna(subset=key).groupBy(key).agg(F.sum("tokens").alias("tokens"))
+    largest = by_value.orderBy(F.desc("tokens"), key).take(target.max_classes)
+    return sorted({*(target.shares or {}), *(row[key] for row in largest)})
+
+
+def _class_of(column: Column, values: list[str] | None) -> Column:
+    value = column.cast("string")
+    own = F.coalesce(F.concat(F.lit(_NAMED), value), F.lit(_NULL))
+    if values is None:
+        return own
+    return F.when(value.isNull() | value.isin(values), own).otherwise(_OTHER)

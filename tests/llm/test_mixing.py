@@ -58,6 +58,27 @@ def test_expected_and_drawn_tokens_meet_the_targets(profile):
     assert_same_rows(sample.select("doc_id"), [(row.doc_id,) for row in rows if row.kept])
 
 
+@pytest.mark.parametrize("case", ["ordinary", "distributed"])
+def test_each_of_hundreds_of_sources_meets_its_own_target(spark, strained, concurrently, case):
+    def check(case):
+        sizes = {f"s{n}": 100 + n for n in range(400)} | {None: 150, "null": 250, "other": 350}
+        cells = [(source, lang) for source in sizes for lang in ("en", "en", "de")]
+        rows = [(n, *cell, sizes[cell[0]] + n % 5) for n, cell in enumerate(cells)]
+        session = strained if case == "distributed" else spark
+        profile = session.createDataFrame(rows, ["doc_id", "source", "lang", "n_tokens"])
+        targets = {"source": Target(exponent=0.5), "lang": Target({"de": 0.4})}
+        decided = Mixture.fit(profile, targets, budget=0.3).decide(profile).collect()
+        given, expected = Counter(), Counter()
+        for row in decided:
+            given[row.source] += row.n_tokens
+            expected[row.source] += row.n_tokens * row.probability
+        scale = 0.3 * given.total() / sum(tokens**0.5 for tokens in given.values())
+        assert expected == pytest.approx({name: scale * size**0.5 for name, size in given.items()})
+        assert shares(decided, "lang", lambda row: row.probability)["de"] == pytest.approx(0.4)
+
+    concurrently(check)
+
+
 def test_a_class_that_is_too_small_is_kept_whole(profile):
     mixture = Mixture.fit(profile, {"lang": Target({"fr": 0.9})}, budget=0.5)
     chances = dict(mixture.decide(profile).select("lang", "probability").distinct().collect())
