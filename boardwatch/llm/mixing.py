@@ -193,7 +193,8 @@ def profile_documents(docs: DataFrame, tokenizer: Tokenizer, topics: int) -> Dat
 def keyword_topic(text: Column, topics: int) -> Column:
     """A stand-in for corpora without topic labels: the hash class of a text's commonest long word.
 
-    Texts about the same thing tend to share it. It is null for a text without a long word.
+    Texts about the same thing tend to share it. It is null for a text without a long word. Of
+    equally common words that with the greatest hash counts, which favours no class.
     """
     return F.arrow_udf(lambda texts: _topics(texts, topics), "long")(text.cast("string"))
 
@@ -204,8 +205,10 @@ def _topics(texts: pa.Array, topics: int) -> pa.Array:
         is_long = words.ends - words.starts >= _KEYWORD_BYTES
         hashes = words.hashes[is_long] >> (64 - _KEYWORD_BITS)
         owners, keywords, counts = tally_per_text(words.owners[is_long], hashes, _KEYWORD_BITS)
-        firsts = runs(owners)[:-1]
-        best = np.maximum.reduceat(counts * topics + keywords % topics, firsts)
+        offsets = runs(owners)
+        firsts = offsets[:-1]
+        most = np.repeat(np.maximum.reduceat(counts, firsts), np.diff(offsets))
+        best = np.maximum.reduceat(np.where(counts == most, keywords, -1), firsts)
         topic = np.full(len(piece), -1)
         topic[owners[firsts]] = best % topics
         return pa.array(topic, mask=topic < 0)

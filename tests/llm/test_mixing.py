@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardwatch.llm.mixing import Mixture, Target, keyword_topic, profile_documents
 from boardwatch.llm.tokens import Tokenizer
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, tokenizer_path
+from tests.llm.corpora import ODD_TEXTS, Writer, documents, plain_ids, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,11 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
     docs = documents(spark, enumerate(texts))
     topics = dict(docs.select("doc_id", keyword_topic(F.col("text"), 1_000)).collect())
     assert topics[0] == topics[1] != topics[2] and topics[3] is topics[4] is None
+
+
+def test_texts_without_a_repeated_word_are_spread_over_all_topics(spark):
+    writer = Writer(6)
+    texts = [" ".join(f"{word}x{n}" for word in set(writer.words(30))) for n in range(2_000)]
+    docs = documents(spark, enumerate(texts))
+    counts = Counter(topic for (topic,) in docs.select(keyword_topic(F.col("text"), 8)).collect())
+    assert counts == pytest.approx(dict.fromkeys(range(8), 250), rel=0.25)
