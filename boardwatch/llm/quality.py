@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardwatch.llm.arrays import in_pieces, mix, offsets_of, ranges, slices, sums, to_blobs
+from boardwatch.llm.arrays import in_pieces, mix, offsets_of, ranges, to_blobs
 from boardwatch.llm.tables import ids_and_texts
 from boardwatch.llm.words import LOWER_CASE, Words, hash_runs, tally_per_text
 from boardwatch.session import stored_table
@@ -67,8 +67,7 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_ngrams: int = 8_192,
-    min_share: float = 0.01,
+    min_count: int = 2,
     cost: float = 0.1,
 ) -> QualityModel:
     """Learn from the documents to which `labels` (`doc_id`, `label`) gives 1 for good or 0 for bad.
@@ -79,29 +78,25 @@ def fit_quality(
 
     Args:
         max_examples: The size of the sample of labelled documents, drawn by a hash of the id.
-        max_ngrams: The most n-grams in the model; the commonest are taken. Together with
-            `max_examples` this bounds what the solver holds, at two bytes per indicator.
-        min_share: The least share of the examples in which an n-gram must occur. Rarer ones would
-            let the model learn the examples by heart.
+        min_count: The least number of examples in which an n-gram must occur. Those of a single
+            example would only let the model learn it by heart. All others are in the model, which
+            the range of their hashes bounds. One task holds the sample, at four bytes per n-gram.
         cost: The weight of the hinge loss against the size of the weights.
     """
     examples = stored_table(_sample(ids_and_texts(docs), labels, max_examples))
     size, good = examples.agg(F.count("*"), F.count_if("is_good")).first()
     if good in (0, size):
         return QualityModel(np.empty(0, int), np.empty(0), float(np.sign(2 * good - size)))
-    counts = (
-        examples.select("is_good", F.explode("ngrams").alias("ngram"))
-        .groupBy("ngram")
-        .agg(F.count("*").alias("texts"), F.count_if("is_good").alias("good"))
-        .where(F.col("texts") >= min_share * size)
-        .orderBy(F.desc("texts"), "ngram")
-        .limit(max_ngrams)
-    )
-    ngrams, in_all, in_good = np.array(counts.collect(), np.int64).reshape(-1, 3).T
-    ratios = log_count_ratios(in_good, in_all - in_good)
-    rows, signs = _gather(examples, ngrams)
-    weights, bias = dual_coordinate_descent(rows, signs, ratios, cost)
-    return QualityModel(ngrams, weights * ratios, bias)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams, weights, bias = _solve(batches, min_count, cost)
+        yield pa.record_batch(
+            {"ngrams": to_blobs(ngrams), "weights": to_blobs(weights), "bias": [bias]}
+        )
+
+    fitted = examples.coalesce(1).mapInArrow(fit, "ngrams binary, weights binary, bias double")
+    [(ngrams, weights, bias)] = fitted.collect()
+    return QualityModel(np.frombuffer(ngrams, np.int32), np.frombuffer(weights, np.float32), bias)
 
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -194,23 +189,23 @@ def _sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _gather(examples: DataFrame, ngrams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sample for the solver: each example's places in `ngrams`, and its class as 1 or -1."""
-    place_type = np.min_scalar_type(len(ngrams))
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_of = np.full(2**_HASH_BITS, len(ngrams), place_type)
-        place_of[ngrams] = np.arange(len(ngrams))
-        for batch in batches:
-            for piece in slices(batch["ngrams"].value_lengths().to_numpy(), 2**20):
-                lists = batch["ngrams"][piece]
-                places = place_of[lists.flatten().to_numpy()]
-                is_known = places < len(ngrams)
-                known = sums(is_known, offsets_of(lists.value_lengths().to_numpy()))
-                blobs = to_blobs(places[is_known], offsets_of(known))
-                yield batch[piece].drop_columns("ngrams").append_column("places", blobs)
-
-    schema = "doc_id long, is_good boolean, places binary"
-    sample = sorted(examples.mapInArrow(narrow, schema).collect())
-    rows = [np.frombuffer(example.places, place_type) for example in sample]
-    return rows, np.array([1.0 if example.is_good else -1.0 for example in sample])
+def _solve(
+    batches: Iterator[pa.RecordBatch], min_count: int, cost: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """From the whole sample: the n-grams whose weights are not 0, those weights, and the bias."""
+    examples, counts = {}, np.zeros((2, 2**_HASH_BITS), np.int32)
+    for batch in batches:
+        for doc_id, is_good, listed in zip(batch["doc_id"], batch["is_good"], batch["ngrams"]):
+            label, row = int(is_good.as_py()), listed.values.to_numpy().copy()
+            examples[doc_id.as_py()] = label, row
+            counts[label, row] += 1
+    is_known = counts[0] + counts[1] >= min_count
+    place_of, rows, signs = np.cumsum(is_known, dtype=np.int32) - 1, [], []
+    for label, row in map(examples.pop, sorted(examples)):
+        rows.append(place_of[row[is_known[row]]])
+        signs.append(2.0 * label - 1)
+    ratios = log_count_ratios(counts[1][is_known], counts[0][is_known])
+    weights, bias = dual_coordinate_descent(rows, np.array(signs), ratios, cost)
+    used = np.flatnonzero(weights)
+    ngrams = np.flatnonzero(is_known)[used].astype(np.int32)
+    return ngrams, (weights[used] * ratios[used]).astype(np.float32), bias

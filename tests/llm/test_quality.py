@@ -36,6 +36,19 @@ def test_held_out_junk_is_rejected_and_prose_kept(spark):
     assert by_id[-2] < by_id[-1]
 
 
+def test_a_rare_kind_of_junk_is_known_by_its_own_words(spark):
+    writer = Writer(7)
+    # Made-up spam with the shape of prose, in 12 of the 1,500 labelled texts.
+    spam_words = [f"{word}zz" for word in sorted(set(writer.words(70)))]
+    spam = [" ".join(writer.sample(spam_words, 40)) for _ in range(32)]
+    prose = [writer.text(40) for _ in range(1_220)]
+    junk = [" | ".join(writer.words(40)) for _ in range(288)]
+    examples = documents(spark, enumerate(prose[:1_200] + junk + spam[:12]))
+    model = fit_quality(examples, labels(spark, [(n, int(n < 1_200)) for n in range(1_500)]))
+    scored = scores(model, documents(spark, enumerate(prose[1_200:] + spam[12:])))
+    assert {doc_id for doc_id, score in scored if score >= 0.5} == set(range(20))
+
+
 @pytest.mark.parametrize(("given", "sign"), [([], 0), ([(1, 1)], 1), ([(1, 0), (2, None)], -1)])
 def test_without_both_classes_all_texts_score_alike(spark, concurrently, given, sign):
     def check(given, sign):
