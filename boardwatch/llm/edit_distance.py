@@ -5,12 +5,42 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
+from boardwatch.llm.arrays import slices
+
 # The table of distances is filled in stripes of so many rows, which bounds the memory.
 _STRIPE = 2_048
 
 # Most similar lines stay this close to the table's diagonal, however long they are.
 _NARROW_BAND = 128
 
+# Pairs are compared side by side, so many words at a time, if there are enough to pay for that.
+_WORDS_AT_ONCE = 2**18
+_LEAST_PAIRS_PER_STRIPE = 16
+_MOST_STRIPES = 12
+
+
+def are_similar(
+    words: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, min_percent: int
+) -> np.ndarray:
+    """`is_similar` for many pairs of the lines whose numbered `words` begin at `offsets`."""
+    is_longer = offsets[left + 1] - offsets[left] >= offsets[right + 1] - offsets[right]
+    longer, shorter = np.where(is_longer, left, right), np.where(is_longer, right, left)
+    sizes, verdicts = offsets[longer + 1] - offsets[longer], np.zeros(len(left), bool)
+    stripes = -(-sizes // 64)
+    for count in np.unique(stripes):
+        pairs = np.flatnonzero(stripes == count)
+        if count <= _MOST_STRIPES and len(pairs) >= _LEAST_PAIRS_PER_STRIPE * count:
+            for some in (pairs[piece] for piece in slices(64 * stripes[pairs], _WORDS_AT_ONCE)):
+                distances = _distances(words, offsets, longer[some], shorter[some])
+                verdicts[some] = distances <= (100 - min_percent) * sizes[some] // 100
+            continue
+        for pair in pairs:
+            lines = (words[offsets[line] : offsets[line + 1]] for line in (left[pair], right[pair]))
+            verdicts[pair] = is_similar(*(line.tolist() for line in lines), min_percent)
+    return verdicts
+
 
 def is_similar(one: Sequence, other: Sequence, min_percent: int) -> bool:
     """Whether one minus the edit distance over the longer length is at least `min_percent`."""
@@ -47,3 +77,28 @@ def _last_row(stripe: Sequence, other: Sequence, steps: list[int]) -> Iterator[i
         yield (gains >> last & 1) - (losses >> last & 1)
         gains, losses = gains << 1 | (step > 0), losses << 1 | (step < 0)
         rises, falls = (losses | ~(level | gains)) & column, gains & level & column
+
+
+def _distances(
+    words: np.ndarray, offsets: np.ndarray, ones: np.ndarray, others: np.ndarray
+) -> np.ndarray:
+    """The steps of `_last_row` for many pairs. All `ones` fill equally many stripes of 64 words."""
+    heights, lengths = offsets[ones + 1] - offsets[ones], offsets[others + 1] - offsets[others]
+    places = np.arange(lengths.max())[:, None]
+    columns = words.take(offsets[others] + places, mode="clip")
+    ups, downs = np.ones(columns.shape, np.uint64), np.zeros(columns.shape, np.uint64)
+    for start in range(0, heights.max(), 64):
+        stripe = words.take(offsets[ones, None] + np.arange(start, start + 64), mode="clip")
+        last = (np.minimum(heights - start, 64) - 1).astype(np.uint64)
+        falls = np.zeros(len(ones), np.uint64)
+        rises = ~falls
+        for word, up, down in zip(columns, ups, downs):
+            matches = np.packbits(stripe == word[:, None], bitorder="little").view("<u8")
+            free = matches | falls | down
+            level = ((free & rises) + rises ^ rises) | free
+            gains, losses = falls | ~(level | rises), rises & level
+            below = gains >> last & 1, losses >> last & 1
+            gains, losses = gains << 1 | up, losses << 1 | down
+            rises, falls = losses | ~(level | gains), gains & level
+            up[:], down[:] = below
+    return heights + (ups - downs).view(np.int64).sum(axis=0, where=places < lengths)

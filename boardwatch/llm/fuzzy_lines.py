@@ -3,11 +3,17 @@
 A line is normalised: lower case, every digit 0, and one space for each run of ASCII punctuation and
 white space. Two normalised lines are linked if their edit similarity is high; the filters that spare
 most comparisons lose no such pair. Of each connected group, the first occurrence stays.
+
+Similar pairs are never listed, as a crowd of variants has quadratically many. Lines that share a
+bucket and whose sketches agree are joined into families, which no link leaves. Each text then goes
+to its family, where edit distances tell the groups apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.arrays import (
-    in_pieces,
+    from_blobs,
     mix,
     offsets_of,
     owners_of,
@@ -25,13 +31,12 @@ from boardwatch.llm.arrays import (
     text_batches,
     to_blobs,
 )
-from boardwatch.llm.candidates import remaining_pairs, with_hubs
-from boardwatch.llm.components import components, numbered, with_components, with_least
-from boardwatch.llm.edit_distance import is_similar
+from boardwatch.llm.components import components, with_components, with_least
+from boardwatch.llm.edit_distance import are_similar
+from boardwatch.llm.line_links import Outlines, sketch, spanning_links
 from boardwatch.llm.line_prefixes import digests, shared_buckets
 from boardwatch.llm.tables import ROW_KEY, among, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
-from boardwatch.operators.joins import Lookup
 from boardwatch.session import stored_table
 
 _NORMAL_FORM = WITHOUT_PUNCTUATION.translate(bytes.maketrans(b"123456789", b"0" * 9))
@@ -41,13 +46,18 @@ _FEATURE_BITS = 36
 _PLACE = [*ROW_KEY, "line"]
 _FORM = ["simhash", "digest"]
 
-# A line's sketch has 256 bits, of which each of its words sets one.
-_SKETCH = [f"sketch_{part}" for part in range(4)]
-_OUTLINE = ["size", *_SKETCH]
-_LINES = "known_id long, text_hash long, line int, " + ", ".join(
-    f"{name} long" for name in _FORM + _OUTLINE
+_LINES = (
+    "known_id long, text_hash long, line int, simhash long, digest long, size long, sketch binary"
 )
 
+# The bits per word of a sketch that is shuffled, and of one that is made beside the text.
+_COARSE_BITS = 3
+_FINE_BITS = 12
+
+# What a task gets of buckets and of texts. A family with more words than a block is cut up.
+_TASK_MEMBERS = 200_000
+_BLOCK_WORDS = 400_000
+
 
 def remove_repeated_lines(docs: DataFrame, *, min_percent: int = 80) -> DataFrame:
     """Every row with its repeated lines taken out of `text`, and `n_lines` and `n_removed`.
@@ -90,16 +100,19 @@ def repeated_lines(docs: DataFrame, min_percent: int) -> DataFrame:
     texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
     lines = stored_table(texts.mapInArrow(_fingerprint, _LINES))
     first = F.min(F.struct(*_PLACE)).alias("first")
-    forms = numbered(lines.groupBy(*_FORM, *_OUTLINE).agg(first, F.count("*").alias("n")))
+    outline = [F.first(name).alias(name) for name in ("size", "sketch")]
+    forms = lines.groupBy(*_FORM).agg(first, F.count("*").alias("n"), *outline)
+    forms = stored_table(forms.withColumn("node", F.monotonically_increasing_id()))
     is_later = F.struct(*_PLACE) != F.col("first")
     repeated = forms.where(F.col("n") > 1).select(*_FORM, "first")
     again = lines.join(repeated, _FORM).where(is_later)
 
     n_words = lines.agg(F.sum("size")).first()[0] or 0
     buckets = stored_table(shared_buckets(texts.select("text"), _line_words, n_words, min_percent))
-    members = buckets.join(forms, "digest").select("bucket", "node", "reach", *_OUTLINE)
-    groups = _confirmed_groups(compact_table(members), forms, docs, min_percent)
-    variants = with_least(forms.select("node", "first"), groups, "first")
+    families = _families(buckets, forms, min_percent)
+    suspects = compact_table(forms.select("node", "first", "size").join(families, "node"))
+    groups = _confirmed_groups(stored_table(_with_text(suspects, docs)), min_percent)
+    variants = with_least(suspects.select("node", "first"), groups, "first")
     later = variants.where(F.col("first") != F.col("least")).select("first.*")
     return again.select(*_PLACE).union(later)
 
@@ -110,9 +123,14 @@ def normal_words(lines: pa.Array) -> Words:
 
 def simhashes(words: Words) -> np.ndarray:
     """For each line that has words: the bits that most of its distinct words' hashes have set."""
-    owners, features, _ = tally_per_text(
-        words.owners, words.hashes >> (64 - _FEATURE_BITS), _FEATURE_BITS
-    )
+    return _majorities(*_distinct_words(words)[:2])
+
+
+def _distinct_words(words: Words) -> tuple[np.ndarray, ...]:
+    return tally_per_text(words.owners, words.hashes >> (64 - _FEATURE_BITS), _FEATURE_BITS)
+
+
+def _majorities(owners: np.ndarray, features: np.ndarray) -> np.ndarray:
     features, lines = mix(features.view(np.uint64)), runs(owners)
     # Eight counters of one byte are added at once, so over at most 255 words at a time.
     counts = np.diff(lines)
@@ -130,12 +148,14 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first_lines = normal_words(split.flatten()), split.offsets.to_numpy()
         lines = np.flatnonzero(words.counts)
         owners = owners_of(first_lines)[lines]
+        holders, features, repeats = _distinct_words(words)
         columns = {
             "line": (lines - first_lines[owners]).astype(np.int32),
-            "simhash": simhashes(words),
+            "simhash": _majorities(holders, features),
             "digest": digests(words)[lines],
             "size": words.counts[lines],
-        } | dict(zip(_SKETCH, _sketches(words)[:, lines]))
+            "sketch": to_blobs(*sketch(words.counts, features, repeats, _COARSE_BITS)).take(lines),
+        }
         yield pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | columns)
 
 
@@ -144,74 +164,108 @@ def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield normal_words(pc.split_pattern(batch["text"], "\n").flatten())
 
 
-def _sketches(words: Words) -> np.ndarray:
-    """One row for each part of the sketch, and one column for each line."""
-    sketches = np.zeros(len(words.counts) * len(_SKETCH), np.uint64)
-    parts = words.owners * len(_SKETCH) + ((words.hashes >> 6) % len(_SKETCH)).view(np.int64)
-    np.bitwise_or.at(sketches, parts, np.uint64(1) << (words.hashes & 63))
-    return sketches.view(np.int64).reshape(-1, len(_SKETCH)).T
-
+def _families(buckets: DataFrame, forms: DataFrame, min_percent: int) -> DataFrame:
+    """Each `node` that may have a link, with a `family` that it shares with all its partners."""
 
-def _may_link(min_percent: int) -> Column:
-    """True of all similar lines `a` and `b`: a bit that only one has is a word that must change."""
+    def possible_links(members: pa.Table) -> pa.Table:
+        outlines = Outlines(members["size"].to_numpy(), *from_blobs(members["sketch"], np.uint64))
+        return spanning_links(members, outlines, members["reach"].to_numpy(), min_percent)
 
-    def most_shared(one: str, other: str) -> Column:
-        own_bits = [f"bit_count({one}.{part} & ~{other}.{part})" for part in _SKETCH]
-        return F.expr(" - ".join([f"{one}.size", *own_bits]))
-
-    shared = F.least(most_shared("a", "b"), most_shared("b", "a"))
-    return 100 * shared >= min_percent * F.greatest("a.size", "b.size")
+    members = (
+        buckets.repartition("digest")
+        .groupBy("digest", "bucket")
+        .agg(F.max("reach").alias("reach"))
+        .join(forms.hint("merge"), "digest")
+        .select(F.col("bucket").alias("group"), "node", "reach", "size", "sketch")
+    )
+    links = _links_in_groups(members, buckets.count() / _TASK_MEMBERS, possible_links)
+    return components(stored_table(links.distinct())).toDF("node", "family")
 
 
-def _with_normal_text(forms: DataFrame, pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The forms that are in some pair, with their `text`, read from their first occurrence."""
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    wanted = compact_table(forms.join(ends, "node").select("node", "first.*"))
+def _with_text(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored `suspects` with their `text`, read from their `first` occurrence."""
+    wanted = suspects.select("node", "family", "size", "first.*")
     lines = among(docs, wanted.select(*ROW_KEY).distinct()).select(
         *row_key(), F.split(F.make_valid_utf8("text"), "\n").alias("lines")
     )
-    found = lines.select(*ROW_KEY, F.posexplode("lines").alias("line", "text")).join(wanted, _PLACE)
+    lines = lines.select(*ROW_KEY, F.posexplode("lines").alias("line", "text"))
+    return lines.join(wanted, _PLACE).drop(*_PLACE)
 
-    def normalised(texts: pa.Array) -> pa.Array:
-        return in_pieces(lambda piece: to_blobs(*normal_words(piece).joined()), texts)
 
-    text = F.arrow_udf(normalised, "binary")("text").cast("string").alias("text")
-    return compact_table(found.select("node", text))
+def _confirmed_groups(suspects: DataFrame, min_percent: int) -> DataFrame:
+    """The components of all links among the stored `suspects`.
 
+    Most families fit one block. A larger one is first linked block by block. Then the lines outside
+    its largest component meet all its other lines, two blocks at a time.
+    """
+    sizes = suspects.groupBy("family").agg(_blocks(F.sum("size")).alias("blocks"))
+    large = compact_table(sizes.where(F.col("blocks") > 1))
+    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    dealt = suspects.join(large, "family", "left").withColumn("group", F.xxhash64("family", block))
+    links = _confirmed_links(dealt, min_percent)
+    groups = components(links)
+    if large.isEmpty():
+        return groups
+    crowds = with_components(suspects.join(large, "family", "left_semi"), groups)
+    # Blocks that are dealt anew join up the parts into which the first ones cut a crowd.
+    block = F.pmod(F.xxhash64("node", "family"), F.col("blocks"))
+    dealt = crowds.join(large, "family").withColumn("group", F.xxhash64("family", block))
+    links = links.union(_confirmed_links(dealt.withColumn("node", F.col("component")), min_percent))
+    crowds = with_components(crowds.drop("component"), components(links))
+    return components(links.union(_confirmed_links(_block_pairs(crowds), min_percent)))
+
+
+def _block_pairs(lines: DataFrame) -> DataFrame:
+    """A `group` for every two blocks of a family, unless both are of its largest `component`."""
+    parts = lines.groupBy("family", "component").agg(F.sum("size").alias("words"))
+    plans = parts.groupBy("family").agg(
+        F.max_by("component", "words").alias("largest"),
+        _blocks(F.max("words")).alias("inner"),
+        _blocks(F.sum("words") - F.max("words")).alias("outer"),
+    )
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    is_inner = F.col("component") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    group = F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner"))
+    return (
+        lines.join(compact_table(plans.where(outer > 0)), "family")
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        .where(F.col("block") != F.col("partner"))
+        .select(group.alias("group"), F.col("component").alias("node"), "size", "text")
+    )
 
-def _confirmed_groups(
-    members: DataFrame, forms: DataFrame, docs: DataFrame, min_percent: int
-) -> DataFrame:
-    """The components of all links among the stored `members` of buckets.
 
-    Comparing each member with its bucket's hub connects most of a crowd of variants. Then all pairs
-    are tried that share a bucket and are still apart.
-    """
-    may_link, outlines = _may_link(min_percent), forms.select("node", F.struct(*_OUTLINE))
-    ends = with_hubs(members.select("bucket", "node")).select("node", "hub").toDF("src", "dst")
-    spokes = compact_table(ends.distinct().join(outlines.toDF("src", "a"), "src"))
-    spokes = spokes.join(outlines.toDF("dst", "b"), "dst")
+def _blocks(words: Column) -> Column:
+    return F.ceil(words / _BLOCK_WORDS)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _verdicts(pairs, _with_normal_text(forms, pairs, docs), min_percent).where("is_link")
 
-    likely = links(compact_table(spokes.where(may_link).select("src", "dst")))
-    groups = components(likely)
-    pairs = remaining_pairs(compact_table(with_components(members, groups)), may_link)
-    return groups if pairs.isEmpty() else components(likely.union(links(pairs)))
+def _confirmed_links(lines: DataFrame, min_percent: int) -> DataFrame:
+    """Stored links that connect the nodes of all similar texts within each `group`."""
 
+    def links(members: pa.Table) -> pa.Table:
+        spelt, sketches = [], []
+        for batch in text_batches(members.to_batches()):
+            words = normal_words(batch["text"])
+            spelt.append(pc.split_pattern(to_blobs(*words.joined()), " "))
+            _, features, repeats = _distinct_words(words)
+            sketches.append(to_blobs(*sketch(words.counts, features, repeats, _FINE_BITS)))
+        spelt = pa.concat_arrays(spelt)
+        offsets = spelt.offsets.to_numpy().astype(np.int64)
+        numbers = spelt.flatten().dictionary_encode().indices.to_numpy()
+        outlines = Outlines(np.diff(offsets), *from_blobs(pa.chunked_array(sketches), np.uint64))
+        confirm = partial(are_similar, numbers, offsets, min_percent=min_percent)
+        reaches = 100 * outlines.sizes // min_percent
+        return spanning_links(members, outlines, reaches, min_percent, confirm)
 
-def _verdicts(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFrame:
-    """Add `is_link` to stored pairs: whether their texts are similar enough."""
+    tasks = (lines.agg(F.sum("size")).first()[0] or 0) / _BLOCK_WORDS
+    return compact_table(_links_in_groups(lines.select("group", "node", "text"), tasks, links))
 
-    def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
-        both = zip(texts.to_pylist(), others.to_pylist())
-        verdicts = [is_similar(a.split(" "), b.split(" "), min_percent) for a, b in both]
-        return pa.array(verdicts, pa.bool_())
 
-    texts = suspects.select("node", "text")
-    both = Lookup(pairs, ["dst"], broadcast=False).join(
-        pairs.join(texts.toDF("src", "text"), "src"), texts.toDF("dst", "other"), "inner"
-    )
-    is_link = F.arrow_udf(are_similar, "boolean")("text", "other")
-    return compact_table(both.select("src", "dst", is_link.alias("is_link")))
+def _links_in_groups(
+    members: DataFrame, tasks: float, links: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Apply `links` to many whole groups at a time, in at least so many `tasks`."""
+    count = max(math.ceil(tasks), 2 * members.sparkSession.sparkContext.defaultParallelism)
+    dealt = members.withColumn("task", F.pmod("group", F.lit(count))).groupBy("task")
+    return dealt.applyInArrow(links, "src long, dst long")

@@ -39,6 +39,8 @@ def digests(words: Words) -> np.ndarray:
 def shared_buckets(texts: DataFrame, read: LineReader, n_words: int, min_percent: int) -> DataFrame:
     """Rows of `bucket`, `digest` and `reach`, for the buckets that hold several different lines.
 
+    A bucket is named by a hash of its lines, so those that meet at many grams repeat one bucket.
+
     Args:
         read: Turns batches of `texts` into the words of their lines.
         n_words: About how many words those are, which sets the number of tasks.
@@ -91,22 +93,27 @@ def _prefixes(words: Words, commonness: np.ndarray, min_percent: int) -> tuple[n
         weights = np.insert(weights, starts, edge) + np.insert(weights, ends, edge)
         lengths, spoilt = lengths + 1, 2 * spoilt
     owners = np.repeat(np.arange(len(lengths)), lengths)
-    keys = owners << _ORDER_BITS | weights << _TIE_BITS | (grams >> (64 - _TIE_BITS)).view(np.int64)
-    order = np.argsort(keys)
-    grams, ties = grams[order], runs(keys[order])
-    ranks = np.repeat(ranges(0, lengths)[ties[:-1]], np.diff(ties))
+    keys = weights << _TIE_BITS | (grams >> (64 - _TIE_BITS)).view(np.int64)
+    # A key makes room for its line and place. Grams that tie share the lowest of their ranks.
+    places, place_bits = ranges(0, lengths), int(lengths.max(initial=0)).bit_length()
+    key_bits = min(63 - place_bits - len(lengths).bit_length(), _ORDER_BITS)
+    keys = np.sort((owners << key_bits | keys >> (_ORDER_BITS - key_bits)) << place_bits | places)
+    ties = runs(keys >> place_bits)
+    ranks = np.repeat(places[ties[:-1]], np.diff(ties))
 
     names, last_rank = digests(words), np.full(len(lengths), -1)
     lines = np.flatnonzero(words.counts)
     lines = lines[np.unique(names[lines], return_index=True)[1]]
     last_rank[lines] = spoilt * words.counts[lines] // 100
     kept = np.flatnonzero(ranks <= last_rank[owners])
-    kept = kept[runs(owners[kept], grams[kept])[:-1]]
+    ranks, kept = ranks[kept], kept - places[kept] + (keys[kept] & (2**place_bits - 1))
+    firsts = runs(owners[kept], grams[kept])[:-1]
+    ranks, kept = ranks[firsts], kept[firsts]
 
     sizes, entries = words.counts[owners[kept]], np.empty(len(kept), _ENTRY)
     entries["digest"], entries["size"], entries["gram"] = names[owners[kept]], sizes, grams[kept]
     # If this is the first shared gram, those before it are lost, which leaves less room to grow.
-    by_rank = 100 * (sizes - ranks[kept]) // (100 - spoilt)
+    by_rank = 100 * (sizes - ranks) // (100 - spoilt)
     entries["reach"] = np.minimum(100 * sizes // min_percent, by_rank)
     return grams[kept], entries
 
@@ -114,6 +121,9 @@ def _prefixes(words: Words, commonness: np.ndarray, min_percent: int) -> tuple[n
 def _meetings(parcels: pa.Table) -> pa.Table:
     """A gram's lines, from short to long, form one bucket for as long as one reaches the next."""
     entries, _ = from_blobs(parcels["entries"], _ENTRY)
+    keys = np.sort(entries["gram"].astype(np.int64) << 32 | np.arange(len(entries)))
+    repeats = np.diff(runs(keys >> 32))
+    entries = entries.take(keys[np.repeat(repeats > 1, repeats)] & (2**32 - 1))
     grams = entries["gram"].astype(np.uint64) << 32
     sizes, reaches = grams | entries["size"], grams | entries["reach"]
     order = np.argsort(sizes)
@@ -125,11 +135,14 @@ def _meetings(parcels: pa.Table) -> pa.Table:
     entries = entries[np.lexsort((entries["reach"], entries["digest"], buckets))]
     lasts = runs(buckets, entries["digest"])[1:] - 1
     members = runs(buckets[lasts])
-    lasts = lasts[np.diff(members)[owners_of(members)] > 1]
+    names = sums(mix(entries["digest"][lasts].view(np.uint64)), members).view(np.int64)
+    owners = owners_of(members)
+    is_shared = np.diff(members)[owners] > 1
+    entries = entries[lasts[is_shared]]
     return pa.table(
         {
-            "bucket": parcels["task"][0].as_py() << 32 | buckets[lasts],
-            "digest": entries["digest"][lasts],
-            "reach": entries["reach"][lasts].astype(np.int64),
+            "bucket": names[owners[is_shared]],
+            "digest": entries["digest"].copy(),
+            "reach": entries["reach"].astype(np.int64),
         }
     )

@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boardwatch.llm import hamming
-from boardwatch.llm.edit_distance import edit_distance, is_similar
+from boardwatch.llm import fuzzy_lines, hamming
+from boardwatch.llm.arrays import offsets_of
+from boardwatch.llm.components import components
+from boardwatch.llm.edit_distance import are_similar, edit_distance, is_similar
 from boardwatch.llm.fuzzy_lines import normal_words, remove_repeated_lines, simhashes
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, plain_groups
@@ -100,6 +102,62 @@ def test_one_occurrence_of_each_group_stays(spark, strained, concurrently, case)
     concurrently(check)
 
 
+def crowd_rows(count):
+    """Variants of one line, of which each is similar to only some of the others."""
+    writer = Writer(6)
+    line = writer.text(40)
+    return writer.numbered([writer.varied(line, 4 + number % 6) for number in range(count)])
+
+
+def assert_like_brute_force(spark, rows):
+    rest = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(rest.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows, 80))
+
+
+@pytest.fixture
+def link_counts(monkeypatch):
+    """The number of links in each table whose components are sought."""
+    counts = []
+
+    def counted(links):
+        counts.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(fuzzy_lines, "components", counted)
+    return counts
+
+
+def test_a_crowd_of_variants_is_connected_by_fewer_links_than_lines(spark, link_counts):
+    assert_like_brute_force(spark, crowd_rows(400))
+    assert 0 < link_counts[-1] < 400
+
+
+def test_unlike_lines_of_repeated_words_are_told_apart_without_their_texts(spark, link_counts):
+    words = sorted(set(Writer(9).words(200)))
+    rows = [(n, " ".join(["again"] * 20 + words[n:40:10] * 20)) for n in range(10)]
+    assert_like_brute_force(spark, rows)
+    assert link_counts == [0, 0]
+
+
+def test_a_family_that_is_cut_into_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_BLOCK_WORDS", 1_000)
+    assert_like_brute_force(spark, crowd_rows(200))
+
+
+@pytest.mark.parametrize("percent", [70, 80])
+def test_many_pairs_at_once_are_judged_like_single_ones(percent):
+    chance, lines = random.Random(7), []
+    for size in [*range(1, 200), *[64, 128] * 20, 900] * 2:
+        one = chance.choices(range(5), k=size)
+        edits = [[[word]] * 8 + [[], [5], [word, 0]] for word in one]
+        lines += [one, [word for edit in edits for word in chance.choice(edit)] or [5]]
+    words, offsets = np.concatenate(lines), offsets_of([len(line) for line in lines])
+    left = np.arange(0, len(lines), 2)
+    wanted = [is_similar(lines[line], lines[line + 1], percent) for line in left]
+    assert are_similar(words, offsets, left, left + 1, percent).tolist() == wanted
+    assert set(wanted) == {False, True}
+
+
 def test_a_simhash_is_the_majority_of_its_distinct_words():
     words = sorted(set(Writer(2).words(1_500)))
     votes = [sum(bits >> bit & 1 for bits in fingerprints(words)) for bit in range(64)]
