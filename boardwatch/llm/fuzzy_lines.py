@@ -35,9 +35,9 @@ from boardwatch.llm.components import components, with_components, with_least
 from boardwatch.llm.edit_distance import are_similar
 from boardwatch.llm.line_links import Outlines, sketch, spanning_links
 from boardwatch.llm.line_prefixes import digests, shared_buckets
-from boardwatch.llm.tables import ROW_KEY, among, compact_table, ids_and_texts, looked_up, row_key
+from boardwatch.llm.tables import ROW_KEY, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
-from boardwatch.session import stored_table
+from boardwatch.session import passing_tables, stored_table
 
 _NORMAL_FORM = WITHOUT_PUNCTUATION.translate(bytes.maketrans(b"123456789", b"0" * 9))
 _FEATURE_BITS = 36
@@ -58,6 +58,9 @@ _FINE_BITS = 12
 _TASK_MEMBERS = 200_000
 _BLOCK_WORDS = 400_000
 
+# The most rows, of 64 bits each, in the filter that keeps unwanted lines out of a shuffle.
+_FILTER_ROWS = 2**19
+
 
 def remove_repeated_lines(docs: DataFrame, *, min_percent: int = 80) -> DataFrame:
     """Every row with its repeated lines taken out of `text`, and `n_lines` and `n_removed`.
@@ -96,22 +99,28 @@ def repeated_lines(docs: DataFrame, min_percent: int) -> DataFrame:
     """The `ROW_KEY` and `line` number (from 0) of all but the first occurrence of each group."""
     if not 0 < min_percent <= 100:
         raise ValueError("The least similarity must be from 1 to 100 percent.")
-    docs = ids_and_texts(docs)
-    texts = docs.select(*row_key(), F.make_valid_utf8("text").alias("text"))
-    lines = stored_table(texts.mapInArrow(_fingerprint, _LINES))
+    texts = ids_and_texts(docs).select(*row_key(), F.make_valid_utf8("text").alias("text"))
+    with passing_tables(docs.sparkSession) as store:
+        return stored_table(_repeats(texts, min_percent, store))
+
+
+def _repeats(
+    texts: DataFrame, min_percent: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    lines = store(texts.mapInArrow(_fingerprint, _LINES))
     first = F.min(F.struct(*_PLACE)).alias("first")
     outline = [F.first(name).alias(name) for name in ("size", "sketch")]
     forms = lines.groupBy(*_FORM).agg(first, F.count("*").alias("n"), *outline)
-    forms = stored_table(forms.withColumn("node", F.monotonically_increasing_id()))
+    forms = store(forms.withColumn("node", F.monotonically_increasing_id()))
     is_later = F.struct(*_PLACE) != F.col("first")
     repeated = forms.where(F.col("n") > 1).select(*_FORM, "first")
     again = lines.join(repeated, _FORM).where(is_later)
 
     n_words = lines.agg(F.sum("size")).first()[0] or 0
-    buckets = stored_table(shared_buckets(texts.select("text"), _line_words, n_words, min_percent))
+    buckets = store(shared_buckets(texts.select("text"), _line_words, n_words, min_percent))
     families = _families(buckets, forms, min_percent)
     suspects = compact_table(forms.select("node", "first", "size").join(families, "node"))
-    groups = _confirmed_groups(stored_table(_with_text(suspects, docs)), min_percent)
+    groups = _confirmed_groups(store(_with_text(suspects, texts)), min_percent)
     variants = with_least(suspects.select("node", "first"), groups, "first")
     later = variants.where(F.col("first") != F.col("least")).select("first.*")
     return again.select(*_PLACE).union(later)
@@ -182,14 +191,22 @@ def _families(buckets: DataFrame, forms: DataFrame, min_percent: int) -> DataFra
     return components(stored_table(links.distinct())).toDF("node", "family")
 
 
-def _with_text(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    """The stored `suspects` with their `text`, read from their `first` occurrence."""
+def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored `suspects` with their `text`, read from their `first` occurrence.
+
+    A Bloom filter of bounded size goes before the join, so that few other lines are shuffled.
+    """
     wanted = suspects.select("node", "family", "size", "first.*")
-    lines = among(docs, wanted.select(*ROW_KEY).distinct()).select(
-        *row_key(), F.split(F.make_valid_utf8("text"), "\n").alias("lines")
+    slot = F.pmod(F.xxhash64(*_PLACE), F.lit(64 * _FILTER_ROWS))
+    cell, bit = F.shiftright("slot", 6), F.expr("shiftleft(1L, int(slot % 64))")
+    marks = wanted.select(slot.alias("slot")).groupBy(cell.alias("cell"))
+    marks = marks.agg(F.bit_or(bit).alias("bits"))
+    lines = (
+        texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .withColumn("slot", slot)
+        .join(F.broadcast(marks), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0))
     )
-    lines = lines.select(*ROW_KEY, F.posexplode("lines").alias("line", "text"))
-    return lines.join(wanted, _PLACE).drop(*_PLACE)
+    return lines.join(wanted.hint("shuffle_hash"), _PLACE).select("node", "family", "size", "text")
 
 
 def _confirmed_groups(suspects: DataFrame, min_percent: int) -> DataFrame:

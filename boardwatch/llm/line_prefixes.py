@@ -25,7 +25,10 @@ _ORDER_BITS = 36
 _TASK_WORDS = 2_000_000
 
 # `size` is the line's number of words, and `reach` the most that a partner at this gram can have.
-_ENTRY = np.dtype([("digest", "<i8"), ("size", "<u4"), ("reach", "<u4"), ("gram", "<u4")])
+# Both are given as the first rung of the ladder that is not below them, which keeps their order.
+_ENTRY = np.dtype([("digest", "<i8"), ("gram", "<u4"), ("size", "u1"), ("reach", "u1")])
+_LADDER = np.r_[np.arange(64), 64 * 1.03 ** np.arange(191), 2**31].astype(np.int64)
+_RUNGS = np.searchsorted(_LADDER, np.arange(_LADDER[-2] + 2)).astype(np.uint8)
 
 LineReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Words]]
 
@@ -111,13 +114,18 @@ def _prefixes(words: Words, commonness: np.ndarray, min_percent: int) -> tuple[n
     ranks, kept = ranks[firsts], kept[firsts]
 
     sizes, entries = words.counts[owners[kept]], np.empty(len(kept), _ENTRY)
-    entries["digest"], entries["size"], entries["gram"] = names[owners[kept]], sizes, grams[kept]
+    entries["digest"], entries["gram"] = names[owners[kept]], grams[kept]
+    entries["size"] = _rungs(words.counts)[owners[kept]]
     # If this is the first shared gram, those before it are lost, which leaves less room to grow.
     by_rank = 100 * (sizes - ranks) // (100 - spoilt)
-    entries["reach"] = np.minimum(100 * sizes // min_percent, by_rank)
+    entries["reach"] = _rungs(np.minimum(100 * sizes // min_percent, by_rank))
     return grams[kept], entries
 
 
+def _rungs(sizes: np.ndarray) -> np.ndarray:
+    return _RUNGS.take(sizes, mode="clip")
+
+
 def _meetings(parcels: pa.Table) -> pa.Table:
     """A gram's lines, from short to long, form one bucket for as long as one reaches the next."""
     entries, _ = from_blobs(parcels["entries"], _ENTRY)
@@ -143,6 +151,6 @@ def _meetings(parcels: pa.Table) -> pa.Table:
         {
             "bucket": names[owners[is_shared]],
             "digest": entries["digest"].copy(),
-            "reach": entries["reach"].astype(np.int64),
+            "reach": _LADDER[entries["reach"]],
         }
     )

@@ -106,6 +106,22 @@ def step_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return store
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `stored_table` for a block: the tables that it writes are removed when the block ends."""
+    folder, names = Folder(spark, scratch_folder(spark, "passing")), []
+
+    def store(rows: DataFrame) -> DataFrame:
+        names.append(f"table-{len(names)}")
+        return spark.read.schema(rows.schema).parquet(folder.create(names[-1], rows.write.parquet))
+
+    try:
+        yield store
+    finally:
+        for name in names:
+            folder.retire(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

@@ -1,12 +1,15 @@
 """Every stage of the pipeline takes effect, and passes odd rows on. All texts are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from boardwatch.session import stored_table
+from boardwatch.session import shared_folder, stored_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, plain_ids
 
@@ -75,3 +78,13 @@ def an_empty_table(spark, folder):
 @pytest.mark.parametrize("case", [planted_cases, odd_rows, an_empty_table])
 def test_the_stages(spark, tmp_path_factory, concurrently, case):
     concurrently(lambda case: case(spark, tmp_path_factory.mktemp(case.__name__)))
+
+
+def test_line_dedup_leaves_little_on_the_shared_disk(spark):
+    writer, folder = Writer(12), Path(urlparse(shared_folder(spark)).path)
+    texts = ["\n".join([BANNER, *(writer.text(12) for _ in range(40))]) for _ in range(300)]
+    before = set(folder.rglob("part-*"))
+    rest = corpus_pipeline.drop_repeated_lines(spark, corpus(spark, enumerate(texts)), "")
+    assert [row.doc_id for row in rest.collect() if BANNER in row.text] == [0]
+    left = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
+    assert left < sum(map(len, texts)) / 10
