@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from boardwatch.llm.arrays import (
     from_blobs,
@@ -34,7 +35,7 @@ from boardwatch.llm.arrays import (
 from boardwatch.llm.components import components, with_components, with_least
 from boardwatch.llm.edit_distance import are_similar
 from boardwatch.llm.line_links import Outlines, sketch, spanning_links
-from boardwatch.llm.line_prefixes import digests, shared_buckets
+from boardwatch.llm.line_prefixes import Tally, digests, shared_buckets, summed_counts
 from boardwatch.llm.tables import ROW_KEY, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
 from boardwatch.session import passing_tables, stored_table
@@ -46,8 +47,10 @@ _FEATURE_BITS = 36
 _PLACE = [*ROW_KEY, "line"]
 _FORM = ["simhash", "digest"]
 
-_LINES = (
-    "known_id long, text_hash long, line int, simhash long, digest long, size long, sketch binary"
+# One scan gives two kinds of rows: lines, and the `part` and `counts` of each task's tally.
+_SCANNED = pa.schema(
+    dict.fromkeys([*ROW_KEY, *_FORM, "size"], pa.int64())
+    | {"line": pa.int32(), "sketch": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
 )
 
 # The bits per word of a sketch that is shuffled, and of one that is made beside the text.
@@ -107,7 +110,12 @@ def repeated_lines(docs: DataFrame, min_percent: int) -> DataFrame:
 def _repeats(
     texts: DataFrame, min_percent: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    lines = store(texts.mapInArrow(_fingerprint, _LINES))
+    scan = partial(_fingerprint, min_percent=min_percent)
+    scanned = store(texts.mapInArrow(scan, from_arrow_schema(_SCANNED)))
+    counts = summed_counts(scanned.select("part", "counts").where(F.col("part").isNotNull()))
+    buckets = store(shared_buckets(texts.select("text"), _line_words, counts, min_percent))
+
+    lines = scanned.where(F.col("line").isNotNull())
     first = F.min(F.struct(*_PLACE)).alias("first")
     outline = [F.first(name).alias(name) for name in ("size", "sketch")]
     forms = lines.groupBy(*_FORM).agg(first, F.count("*").alias("n"), *outline)
@@ -116,8 +124,6 @@ def _repeats(
     repeated = forms.where(F.col("n") > 1).select(*_FORM, "first")
     again = lines.join(repeated, _FORM).where(is_later)
 
-    n_words = lines.agg(F.sum("size")).first()[0] or 0
-    buckets = store(shared_buckets(texts.select("text"), _line_words, n_words, min_percent))
     families = _families(buckets, forms, min_percent)
     suspects = compact_table(forms.select("node", "first", "size").join(families, "node"))
     groups = _confirmed_groups(store(_with_text(suspects, texts)), min_percent)
@@ -151,10 +157,12 @@ def _majorities(owners: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1).view(np.int64).ravel()
 
 
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    tally = Tally(min_percent)
     for batch in text_batches(batches):
         split = pc.split_pattern(batch["text"], "\n")
         words, first_lines = normal_words(split.flatten()), split.offsets.to_numpy()
+        tally.add(words)
         lines = np.flatnonzero(words.counts)
         owners = owners_of(first_lines)[lines]
         holders, features, repeats = _distinct_words(words)
@@ -164,8 +172,11 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "digest": digests(words)[lines],
             "size": words.counts[lines],
             "sketch": to_blobs(*sketch(words.counts, features, repeats, _COARSE_BITS)).take(lines),
-        }
-        yield pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | columns)
+            "part": pa.nulls(len(lines), pa.int32()),
+            "counts": pa.nulls(len(lines), pa.binary()),
+        } | {name: batch[name].take(owners) for name in ROW_KEY}
+        yield pa.record_batch(columns, schema=_SCANNED)
+    yield pa.RecordBatch.from_pylist(tally.parts(), _SCANNED)
 
 
 def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:

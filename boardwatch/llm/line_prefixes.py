@@ -1,27 +1,31 @@
 """Buckets in which any two lines of high edit similarity are sure to meet: a prefix filter.
 
-A gram is a pair of neighbouring words, and a line's two ends count as words. An edit spoils at most
-two grams, so at a similarity of 80% at most 0.4 grams per word are missing from the other line. If
-all lines list their grams in one order, the first that two similar lines share comes right after at
-most so many others. Any order finds every pair; rare grams first make the buckets small.
+A gram is a run of three words, and a line is padded at both ends. An edit spoils at most three
+grams, so at a similarity of 80% at most 0.6 grams per word are missing from the other line. If all
+lines list their grams in one order, the first that two similar lines share comes right after at
+most so many others. Any order finds every pair; rare grams first make the buckets small. What is
+rare is told by counts over all lines.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from boardwatch.llm.arrays import from_blobs, mix, owners_of, ranges, runs, sums, to_blobs
-from boardwatch.llm.words import Words
+from boardwatch.llm.words import Words, place_weights
 
+_GRAM_WORDS = 3
 _SLOT_BITS = 20
+_TALLY_PARTS = 16
 _TIE_BITS = 26
-_ORDER_BITS = 36
+_WEIGHT_BITS = 10
+_ORDER_BITS = 42
 _TASK_WORDS = 2_000_000
 
 # `size` is the line's number of words, and `reach` the most that a partner at this gram can have.
@@ -33,24 +37,59 @@ _RUNGS = np.searchsorted(_LADDER, np.arange(_LADDER[-2] + 2)).astype(np.uint8)
 LineReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Words]]
 
 
+class Tally:
+    """A task's counts of words and of grams, per slot of their hashes."""
+
+    def __init__(self, min_percent: int):
+        self._length = _gram_length(min_percent)
+        self._counts = np.zeros((2, 2**_SLOT_BITS), np.uint32)
+
+    def add(self, words: Words) -> None:
+        for counts, hashes in zip(self._counts, (words.hashes, _grams(words, self._length))):
+            np.add.at(counts, _slots(hashes), np.uint32(1))
+
+    def parts(self) -> list[dict]:
+        """Rows of `part` and packed `counts`. Each part is a range of slots, summed on its own."""
+        parts = enumerate(self._counts.reshape(_TALLY_PARTS, -1))
+        return [{"part": part, "counts": zlib.compress(counts, 1)} for part, counts in parts]
+
+
+def summed_counts(tallies: DataFrame) -> np.ndarray:
+    """The counts of words and of grams per slot, over the `Tally.parts` of all tasks."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = np.zeros(2 * 2**_SLOT_BITS // _TALLY_PARTS, np.int64)
+        for counts in parts["counts"]:
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+        return pa.table({"part": parts["part"][:1], "counts": [zlib.compress(total, 1)]})
+
+    totals = np.zeros((2, 2**_SLOT_BITS), np.int64)
+    summed = tallies.groupBy("part").applyInArrow(add_up, "part int, counts binary")
+    for part, counts in summed.collect():
+        totals.reshape(_TALLY_PARTS, -1)[part] = np.frombuffer(zlib.decompress(counts), np.int64)
+    return totals
+
+
 def digests(words: Words) -> np.ndarray:
     """For each line, a hash of its words in their order."""
     placed_words = mix(words.hashes + ranges(0, words.counts).view(np.uint64))
     return sums(placed_words, words.offsets).view(np.int64)
 
 
-def shared_buckets(texts: DataFrame, read: LineReader, n_words: int, min_percent: int) -> DataFrame:
+def shared_buckets(
+    texts: DataFrame, read: LineReader, counts: np.ndarray, min_percent: int
+) -> DataFrame:
     """Rows of `bucket`, `digest` and `reach`, for the buckets that hold several different lines.
 
     A bucket is named by a hash of its lines, so those that meet at many grams repeat one bucket.
 
     Args:
         read: Turns batches of `texts` into the words of their lines.
-        n_words: About how many words those are, which sets the number of tasks.
+        counts: The `summed_counts` of those lines.
     """
-    commonness = _commonness(texts, read, n_words)
+    commonness = _commonness(counts)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_words / _TASK_WORDS), 4 * cores)
+    tasks = max(math.ceil(counts[0].sum() / _TASK_WORDS), 4 * cores)
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in read(batches):
@@ -58,43 +97,52 @@ def shared_buckets(texts: DataFrame, read: LineReader, n_words: int, min_percent
             task = ((grams >> 32) % tasks).astype(np.min_scalar_type(tasks))
             order = np.argsort(task, kind="stable")
             cuts = runs(task[order])
+            parcel = to_blobs(entries.take(order), cuts)
             addresses = task[order[cuts[:-1]]].astype(np.int64)
-            yield pa.record_batch({"task": addresses, "entries": to_blobs(entries[order], cuts)})
+            yield pa.record_batch({"task": addresses, "entries": parcel})
 
     dealt = texts.mapInArrow(parcels, "task long, entries binary").groupBy("task")
     return dealt.applyInArrow(_meetings, "bucket long, digest long, reach long")
 
 
-def _commonness(texts: DataFrame, read: LineReader, n_words: int) -> np.ndarray:
-    """Per slot of word hashes, the logarithm of a count in a sample. No result depends on it."""
+def _commonness(counts: np.ndarray) -> np.ndarray:
+    """The logarithms of the counts. A slot of grams has 0 unless it stands out from the others.
+
+    Many rare grams share each slot, so only their words can tell them apart. The grams that stand
+    out include those of repeated passages, however rare their words.
+    """
+    words, grams = np.maximum(counts, 1)
+    stands_out = grams > 2 * np.median(grams) + 4
+    return np.stack([4 * np.log2(words), stands_out * np.log2(grams)]).astype(np.uint8)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _gram_length(min_percent: int) -> int:
+    """Grams are shorter where the allowed edits could otherwise spoil all of them."""
+    return min(_GRAM_WORDS, 99 // max(100 - min_percent, 1))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in read(batches):
-            slots, counts = np.unique(_slots(words), return_counts=True)
-            yield pa.record_batch({"slot": slots, "n": counts})
 
-    sample = texts.sample(min(_TASK_WORDS / max(n_words, 1), 1.0), seed=0)
-    counts = sample.mapInArrow(count, "slot long, n long")
-    repeated = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > 1).toArrow()
-    commonness = np.zeros(2**_SLOT_BITS, np.uint8)
-    commonness[repeated["slot"].to_numpy()] = 4 * np.log2(repeated["n"].to_numpy())
-    return commonness
+def _windows(values: np.ndarray, words: Words, length: int, padding: int) -> list[np.ndarray]:
+    """For each place in a gram, the value of the word that every gram has there."""
+    padded = np.insert(values, np.repeat(words.offsets, length - 1), padding)
+    return [padded[place : len(padded) - length + 1 + place] for place in range(length)]
 
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
+def _grams(words: Words, length: int) -> np.ndarray:
+    """The hashes of all grams. A line has `length - 1` more of them than it has words."""
+    return sum(map(np.multiply, _windows(words.hashes, words, length, 0), place_weights(length)))
 
 
 def _prefixes(words: Words, commonness: np.ndarray, min_percent: int) -> tuple[np.ndarray, ...]:
     """The hashes of the rarest grams of each distinct line, and an `_ENTRY` for each."""
-    grams, weights = words.hashes, commonness[_slots(words)].astype(np.int64)
-    lengths, spoilt = words.counts, 100 - min_percent
-    # Lines that are only half alike may share no pair of words, so then a gram is a single word.
-    if 2 * spoilt < 100:
-        starts, ends, edge = words.offsets[:-1], words.offsets[1:], commonness.max()
-        grams = mix(mix(np.insert(grams, starts, 0)) + np.insert(grams, ends, 0))
-        weights = np.insert(weights, starts, edge) + np.insert(weights, ends, edge)
-        lengths, spoilt = lengths + 1, 2 * spoilt
+    length, (of_words, of_grams) = _gram_length(min_percent), commonness
+    lengths, spoilt = words.counts + length - 1, length * (100 - min_percent)
+    grams, weights = _grams(words, length), of_words[_slots(words.hashes)].astype(np.int16)
+    weights = sum(_windows(weights, words, length, of_words.max()))
+    weights = of_grams[_slots(grams)].astype(np.int64) << _WEIGHT_BITS | weights
     owners = np.repeat(np.arange(len(lengths)), lengths)
     keys = weights << _TIE_BITS | (grams >> (64 - _TIE_BITS)).view(np.int64)
     # A key makes room for its line and place. Grams that tie share the lowest of their ranks.

@@ -14,6 +14,7 @@ from boardwatch.llm.arrays import offsets_of
 from boardwatch.llm.components import components
 from boardwatch.llm.edit_distance import are_similar, edit_distance, is_similar
 from boardwatch.llm.fuzzy_lines import normal_words, remove_repeated_lines, simhashes
+from boardwatch.llm.line_prefixes import shared_buckets
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, plain_groups
 
@@ -144,6 +145,20 @@ def test_a_family_that_is_cut_into_blocks_loses_no_link(spark, monkeypatch):
     assert_like_brute_force(spark, crowd_rows(200))
 
 
+def test_grams_are_ordered_by_counts_of_every_word(spark, monkeypatch):
+    writer, seen = Writer(8), []
+
+    def noted(texts, read, counts, min_percent):
+        seen.append(counts)
+        return shared_buckets(texts, read, counts, min_percent)
+
+    monkeypatch.setattr(fuzzy_lines, "shared_buckets", noted)
+    monkeypatch.setattr("boardwatch.llm.line_prefixes._TASK_WORDS", 100)
+    assert_like_brute_force(spark, [(n, f"always {writer.text(9)}") for n in range(100)])
+    [(words, grams)] = seen
+    assert (words.sum(), words.max(), grams.sum()) == (1_000, 100, 1_200)
+
+
 @pytest.mark.parametrize("percent", [70, 80])
 def test_many_pairs_at_once_are_judged_like_single_ones(percent):
     chance, lines = random.Random(7), []
