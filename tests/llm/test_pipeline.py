@@ -88,3 +88,12 @@ def test_line_dedup_leaves_little_on_the_shared_disk(spark):
     assert [row.doc_id for row in rest.collect() if BANNER in row.text] == [0]
     left = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
     assert left < sum(map(len, texts)) / 10
+
+
+def test_line_dedup_takes_no_sample(spark, monkeypatch):
+    writer = Writer(13)
+    line = writer.text(30)
+    docs = corpus(spark, [(n, writer.varied(line, 2)) for n in range(20)])
+    monkeypatch.setattr(type(docs), "sample", lambda *_, **__: pytest.fail("A sample was taken."))
+    rest = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert [row.doc_id for row in rest.collect()] == [0]
