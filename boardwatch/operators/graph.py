@@ -2,6 +2,9 @@
 
 Parallel edges are expected to be summed into one. Values of nodes reach the edges through a
 `Lookup`, so a hub's edges spread over several tasks. Lineage is cut every few steps.
+
+Values that all nodes renew in every step are shuffled to the edges, however few they are. As
+broadcasts they would pass through the driver once per step.
 """
 
 from __future__ import annotations
@@ -73,9 +76,9 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     scores = nodes.select("number", F.lit(even_share)).union(pool).toDF("node", "score")
     received = F.sum(F.col("base") + F.col("share") * F.col("score"))
     store = step_tables(edges.sparkSession)
-    with _edges_by_source(links, is_small) as send:
+    with _edges_by_source(links, broadcast=False) as send:
         for remaining in reversed(range(steps)):
-            scores = send(scores).groupBy("dst").agg(received).toDF("node", "score")
+            scores = send(scores.hint("merge")).groupBy("dst").agg(received).toDF("node", "score")
             if remaining % _STEPS_PER_TABLE == 0:
                 scores = store(scores)
     return nodes.join(scores.toDF("number", "score"), "number").drop("number")
@@ -107,9 +110,10 @@ def bradley_terry(edges: DataFrame, steps: int) -> DataFrame:
     update = [F.max("points").alias("points"), strength.alias("strength")]
 
     state = nodes.select("number", "points", F.lit(1.0)).toDF("node", "points", "strength")
-    by_destination, store = Lookup(links, ["dst"], is_small), step_tables(edges.sparkSession)
-    with _edges_by_source(links, is_small) as send:
+    by_destination, store = Lookup(links, ["dst"], broadcast=False), step_tables(edges.sparkSession)
+    with _edges_by_source(links, broadcast=False) as send:
         for remaining in reversed(range(steps)):
+            state = state.hint("merge")
             ends = by_destination.join(send(state.toDF(*at_src)), state.toDF(*at_dst), "inner")
             state = ends.select(pace, each_end).groupBy("node").agg(*update)
             # A step reads the state twice, and so doubles the plan.
@@ -196,9 +200,9 @@ def _with_nodes(edges: DataFrame, nodes: DataFrame, is_small: bool) -> DataFrame
 
 
 @contextmanager
-def _edges_by_source(edges: DataFrame, values_are_small: bool) -> Iterator:
+def _edges_by_source(edges: DataFrame, broadcast: bool) -> Iterator:
     """Keep `edges` laid out for a function that joins them with values of their source `node`."""
-    by_source = Lookup(edges, ["src"], values_are_small)
+    by_source = Lookup(edges, ["src"], broadcast)
     with cached(by_source.arrange(edges)) as arranged:
         yield lambda values: by_source.join(
             arranged, values.withColumnRenamed("node", "src"), "inner"

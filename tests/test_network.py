@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from boardwatch.catalog import JOBS
+from boardwatch.session import step_tables
 from tests.awkward import HOT_PLAYER, latest_games, write_table
 from tests.compare import assert_same_rows
 
@@ -111,3 +112,18 @@ def test_equals_the_plain_loop(spark, strained, documents, tmp_path, concurrentl
 @pytest.mark.parametrize("name", PLAIN)
 def test_no_games_give_no_players(spark, empty_dir, concurrently, name):
     concurrently(lambda name: assert_same_rows(JOBS[name](spark, empty_dir), []))
+
+
+@pytest.mark.parametrize("name", ["player_strength_fit", "player_win_rank"])
+def test_no_step_sends_the_players_through_a_broadcast(
+    spark, documents, tmp_path, monkeypatch, capsys, name
+):
+    def explaining_tables(spark):
+        store = step_tables(spark)
+        return lambda rows: rows.explain() or store(rows)
+
+    write_table(tmp_path, "ended_docs", documents)
+    monkeypatch.setattr("boardwatch.operators.graph.step_tables", explaining_tables)
+    JOBS[name](spark, str(tmp_path), steps=2)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
