@@ -5,6 +5,8 @@ Lists of varying length are held flat: list `i` is `values[offsets[i]:offsets[i
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -92,6 +94,13 @@ def from_blobs(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, n
     return values, (ends - ends[0]) // values.itemsize
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces with about `size` bytes of `text`, which bounds a task's memory."""
     for batch in batches:
@@ -100,6 +109,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterat
             yield batch[piece]
             # Arrow's allocator would otherwise hold on to all that the piece needed.
             pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def in_pieces(work: Callable[..., pa.Array], *texts: pa.Array, size: int = 2**20) -> pa.Array:

@@ -24,6 +24,9 @@ from boardwatch.session import step_tables, stored_table
 _KEYWORD_BYTES = 6
 _KEYWORD_BITS = 40
 
+# Counting the words of some texts takes many times their memory.
+_TOPIC_BYTES = 2**18
+
 # The classes of null and of pooled values. That of any other is the value behind an equals sign.
 _NULL, _OTHER, _NAMED = "null", "other", "="
 
@@ -213,7 +216,7 @@ def _topics(texts: pa.Array, topics: int) -> pa.Array:
         topic[owners[firsts]] = best % topics
         return pa.array(topic, mask=topic < 0)
 
-    return in_pieces(of, texts)
+    return in_pieces(of, texts, size=_TOPIC_BYTES)
 
 
 def _rake_in_memory(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:

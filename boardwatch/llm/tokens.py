@@ -13,12 +13,15 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from boardwatch.llm.arrays import from_blobs, offsets_of, ranges, slices
+from boardwatch.llm.arrays import from_blobs, offsets_of, release_memory, slices
 from boardwatch.llm.words import hash_spans
 
 # The library takes some hundred times the memory of the text that it is given.
 _CALL_BYTES = 2**16
 
+# Splitting texts and looking up their words takes over ten times their memory.
+_SPLIT_BYTES = 2**18
+
 # Room for about one and a half million words.
 _MEMORY_BYTES = 42 * 2**20
 _HASH_BITS = 22
@@ -50,6 +53,8 @@ class Tokenizer:
         held = self._shared.value
         if "encoder" not in held:
             held["encoder"] = self._encoder_class(held["definition"], self.id_type)
+            # Reading the definition takes several times the memory that the encoder keeps.
+            release_memory()
         ids, offsets = held["encoder"].encode(texts.fill_null(""))
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
@@ -83,6 +88,9 @@ class _SingleWordEncoder(_TextEncoder):
 
     def __init__(self, definition: str, id_type: np.dtype):
         super().__init__(definition, id_type)
+        # Words come here once, and the model's own cache of them would outlive it in the worker.
+        if hasattr(self._library.model, "_resize_cache"):
+            self._library.model._resize_cache(0)
         self._tokenize, self._endings, self._forms = self._library.model.tokenize, {}, {}
         for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
             form = "".join(self._pieces(letter))
@@ -110,42 +118,66 @@ class _SingleWordEncoder(_TextEncoder):
         return [] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
+class _GrowingBlobs:
+    """A binary column that grows in place. Concatenating would copy all of it for each addition."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(4)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        ends = len(self._data) + offsets[1:] * values.itemsize
+        self._offsets += ends.astype(np.int32).data
+        self._data += values.data
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)
+
+
 class _WordEncoder:
     """Encodes word by word, with a bounded memory of words that starts afresh when it is full."""
 
     def __init__(self, definition: str, id_type: np.dtype):
-        self._single = _SingleWordEncoder(definition, id_type)
+        self._single, self._id_type = _SingleWordEncoder(definition, id_type), id_type
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = split.flatten().dictionary_encode()
-        slots, words = self._slots_of(coded.dictionary), coded.indices.to_numpy()
-        starts = self._offsets[slots]
-        lengths = (self._offsets[slots + 1] - starts)[words]
-        ids = self._ids[ranges(starts[words], lengths)]
-        return ids, offsets_of(lengths)[split.offsets.to_numpy()]
+        parts, lengths = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
+        for piece in slices(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES):
+            split = pc.ascii_split_whitespace(texts[piece].cast(pa.string()))
+            coded = split.flatten().dictionary_encode()
+            slots = self._slots_of(coded.dictionary)
+            ids, offsets = from_blobs(self._ids.take(slots).take(coded.indices), self._id_type)
+            parts.append(ids)
+            lengths.append(np.diff(offsets[split.offsets.to_numpy()]))
+        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
 
     def _forget(self) -> None:
-        self._words = pa.array([""])
-        self._ids, self._offsets = self._single.encode(self._words)
+        self._words, self._ids = _GrowingBlobs(), _GrowingBlobs()
+        self._remember(pa.array([""]))
         # By a word's hash, the slot of the last word that was remembered with that hash.
         self._guesses = np.zeros(2**_HASH_BITS, np.int32)
+        release_memory()
+
+    def _remember(self, words: pa.Array) -> None:
+        self._ids.extend(*self._single.encode(words))
+        self._words.extend(*from_blobs(words, np.uint8))
 
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are remembered, after the new ones among them have been encoded."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _MEMORY_BYTES:
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
         data, offsets = from_blobs(words, np.uint8)
         hashes = hash_spans(data, offsets[:-1], np.diff(offsets)) >> (64 - _HASH_BITS)
         slots = self._guesses[hashes]
-        new = np.flatnonzero(pc.not_equal(self._words.take(slots), words))
+        new = np.flatnonzero(pc.not_equal(self._words.take(slots), words.cast(pa.binary())))
         slots[new] = self._guesses[hashes[new]] = len(self._words) + np.arange(len(new))
-
-        new_words = words.take(new)
-        ids, id_offsets = self._single.encode(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        ends = len(self._ids) + id_offsets[1:]
-        self._offsets = np.concatenate([self._offsets, ends], dtype=np.int32)
-        self._ids = np.concatenate([self._ids, ids])
+        self._remember(words.take(new))
         return slots
