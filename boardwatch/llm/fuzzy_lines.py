@@ -38,7 +38,7 @@ from boardwatch.llm.line_links import Outlines, sketch, spanning_links
 from boardwatch.llm.line_prefixes import Tally, digests, shared_buckets, summed_counts
 from boardwatch.llm.tables import ROW_KEY, compact_table, ids_and_texts, looked_up, row_key
 from boardwatch.llm.words import WITHOUT_PUNCTUATION, Words, tally_per_text
-from boardwatch.session import passing_tables, stored_table
+from boardwatch.session import passing_shuffles, passing_tables, stored_table
 
 _NORMAL_FORM = WITHOUT_PUNCTUATION.translate(bytes.maketrans(b"123456789", b"0" * 9))
 _FEATURE_BITS = 36
@@ -103,7 +103,7 @@ def repeated_lines(docs: DataFrame, min_percent: int) -> DataFrame:
     if not 0 < min_percent <= 100:
         raise ValueError("The least similarity must be from 1 to 100 percent.")
     texts = ids_and_texts(docs).select(*row_key(), F.make_valid_utf8("text").alias("text"))
-    with passing_tables(docs.sparkSession) as store:
+    with passing_shuffles(docs.sparkSession), passing_tables(docs.sparkSession) as store:
         return stored_table(_repeats(texts, min_percent, store))
 
 

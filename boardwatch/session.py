@@ -38,6 +38,8 @@ BROADCAST_BYTES = "spark.boardwatch.broadcastBytes"
 HOT_KEY_ROWS = "spark.boardwatch.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, HOT_KEY_ROWS: 5_000}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit chooses it."""
@@ -122,6 +124,23 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             folder.retire(name)
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark drop each query's shuffle files as soon as that query has ended.
+
+    By default they stay until the driver happens to collect its garbage, so those of a job's steps
+    add up on the disks. A session that has made a choice of its own keeps it.
+    """
+    is_open = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_open:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +161,26 @@ def test_grams_are_ordered_by_counts_of_every_word(spark, monkeypatch):
     assert (words.sum(), words.max(), grams.sum()) == (1_000, 100, 1_200)
 
 
+def test_shuffled_grams_leave_the_disks_before_lines_are_compared(spark, monkeypatch):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    families, left = fuzzy_lines._families, []
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+    def noted(*arguments):
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(shuffle_files() - before)
+        return families(*arguments)
+
+    before = shuffle_files()
+    monkeypatch.setattr(fuzzy_lines, "_families", noted)
+    assert_like_brute_force(spark, crowd_rows(50))
+    assert left == [set()]
+
+
 @pytest.mark.parametrize("percent", [70, 80])
 def test_many_pairs_at_once_are_judged_like_single_ones(percent):
     chance, lines = random.Random(7), []

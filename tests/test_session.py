@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from boardwatch.catalog import JOBS
-from boardwatch.session import cut_lineage, shared_folder, stored_table
+from boardwatch.session import cut_lineage, passing_shuffles, shared_folder, stored_table
 from tests.compare import plan_of
 
 
@@ -16,6 +16,16 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in cut_lineage(spark.range(3)).rdd.toDebugString()
 
 
+@pytest.mark.parametrize("choice", [None, "false", "true"])
+def test_passing_shuffles_leave_the_session_as_it_was(spark, choice):
+    session, name = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if choice:
+        session.conf.set(name, choice)
+    with passing_shuffles(session):
+        assert session.conf.get(name) == (choice or "true")
+    assert session.conf.get(name, None) == choice
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
