@@ -167,6 +167,14 @@ class Timeline:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(_SLICE))
 
+    def gathered(self, order: Sequence[str]) -> Timeline:
+        """This timeline with less to shuffle, for scans to which ties in `order` do not matter.
+
+        `order` is the start of the present order; the rest has only served to cut even slices.
+        The rows go to their key's task first, so that scans derive their values after the shuffle.
+        """
+        return replace(self, order=order, whole=self.whole.repartition(*self.keys))
+
     def scan(self, **scans: Scan) -> Timeline:
         """Add a column for each scan. A further call may build on these columns."""
         by_key = _Ordering(self.keys, self.order)

@@ -88,34 +88,38 @@ def live_game_prior_form(spark: SparkSession, data_dir: str) -> DataFrame:
     The sightings are placed among each player's results and read the running totals there, so no
     game is ever paired with its players' whole histories. Later results have no influence.
     """
-    results = (
-        seats(read_games(spark, data_dir))
-        .groupBy("player", "created_at")
-        .agg(F.count("*").alias("played"), F.sum("points").alias("scored"))
-        .withColumn("is_result", F.lit(True))
+    is_result, is_white = F.col("scored").isNotNull(), F.col("is_white")
+    results = seats(read_games(spark, data_dir)).select(
+        "player", "created_at", "doc_id", F.col("points").alias("scored")
     )
     sighted = (
         first_snapshots(read_table(spark, data_dir, "live_docs"), *SIDES)
         .unpivot(["id", "created_at"], list(SIDES), "side", "player")
-        .withColumn("is_result", F.lit(False))
+        .select("player", "created_at", "id", (F.col("side") == "white").alias("is_white"))
     )
     events = results.unionByName(sighted, allowMissingColumns=True)
-    form = Timeline.of(events, ["player"], ["created_at", "is_result", "id", "side"]).scan(
-        games=RunningSum("played"),
+    # A sighting has no score, so it sorts before the results of its own instant.
+    order = ["created_at", "scored"]
+    careers = Timeline.of(events, ["player"], [*order, "doc_id", "id"]).gathered(order)
+    form = careers.scan(
+        games=RunningCount(is_result),
         points=RunningSum("scored"),
-        last_played=RunningMax(F.when(F.col("is_result"), F.col("created_at"))),
+        last_played=RunningMax(F.when(is_result, F.col("created_at"))),
     )
 
     def of_side(side: str, field: str):
-        return F.max(F.when(F.col("side") == side, F.col(field)))
-
-    figures = [
-        of_side(side, field).alias(f"{side}_{field}")
-        for side in SIDES
-        for field in ("games", "points", "last_played")
-    ]
+        return F.max(F.when(is_white == (side == "white"), F.col(field)))
+
+    fields = ("games", "points", "last_played")
+    figures = [of_side(side, field).alias(f"{side}_{field}") for side in SIDES for field in fields]
+    names = [of_side(side, "player").alias(side) for side in SIDES]
+    # A game has just two rows, which aggregating before the shuffle would widen but seldom merge.
+    # One of them is enough to carry its time.
+    seen_at = F.when(is_white, F.col("created_at")).alias("seen_at")
     return (
-        form.rows.where(~F.col("is_result"))
-        .groupBy("id", F.col("created_at").alias("seen_at"))
-        .agg(*[of_side(side, "player").alias(side) for side in SIDES], *figures)
+        form.rows.where(~is_result)
+        .select("id", seen_at, "is_white", "player", *fields)
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.max("seen_at").alias("seen_at"), *names, *figures)
     )

@@ -52,6 +52,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle in the plan moves, from the result down to the scans."""
+
+    def below(node) -> list[list[str]]:
+        own = [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [columns for child in children for columns in below(child)]
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable[Sequence], tol=1e-9):
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     got, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
