game_lifecycle: keep a game's snapshots together when dropping repeats

Symptom: The job shuffled more bytes than its two tables hold, though it needs just two columns of each.
Evidence: On 53 MB of input, dropping repeats scattered each game's snapshots over all tasks (34 MB), so 1.3 million partial counts (32 MB) were shuffled again before the join.
Fix: Repeats are dropped within a game's hour, so most games reach the second shuffle as one row, and results meet them in that aggregation. An endless game is spread by hour; one hour of one game, repeats included, goes to one task.
Effect: at 1 GB of input CPU 267 -> 255 s, shuffle 0.84 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 914 -> 772 s, shuffle 5.32 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 262 -> 244 s, shuffle 0.76 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 218 MB.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import day_of, seconds_between
+from boardwatch.functions.times import day_of, seconds_between, slot_of
+from boardwatch.operators.picks import top_rows
 from boardwatch.operators.timeline import RunningSum, Timeline
 from boardwatch.sources.tables import read_table
 
@@ -20,28 +23,33 @@ def game_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "live_docs")
         .where(has_id)
         .select("id", "created_at")
-        .distinct()
-        .groupBy("id")
-        .agg(F.count("*").alias("snapshots"), *_first_and_last_seen())
+        .transform(_once_per_instant)
+        .withColumn("is_snapshot", F.lit(True))
     )
     ended = (
         read_table(spark, data_dir, "ended_docs")
         .where(has_id)
-        .groupBy("id")
-        .agg(F.count("*").alias("results"), F.min("created_at").alias("ended_at"))
+        .select("id", F.col("created_at").alias("ended_at"), F.lit(True).alias("is_result"))
+    )
+    by_game = live.unionByName(ended, allowMissingColumns=True).groupBy("id")
+    games = by_game.agg(
+        F.count_if("is_snapshot").alias("snapshots"),
+        *_first_and_last_seen(),
+        F.count_if("is_result").alias("results"),
+        F.min("ended_at").alias("ended_at"),
     )
     state = (
-        F.when(F.col("results").isNull(), "no_result")
-        .when(F.col("snapshots").isNull(), "never_live")
+        F.when(F.col("results") == 0, "no_result")
+        .when(F.col("snapshots") == 0, "never_live")
         .otherwise("complete")
     )
-    return live.join(ended, "id", "full").select(
+    return games.select(
         "id",
         state.alias("state"),
-        F.zeroifnull("snapshots").alias("snapshots"),
+        "snapshots",
         "first_seen",
         "last_seen",
-        F.zeroifnull("results").alias("results"),
+        "results",
         "ended_at",
         seconds_between(F.col("first_seen"), F.col("ended_at")).alias("seconds_to_result"),
     )
@@ -70,6 +78,17 @@ def peak_concurrent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _once_per_instant(snapshots: DataFrame) -> DataFrame:
+    """The distinct pairs of `id` and `created_at`, with each hour of a game in one task.
+
+    An ordinary game thus stays together and can be summed up before the next shuffle, while one
+    that never ends is spread over many tasks.
+    """
+    hour = slot_of("created_at", timedelta(hours=1))
+    by_hour = snapshots.repartition("id", hour).withColumn("hour", hour)
+    return top_rows(by_hour, ["id", "hour", "created_at"], ["created_at"], 1).drop("hour", "pos")
+
+
 def _instants(games: DataFrame) -> DataFrame:
     """The `starts` and `ends` at each instant, and every midnight that a game runs through."""
     days = F.sequence(day_of("first_seen"), day_of("last_seen"))
