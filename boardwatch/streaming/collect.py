@@ -16,7 +16,7 @@ from boardwatch.operators.picks import top_rows
 from boardwatch.operators.wire import JSON_OPTIONS, flatten_games, record_json, to_records
 from boardwatch.options import RunOptions
 from boardwatch.schemas import DATE, INT, LIVE_GAME, LONG, RESULT, TEXT, TIME, record
-from boardwatch.session import cached, together
+from boardwatch.session import cached, cut_lineage, together
 from boardwatch.sinks.streams import FileSink
 from boardwatch.sinks.tables import AppendTable, DayTable, days_of
 from boardwatch.streaming.homes import apart, beside, per_game
@@ -146,11 +146,12 @@ class EndedCollector(MergeJob):
         with cached(batch):
             arrived, games = apart(batch)
             complete = arrived.where(F.col("missing").isNull()).select(*_EXPORT.names)
-            known = self.waiting.read(days_of(games)).drop("day")
+            known = self.waiting.read(days_of(games) if self.waiting.days() else []).drop("day")
             has_ended = F.col("last_exported") >= F.col("tracked_since")
             since = F.when(has_ended, F.col("tracked_since")).alias("since")
             homes = games.select("id", "day", since)
-            exports = lookup(complete.union(known), homes, ["id"], "inner")
+            # Both the records and the waiting exports come from this join.
+            exports = cut_lineage(lookup(complete.union(known), homes, ["id"], "inner"))
             together(
                 self.spark,
                 lambda: self.quarantine.append(batch_id, arrived.dropna(subset="missing")),
